@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custody_ledger.capture import checks, pages, profiles, records
+from custody_ledger.capture import checks, pages, profiles, records, relearning
 from custody_ledger.schemas import PAGE_CELLS, RESPONSES
 from custody_ledger.sources.tables import new_store, read_tables
 
@@ -66,3 +66,10 @@ def page_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "audit-sample")
     profiles.write_audit_sample(store, *read_tables(spark, data_dir, RESPONSES))
     return store.read(profiles.AUDIT_SAMPLE).select("local_day", "origin", "outcome", "pick", "stratum_size", "poll_id")
+
+
+def layout_relearning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn where the fields stand in shifted or rewrapped layouts, and reread the rejected pages."""
+    store = new_store(spark, "relearned-layouts")
+    relearning.relearn_layouts(store, *read_tables(spark, data_dir, RESPONSES))
+    return store.read(relearning.RECOVERED_RECORDS)

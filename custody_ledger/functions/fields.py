@@ -47,3 +47,8 @@ def bail_status(text: Column | str) -> Column:
     """The no-bond text where the cell says exactly that."""
     no_bond = F.lit(NO_BOND)
     return F.when(F.equal_null(text, no_bond), no_bond)
+
+
+def charge_grade(description: Column | str) -> Column:
+    """The first word of a charge's description, which usually says how grave it is."""
+    return F.substring_index(description, " ", 1)

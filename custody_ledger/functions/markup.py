@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -154,14 +155,52 @@ def row_cells(html: Column, rows: Sequence[tuple[int, int, int]]) -> Column:
     return _read_pages(html, "array<string>", pa.list_(pa.string()), locate, read)
 
 
+def _shape(elements: list[Element]) -> str:
+    return "|".join(
+        f"{table.number}:" + ",".join(str(len(row.children["td"])) for row in table.children["tr"])
+        for table in elements
+        if table.name == "table"
+    )
+
+
 def table_shapes(html: Column) -> Column:
     """Each table's number among its siblings and its rows' cell counts, as in ``1:0,7|2:0,4``."""
+    return _read_pages(html, "string", pa.string(), _shape, lambda parts, shape: shape)
 
-    def locate(elements: list[Element]) -> str:
-        return "|".join(
-            f"{table.number}:" + ",".join(str(len(row.children["td"])) for row in table.children["tr"])
-            for table in elements
-            if table.name == "table"
-        )
 
-    return _read_pages(html, "string", pa.string(), locate, lambda parts, shapes: shapes)
+def _headed_cells(elements: list[Element]) -> list[tuple[Element, Element | None]]:
+    """Each ``td`` with the ``th`` above it, or else beside it.
+
+    Cells that hold cells two levels deep only frame the page and are left out, so that no text is read
+    more than twice.
+    """
+    owners: dict[Element | None, Element | None] = {}
+    for element in elements:
+        parent = element.parent
+        owners[element] = parent if parent.name in ("td", "th") else owners.get(parent)
+    cells = [element for element in elements if element.name in ("td", "th")]
+    frames = {owners.get(owners[cell]) for cell in cells}
+    header_rows, headed = {}, []
+    for cell in cells:
+        row = cell.parent
+        if not row.children["td"]:
+            header_rows[row.parent] = row
+        elif cell.name == "td" and cell not in frames:
+            headings = header_rows.get(row.parent, row).children["th"]
+            heading = headings[cell.number - 1] if cell.number <= len(headings) else None
+            headed.append((cell, None if heading in frames else heading))
+    return headed
+
+
+def all_cells(html: Column) -> Column:
+    """A page's ``shape``, the untrimmed ``texts`` of its cells in order and checksums of their ``headings``."""
+
+    def read(parts: list, located: tuple[str, list]) -> dict:
+        shape, cells = located
+        checksums = {th: crc32(_text(parts, th).strip().lower().encode()) for th in {th for _, th in cells} if th}
+        texts = [_text(parts, cell) for cell, _ in cells]
+        return {"shape": shape, "texts": texts, "headings": [checksums.get(th) for _, th in cells]}
+
+    kind = "struct<shape: string, texts: array<string>, headings: array<bigint>>"
+    arrow_kind = pa.struct({"shape": pa.string(), "texts": pa.list_(pa.string()), "headings": pa.list_(pa.int64())})
+    return _read_pages(html, kind, arrow_kind, lambda elements: (_shape(elements), _headed_cells(elements)), read)

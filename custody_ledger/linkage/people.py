@@ -60,17 +60,18 @@ def assign_people(inmate: DataFrame, known: DataFrame, links: DataFrame) -> Data
     """Give each booking a ``person_id`` and the person's number of ``bookings``.
 
     A person is a group of the spellings ``known`` that chains of ``links`` connect, and is named by the
-    lowest booking id in it. A booking without a spelling is a person of its own.
+    lowest booking id in it. A booking without a spelling is a person of its own. Further columns of
+    ``known`` are passed on to the spelling's bookings.
     """
     groups = connected_components(links, "node_a", "node_b").withColumnRenamed("node", "spelling_id")
-    members = materialize(
-        known.join(groups, "spelling_id", "left").selectExpr(*SPELLING, "bookings", "coalesce(component, spelling_id) AS person_id")
-    )
+    members = materialize(known.join(groups, "spelling_id", "left").withColumn("person_id", F.coalesce("component", "spelling_id")))
     sizes = members.groupBy("person_id").agg(*named(bookings="sum(bookings)"))
     people = join_spread(members.drop("bookings"), sizes, ["person_id"])
     bookings = inmate.select("inmate_id", person_name("name").alias("name"), "date_of_birth")
-    linked = join_spread(bookings.where(_IDENTIFIED), people, SPELLING).select("inmate_id", "person_id", "bookings")
-    return linked.union(bookings.where(f"NOT ({_IDENTIFIED})").select("inmate_id", "inmate_id", F.lit(1)))
+    traits = (name for name in known.columns if name not in (*SPELLING, "spelling_id", "bookings"))
+    linked = join_spread(bookings.where(_IDENTIFIED), people, SPELLING).select("inmate_id", "person_id", "bookings", *traits)
+    alone = bookings.where(f"NOT ({_IDENTIFIED})").select("inmate_id", *named(person_id="inmate_id", bookings="1L"))
+    return linked.unionByName(alone, allowMissingColumns=True)
 
 
 def person_clusters(inmate: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custody_ledger.history.entries import stored_entries
-from custody_ledger.linkage import aliases, people
+from custody_ledger.linkage import aliases, people, probabilistic
 from custody_ledger.schemas import INMATE, POLL
 from custody_ledger.sources.tables import open_tables, read_tables
 
@@ -24,3 +24,8 @@ def id_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that answered with each other's pages, so that their split histories can be read together."""
     tables = open_tables(spark, data_dir)
     return aliases.id_alias_groups(tables.read(POLL), stored_entries(tables))
+
+
+def probabilistic_person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings grouped into people by learned weights of evidence, even where birth dates differ."""
+    return probabilistic.probabilistic_person_linkage(*read_tables(spark, data_dir, INMATE))

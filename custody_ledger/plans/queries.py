@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custody_ledger.history.entries import stored_entries
 from custody_ledger.loading.creation import create_store
-from custody_ledger.plans import backfill, discovery, sweep
+from custody_ledger.plans import adaptive, backfill, discovery, sweep
 from custody_ledger.schemas import BOND, INMATE, POLL, RESPONSES, SCAN_CURSOR
 from custody_ledger.sources.tables import new_store, open_tables, read_tables
 
@@ -57,3 +58,9 @@ def backfill_probe_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def miss_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bookings the scan finds, and how many requests it wastes, at each miss limit."""
     return backfill.miss_limit_tradeoff(*read_tables(spark, data_dir, INMATE))
+
+
+def adaptive_recheck_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to check each active booking, within 120 checks a minute, to see changes soonest."""
+    tables = open_tables(spark, data_dir)
+    return adaptive.adaptive_recheck_schedule(tables.read(POLL), stored_entries(tables))
