@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from html import unescape
+from itertools import zip_longest
 from zlib import crc32
 
 import pyarrow as pa
@@ -98,7 +99,7 @@ def _elements(tags: Sequence[str | None], slashes: Sequence[str | None]) -> list
 
 def _decoded(text: str) -> str:
     try:
-        return unescape(text)
+        return unescape(text.replace("&nbsp;", "\xa0"))
     except ValueError:
         return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
 
@@ -106,10 +107,10 @@ def _decoded(text: str) -> str:
 def _text(parts: list[str | None], element: Element) -> str:
     """All text inside an element, with entities decoded."""
     first, last = (element.start + 1) * _STRIDE, element.end * _STRIDE
-    if first >= last:
-        return _decoded(parts[first]) if first == last else ""
-    inner = [_decoded(parts[at]) + (parts[at + _RAW_TEXT] or "") for at in range(first, last, _STRIDE)]
-    return "".join(inner) + _decoded(parts[last])
+    texts = [_decoded(text) if "&" in text else text for text in parts[first : last + 1 : _STRIDE]]
+    if first < last and any(scripts := parts[first + _RAW_TEXT : last : _STRIDE]):
+        texts = [text + (script or "") for text, script in zip_longest(texts, scripts)]
+    return "".join(texts)
 
 
 def _read_pages(html: Column, kind: str, arrow_kind: pa.DataType, locate: Callable, read: Callable) -> Column:

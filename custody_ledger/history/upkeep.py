@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custody_ledger.functions.sql import named
-from custody_ledger.history.changes import new_entries
+from custody_ledger.history.changes import booking_timeline, new_entries
 from custody_ledger.history.entries import BOND, COURT, ENTRY_COLUMNS, split_entries, stored_entries, table_name
 from custody_ledger.operators.skew import find_hot_keys, join_spread
 from custody_ledger.operators.timeline import Timeline
@@ -19,7 +19,7 @@ COMPACTION_LOG = Table("compaction_log", {"history": "string", "poll_id": "bigin
 
 
 def flag_late_records(records: DataFrame) -> DataFrame:
-    """The records of the bookings that have a late one, with ``is_late``.
+    """The distinct records of the bookings that have a late one, with ``is_late``.
 
     A record is late if an earlier delivery already held a higher ``poll_id`` of its booking, whether or
     not that one changed anything.
@@ -29,16 +29,18 @@ def flag_late_records(records: DataFrame) -> DataFrame:
     earlier = "PARTITION BY inmate_id ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     marks = deliveries.selectExpr("*", f"max(highest) OVER ({earlier}) AS reached")
     marks = marks.selectExpr("*", "max(lowest < reached) OVER (PARTITION BY inmate_id) AS touched").where("touched")
-    touched = join_spread(records, marks.select("inmate_id", "batch_no", "reached"), ["inmate_id", "batch_no"])
+    keys = ["inmate_id", "batch_no"]
+    touched = join_spread(records.distinct(), marks.select(*keys, "reached"), keys, hot=find_hot_keys(records, keys))
     return touched.selectExpr(*records.columns, "(poll_id < reached) IS TRUE AS is_late")
 
 
 def late_record_repair(records: DataFrame) -> DataFrame:
     """The inserts and deletes that turn histories built without the late records into the full ones."""
-    touched = materialize(flag_late_records(records).distinct())
-    loads = new_entries(touched).withColumn("action", F.lit("insert")).union(
-        new_entries(touched.where("NOT is_late")).withColumn("action", F.lit("delete"))
-    )
+    touched = materialize(flag_late_records(records.drop("origin", "checked", *IDENTITY)))
+    timeline = booking_timeline(touched)
+    complete = new_entries(touched, timeline=timeline).withColumn("action", F.lit("insert"))
+    timely = new_entries(touched.where("NOT is_late"), timeline=timeline).withColumn("action", F.lit("delete"))
+    loads = complete.union(timely)
     kept = loads.groupBy("history", "poll_id", "inmate_id").agg(*named(loads="count(*)", action="min(action)"))
     repairs = kept.where("loads = 1").join(touched.select("poll_id", "is_late"), "poll_id")
     return repairs.select("history", "poll_id", "inmate_id", "action", "is_late")

@@ -38,9 +38,8 @@ def load_horizon(store: Store) -> int | None:
     The records behind those rows were not kept, so nothing can be fitted in among them: responses at or
     below the horizon are set aside as stale. The first load fixes it for good.
     """
-    horizon = store.mark(_HORIZON, default="unset")
-    if horizon != "unset":
-        return horizon
+    if store.has_mark(_HORIZON):
+        return store.mark(_HORIZON)
     poll_ids = union_all(store.read(table).select("poll_id") for table in (POLL, *HISTORY_TABLES))
     return poll_ids.selectExpr("max(poll_id)").first()[0]
 
@@ -54,16 +53,11 @@ def load_responses(
     with the rows.
     """
     horizon = load_horizon(store)
-    lowest = responses.selectExpr("min(poll_id)").first()[0]
-    # A literal bound lets Parquet statistics skip all but the newest files of the large tables.
-    recent = "false" if lowest is None else f"poll_id >= {lowest}"
-    holders = union_all(store.read(t).where(recent).selectExpr("poll_id", f"'{t.name}' AS holder") for t in _ROWS_PER_CHECK)
-    held = holders.groupBy("poll_id").agg(*named(**{f"in_{t.name}": f"max(holder = '{t.name}')" for t in _ROWS_PER_CHECK}))
-
-    with staged(read_checks(responses, layout, horizon).join(held, "poll_id", "left")) as checks:
-        fresh = {table: rows(checks.where(f"in_{table.name} IS NOT TRUE")) for table, rows in _ROWS_PER_CHECK.items()}
+    recent = _recent_rows(store, responses)
+    with staged(_flag_loaded(read_checks(responses, layout, horizon), recent)) as checks:
+        fresh = {table: rows(checks.where(f"NOT in_{table.name}")) for table, rows in _ROWS_PER_CHECK.items()}
         records = fresh[BOOKING_RECORDS]
-        with staged(corrected_entries(records, store.read(BOOKING_RECORDS).where(recent), stored_entries(store))) as entries:
+        with corrected_entries(records, recent[BOOKING_RECORDS], stored_entries(store)) as entries:
             withdrawn = entries.where("withdrawn")
             corrected = {label for (label,) in withdrawn.select("history").distinct().collect()}
             store.commit(
@@ -74,6 +68,21 @@ def load_responses(
             )
 
 
+def _recent_rows(store: Store, responses: DataFrame) -> dict[Table, DataFrame]:
+    """What earlier loads wrote from the responses' lowest ``poll_id`` on: all they can repeat or precede."""
+    lowest = responses.selectExpr("min(poll_id)").first()[0] if store.has_mark(_HORIZON) else None
+    # A literal bound lets Parquet statistics skip all but the newest files of these large tables.
+    recent = "false" if lowest is None else f"poll_id >= {lowest}"
+    return {table: store.read(table).where(recent) for table in _ROWS_PER_CHECK}
+
+
+def _flag_loaded(checks: DataFrame, recent: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add ``in_<table>`` for each table: whether it already has its row of the check."""
+    held = union_all(rows.selectExpr("poll_id", f"'{table.name}' AS holder") for table, rows in recent.items())
+    flags = {f"in_{table.name}": f"any(holder = '{table.name}')" for table in recent}
+    return checks.join(held.groupBy("poll_id").agg(*named(**flags)), "poll_id", "left").fillna(False, list(flags))
+
+
 def load_intake(store: Store, responses: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> None:
     """Load the probes for new ids. Readable pages register and log their booking; misses leave nothing."""
     load_responses(store, responses.where(f"origin = '{INTAKE}'"), layout)
@@ -97,6 +106,14 @@ def load_deliveries(store: Store, responses: DataFrame, layout: Layout = DEFAULT
         load_delivery(store, responses, batch_no, layout)
 
 
+def reload_quarantine(store: Store, layout: Layout) -> None:
+    """Try the unreadable pages again with another layout. Those that pass take their place in order.
+
+    The quarantine itself is a log and keeps their rows.
+    """
+    load_responses(store, store.read(QUARANTINE).where("http_status < 400").drop("reason"), layout)
+
+
 def rebuild_store(store: Store, archive: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> None:
     """Replace the store's tables by what the archived responses alone give, as after a parser fix."""
     nothing = store.since(store.version)

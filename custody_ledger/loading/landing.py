@@ -15,9 +15,14 @@ ARCHIVE = Table("archive", _LANDED, partition_by=("local_day",))
 INVALID_RESPONSES = Table("invalid_responses", {**_LANDED, "problem": "string"})
 
 
+def landed_responses(store: Store) -> DataFrame:
+    """Every check that was landed, valid or not."""
+    return store.read(ARCHIVE).unionByName(store.read(INVALID_RESPONSES), allowMissingColumns=True)
+
+
 def land_responses(store: Store, responses: DataFrame) -> None:
     """Archive each new check once by local day, body unchanged, and quarantine the invalid ones."""
-    landed = store.read(ARCHIVE).select("poll_id").union(store.read(INVALID_RESPONSES).select("poll_id"))
+    landed = landed_responses(store).select("poll_id")
     classified = classify_responses(responses)
 
     def new_checks(condition: str) -> DataFrame:

@@ -34,7 +34,7 @@ def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the responses, archive them by local day and set the invalid ones aside."""
     store = new_store(spark, "archive")
     landing.land_responses(store, read_checked(spark, ParquetFolder(spark, data_dir).path(RESPONSES), RESPONSES))
-    landed = store.read(landing.ARCHIVE).unionByName(store.read(landing.INVALID_RESPONSES), allowMissingColumns=True)
+    landed = landing.landed_responses(store)
     return landed.select("poll_id", "inmate_id", "origin", "outcome", "local_day", "problem", "copies")
 
 

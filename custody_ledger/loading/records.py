@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from custody_ledger.capture.responses import INTAKE
@@ -50,19 +53,23 @@ def append_histories(store: Store, records: DataFrame) -> None:
         store.commit(append=split_entries(entries))
 
 
-def corrected_entries(records: DataFrame, loaded: DataFrame, stored: DataFrame) -> DataFrame:
-    """The entries to add, and those ``withdrawn``, for the histories to hold ``records`` too.
+@contextmanager
+def corrected_entries(records: DataFrame, loaded: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
+    """Stage the entries to add, and those ``withdrawn``, for the histories to hold ``records`` too.
 
     A late record can make a discarded one a change, or a stored change a repeat. So each booking is
     wound back to its lowest new ``poll_id``, and the ``loaded`` records from there on are taken again
-    with the new ones. A booking with nothing late has nothing to take again.
+    with the new ones. A booking with nothing late has nothing to take again. The stored histories,
+    which are mostly of other bookings, are read once.
     """
     timeline = booking_timeline(records, loaded, stored)
     starts = records.groupBy("inmate_id").agg(*named(rewind_to="min(poll_id)"))
-    stored = join_spread(stored, starts, ["inmate_id"], hot=timeline.hot)
     overtaken = join_spread(loaded, starts, ["inmate_id"], hot=timeline.hot).where("poll_id > rewind_to")
-    due = new_entries(records.unionByName(overtaken.drop("rewind_to")), stored.where("poll_id < rewind_to"), timeline)
-    held = stored.where("poll_id > rewind_to")
-    both = due.selectExpr(*ENTRY_COLUMNS, "1 AS balance").union(held.selectExpr(*ENTRY_COLUMNS, "-1"))
-    differences = both.groupBy(*ENTRY_COLUMNS).agg(*named(balance="sum(balance)")).where("balance <> 0")
-    return differences.selectExpr(*ENTRY_COLUMNS, "balance < 0 AS withdrawn")
+    retaken = records.unionByName(overtaken.drop("rewind_to"))
+    with staged(join_spread(stored, starts, ["inmate_id"], hot=timeline.hot)) as touched:
+        due = new_entries(retaken, touched.where("poll_id < rewind_to"), timeline)
+        held = touched.where("poll_id > rewind_to")
+        both = due.selectExpr(*ENTRY_COLUMNS, "1 AS balance").union(held.selectExpr(*ENTRY_COLUMNS, "-1"))
+        differences = both.groupBy(*ENTRY_COLUMNS).agg(*named(balance="sum(balance)")).where("balance <> 0")
+        with staged(differences.selectExpr(*ENTRY_COLUMNS, "balance < 0 AS withdrawn")) as entries:
+            yield entries

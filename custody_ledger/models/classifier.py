@@ -21,7 +21,10 @@ Terms = Sequence[tuple[str, ...]]
 
 
 def _with_features(rows: DataFrame, terms: Terms) -> DataFrame:
-    tokens = ", ".join(f"concat('{number}', to_json(struct({', '.join(term)})))" for number, term in enumerate(terms))
+    def token(term: tuple[str, ...]) -> str:
+        return "hash(" + ", ".join(f"'{column}', {column}" for column in term) + ")"
+
+    tokens = ", ".join(map(token, terms))
     hasher = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
     return hasher.transform(rows.selectExpr("*", f"array({tokens}) AS tokens"))
 

@@ -29,6 +29,11 @@ _PROBES = [
 ]
 _OWN_SEGMENTS = [(0, part, 0) for part in range(_SEGMENTS)]
 
+# One bit per kind of character in a text. An edit flips at most two, which rules out most candidates
+# far more cheaply than their distance would.
+_LETTERS = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 64))"
+_TEXT_COLUMNS = ("block", "node", "text", "letters")
+
 
 def near_pairs(rows: DataFrame, block: Sequence[str], node: str, text: str, crowded: int = CROWDED) -> DataFrame:
     """The pairs ``node_a < node_b`` in one block whose texts are at most two ``edits`` apart.
@@ -39,6 +44,7 @@ def near_pairs(rows: DataFrame, block: Sequence[str], node: str, text: str, crow
     but shared by hardly any texts that are not close. Either way no pair is missed.
     """
     texts = rows.selectExpr(f"struct({', '.join(block)}) AS block", f"{node} AS node", f"{text} AS text")
+    texts = texts.withColumn("letters", F.expr(_LETTERS))
     segments, probes = _segment_keys(texts, _OWN_SEGMENTS), _segment_keys(texts, _PROBES)
     crowds = materialize(segments.groupBy("key").count().where(f"count > {crowded}").select("key"))
     if crowds.isEmpty():
@@ -58,7 +64,7 @@ def _segment_keys(texts: DataFrame, probes: Sequence[tuple[int, int, int]]) -> D
         f"int(size * (part + 1) div {_SEGMENTS}) AS stop",
     )
     key = "xxhash64(block, size, part, substring(text, start + shift + 1, stop - start)) AS key"
-    return placed.where("size >= 0 AND start + shift >= 0").selectExpr("block", "node", "text", key)
+    return placed.where("size >= 0 AND start + shift >= 0").selectExpr(*_TEXT_COLUMNS, key)
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
@@ -67,13 +73,15 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     once = texts.repartition(tasks, "node").selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
     twice = once.selectExpr("*", "explode(sequence(first, greatest(first, length(text)))) AS second")
     remainder = "overlay(overlay(text, '', first, 1), '', second, 1)"
-    return twice.selectExpr("block", "node", "text", f"xxhash64(block, {remainder}) AS key").distinct()
+    return twice.selectExpr(*_TEXT_COLUMNS, f"xxhash64(block, {remainder}) AS key").distinct()
 
 
 def _verified(probes: DataFrame, index: DataFrame) -> DataFrame:
-    index = index.selectExpr("key", "block AS other_block", "node AS other_node", "text AS other_text")
+    index = index.selectExpr("key", *(f"{name} AS other_{name}" for name in _TEXT_COLUMNS))
     # Keys multiply the rows after the scan, so the size of the files must not suggest a broadcast.
-    met = join_spread(probes, index.hint("merge"), ["key"]).where("node <> other_node AND block = other_block")
+    met = join_spread(probes, index.hint("merge"), ["key"]).where(
+        f"bit_count(letters ^ other_letters) <= {2 * MAX_EDITS} AND node <> other_node AND block = other_block"
+    )
     pairs = met.select(
         F.least("node", "other_node").alias("node_a"),
         F.greatest("node", "other_node").alias("node_b"),

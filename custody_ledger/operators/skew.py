@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # No key is cut into slices smaller than this many rows.
@@ -35,16 +35,20 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def key_hash(self) -> Column:
-        return F.xxhash64(*self.keys)
+    @property
+    def key_hash(self) -> str:
+        """SQL for the hash of a row's key."""
+        return f"xxhash64({', '.join(self.keys)})"
 
-    def is_hot(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
+    @property
+    def condition(self) -> str:
+        """SQL for whether a row's key is hot."""
+        return f"{self.key_hash} IN ({', '.join(map(str, self.hashes))})"
 
     def sample(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """A bounded sample of the hot keys' rows, and how many of its rows stand for one slice."""
         per_slice = int(min(SAMPLES_PER_SLICE, self.slice_rows))
-        return rows.where(self.is_hot()).sample(per_slice / self.slice_rows, _SEED), per_slice
+        return rows.where(self.condition).sample(per_slice / self.slice_rows, _SEED), per_slice
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -73,11 +77,13 @@ def join_spread(
     Spark's own skew handling does not apply when the lookup is an aggregate on the join key, which is
     the usual case here. ``how`` is inner, left, semi or anti. Pass ``hot`` when ``facts`` is costly to
     compute and its hot keys can be found in the table it comes from.
+
+    The salt is a hash of the row, so a retried task sends each row where the first attempt did. Exact
+    repeats therefore stay together: drop them first.
     """
     hot = find_hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(lookup, list(keys), how)
-    ways = F.when(hot.is_hot(), hot.most_slices).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), ways).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salt = f"if({hot.condition}, pmod(hash(*), {hot.most_slices}), 0) AS _salt"
+    salts = f"explode(sequence(0, if({hot.condition}, {hot.most_slices - 1}, 0))) AS _salt"
+    return facts.selectExpr("*", salt).join(lookup.selectExpr("*", salts), [*keys, "_salt"], how).drop("_salt")

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from custody_ledger.functions.sql import named
 from custody_ledger.operators.skew import find_hot_keys
@@ -38,6 +38,10 @@ class Measure:
     across: str
     merge: str = "coalesce({within}, {across})"
 
+    @property
+    def counts_repeats(self) -> bool:
+        return self.summary.startswith("sum")
+
 
 def previous(value: str) -> Measure:
     """The nearest non-null value among the key's earlier rows."""
@@ -59,8 +63,9 @@ def following(value: str) -> Measure:
 
 def running_sum(value: str) -> Measure:
     """The sum over the key's rows up to and including this one, nulls counting as 0."""
-    added = "coalesce({within}, 0) + coalesce({across}, 0)"
-    return Measure(f"coalesce({value}, 0)", "sum({value}) " + _SO_FAR, "sum({value})", "sum({value}) " + _EARLIER, added)
+    total = "sum({value})"
+    added = "{within} + coalesce({across}, 0)"
+    return Measure(f"coalesce({value}, 0)", f"{total} {_SO_FAR}", total, f"{total} {_EARLIER}", added)
 
 
 def position() -> Measure:
@@ -74,6 +79,14 @@ def overall(function: str, value: str) -> Measure:
     return Measure(value, f"{reduced} {_WHOLE}", reduced, f"{reduced} {_WHOLE}", "coalesce({across}, {within})")
 
 
+class _Cuts(NamedTuple):
+    """A sorted literal array of the points between slices, and whether any two of them coincide."""
+
+    points: Column
+    size: int
+    heavy_ties: bool
+
+
 class Timeline:
     """Rows per ``keys`` in the ascending order of the non-null columns ``order``.
 
@@ -85,9 +98,8 @@ class Timeline:
         self.keys, self.order = list(keys), list(order)
         self.hot = find_hot_keys(rows, keys)
         self._groups = [*keys, "_slice"] if self.hot else self.keys
-        self._heavy_ties = False
-        if self.hot:
-            self._slice = self._cut(rows)
+        self._point = f"struct({self.hot.key_hash} AS _key, {', '.join(order)})"
+        self._cuts = self._place_cuts(rows) if self.hot else None
 
     def annotate(
         self, rows: DataFrame, *, distinct: bool = False, ties: Sequence[str] = (), **measures: Measure
@@ -97,62 +109,68 @@ class Timeline:
         ``distinct`` first drops exact repeats. ``ties`` names columns that order rows which are equal
         in the timeline's own order.
         """
-        return self._measure(self._sliced(rows, distinct), measures, ties).drop("_slice")
+        return self._measure(self._sliced(rows), measures, distinct, ties).drop("_slice")
 
     def runs(self, rows: DataFrame, value: str, *, distinct: bool = False) -> DataFrame:
         """Mark the runs of consecutive rows with the same non-null ``value``.
 
         Adds ``run``, the run's number within its key, and ``before``, the value of the preceding row.
         """
-        steps = self._measure(self._sliced(rows, distinct), {"before": previous(value)})
+        steps = self._measure(self._sliced(rows), {"before": previous(value)}, distinct)
         starts = running_sum(f"int(({value}) IS DISTINCT FROM before)")
         return self._measure(steps, {"run": starts}).drop("_slice")
 
-    def _cut(self, rows: DataFrame) -> Column:
-        """The number of a row's slice: a binary search among evenly spaced rows of a sorted sample."""
-        point = F.struct(self.hot.key_hash().alias("_key"), *self.order)
+    def _place_cuts(self, rows: DataFrame) -> _Cuts:
+        """Take evenly spaced points of a sorted sample of the hot keys' rows."""
         sample, per_slice = self.hot.sample(rows)
-        points = sample.select(point.alias("point"))
-        spaced = f"filter(sort_array(collect_list(point)), (_, i) -> i % {per_slice} = {per_slice - 1})"
-        summary = points.selectExpr(f"{spaced} AS cuts").selectExpr(
-            "to_json(cuts)", "size(cuts)", "exists(transform(cuts, (cut, i) -> cut <=> get(cuts, i + 1)), x -> x)"
-        )
-        text, count, self._heavy_ties = summary.first()
-        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType)))
-        steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-        below = F.aggregate(
-            steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < point, n + step).otherwise(n)
-        )
-        return F.when(self.hot.is_hot(), below).otherwise(0)
-
-    def _sliced(self, rows: DataFrame, distinct: bool) -> DataFrame:
-        if self.hot:
-            rows = rows.withColumn("_slice", self._slice)
-        if not distinct:
+        spaced = f"filter(sort_array(collect_list({self._point})), (_, i) -> (i + 1) % {per_slice} = 0)"
+        cuts = sample.selectExpr(f"{spaced} AS cuts")
+        tied = "array_contains(transform(cuts, (cut, i) -> cut <=> get(cuts, i + 1)), true)"
+        text, size, heavy_ties = cuts.selectExpr("to_json(cuts)", "size(cuts)", tied).first()
+        points = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType))
+        return _Cuts(points, size, heavy_ties)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: for a hot key the number of cuts before the row, found by binary search."""
+        if not self.hot:
             return rows
+        point = F.expr(f"CASE WHEN {self.hot.condition} THEN {self._point} END")
+        rows = rows.withColumns({"_point": point, "_slice": F.lit(0)})
+        # One projection per step keeps the search in generated code, which a lambda would leave.
+        for bit in reversed(range(self._cuts.size.bit_length())):
+            passed = F.get(self._cuts.points, F.expr(f"_slice + {(1 << bit) - 1}")) < F.col("_point")
+            rows = rows.withColumn("_slice", F.coalesce(F.when(passed, F.expr(f"_slice + {1 << bit}")), "_slice"))
+        return rows.drop("_point")
+
+    def _without_repeats(self, rows: DataFrame) -> DataFrame:
         # Repeats normally go in the window's own shuffle. Copies of one row that would fill a slice
         # cannot be cut apart, so then they are combined before any shuffle.
-        return rows.distinct() if self._heavy_ties else rows.repartition(*self._groups).distinct()
+        if self.hot and self._cuts.heavy_ties:
+            return rows.distinct()
+        return rows.repartition(*self._groups).distinct()
 
-    def _measure(self, rows: DataFrame, measures: Mapping[str, Measure], ties: Sequence[str] = ()) -> DataFrame:
+    def _measure(
+        self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool = False, ties: Sequence[str] = ()
+    ) -> DataFrame:
+        counted = self._without_repeats(rows) if distinct else rows
         order = ", ".join([*self.order, *ties])
         window = f"PARTITION BY {', '.join(self._groups)} ORDER BY {order}"
         within = {name: m.within.format(value=f"({m.value})", window=window) for name, m in measures.items()}
-        measured = rows.select("*", *named(**within))
+        measured = counted.select("*", *named(**within))
         if not self.hot:
             return measured
-        carried = self._carried(rows, measures, order)
+        summarized = counted if any(m.counts_repeats for m in measures.values()) else rows
+        # One row per slice of a hot key: fewer than twice MAX_SLICES, however large the table is.
+        carried = F.broadcast(self._carried(summarized, measures, order))
         same_slice = " AND ".join(f"{name} <=> _carried_{name}" for name in self._groups)
         merged = {name: m.merge.format(within=name, across=f"_carried_{name}") for name, m in measures.items()}
-        # One row per slice of a hot key: fewer than twice MAX_SLICES, however large the table is.
-        joined = measured.join(F.broadcast(carried), F.expr(same_slice), "left")
-        return joined.select(*rows.columns, *named(**merged))
+        return measured.join(carried, F.expr(same_slice), "left").select(*rows.columns, *named(**merged))
 
     def _carried(self, rows: DataFrame, measures: Mapping[str, Measure], order: str) -> DataFrame:
         """For each slice of a hot key, what its other slices add to each measure."""
         rank, window = f"struct({order})", f"PARTITION BY {', '.join(self.keys)} ORDER BY _slice"
         summary = {name: m.summary.format(value=f"({m.value})", rank=rank) for name, m in measures.items()}
         across = {name: m.across.format(value=name, window=window) for name, m in measures.items()}
-        slices = rows.where(self.hot.is_hot()).groupBy(*self._groups).agg(*named(**summary))
+        slices = rows.where(self.hot.condition).groupBy(*self._groups).agg(*named(**summary))
         carried = slices.select(*self._groups, *named(**across))
         return carried.toDF(*(f"_carried_{name}" for name in carried.columns))

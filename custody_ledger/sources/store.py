@@ -27,6 +27,11 @@ COMMITS = "_commits"
 Writes = Mapping[Table, DataFrame]
 
 
+def _overrides(parts: Mapping[str, list[str]]) -> list[str]:
+    """The folders whose keys hide earlier rows; a table's very first folder has nothing to hide."""
+    return [folder for folder in parts["overrides"] if [folder] != parts["rows"][:1]]
+
+
 class Store:
     """The tables under ``root`` as of the last commit that this object has seen or made."""
 
@@ -51,6 +56,9 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
+    def has_mark(self, name: str) -> bool:
+        return name in self._state["marks"]
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A note that a job committed with its rows, such as the deliveries it has finished."""
         return self._state["marks"].get(name, default)
@@ -62,13 +70,21 @@ class Store:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         rows = self._scan(table, parts["rows"])
-        overrides = [folder for folder in parts["overrides"] if folder != parts["rows"][0]]
-        if overrides:
+        if overrides := _overrides(parts):
             same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in table.key)
             overridden = F.expr(f"{same_key} AND later.commit > earlier.commit")
             rows = rows.alias("earlier").join(self._scan(table, overrides).alias("later"), overridden, "anti")
         return rows.where(f"commit > {self._since}").selectExpr(*table.columns)
 
+    def folders(self, name: str) -> list[str]:
+        """The folders whose files are exactly a table's rows, for programs that do not use this class."""
+        parts = self._state["tables"].get(name)
+        if parts is None:
+            raise LookupError(f"{self.root} has no table called {name}")
+        if _overrides(parts):
+            raise ValueError(f"some rows of {name} are hidden by later ones; consolidate the store first")
+        return [f"{self.root}/{name}/{folder}" for folder in parts["rows"]]
+
     def since(self, version: int) -> Store:
         """A view for reading only those current rows that commits after ``version`` wrote."""
         view = copy.copy(self)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from custody_ledger.sources.files import Folder
 from custody_ledger.sources.store import Store
 
+_STREAM_ID = "stream-id"
+
 # Takes the store, a micro-batch and the marks that it has to commit together with its rows.
 Step = Callable[[Store, DataFrame, dict], None]
 
@@ -19,7 +23,7 @@ def into_store(stream: DataFrame, store_root: str, checkpoint: str, step: Step,
     Spark repeats a micro-batch if it stops between the store's commit and its own. The batch's number
     is part of the store's commit, so the repeat is recognized and skipped.
     """
-    progress = f"stream {checkpoint}"
+    progress = f"stream {_stream_id(Folder(stream.sparkSession, checkpoint))}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, store_root)
@@ -32,6 +36,13 @@ def into_store(stream: DataFrame, store_root: str, checkpoint: str, step: Step,
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
+def _stream_id(checkpoint: Folder) -> str:
+    """A name that lives with the checkpoint, since batch numbers start again with a new one."""
+    if not checkpoint.exists(_STREAM_ID):
+        checkpoint.create_text(_STREAM_ID, uuid.uuid4().hex)
+    return checkpoint.read_text(_STREAM_ID)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Start from the checkpoint, process what has arrived and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -10,7 +10,8 @@ import pytest
 from custody_ledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from custody_ledger.session import local_session
 from custody_ledger.sources.store import Store
-from tests.support import settings
+from tests.awkward import awkward_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A small data folder full of ties, repeats, blanks and late rows, with one dominant booking."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
@@ -35,5 +42,5 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def sliced(spark):
     """Treat keys of a few rows as hot, so that small inputs take the paths meant for huge ones."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
         yield

@@ -34,7 +34,8 @@ def utc(text: str) -> datetime:
 def arrow_table(table: Table, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples in column order, or as mappings that may leave columns out."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows], schema)
+    mappings = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
+    return pa.Table.from_pylist(mappings, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping | tuple]) -> DataFrame:
