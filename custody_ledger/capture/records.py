@@ -75,7 +75,8 @@ def parse_dates_and_measures(cells: DataFrame) -> DataFrame:
 def parse_bail(cells: DataFrame) -> DataFrame:
     """Per check, the bail as an amount or a status, and its ``kind``: amount, zero, no_bond or invalid."""
     values = _bail_values()
-    return _cleaned(cells, "bail").withColumns(values).selectExpr("poll_id", f"{_BAIL_KIND} AS kind", *values).distinct()
+    bails = _cleaned(cells, "bail").withColumns(values)
+    return bails.selectExpr("poll_id", f"{_BAIL_KIND} AS kind", *values).distinct()
 
 
 def with_record(cells: DataFrame) -> DataFrame:
@@ -87,10 +88,11 @@ def with_record(cells: DataFrame) -> DataFrame:
         "_lacks_cell": F.expr(" OR ".join(f"{name} IS NULL" for name in CELLS)),
         "_names_hearing": F.expr("next_court_date <> ''"),
     }
-    typed = _cleaned(cells, *CELLS).withColumns({**facts, **_multiline_values(), **_dates_and_measures(), **_bail_values()})
+    typed = _cleaned(cells, *CELLS).withColumns(facts | _multiline_values() | _dates_and_measures() | _bail_values())
     judged = typed.selectExpr("*", *_FIRST_CHARGE, f"{_FIRST_FAULT} AS error")
     others = (name for name in cells.columns if name not in CELLS)
-    return judged.selectExpr(*others, *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in RECORD_VALUES), "error")
+    values = (f"if(error IS NULL, {name}, NULL) AS {name}" for name in RECORD_VALUES)
+    return judged.selectExpr(*others, *values, "error")
 
 
 def parse_records(cells: DataFrame) -> DataFrame:

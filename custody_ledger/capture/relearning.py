@@ -29,7 +29,9 @@ MIN_SUPPORT = 0.5
 # Fields that a layout may lack altogether: they are left blank, and a blank never clears a value.
 OPTIONAL_CELLS = ("weight", "housing_location", "charges", "next_court_date", "courthouse_location")
 
-LEARNED_POSITIONS = Table("learned_positions", {"layout": "string", "field": "string", "cell": "int", "support": "double"})
+LEARNED_POSITIONS = Table(
+    "learned_positions", {"layout": "string", "field": "string", "cell": "int", "support": "double"}
+)
 RECOVERED_RECORDS = Table(
     "recovered_records",
     {
@@ -74,9 +76,12 @@ def _usual_headings(pages: DataFrame) -> DataFrame:
 def _with_expected_values(pages: DataFrame) -> DataFrame:
     """The rejected pages, with the fields of the nearest readable page of the same id as ``expected``."""
     verdicts = pages.selectExpr("requested_id", "poll_id", "CASE WHEN reason IS NULL THEN poll_id END AS readable")
-    nearby = Timeline(verdicts, ["requested_id"], ["poll_id"]).annotate(verdicts, before=previous("readable"), after=following("readable"))
+    nearby = Timeline(verdicts, ["requested_id"], ["poll_id"]).annotate(
+        verdicts, before=previous("readable"), after=following("readable")
+    )
     twins = nearby.where("readable IS NULL").selectExpr("poll_id", "coalesce(before, after) AS twin")
-    expected = join_spread(twins, pages.where("reason IS NULL").selectExpr("poll_id AS twin", "fields AS expected"), ["twin"])
+    readable = pages.where("reason IS NULL").selectExpr("poll_id AS twin", "fields AS expected")
+    expected = join_spread(twins, readable, ["twin"])
     return pages.where("reason IS NOT NULL").join(expected, "poll_id", "left")
 
 
@@ -89,7 +94,9 @@ def learn_positions(pages: DataFrame) -> DataFrame:
     )
     tallies = ballots.where("votes > 0").groupBy("layout", "field", "cell").agg(*named(votes="sum(votes)"))
     # Each field takes its best cell, and then each cell keeps its best field.
-    chosen = tallies.groupBy("layout", "field").agg(*named(cell="max_by(cell, struct(votes, -cell))", votes="max(votes)"))
+    chosen = tallies.groupBy("layout", "field").agg(
+        *named(cell="max_by(cell, struct(votes, -cell))", votes="max(votes)")
+    )
     unique = chosen.groupBy("layout", "cell").agg(*named(field="max(struct(votes, field)).field", votes="max(votes)"))
     sizes = pages.where("reason IS NOT NULL").groupBy("layout").count()
     positions = unique.join(sizes, "layout").selectExpr("layout", "field", "cell", "votes / count AS support")

@@ -6,7 +6,9 @@ WITH cleaned AS (
 ), pieces AS (
     SELECT poll_id,
         list_filter(
-            list_transform(regexp_split_to_array(COLUMNS('^(visiting_information|courthouse_location|charges)$'), '[\r\n\t\xa0]'), lambda piece: trim(piece, ', ')),
+            list_transform(
+                regexp_split_to_array(COLUMNS('^(visiting_information|courthouse_location|charges)$'), '[\r\n\t\xa0]'),
+                lambda piece: trim(piece, ', ')),
             lambda piece: piece <> '')
     FROM cleaned
 ), tokens AS (

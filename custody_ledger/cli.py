@@ -17,14 +17,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from custody_ledger.capture import checks, profiles, relearning
 from custody_ledger.capture.pages import DEFAULT_LAYOUT, Layout
 from custody_ledger.catalog import named_queries
 from custody_ledger.history import export, upkeep
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.loading import creation, current_state, cycle, ingest, landing
 from custody_ledger.loading.records import REGISTRATIONS
+from custody_ledger.models import bond_amount, change_likelihood, intake_volume, long_stay
 from custody_ledger.plans import backfill, discovery, sweep
-from custody_ledger.schemas import BOND, BOOKING_RECORDS, INMATE, POLL, RESPONSES, SCAN_CURSOR, STORE_TABLES
+from custody_ledger.schemas import BOND, BOOKING_RECORDS, CHARGES, INMATE, POLL, RESPONSES, SCAN_CURSOR, STORE_TABLES
 from custody_ledger.session import build_session
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import open_tables, read_checked
@@ -164,6 +166,31 @@ def export_timelines(store: Store, target: str) -> None:
     export.export_timelines(Store(store.spark, target), store.read(INMATE), store.read(POLL), stored_entries(store))
 
 
+def list_rejected(store: Store, responses: str, layout: Layout = DEFAULT_LAYOUT) -> None:
+    """Write the failed requests and unreadable pages with their bodies and reasons."""
+    checks.write_rejected_pages(store, _responses(store, responses), layout)
+
+
+def draw_audit_sample(store: Store, responses: str) -> None:
+    """Write a repeatable sample of responses for checking the parser by eye."""
+    profiles.write_audit_sample(store, _responses(store, responses))
+
+
+def relearn_layouts(store: Store, responses: str, layout: Layout = DEFAULT_LAYOUT) -> None:
+    """Learn where the fields stand on rejected pages and write the records recovered."""
+    relearning.relearn_layouts(store, _responses(store, responses), layout)
+
+
+def train_models(store: Store, target: str) -> None:
+    """Train and save the four models, with their held-out predictions and errors."""
+    inmate, poll, bond, charges = map(store.read, (INMATE, POLL, BOND, CHARGES))
+    models = Store(store.spark, target)
+    change_likelihood.evaluate_change_likelihood(models, poll, stored_entries(store))
+    long_stay.evaluate_long_stays(models, poll, charges, bond)
+    bond_amount.evaluate_bond_amounts(models, inmate, bond, charges)
+    intake_volume.evaluate_intake_volume(models, inmate)
+
+
 def consolidate(store: Store) -> None:
     """Merge the folders that many small loads have left into one per table."""
     store.consolidate(*GROWING_TABLES)
@@ -220,6 +247,10 @@ JOBS = (
     update_current_state,
     compact_histories,
     export_timelines,
+    list_rejected,
+    draw_audit_sample,
+    relearn_layouts,
+    train_models,
     consolidate,
     stream_ingest,
     stream_changes,

@@ -102,7 +102,13 @@ def housing_changes(records: DataFrame) -> DataFrame:
         *named(first="min(struct(poll_id, checked, before))", sightings="count(*)", last_poll_id="max(poll_id)")
     )
     return stays.selectExpr(
-        "first.poll_id", "inmate_id", "first.checked", "location", "first.before AS previous_location", "sightings", "last_poll_id"
+        "first.poll_id",
+        "inmate_id",
+        "first.checked",
+        "location",
+        "first.before AS previous_location",
+        "sightings",
+        "last_poll_id",
     )
 
 
@@ -112,7 +118,12 @@ def court_dates(records: DataFrame) -> DataFrame:
         "inmate_id", "next_court_date AS date", "courthouse_location AS location", "poll_id", "checked"
     )
     return sightings.distinct().groupBy("inmate_id", "date", "location").agg(
-        *named(poll_id="min(poll_id)", checked="min_by(checked, poll_id)", last_poll_id="max(poll_id)", sightings="count(*)")
+        *named(
+            poll_id="min(poll_id)",
+            checked="min_by(checked, poll_id)",
+            last_poll_id="max(poll_id)",
+            sightings="count(*)",
+        )
     )
 
 

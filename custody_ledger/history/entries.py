@@ -109,13 +109,6 @@ def split_entries(entries: DataFrame, histories: Iterable[History] = HISTORIES)
     return {history.table: history.rows(entries) for history in histories}
 
 
-def observed_entries(records: DataFrame, histories: Iterable[History] = HISTORIES) -> DataFrame:
-    """One entry for each attribute that each record speaks of, whether or not it changed."""
-    spoken = ", ".join(f"'{history.label}', {history.observation}" for history in histories)
-    seen = records.selectExpr("poll_id", "inmate_id", f"explode(map({spoken})) AS (history, seen)")
-    return seen.where("seen IS NOT NULL").select("history", "poll_id", "inmate_id", "seen.*")
-
-
 def table_name() -> Column:
     """The name of the stored table that an entry belongs to."""
     cases = " ".join(f"WHEN '{history.label}' THEN '{history.table.name}'" for history in HISTORIES)

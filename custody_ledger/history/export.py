@@ -19,13 +19,18 @@ _EVENT = {"poll_id": "bigint", "kind": "string", "checked": "timestamp", **ENTRY
 _EVENTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _EVENT.items())}>>"
 
 TIMELINES = Table("timelines", {**INMATE.columns, "events": _EVENTS}, format="json")
-CONTINUATIONS = Table("timeline_continuations", {"inmate_id": "string", "page": "bigint", "events": _EVENTS}, format="json")
+CONTINUATIONS = Table(
+    "timeline_continuations", {"inmate_id": "string", "page": "bigint", "events": _EVENTS}, format="json"
+)
 
 
 def _event_pages(poll: DataFrame, entries: DataFrame, events_per_page: int) -> DataFrame:
     """Each booking's arrival, first absence and entries in order, cut into pages numbered from 0."""
     ends = poll.groupBy("inmate_id").agg(
-        *named(arrival="min(struct(poll_id, checked))", departure="min(struct(poll_id, checked)) FILTER (WHERE status <> 200)")
+        *named(
+            arrival="min(struct(poll_id, checked))",
+            departure="min(struct(poll_id, checked)) FILTER (WHERE status <> 200)",
+        )
     )
     moves = ends.unpivot("inmate_id", ["arrival", "departure"], "kind", "check").where("check IS NOT NULL")
     events = entries.withColumnRenamed("history", "kind").unionByName(
@@ -56,7 +61,9 @@ def export_timelines(
 
 def summarize_timelines(export: Store) -> DataFrame:
     """Read an export back: per booking, the number of events, their kinds in order and the last check."""
-    digest = named(events="bigint(size(events))", kinds="array_join(events.kind, '>')", last_poll_id="array_max(events.poll_id)")
+    digest = named(
+        events="bigint(size(events))", kinds="array_join(events.kind, '>')", last_poll_id="array_max(events.poll_id)"
+    )
     further = export.read(CONTINUATIONS).select("inmate_id", "page", *digest).groupBy("inmate_id").agg(
         *named(
             more_events="sum(events)",

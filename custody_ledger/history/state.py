@@ -39,7 +39,8 @@ def last_rows(history: DataFrame) -> DataFrame:
 
 def _end_rows(history: DataFrame, pick: str) -> DataFrame:
     others = ", ".join(name for name in history.columns if name != "inmate_id")
-    return history.groupBy("inmate_id").agg(*named(row=f"{pick}(struct({others}), poll_id)")).select("inmate_id", "row.*")
+    ends = history.groupBy("inmate_id").agg(*named(row=f"{pick}(struct({others}), poll_id)"))
+    return ends.select("inmate_id", "row.*")
 
 
 def _own_values(history: History) -> str:
@@ -60,7 +61,8 @@ def state_at_checks(checks: DataFrame, entries: DataFrame) -> DataFrame:
     This is an as-of join of all histories at once: entries and checks share one timeline per booking,
     along which the last value of each history is carried forward.
     """
-    changes = entries.select("inmate_id", "poll_id", *named(is_check="false", **{f"new_{h.label}": _own_values(h) for h in HISTORIES}))
+    news = named(**{f"new_{history.label}": _own_values(history) for history in HISTORIES})
+    changes = entries.select("inmate_id", "poll_id", F.lit(False).alias("is_check"), *news)
     rows = changes.unionByName(checks.selectExpr("*", "true AS is_check"), allowMissingColumns=True)
     carried = {history.label: latest(f"new_{history.label}") for history in HISTORIES}
     filled = booking_timeline(rows).annotate(rows, distinct=True, ties=["is_check"], **carried)
@@ -76,7 +78,7 @@ def state_at_each_check(poll: DataFrame, entries: DataFrame) -> DataFrame:
 def history_intervals(poll: DataFrame, entries: DataFrame) -> DataFrame:
     """Entries as numbered versions, each valid from its own check to that of the next version."""
     timeline = Timeline(entries, ["history", "inmate_id"], ["poll_id"])
-    dated = with_check_time(entries.select("history", "poll_id", "inmate_id", "value", "amount").distinct(), poll, "left")
+    dated = with_check_time(entries.drop("description", "date").distinct(), poll, "left")
     versions = timeline.annotate(dated, version=position(), next=following("struct(poll_id, checked)"))
     return versions.select(
         table_name(),

@@ -77,7 +77,8 @@ def store_integrity_audit(inmate: DataFrame, poll: DataFrame, entries: DataFrame
         *named(repeated="count(*) > 1", bond_shape=f"max({misshapen})")
     )
     logged = rows.join(poll.selectExpr("poll_id", "inmate_id AS checked_id", "status"), "poll_id", "left").select(
-        *rows.columns, *named(no_check="status IS NULL", absent_check="status <> 200", other_id="checked_id <> inmate_id")
+        *rows.columns,
+        *named(no_check="status IS NULL", absent_check="status <> 200", other_id="checked_id <> inmate_id"),
     )
     checks = poll.selectExpr(f"'{POLL.name}' AS table_name", "poll_id", "inmate_id")
     hot = find_hot_keys(entries.select("inmate_id").union(poll.select("inmate_id")), ["inmate_id"])
@@ -94,11 +95,15 @@ def identity_drift(records: DataFrame, inmate: DataFrame) -> DataFrame:
     """The identity fields in which a booking's latest record differs from what was first stored."""
     as_text = [f"string({name}) AS {name}" for name in IDENTITY]
     spans = named(first_poll_id="min(first_poll_id)", last_poll_id="max(last_poll_id)")
-    identities = records.groupBy("inmate_id", *IDENTITY).agg(*named(first_poll_id="min(poll_id)", last_poll_id="max(poll_id)"))
+    identities = records.groupBy("inmate_id", *IDENTITY).agg(
+        *named(first_poll_id="min(poll_id)", last_poll_id="max(poll_id)")
+    )
     carried = ["inmate_id", "first_poll_id", "last_poll_id"]
     shown = identities.selectExpr(*carried, *as_text).unpivot(carried, list(IDENTITY), "field", "latest_value")
     values = shown.groupBy("inmate_id", "field", "latest_value").agg(*spans)
-    newest = values.groupBy("inmate_id", "field").agg(*named(row="max_by(struct(latest_value, first_poll_id), last_poll_id)"))
+    newest = values.groupBy("inmate_id", "field").agg(
+        *named(row="max_by(struct(latest_value, first_poll_id), last_poll_id)")
+    )
     stored = inmate.selectExpr("inmate_id", *as_text).unpivot("inmate_id", list(IDENTITY), "field", "stored_value")
     compared = stored.join(newest, ["inmate_id", "field"]).select("inmate_id", "field", "stored_value", "row.*")
     return compared.where("latest_value IS NOT NULL AND latest_value IS DISTINCT FROM stored_value")

@@ -64,17 +64,18 @@ def assign_people(inmate: DataFrame, known: DataFrame, links: DataFrame) -> Data
     ``known`` are passed on to the spelling's bookings.
     """
     groups = connected_components(links, "node_a", "node_b").withColumnRenamed("node", "spelling_id")
-    members = materialize(known.join(groups, "spelling_id", "left").withColumn("person_id", F.coalesce("component", "spelling_id")))
+    grouped = known.join(groups, "spelling_id", "left")
+    members = materialize(grouped.withColumn("person_id", F.coalesce("component", "spelling_id")))
     sizes = members.groupBy("person_id").agg(*named(bookings="sum(bookings)"))
     people = join_spread(members.drop("bookings"), sizes, ["person_id"])
     bookings = inmate.select("inmate_id", person_name("name").alias("name"), "date_of_birth")
     traits = (name for name in known.columns if name not in (*SPELLING, "spelling_id", "bookings"))
-    linked = join_spread(bookings.where(_IDENTIFIED), people, SPELLING).select("inmate_id", "person_id", "bookings", *traits)
+    linked = join_spread(bookings.where(_IDENTIFIED), people, SPELLING)
     alone = bookings.where(f"NOT ({_IDENTIFIED})").select("inmate_id", *named(person_id="inmate_id", bookings="1L"))
-    return linked.unionByName(alone, allowMissingColumns=True)
+    return linked.select("inmate_id", "person_id", "bookings", *traits).unionByName(alone, allowMissingColumns=True)
 
 
 def person_clusters(inmate: DataFrame) -> DataFrame:
     """Group bookings into people: the same birth date, and names linked by steps of at most two edits."""
     known = spellings(inmate)
-    return assign_people(inmate, known, near_pairs(known, ["date_of_birth"], "spelling_id", "name"))
+    return assign_people(inmate, known, near_pairs(known, "date_of_birth", "spelling_id", "name", spanning=True))

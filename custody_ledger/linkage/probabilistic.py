@@ -21,14 +21,20 @@ from custody_ledger.operators.similarity import near_pairs
 from custody_ledger.operators.timeline import Timeline, previous
 from custody_ledger.sources.scratch import materialize
 
+
+def _closeness(field: str, same: int, near: int) -> str:
+    gap = f"abs(a.{field} - b.{field})"
+    return f"CASE WHEN {gap} <= {same} THEN 'same' WHEN {gap} <= {near} THEN 'near' WHEN {gap} > {near} THEN 'far' END"
+
+
 # The level of agreement of the spellings `a` and `b` in each field; null if either lacks the field.
 _BODY_AGREEMENT = {
     "sex": "CASE WHEN a.sex = b.sex THEN 'same' WHEN a.sex <> b.sex THEN 'far' END",
-    "height": "CASE WHEN a.height = b.height THEN 'same' WHEN abs(a.height - b.height) <= 1 THEN 'near' WHEN a.height <> b.height THEN 'far' END",
-    "weight": "CASE WHEN abs(a.weight - b.weight) <= 10 THEN 'same' WHEN abs(a.weight - b.weight) <= 30 THEN 'near' WHEN a.weight <> b.weight THEN 'far' END",
+    "height": _closeness("height", same=0, near=1),
+    "weight": _closeness("weight", same=10, near=30),
 }
 _AGREEMENT = {
-    "name": "CASE edits WHEN 0 THEN 'same' WHEN 1 THEN 'near' ELSE 'far' END",
+    "name": "CASE levenshtein(a.name, b.name, 1) WHEN 0 THEN 'same' WHEN 1 THEN 'near' ELSE 'far' END",
     "birth": """CASE
         WHEN a.date_of_birth = b.date_of_birth THEN 'same'
         WHEN abs(datediff(a.date_of_birth, b.date_of_birth)) <= 10 THEN 'near'
@@ -50,7 +56,7 @@ _FIRST_GUESS = {
 _GUESS_PAIRS = 10
 _ITERATIONS = 50
 
-_TRAITS = "struct(date_of_birth, sex, height, weight)"
+_TRAITS = "struct(name, date_of_birth, sex, height, weight)"
 
 Pattern = tuple[tuple[str, str], ...]
 
@@ -80,18 +86,25 @@ def fit(candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int]) ->
     return model
 
 
-def _estimate(same: Mapping[Pattern, float], others: Mapping[Pattern, float], strangers: Mapping[Pattern, int]) -> LinkageModel:
+def _estimate(
+    same: Mapping[Pattern, float], others: Mapping[Pattern, float], strangers: Mapping[Pattern, int]
+) -> LinkageModel:
     among_same, among_others = _level_shares(0, same), _level_shares(1, others, strangers)
     prior = math.log((sum(same.values()) + 1) / (sum(others.values()) + 1))
     return LinkageModel(prior, {level: math.log(share / among_others[level]) for level, share in among_same.items()})
 
 
 def _level_shares(guess: int, *counts: Mapping[Pattern, float]) -> dict[tuple[str, str], float]:
-    pairs = Counter({(f, level): _GUESS_PAIRS * shares[guess] for f, levels in _FIRST_GUESS.items() for level, shares in levels.items()})
+    """Each level's share of its field, from one side of the first guess and the patterns counted."""
+    pairs = Counter()
     for patterns in counts:
         for pattern, count in patterns.items():
             pairs.update(dict.fromkeys(pattern, count))
-    return {(f, level): count / sum(pairs[f, other] for other in _FIRST_GUESS[f]) for (f, level), count in pairs.items()}
+    shares = {}
+    for field, levels in _FIRST_GUESS.items():
+        seen = {(field, level): pairs[field, level] + _GUESS_PAIRS * sides[guess] for level, sides in levels.items()}
+        shares |= {level: count / sum(seen.values()) for level, count in seen.items()}
+    return shares
 
 
 def _pattern_counts(compared: DataFrame, fields: Mapping[str, str]) -> dict[Pattern, int]:
@@ -113,7 +126,8 @@ def _candidates(known: DataFrame) -> DataFrame:
         concat('any month ', year(date_of_birth), '-', day(date_of_birth)),
         concat('swapped ', year(date_of_birth), string(sort_array(array(month(date_of_birth), day(date_of_birth)))))
     )"""
-    pairs = near_pairs(known.selectExpr("spelling_id", "name", f"explode({slips}) AS slip"), ["slip"], "spelling_id", "name")
+    blocked = known.selectExpr("spelling_id", "name", f"explode({slips}) AS slip")
+    pairs = near_pairs(blocked, "slip", "spelling_id", "name")
     for side in "ab":
         pairs = pairs.join(known.selectExpr(f"spelling_id AS node_{side}", f"{_TRAITS} AS {side}"), f"node_{side}")
     return pairs.select("node_a", "node_b", *named(**_AGREEMENT))
@@ -132,7 +146,9 @@ def probabilistic_person_linkage(inmate: DataFrame, threshold: float = 0.9) -> D
     Bookings with the same name and birth date are taken as one person. ``best_link`` is the chance of the
     likeliest link to another spelling, accepted or not, so that doubtful cases can be looked at.
     """
-    known = spellings(inmate, sex="mode(nullif(sex, ''), true)", height="avg(nullif(height, 0))", weight="avg(nullif(weight, 0))")
+    known = spellings(
+        inmate, sex="mode(nullif(sex, ''), true)", height="avg(nullif(height, 0))", weight="avg(nullif(weight, 0))"
+    )
     candidates = materialize(_candidates(known))
     model = fit(_pattern_counts(candidates, _AGREEMENT), _pattern_counts(_strangers(known), _BODY_AGREEMENT))
     scored = candidates.select("node_a", "node_b", model.probability().alias("chance"))

@@ -24,7 +24,8 @@ def create_store(store: Store, source: Tables | None = None, tables: Iterable[Ta
     """
     missing = [table for table in tables if not store.has(table)]
     if missing:
-        store.commit(append={table: _distinct_rows(source, table) if source else store.read(table) for table in missing})
+        rows = {table: _distinct_rows(source, table) if source else store.read(table) for table in missing}
+        store.commit(append=rows)
 
 
 def _distinct_rows(source: Tables, table: Table) -> DataFrame:

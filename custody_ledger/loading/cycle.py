@@ -26,9 +26,10 @@ def cycle_summary(store: Store, since: int) -> DataFrame:
     )
     slots = store.read(WORKLIST).groupBy("inmate_id").agg(*named(first_slot="min(slot)"))
     bookings = totals.join(added, "inmate_id", "left").fillna(0)
+    earlier = "CASE WHEN checks = new_checks THEN 'new' WHEN absences = new_absences THEN 'active' ELSE 'gone' END"
     return bookings.join(store.read(TIERS), "inmate_id", "left").join(slots, "inmate_id", "left").selectExpr(
         "inmate_id",
-        "CASE WHEN checks = new_checks THEN 'new' WHEN absences = new_absences THEN 'active' ELSE 'gone' END AS earlier_state",
+        f"{earlier} AS earlier_state",
         "coalesce(tier, 'gone') AS tier",
         "new_checks",
         "first_slot",

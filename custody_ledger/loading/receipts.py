@@ -33,9 +33,9 @@ def table_summary(store: Store) -> DataFrame:
 def added_rows(store: Store, since: int) -> DataFrame:
     """Each row that loads after the version ``since`` added; a booking under its registering check."""
     added = store.since(since)
+    tables = {table.name: added.read(REGISTRATIONS if table is INMATE else table) for table in STORE_TABLES}
     return union_all(
-        added.read(REGISTRATIONS if table is INMATE else table).selectExpr(f"'{table.name}' AS table_name", "poll_id", "inmate_id")
-        for table in STORE_TABLES
+        rows.selectExpr(f"'{name}' AS table_name", "poll_id", "inmate_id") for name, rows in tables.items()
     )
 
 

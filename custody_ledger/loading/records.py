@@ -27,10 +27,11 @@ def registrations(store: Store, records: DataFrame) -> dict[Table, DataFrame]:
     Later values never overwrite a booking. Only an intake record that came before the registering one,
     but was delivered after it, takes its place.
     """
-    intakes = records.where(f"origin = '{INTAKE}'").selectExpr("inmate_id", "poll_id", *IDENTITY, "checked AS _created_at")
+    intakes = records.where(f"origin = '{INTAKE}'")
+    firsts = first_rows(intakes.selectExpr("inmate_id", "poll_id", *IDENTITY, "checked AS _created_at"))
     known = store.read(INMATE).selectExpr("inmate_id", "true AS known")
     registered = store.read(REGISTRATIONS).withColumnRenamed("poll_id", "registered_by")
-    candidates = first_rows(intakes).join(known, "inmate_id", "left").join(registered, "inmate_id", "left")
+    candidates = firsts.join(known, "inmate_id", "left").join(registered, "inmate_id", "left")
     return dict.fromkeys((INMATE, REGISTRATIONS), candidates.where("known IS NULL OR poll_id < registered_by"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from custody_ledger.functions.fields import charge_grade
 from custody_ledger.functions.sql import named, union_all
 from custody_ledger.history.state import first_rows
-from custody_ledger.models.evaluation import publish
+from custody_ledger.models.evaluation import publish, with_baseline
 from custody_ledger.operators.skew import find_hot_keys, join_spread
 from custody_ledger.schemas import MONEY, Table
 from custody_ledger.sources.scratch import staged
@@ -26,7 +26,9 @@ BASELINE_MIN_EXAMPLES = 5
 PRIOR_EXAMPLES = 2.0
 
 BOND_MODEL = Table("bond_model", {"level": "string", "key": "string", "log_amount": "double"})
-EXPECTED_BONDS = Table("expected_bonds", {"inmate_id": "string", "statute": "string", "amount": MONEY, "expected_amount": "double"})
+EXPECTED_BONDS = Table(
+    "expected_bonds", {"inmate_id": "string", "statute": "string", "amount": MONEY, "expected_amount": "double"}
+)
 
 
 def bond_examples(inmate: DataFrame, bond: DataFrame, charges: DataFrame) -> DataFrame:
@@ -44,12 +46,16 @@ def _drawn_to(prior: str) -> str:
 
 def train(store: Store, examples: DataFrame) -> None:
     """Fit the three levels and save them in the store."""
-    sums = examples.groupBy("statute").agg(*named(examples="count(*)", total="sum(ln(amount))", grade="mode(grade, true)"))
+    sums = examples.groupBy("statute").agg(
+        *named(examples="count(*)", total="sum(ln(amount))", grade="mode(grade, true)")
+    )
     with staged(sums) as statutes:
         overall = statutes.selectExpr("coalesce(sum(total) / sum(examples), 0) AS overall")
         grades = statutes.groupBy("grade").agg(*named(examples="count(*)", total="sum(total / examples)"))
-        grades = grades.where("grade IS NOT NULL").withColumn("overall", overall.scalar()).selectExpr("grade", f"{_drawn_to('overall')} AS usual")
-        graded = join_spread(statutes, grades, ["grade"], "left").withColumn("usual", F.coalesce("usual", overall.scalar()))
+        grades = grades.where("grade IS NOT NULL").withColumn("overall", overall.scalar())
+        grades = grades.selectExpr("grade", f"{_drawn_to('overall')} AS usual")
+        graded = join_spread(statutes, grades, ["grade"], "left")
+        graded = graded.withColumn("usual", F.coalesce("usual", overall.scalar()))
         levels = (
             graded.select(*named(level="'statute'", key="statute", log_amount=_drawn_to("usual"))),
             grades.select(*named(level="'grade'", key="grade", log_amount="usual")),
@@ -65,7 +71,9 @@ def score(store: Store, charged: DataFrame) -> DataFrame:
         known = model.where(f"level = '{level}'").selectExpr(f"key AS {level}", f"log_amount AS by_{level}")
         scored = join_spread(scored, known, [level], "left", find_hot_keys(charged, [level]))
     overall = model.where("level = 'overall'").select("log_amount").scalar()
-    return scored.select(*charged.columns, F.exp(F.coalesce("by_statute", "by_grade", overall)).alias("expected_amount"))
+    return scored.select(
+        *charged.columns, F.exp(F.coalesce("by_statute", "by_grade", overall)).alias("expected_amount")
+    )
 
 
 def evaluate_bond_amounts(store: Store, inmate: DataFrame, bond: DataFrame, charges: DataFrame) -> None:
@@ -76,8 +84,6 @@ def evaluate_bond_amounts(store: Store, inmate: DataFrame, bond: DataFrame, char
     with staged(bond_examples(inmate, bond, charges)) as examples:
         training = examples.where("NOT held_out")
         train(store, training)
-        by_statute = training.groupBy("statute").agg(*named(mean=f"if(count(*) >= {BASELINE_MIN_EXAMPLES}, avg(ln(amount)), NULL)"))
-        held_out = examples.where("held_out")
-        scored = join_spread(score(store, held_out), by_statute, ["statute"], "left", find_hot_keys(held_out, ["statute"]))
-        scored = scored.withColumn("baseline", F.coalesce("mean", training.selectExpr("avg(ln(amount))").scalar()))
-        publish(store, EXPECTED_BONDS, scored, "ln(amount)", "ln(expected_amount)")
+        held_out = with_baseline(examples.where("held_out"), training, "statute", "ln(amount)", BASELINE_MIN_EXAMPLES)
+        with staged(held_out) as held_out:
+            publish(store, EXPECTED_BONDS, score(store, held_out), "ln(amount)", "ln(expected_amount)")

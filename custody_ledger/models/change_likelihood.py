@@ -11,7 +11,7 @@ from custody_ledger.history.changes import booking_timeline
 from custody_ledger.history.entries import BOND, COURT, HOUSING
 from custody_ledger.history.presence import latest_check
 from custody_ledger.models import classifier
-from custody_ledger.models.evaluation import publish
+from custody_ledger.models.evaluation import publish, with_baseline
 from custody_ledger.operators.timeline import overall, previous
 from custody_ledger.schemas import Table
 from custody_ledger.sources.scratch import staged
@@ -39,9 +39,9 @@ def recheck_traits(checks: DataFrame, entries: DataFrame) -> DataFrame:
     ``place`` and ``bond``. All come from rows with a lower ``poll_id``: a check sorts before the entries
     that it wrote itself.
     """
-    rows = checks.selectExpr("inmate_id", "poll_id", "checked", "false AS is_entry").unionByName(
-        entries.selectExpr("inmate_id", "poll_id", "history", "value", "date", "true AS is_entry"), allowMissingColumns=True
-    )
+    seen = entries.selectExpr("inmate_id", "poll_id", "history", "value", "date", "true AS is_entry")
+    asked = checks.selectExpr("inmate_id", "poll_id", "checked", "false AS is_entry")
+    rows = asked.unionByName(seen, allowMissingColumns=True)
     known = booking_timeline(rows).annotate(
         rows,
         distinct=True,
@@ -63,7 +63,8 @@ def recheck_traits(checks: DataFrame, entries: DataFrame) -> DataFrame:
     )
     finds = entries.selectExpr("poll_id", "true AS found").distinct()
     return rechecks.join(finds, "poll_id", "left").select(
-        *("poll_id", "inmate_id", "checked", "earliest", "last_checked", "age", "hours", "hearing_date", "place", "bond"),
+        *("poll_id", "inmate_id", "checked", "earliest", "last_checked"),
+        *("age", "hours", "hearing_date", "place", "bond"),
         *named(
             wait="floor(log2(greatest(hours, 0.125)))",
             hearing=_days_from_hearing("today"),
@@ -87,9 +88,6 @@ def evaluate_change_likelihood(store: Store, poll: DataFrame, entries: DataFrame
     with staged(examples) as examples:
         training = examples.where("NOT held_out")
         classifier.train(store, CHANGE_LIKELIHOOD.name, training, "changed", TERMS, penalty=2.0)
-        # At most one row per age.
-        by_age = F.broadcast(training.groupBy("logged_age").agg(*named(share="avg(double(changed))")))
-        scored = classifier.score(store, CHANGE_LIKELIHOOD.name, examples.where("held_out"), TERMS)
-        baseline = F.coalesce("share", training.selectExpr("avg(double(changed))").scalar())
-        scored = scored.join(by_age, "logged_age", "left").withColumn("baseline", baseline)
+        held_out = with_baseline(examples.where("held_out"), training, "logged_age", "double(changed)")
+        scored = classifier.score(store, CHANGE_LIKELIHOOD.name, held_out, TERMS)
         publish(store, CHANGE_LIKELIHOOD, scored, "double(changed)", "probability")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from custody_ledger.functions.sql import named
+from custody_ledger.operators.skew import join_spread
 from custody_ledger.schemas import Table
 from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
@@ -20,6 +22,15 @@ HELD_OUT_ERRORS = Table(
 )
 
 
+def with_baseline(
+    held_out: DataFrame, training: DataFrame, group: str, actual: str, min_examples: int = 1
+) -> DataFrame:
+    """Add ``baseline``: the training mean of ``actual`` in the row's ``group``, or overall if that is rare."""
+    means = training.groupBy(group).agg(*named(baseline=f"if(count(*) >= {min_examples}, avg({actual}), NULL)"))
+    overall = training.selectExpr(f"avg({actual})").scalar()
+    return join_spread(held_out, means, [group], "left").withColumn("baseline", F.coalesce("baseline", overall))
+
+
 def publish(store: Store, table: Table, scored: DataFrame, actual: str, predicted: str) -> None:
     """Replace ``table`` by the held-out rows, and record their mean squared error beside the baseline's.
 

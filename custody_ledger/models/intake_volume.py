@@ -14,19 +14,23 @@ from custody_ledger.sources.store import Store
 
 HELD_OUT_DAYS = 14
 
-INTAKE_VOLUME = Table("intake_volume", {"local_day": "date", "local_hour": "int", "bookings": "bigint", "predicted": "double"})
+INTAKE_VOLUME = Table(
+    "intake_volume", {"local_day": "date", "local_hour": "int", "bookings": "bigint", "predicted": "double"}
+)
 
 _SLOT = ["weekday", "local_hour"]
 
 
 def hourly_bookings(inmate: DataFrame) -> DataFrame:
     """The bookings first seen in each clock hour of each day, empty hours included."""
-    counts = inmate.groupBy(local_day("_created_at").alias("local_day"), local_hour("_created_at").alias("local_hour")).agg(
-        *named(bookings="count(*)")
-    )
+    times = inmate.select(local_day("_created_at").alias("local_day"), local_hour("_created_at").alias("local_hour"))
+    counts = times.groupBy("local_day", "local_hour").agg(*named(bookings="count(*)"))
     span = counts.selectExpr("min(local_day) AS first_day", "max(local_day) AS last_day")
     hours = span.select("last_day", F.explode(days_between("first_day", "last_day")).alias("local_day")).selectExpr(
-        "local_day", "explode(sequence(0, 23)) AS local_hour", "weekday(local_day) AS weekday", "datediff(last_day, local_day) AS days_ago"
+        "local_day",
+        "explode(sequence(0, 23)) AS local_hour",
+        "weekday(local_day) AS weekday",
+        "datediff(last_day, local_day) AS days_ago",
     )
     return hours.join(counts, ["local_day", "local_hour"], "left").fillna({"bookings": 0})
 
@@ -37,17 +41,22 @@ def weekly_pattern(hours: DataFrame) -> DataFrame:
     A weekday's level times an hour's share is a steadier guess than the mean of a few counts. The two
     are blended by how much of their disagreement mere counting noise explains (James-Stein).
     """
-    week = hours.sparkSession.range(7 * 24, numPartitions=1).selectExpr("int(id div 24) AS weekday", "int(id % 24) AS local_hour")
+    week = hours.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
+        "int(id div 24) AS weekday", "int(id % 24) AS local_hour"
+    )
     seen = hours.groupBy(*_SLOT).agg(*named(mean="avg(bookings)", noise="var_samp(bookings) / count(*)"))
     level = "coalesce(avg(mean) OVER (PARTITION BY weekday), avg(mean) OVER ())"
     share = "try_divide(avg(mean) OVER (PARTITION BY local_hour), avg(mean) OVER ())"
     smoothed = week.join(seen, _SLOT, "left").selectExpr("*", f"coalesce({level} * {share}, 0) AS smooth")
     trust = "greatest(0, 1 - try_divide(sum(noise) OVER (), sum(pow(mean - smooth, 2)) OVER ()))"
-    return smoothed.select(*_SLOT, *named(predicted=f"smooth + coalesce({trust} * (mean - smooth), 0)", baseline="coalesce(mean, 0)"))
+    return smoothed.select(
+        *_SLOT, *named(predicted=f"smooth + coalesce({trust} * (mean - smooth), 0)", baseline="coalesce(mean, 0)")
+    )
 
 
 def evaluate_intake_volume(store: Store, inmate: DataFrame) -> None:
     """Forecast the last two weeks from the days before them."""
     with staged(hourly_bookings(inmate)) as hours:
         pattern = weekly_pattern(hours.where(f"days_ago >= {HELD_OUT_DAYS}"))
-        publish(store, INTAKE_VOLUME, hours.where(f"days_ago < {HELD_OUT_DAYS}").join(pattern, _SLOT), "bookings", "predicted")
+        forecast = hours.where(f"days_ago < {HELD_OUT_DAYS}").join(pattern, _SLOT)
+        publish(store, INTAKE_VOLUME, forecast, "bookings", "predicted")

@@ -10,8 +10,7 @@ from custody_ledger.functions.fields import charge_grade
 from custody_ledger.functions.sql import named
 from custody_ledger.history.presence import check_summary, latest_check
 from custody_ledger.models import classifier
-from custody_ledger.models.evaluation import publish
-from custody_ledger.operators.skew import join_spread
+from custody_ledger.models.evaluation import publish, with_baseline
 from custody_ledger.schemas import Table
 from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
@@ -48,8 +47,6 @@ def evaluate_long_stays(store: Store, poll: DataFrame, charges: DataFrame, bond:
     with staged(stay_examples(poll, charges, bond)) as examples:
         training = examples.where("NOT held_out")
         classifier.train(store, LONG_STAYS.name, training, "long_stay", TERMS, penalty=4.0)
-        by_statute = training.groupBy("statute").agg(*named(share=f"if(count(*) >= {BASELINE_MIN_EXAMPLES}, avg(double(long_stay)), NULL)"))
-        held_out = join_spread(examples.where("held_out"), by_statute, ["statute"], "left").withColumn(
-            "baseline", F.coalesce("share", training.selectExpr("avg(double(long_stay))").scalar())
-        )
-        publish(store, LONG_STAYS, classifier.score(store, LONG_STAYS.name, held_out, TERMS), "double(long_stay)", "probability")
+        actual = "double(long_stay)"
+        held_out = with_baseline(examples.where("held_out"), training, "statute", actual, BASELINE_MIN_EXAMPLES)
+        publish(store, LONG_STAYS, classifier.score(store, LONG_STAYS.name, held_out, TERMS), actual, "probability")

@@ -32,18 +32,27 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, part_items: int = PA
     counted = _pairs_by_parts(sized, part_items).groupBy("item_a", "item_b").count()
     for side in "ab":
         counted = counted.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
-    pairs = counted.selectExpr("item_a", "item_b", "count + int(in_largest_a AND in_largest_b) AS together", "baskets_a", "baskets_b")
-    return pairs.where("together > 1").selectExpr("*", f"double(together) * {baskets} / (double(baskets_a) * baskets_b) AS lift")
+    together = "count + int(in_largest_a AND in_largest_b) AS together"
+    lift = f"double(together) * {baskets} / (double(baskets_a) * baskets_b) AS lift"
+    pairs = counted.selectExpr("item_a", "item_b", together, "baskets_a", "baskets_b")
+    return pairs.where("together > 1").selectExpr("*", lift)
 
 
 def _pairs_by_parts(sized: DataFrame, part_items: int) -> DataFrame:
     """The pairs in each basket, formed in units of at most two parts so that no task gets a whole one."""
-    parted = sized.selectExpr("basket", "item", f"int(ceil(size / {part_items})) AS parts", "pmod(hash(item), parts) AS part")
+    parted = sized.selectExpr(
+        "basket", "item", f"int(ceil(size / {part_items})) AS parts", "pmod(hash(item), parts) AS part"
+    )
     met = parted.selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
     units = met.groupBy("basket", *named(low="least(part, other)", high="greatest(part, other)")).agg(
-        *named(firsts="collect_list(item) FILTER (WHERE part <= other)", seconds="collect_list(item) FILTER (WHERE part >= other)")
+        *named(
+            firsts="collect_list(item) FILTER (WHERE part <= other)",
+            seconds="collect_list(item) FILTER (WHERE part >= other)",
+        )
     )
     both = units.selectExpr("low < high AS across", "seconds", "explode(firsts) AS first").selectExpr(
         "across", "first", "explode(seconds) AS second"
     )
-    return both.where("across OR first < second").selectExpr("least(first, second) AS item_a", "greatest(first, second) AS item_b")
+    return both.where("across OR first < second").selectExpr(
+        "least(first, second) AS item_a", "greatest(first, second) AS item_b"
+    )

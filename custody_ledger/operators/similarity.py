@@ -32,27 +32,30 @@ _OWN_SEGMENTS = [(0, part, 0) for part in range(_SEGMENTS)]
 # One bit per kind of character in a text. An edit flips at most two, which rules out most candidates
 # far more cheaply than their distance would.
 _LETTERS = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 64))"
-_TEXT_COLUMNS = ("block", "node", "text", "letters")
 
 
-def near_pairs(rows: DataFrame, block: Sequence[str], node: str, text: str, crowded: int = CROWDED) -> DataFrame:
-    """The pairs ``node_a < node_b`` in one block whose texts are at most two ``edits`` apart.
+def near_pairs(
+    rows: DataFrame, block: str, node: str, text: str, *, spanning: bool = False, crowded: int = CROWDED
+) -> DataFrame:
+    """The pairs ``node_a < node_b`` in one block whose texts are at most two edits apart.
 
     Texts should be distinct within a block. Two edits leave one of a text's three segments whole, so
     only texts that share a segment are compared. Where many share one, as with a common surname, those
-    texts are matched by what is left after deleting up to two characters, which is costlier per text
-    but shared by hardly any texts that are not close. Either way no pair is missed.
+    texts are matched by wildcard patterns, which cost more per text but bring only true pairs together.
+    Either way no pair is missed.
+
+    With ``spanning``, pairs may be left out that others already connect. That is all clustering needs,
+    and it keeps the work linear even where thousands of texts are close to each other.
     """
-    texts = rows.selectExpr(f"struct({', '.join(block)}) AS block", f"{node} AS node", f"{text} AS text")
+    texts = rows.selectExpr(f"{block} AS block", f"{node} AS node", f"{text} AS text")
     texts = texts.withColumn("letters", F.expr(_LETTERS))
     segments, probes = _segment_keys(texts, _OWN_SEGMENTS), _segment_keys(texts, _PROBES)
     crowds = materialize(segments.groupBy("key").count().where(f"count > {crowded}").select("key"))
     if crowds.isEmpty():
-        return _verified(probes, segments).distinct()
-    in_crowds = materialize(join_spread(probes, crowds, ["key"], "semi").drop("key").distinct())
-    remainders = _deletion_keys(in_crowds)
-    sparse = _verified(probes, join_spread(segments, crowds, ["key"], "anti"))
-    return sparse.unionByName(_verified(remainders, remainders)).distinct()
+        return _compare_by_segment(probes, segments).distinct()
+    in_crowds = join_spread(probes, crowds, ["key"], "semi").select("block", "node", "text").distinct()
+    sparse = _compare_by_segment(probes, join_spread(segments, crowds, ["key"], "anti"))
+    return sparse.union(_match_by_pattern(in_crowds, spanning)).distinct()
 
 
 def _segment_keys(texts: DataFrame, probes: Sequence[tuple[int, int, int]]) -> DataFrame:
@@ -64,27 +67,36 @@ def _segment_keys(texts: DataFrame, probes: Sequence[tuple[int, int, int]]) -> D
         f"int(size * (part + 1) div {_SEGMENTS}) AS stop",
     )
     key = "xxhash64(block, size, part, substring(text, start + shift + 1, stop - start)) AS key"
-    return placed.where("size >= 0 AND start + shift >= 0").selectExpr(*_TEXT_COLUMNS, key)
+    return placed.where("size >= 0 AND start + shift >= 0").selectExpr(*texts.columns, key)
 
 
-def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """One key per way to delete up to two characters; a position beyond the end deletes nothing."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    once = texts.repartition(tasks, "node").selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
-    twice = once.selectExpr("*", "explode(sequence(first, greatest(first, length(text)))) AS second")
-    remainder = "overlay(overlay(text, '', first, 1), '', second, 1)"
-    return twice.selectExpr(*_TEXT_COLUMNS, f"xxhash64(block, {remainder}) AS key").distinct()
+def _compare_by_segment(probes: DataFrame, segments: DataFrame) -> DataFrame:
+    others = segments.toDF(*(name if name == "key" else f"other_{name}" for name in segments.columns))
+    # Keys multiply the rows after the scan, so the size of the files must not suggest a broadcast.
+    met = join_spread(probes, others.hint("merge"), ["key"])
+    plausible = f"bit_count(letters ^ other_letters) <= {2 * MAX_EDITS} AND node <> other_node AND block = other_block"
+    close = met.where(f"{plausible} AND levenshtein(text, other_text, {MAX_EDITS}) >= 0")
+    return close.selectExpr("least(node, other_node) AS node_a", "greatest(node, other_node) AS node_b")
 
 
-def _verified(probes: DataFrame, index: DataFrame) -> DataFrame:
-    index = index.selectExpr("key", *(f"{name} AS other_{name}" for name in _TEXT_COLUMNS))
-    # Keys multiply the rows after the scan, so the size of the files must not suggest a broadcast.
-    met = join_spread(probes, index.hint("merge"), ["key"]).where(
-        f"bit_count(letters ^ other_letters) <= {2 * MAX_EDITS} AND node <> other_node AND block = other_block"
-    )
-    pairs = met.select(
-        F.least("node", "other_node").alias("node_a"),
-        F.greatest("node", "other_node").alias("node_b"),
-        F.levenshtein("text", "other_text", MAX_EDITS).alias("edits"),
+def _match_by_pattern(texts: DataFrame, spanning: bool) -> DataFrame:
+    """Pair the texts that fit one pattern with two wildcards, each standing for one character or none.
+
+    Two texts fit such a pattern exactly if they are at most two edits apart. Of a text's slots, the odd
+    ones are its characters and the even ones the gaps around them. The distinct texts that fit a pattern
+    are bounded by the size of the alphabet, not of the table.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = texts.repartition(tasks, "node").selectExpr("*", "explode(sequence(0, 2 * length(text))) AS first")
+    slots = firsts.selectExpr("*", "explode(sequence(first + first % 2, 2 * length(text))) AS second")
+    kept = "overlay(overlay(text, '', int(second / 2) + 1, second % 2), '', int(first / 2) + 1, first % 2)"
+    pattern = f"concat_ws(' ', first div 2, second div 2 - first % 2, {kept}) AS pattern"
+    fitting = slots.selectExpr("block", "node", pattern).selectExpr(
+        "*", "min(node) OVER (PARTITION BY block, pattern) AS lowest"
     )
-    return pairs.where("edits >= 0")
+    followers = fitting.where("node > lowest")
+    if spanning:
+        return followers.select("lowest", "node")
+    followers = materialize(followers)
+    among = followers.join(followers.selectExpr("block", "pattern", "node AS other"), ["block", "pattern"])
+    return followers.select("lowest", "node").union(among.where("node < other").select("node", "other"))

@@ -37,7 +37,12 @@ def change_rates(poll: DataFrame, entries: DataFrame) -> DataFrame:
     checks = recheck_traits(poll.select("poll_id", "inmate_id", "checked").union(coming), entries)
     watched = materialize(
         checks.groupBy("inmate_id", *named(situation=_SITUATION, is_next=f"poll_id = {_NEXT_CHECK}")).agg(
-            *named(changes="count_if(changed)", hours="sum(hours)", last_checked="max(last_checked)", hearing_date="max(hearing_date)")
+            *named(
+                changes="count_if(changed)",
+                hours="sum(hours)",
+                last_checked="max(last_checked)",
+                hearing_date="max(hearing_date)",
+            )
         )
     )
     past = watched.where("NOT is_next")
@@ -54,7 +59,9 @@ def change_rates(poll: DataFrame, entries: DataFrame) -> DataFrame:
     return bookings.select("inmate_id", "last_checked", "hearing_date", expected.alias("changes_per_hour"))
 
 
-def adaptive_recheck_schedule(poll: DataFrame, entries: DataFrame, checks_per_minute: float = CHECKS_PER_MINUTE) -> DataFrame:
+def adaptive_recheck_schedule(
+    poll: DataFrame, entries: DataFrame, checks_per_minute: float = CHECKS_PER_MINUTE
+) -> DataFrame:
     """Each active booking's share of the budget, the interval that follows and when it is next due."""
     rates = materialize(change_rates(poll, entries))
     share = F.sqrt("changes_per_hour") / rates.selectExpr("sum(sqrt(changes_per_hour))").scalar()

@@ -37,9 +37,13 @@ def backfill_probe_list(inmate: DataFrame, tail: int = MISS_LIMIT, address: str
     The scan passes a hole once and never returns, although ids are sometimes given out late.
     """
     runs = _steps(inmate).selectExpr(
-        "day", "seq AS after", f"coalesce(next - seq - 1, {tail}) AS run_length", "if(next IS NULL, 'tail', 'hole') AS kind"
+        "day",
+        "seq AS after",
+        f"coalesce(next - seq - 1, {tail}) AS run_length",
+        "if(next IS NULL, 'tail', 'hole') AS kind",
     )
-    probes = explode_range(runs, "after + 1", "after + run_length", "seq").withColumn("inmate_id", booking_id("day", "seq"))
+    serials = explode_range(runs, "after + 1", "after + run_length", "seq")
+    probes = serials.withColumn("inmate_id", booking_id("day", "seq"))
     probes = probes.withColumns({"seq": F.expr("int(seq)"), "address": F.concat(F.lit(address), "inmate_id")})
     return probes.select(*PROBE_LIST.columns)
 

@@ -82,13 +82,15 @@ def priority_at_midnights(poll: DataFrame, bond: DataFrame) -> DataFrame:
     instead of testing all bookings at every midnight.
     """
     bonds = with_check_time(bond.distinct(), poll).groupBy("inmate_id").agg(
-        *named(denied_at=f"min(checked) FILTER (WHERE {IS_NO_BOND})", set_at=f"min(checked) FILTER (WHERE NOT {IS_NO_BOND})")
+        *named(
+            denied_at=f"min(checked) FILTER (WHERE {IS_NO_BOND})",
+            set_at=f"min(checked) FILTER (WHERE NOT {IS_NO_BOND})",
+        )
     )
     first_day = local_day("first_checked")
     midnights = F.explode(F.array(*(local_midnight(F.date_add(first_day, days)) for days in range(3))))
     candidates = check_summary(poll).join(bonds, "inmate_id").withColumn("as_of", midnights)
-    return (
-        candidates.where("as_of >= first_checked AND as_of >= denied_at AND (as_of < least(set_at, left_at)) IS NOT FALSE")
-        .where((elapsed("first_checked", "as_of") < PRIORITY_PERIOD) & (F.col("as_of") <= latest_check(poll)))
-        .select("as_of", "inmate_id", "first_checked")
-    )
+    denied = F.expr("as_of >= denied_at AND (as_of < least(set_at, left_at)) IS NOT FALSE")
+    still_new = elapsed("first_checked", "as_of").between(0, PRIORITY_PERIOD - 1)
+    within_log = F.col("as_of") <= latest_check(poll)
+    return candidates.where(denied & still_new & within_log).select("as_of", "inmate_id", "first_checked")

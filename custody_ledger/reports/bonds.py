@@ -36,7 +36,9 @@ def bond_trajectories(bond: DataFrame) -> DataFrame:
 
 def bond_by_statute(charges: DataFrame, bond: DataFrame) -> DataFrame:
     """Per first statute, how often bond was denied at first, and the quartiles of the first amounts."""
-    bonds = bond.groupBy("inmate_id").agg(*named(amount=_FIRST_AMOUNT, denied=f"min_by(status <=> '{NO_BOND}', poll_id)"))
+    bonds = bond.groupBy("inmate_id").agg(
+        *named(amount=_FIRST_AMOUNT, denied=f"min_by(status <=> '{NO_BOND}', poll_id)")
+    )
     bookings = materialize(first_rows(charges).join(bonds, "inmate_id", "left").select("statute", "amount", "denied"))
     totals = bookings.groupBy("statute").agg(
         *named(
@@ -46,16 +48,21 @@ def bond_by_statute(charges: DataFrame, bond: DataFrame) -> DataFrame:
             total_amount="sum(CAST(amount AS decimal(28,2)))",
         )
     )
-    return totals.join(exact_quantiles(bookings, ["statute"], "amount", p25=0.25, median=0.5, p75=0.75), "statute", "left")
+    quartiles = exact_quantiles(bookings, ["statute"], "amount", p25=0.25, median=0.5, p75=0.75)
+    return totals.join(quartiles, "statute", "left")
 
 
-def held_on_low_bond(poll: DataFrame, bond: DataFrame, charges: DataFrame, ceiling: int = 5000, top: int = 10) -> DataFrame:
+def held_on_low_bond(
+    poll: DataFrame, bond: DataFrame, charges: DataFrame, ceiling: int = 5000, top: int = 10
+) -> DataFrame:
     """Per current statute, the ``top`` bookings held longest on a bond of at most ``ceiling``."""
     low = last_rows(bond.drop("status")).where(f"amount > 0 AND amount <= {ceiling}").drop("poll_id")
     statutes = last_rows(charges.drop("description")).drop("poll_id")
     candidates = materialize(active_bookings(poll).join(low, "inmate_id").join(statutes, "inmate_id", "left"))
     # Spark keeps only each partition's first rows per statute before it shuffles for this rank.
-    ranked = candidates.selectExpr("*", "row_number() OVER (PARTITION BY statute ORDER BY first_checked, inmate_id) AS place")
+    ranked = candidates.selectExpr(
+        "*", "row_number() OVER (PARTITION BY statute ORDER BY first_checked, inmate_id) AS place"
+    )
     sizes = candidates.groupBy(*named(counted="statute")).agg(*named(candidates="count(*)"))
     days_held = whole_periods("first_checked", "last_checked", DAY).cast("int").alias("days_held")
     longest = ranked.where(f"place <= {top}").join(sizes, F.expr("statute <=> counted"))

@@ -21,7 +21,8 @@ def _listings(cells: DataFrame) -> DataFrame:
     texts = pages.groupBy(clean_text("inmate_id").alias("inmate_id"), clean_text("charges").alias("charges")).agg(
         *named(first_poll_id="min(poll_id)", last_poll_id="max(poll_id)")
     )
-    paired = "transform(charges, (line, at) -> struct(at AS listed_at, line AS statute, get(charges, at + 1) AS description))"
+    listing = "struct(at AS listed_at, line AS statute, get(charges, at + 1) AS description)"
+    paired = f"transform(charges, (line, at) -> {listing})"
     return texts.withColumn("charges", lines("charges")).selectExpr(
         "inmate_id", "first_poll_id", "last_poll_id", f"inline(filter({paired}, listing -> listing.listed_at % 2 = 0))"
     )

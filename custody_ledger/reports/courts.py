@@ -19,8 +19,14 @@ def court_continuances(court: DataFrame) -> DataFrame:
     """Per booking, how often its case was put off, moved forward or sent to another courtroom."""
     appointments = court.groupBy("inmate_id", "date", "location").agg(*named(poll_id="min(poll_id)"))
     steps = booking_timeline(court).annotate(appointments, before=previous("struct(date, location)"))
-    moves = {"continuances": "date > before.date", "moved_earlier": "date < before.date", "venue_changes": "location <> before.location"}
-    dates = steps.groupBy("inmate_id", "date").agg(*named(**{name: f"count_if({test})" for name, test in moves.items()}))
+    moves = {
+        "continuances": "date > before.date",
+        "moved_earlier": "date < before.date",
+        "venue_changes": "location <> before.location",
+    }
+    dates = steps.groupBy("inmate_id", "date").agg(
+        *named(**{name: f"count_if({test})" for name, test in moves.items()})
+    )
     # This window sees one row per calendar day of a booking.
     waits = dates.selectExpr("*", "datediff(date, lag(date) OVER (PARTITION BY inmate_id ORDER BY date)) AS wait")
     return waits.groupBy("inmate_id").agg(
@@ -54,7 +60,9 @@ def departures_after_court(poll: DataFrame, court: DataFrame, within_days: int =
 
     A hearing counts if it fell within the stay and the log runs long enough to show what followed.
     """
-    stays = check_summary(poll).select("inmate_id", local_day("first_checked").alias("arrived"), local_day("left_at").alias("departed"))
+    stays = check_summary(poll).select(
+        "inmate_id", local_day("first_checked").alias("arrived"), local_day("left_at").alias("departed")
+    )
     settled = court.where(F.datediff(local_day(latest_check(poll)), "date") >= within_days).drop("poll_id").distinct()
     hearings = join_spread(settled, stays, ["inmate_id"], hot=find_hot_keys(court, ["inmate_id"]))
     counts = hearings.where("date >= arrived AND (date <= departed) IS NOT FALSE").groupBy("location").agg(

@@ -50,7 +50,12 @@ def overdue_checks(poll: DataFrame, hours: int = 72) -> DataFrame:
     """The active bookings that went unchecked for more than ``hours``, now or at some earlier time."""
     allowed = hours * HOUR
     bookings = _with_gaps(poll).groupBy("inmate_id").agg(
-        *named(active="every(status = 200)", last_checked="max(checked)", longest="max(gap)", long_gaps=f"count_if(gap > {allowed})")
+        *named(
+            active="every(status = 200)",
+            last_checked="max(checked)",
+            longest="max(gap)",
+            long_gaps=f"count_if(gap > {allowed})",
+        )
     )
     waiting = bookings.where("active").withColumn("idle", elapsed("last_checked", latest_check(poll)))
     return waiting.where(f"idle > {allowed} OR long_gaps > 0").selectExpr(
@@ -69,11 +74,16 @@ def recheck_yield(poll: DataFrame, entries: DataFrame) -> DataFrame:
         "inmate_id", "first_poll_id", "first_checked", "denied IS TRUE AS no_bond_first"
     )
     finds = entries.groupBy("poll_id").agg(*named(bond_changed=f"any(history = '{BOND.label}')"))
-    rechecks = join_spread(poll, bookings, ["inmate_id"]).where("poll_id > first_poll_id").select(
-        "poll_id", "status", "no_bond_first", whole_periods("first_checked", "checked", DAY).cast("int").alias("age_days")
-    )
+    age_days = whole_periods("first_checked", "checked", DAY).cast("int").alias("age_days")
+    rechecks = join_spread(poll, bookings, ["inmate_id"]).where("poll_id > first_poll_id")
+    rechecks = rechecks.select("poll_id", "status", "no_bond_first", age_days)
     counts = rechecks.join(finds, "poll_id", "left").groupBy("no_bond_first", "age_days").agg(
-        *named(checks="count(*)", absences="count_if(status <> 200)", bond_changes="count_if(bond_changed)", any_changes="count(bond_changed)")
+        *named(
+            checks="count(*)",
+            absences="count_if(status <> 200)",
+            bond_changes="count_if(bond_changed)",
+            any_changes="count(bond_changed)",
+        )
     )
     return counts.selectExpr("*", "any_changes / checks AS change_rate")
 
@@ -81,7 +91,9 @@ def recheck_yield(poll: DataFrame, entries: DataFrame) -> DataFrame:
 def discovery_lag(inmate: DataFrame, poll: DataFrame) -> DataFrame:
     """Per booking day, how soon its bookings were found, and how many were gone by their second check."""
     # Spark keeps only each partition's first rows per booking before it shuffles for this rank.
-    ranked = poll.selectExpr("inmate_id", "status", "row_number() OVER (PARTITION BY inmate_id ORDER BY poll_id) AS turn")
+    ranked = poll.selectExpr(
+        "inmate_id", "status", "row_number() OVER (PARTITION BY inmate_id ORDER BY poll_id) AS turn"
+    )
     found = inmate.withColumn("lag", F.datediff(local_day("_created_at"), "booked_date"))
     return found.join(ranked.where("turn = 2"), "inmate_id", "left").groupBy("booked_date").agg(
         *named(
@@ -105,13 +117,15 @@ def approx_bookings_seen(poll: DataFrame) -> DataFrame:
     )
     spans = (1, 7, 30)
     seen = {f"seen_{days}d": f"hll_sketch_estimate(hll_union_agg(if(age < {days}, sketch, NULL)))" for days in spans}
-    trailing = daily.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age").groupBy(*named(local_day="date_add(day, age)"))
+    aged = daily.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")
+    trailing = aged.groupBy(*named(local_day="date_add(day, age)"))
     return trailing.agg(*named(checks="sum(checks) FILTER (WHERE age = 0)", **seen)).where("checks IS NOT NULL")
 
 
 def approx_revisit_quantiles(poll: DataFrame) -> DataFrame:
     """Per day, the usual and the worst time between two checks of a booking, in seconds."""
-    gaps = _with_gaps(poll).where("gap IS NOT NULL").select(local_day("checked").alias("local_day"), *named(seconds=f"gap div {SECOND}"))
+    revisits = _with_gaps(poll).where("gap IS NOT NULL")
+    gaps = revisits.select(local_day("checked").alias("local_day"), *named(seconds=f"gap div {SECOND}"))
     quantiles = f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     days = gaps.groupBy("local_day").agg(*named(gaps="count(*)", max_seconds="max(seconds)", quantiles=quantiles))
     estimates = named(p50_seconds="quantiles[0]", p90_seconds="quantiles[1]", p99_seconds="quantiles[2]")

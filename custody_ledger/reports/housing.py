@@ -37,18 +37,24 @@ def daily_unit_occupancy(poll: DataFrame, housing: DataFrame) -> DataFrame:
     in_force = daily.selectExpr("*", f"max(poll_id) {by_day} AS newest").where("poll_id = newest")
     after_log = F.date_add(local_day(latest_check(poll)), 1)
     stays = check_summary(poll).select(
-        "inmate_id", local_day("first_checked").alias("arrived"), F.coalesce(local_day("left_at"), after_log).alias("gone")
+        "inmate_id",
+        local_day("first_checked").alias("arrived"),
+        F.coalesce(local_day("left_at"), after_log).alias("gone"),
     )
     placements = in_force.selectExpr("*", f"lead(day) {by_day} AS moved").join(stays, "inmate_id").selectExpr(
         "location", "greatest(day, arrived) AS first_day", "least(moved, gone) AS end_day"
     )
-    steps = placements.where("first_day < end_day").selectExpr("location", "stack(2, first_day, 1, end_day, -1) AS (day, step)")
+    steps = placements.where("first_day < end_day").selectExpr(
+        "location", "stack(2, first_day, 1, end_day, -1) AS (day, step)"
+    )
     by_day = "OVER (PARTITION BY location ORDER BY day)"
     levels = steps.groupBy("location", "day").agg(*named(step="sum(step)")).select(
         "day", *named(unit=_unit("location"), people=f"sum(step) {by_day}", last_day=f"date_sub(lead(day) {by_day}, 1)")
     )
     days = levels.where("people > 0").withColumn("local_day", F.explode(days_between("day", "last_day")))
-    return days.groupBy("local_day", "unit").agg(*named(bookings="sum(people)", places="count(*)", fullest="max(people)"))
+    return days.groupBy("local_day", "unit").agg(
+        *named(bookings="sum(people)", places="count(*)", fullest="max(people)")
+    )
 
 
 def housing_transitions(housing: DataFrame, poll: DataFrame) -> DataFrame:
@@ -65,7 +71,8 @@ def housing_transitions(housing: DataFrame, poll: DataFrame) -> DataFrame:
         )
     )
     flows = moves.groupBy(*units).agg(*named(moves="count(*)", bookings="count(DISTINCT inmate_id)"))
-    return with_share(flows, ["from_unit"], "moves").join(exact_quantiles(moves, units, "hours", median_hours=0.5), units, "left")
+    medians = exact_quantiles(moves, units, "hours", median_hours=0.5)
+    return with_share(flows, ["from_unit"], "moves").join(medians, units, "left")
 
 
 def housing_spells(housing: DataFrame, poll: DataFrame) -> DataFrame:
@@ -114,7 +121,9 @@ def contact_reach(housing: DataFrame, poll: DataFrame, source: str = "INFIRMARY"
     both_ways = "stack(2, id_a, id_b, id_b, id_a) AS (inmate_id, other_id)"
     contacts = materialize(_shared_cells(spells).selectExpr(both_ways, "since", "until"))
     hot = find_hot_keys(contacts, ["inmate_id"])
-    reached = spells.where(F.col("location") == source).groupBy("inmate_id").agg(*named(hops="0", exposed_at="min(since)"))
+    reached = spells.where(F.col("location") == source).groupBy("inmate_id").agg(
+        *named(hops="0", exposed_at="min(since)")
+    )
     for hop in range(1, max_hops + 1):
         onward = join_spread(contacts, reached, ["inmate_id"], hot=hot).where("until > exposed_at")
         chains = reached.union(onward.selectExpr("other_id", str(hop), "greatest(exposed_at, since)"))

@@ -24,7 +24,9 @@ def custody_stays(poll: DataFrame) -> DataFrame:
     before_leaving = sightings.where("checked <= left_at").groupBy("inmate_id").agg(*named(seen_before="max(checked)"))
     stays = bookings.join(before_leaving, "inmate_id", "left").select(
         "inmate_id",
-        *named(started="first_checked", last_present="if(last_seen > left_at, seen_before, last_seen)", ended="left_at"),
+        *named(
+            started="first_checked", last_present="if(last_seen > left_at, seen_before, last_seen)", ended="left_at"
+        ),
     )
     return stays.withColumns(
         {
@@ -57,7 +59,9 @@ def stay_survival_curve(poll: DataFrame, bond: DataFrame) -> DataFrame:
     classes = first_rows(bond).selectExpr("inmate_id", f"if(status = '{NO_BOND}', 'no_bond', 'amount') AS bond_class")
     days = whole_periods("first_checked", F.coalesce("left_at", "last_checked"), DAY).cast("int").alias("days")
     stays = check_summary(poll).join(classes, "inmate_id", "left").fillna({"bond_class": "none"})
-    ends = stays.groupBy("bond_class", days).agg(*named(departed="count(left_at)", censored="count_if(left_at IS NULL)"))
+    ends = stays.groupBy("bond_class", days).agg(
+        *named(departed="count(left_at)", censored="count_if(left_at IS NULL)")
+    )
     # From here on there is one row per class and length of stay in days.
     at_risk = named(at_risk="sum(departed + censored) OVER (PARTITION BY bond_class ORDER BY days DESC)")
     survival = F.product(F.expr("1 - departed / at_risk")).over(Window.partitionBy("bond_class").orderBy("days"))

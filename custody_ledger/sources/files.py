@@ -62,7 +62,10 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
         self.make()
 
-    def remove(self) -> None:
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
         self._fs.delete(self._child(""), True)
 
     def remove_when_application_ends(self) -> None:

@@ -35,9 +35,14 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder of the caller's own inside the shared folder."""
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them back; the copy lasts as long as the application."""
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    folder = temporary_folder(rows.sparkSession)
     folder.remove_when_application_ends()
     return _write_and_read(rows, folder)
 
@@ -45,11 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy lasts for the block only, so endless jobs leave nothing."""
-    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
-    try:
+    with temporary_folder(rows.sparkSession) as folder:
         yield _write_and_read(rows, folder)
-    finally:
-        folder.remove()
 
 
 def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:

@@ -24,6 +24,9 @@ from custody_ledger.sources.files import Folder
 
 COMMITS = "_commits"
 
+# JSON would otherwise cut instants to milliseconds and write them in the session's zone.
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
+
 Writes = Mapping[Table, DataFrame]
 
 
@@ -74,7 +77,9 @@ class Store:
             same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in table.key)
             overridden = F.expr(f"{same_key} AND later.commit > earlier.commit")
             rows = rows.alias("earlier").join(self._scan(table, overrides).alias("later"), overridden, "anti")
-        return rows.where(f"commit > {self._since}").selectExpr(*table.columns)
+        if self._since:
+            rows = rows.where(f"commit > {self._since}")
+        return rows.selectExpr(*table.columns)
 
     def folders(self, name: str) -> list[str]:
         """The folders whose files are exactly a table's rows, for programs that do not use this class."""
@@ -135,11 +140,11 @@ class Store:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.format(table.format).schema(f"{table.ddl}, commit bigint, attempt string")
-        return reader.option("basePath", base).load([f"{base}/{folder}" for folder in folders])
+        return reader.load([f"{base}/{folder}" for folder in folders], basePath=base, **_FORMAT_OPTIONS[table.format])
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         path = f"{self.root}/{table.name}/{folder}"
-        rows.write.save(path, format=table.format, partitionBy=list(table.partition_by))
+        rows.write.save(path, table.format, partitionBy=list(table.partition_by), **_FORMAT_OPTIONS[table.format])

@@ -106,10 +106,12 @@ def new_booking_stream(
     person = ["name", "date_of_birth"]
 
     def step(store: Store, intakes: DataFrame, marks: dict) -> None:
-        unknown = first_rows(intakes).join(inmate, "inmate_id", "anti").join(store.read(ANNOUNCEMENTS), "inmate_id", "anti")
+        known = inmate.select("inmate_id").union(store.read(ANNOUNCEMENTS).select("inmate_id"))
+        unknown = first_rows(intakes).join(known, "inmate_id", "anti")
         earlier = inmate.groupBy(*person).agg(*named(earlier_bookings="count(*)", last_booked="max(booked_date)"))
         announced = join_spread(unknown, earlier, person, "left", find_hot_keys(intakes, person))
         store.commit(append={ANNOUNCEMENTS: announced.fillna({"earlier_bookings": 0})}, marks=marks)
 
     intakes = read_stream(spark, source, BOOKING_RECORDS).where(f"origin = '{INTAKE}'")
-    return into_store(intakes.select("inmate_id", "poll_id", "batch_no", "statute", *person), store_root, checkpoint, step)
+    intakes = intakes.select("inmate_id", "poll_id", "batch_no", "statute", *person)
+    return into_store(intakes, store_root, checkpoint, step)

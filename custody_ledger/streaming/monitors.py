@@ -22,13 +22,28 @@ from custody_ledger.streaming.sink import Step, into_store
 
 ACTIVE_SET = Table(
     "active_set",
-    {"inmate_id": "string", "active": "boolean", "checks": "bigint", "last_checked": "timestamp", "left_at": "timestamp"},
+    {
+        "inmate_id": "string",
+        "active": "boolean",
+        "checks": "bigint",
+        "last_checked": "timestamp",
+        "left_at": "timestamp",
+    },
     key=("inmate_id",),
 )
-PRIORITY_SET = Table("priority_set", {"inmate_id": "string", "expires_at": "timestamp", "state": "string"}, key=("inmate_id",))
+PRIORITY_SET = Table(
+    "priority_set", {"inmate_id": "string", "expires_at": "timestamp", "state": "string"}, key=("inmate_id",)
+)
 CAPTURE_HEALTH = Table(
     "capture_health",
-    {"window_start": "timestamp", "origin": "string", **dict.fromkeys(("requests", "present", "absent", "failures"), "bigint")},
+    {
+        "window_start": "timestamp",
+        "origin": "string",
+        "requests": "bigint",
+        "present": "bigint",
+        "absent": "bigint",
+        "failures": "bigint",
+    },
     key=("window_start", "origin"),
 )
 
@@ -88,7 +103,8 @@ def capture_health_stream(
     requests = read_stream(spark, source, RESPONSES).select("poll_id", "origin", "checked", outcome().alias("outcome"))
     if max_lateness is not None:
         requests = requests.withWatermark("checked", max_lateness)
-    windows = requests.dropDuplicates(["poll_id", "checked"]).groupBy(F.window("checked", "1 hour", "15 minutes"), "origin").agg(
+    once = requests.dropDuplicates(["poll_id", "checked"])
+    windows = once.groupBy(F.window("checked", "1 hour", "15 minutes"), "origin").agg(
         *named(
             requests="count(*)",
             present="count_if(outcome = 'present')",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from custody_ledger.sources.files import Folder
-from custody_ledger.sources.scratch import new_location
+from custody_ledger.sources.scratch import new_location, temporary_folder
 from custody_ledger.sources.store import Store
 from custody_ledger.streaming.sink import drain
 
@@ -22,14 +23,13 @@ SHUFFLED = "pmod(xxhash64(poll_id), 3)"
 class Inbox:
     """A folder into which the rows of a table arrive unchanged, one delivery at a time."""
 
-    def __init__(self, rows: DataFrame, delivery: str):
-        spark = rows.sparkSession
-        self._folder = Folder(spark, new_location(spark, "inbox"))
-        self.path = f"{self._folder.location}/arrived"
-        waiting = f"{self._folder.location}/waiting"
-        rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery").parquet(waiting)
-        self._folder.make("arrived")
-        self.deliveries = sorted(int(name.partition("=")[2]) for name in Folder(spark, waiting).names())
+    def __init__(self, folder: Folder, rows: DataFrame, delivery: str):
+        self._folder = folder
+        self.path = f"{folder.location}/arrived"
+        waiting = Folder(rows.sparkSession, f"{folder.location}/waiting")
+        rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery").parquet(waiting.location)
+        folder.make("arrived")
+        self.deliveries = sorted(int(name.partition("=")[2]) for name in waiting.names())
 
     def receive(self, delivery: int) -> None:
         self._folder.rename(f"waiting/delivery={delivery}", f"arrived/delivery-{delivery}")
@@ -41,11 +41,13 @@ def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame, delivery: s
     A delivery is any number of files. The job stops after each one and resumes from its checkpoint, as
     it does when a scheduler starts it for every new delivery.
     """
-    inboxes = [Inbox(rows, delivery) for rows in tables]
-    writer = job(store.spark, *(inbox.path for inbox in inboxes), store.root, new_location(store.spark, "checkpoint"))
-    for arrivals in zip_longest(*(inbox.deliveries for inbox in inboxes)):
-        for inbox, number in zip(inboxes, arrivals):
-            if number is not None:
-                inbox.receive(number)
-        drain(writer)
+    spark = store.spark
+    with ExitStack() as folders:
+        inboxes = [Inbox(folders.enter_context(temporary_folder(spark)), rows, delivery) for rows in tables]
+        writer = job(spark, *(inbox.path for inbox in inboxes), store.root, new_location(spark, "checkpoint"))
+        for arrivals in zip_longest(*(inbox.deliveries for inbox in inboxes)):
+            for inbox, number in zip(inboxes, arrivals):
+                if number is not None:
+                    inbox.receive(number)
+            drain(writer)
     store.refresh()

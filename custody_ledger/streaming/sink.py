@@ -17,7 +17,9 @@ _STREAM_ID = "stream-id"
 Step = Callable[[Store, DataFrame, dict], None]
 
 
-def into_store(stream: DataFrame, store_root: str, checkpoint: str, step: Step, mode: str = "append") -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, store_root: str, checkpoint: str, step: Step, mode: str = "append"
+) -> DataStreamWriter:
     """A writer, yet to be given a trigger and started, that runs ``step`` on every micro-batch.
 
     Spark repeats a micro-batch if it stops between the store's commit and its own. The batch's number

@@ -31,7 +31,7 @@ STATUTES = ["S1", "S2", "s1", "", "É"]
 HEARINGS = [date(2024, 3, day) for day in (6, 8, 9, 12)] + [date(2024, 4, 10), date(2024, 4, 20)]
 DIRTY_CELLS = {
     "dob": ["1/2/1990", "02/30/1990", "1/2/90", "", "1/1/0000", "1/1/0001", "١/٢/١٩٩٠", "1990-01-02"],
-    "booked_date": ["2/29/2024", "2/29/2023", " 3/9/2024 "],
+    "booked_date": ["2/29/2024", "2/29/2023", " 3/9/2024\u2003"],
     "next_court_date": ["", "\xa0", "TBD", "4/2/2024", "4/3/2024"],
     "height": ["59", "5110", "599", "000", "5", "5'11", "51x", ""],
     "weight": ["095", "+7", "-7", "180.5", "", "2147483647", "2147483648"],
@@ -114,7 +114,8 @@ def awkward_tables(seed: int) -> dict[Table, list]:
     newcomers = [(2_800 + n, f"2024-040900{n}", 200, end - timedelta(hours=8 * n)) for n in range(5)]
 
     def history(*pools: list, count: int = 110) -> list:
-        seen = (pick([row[:2]] * 18 + [(row[0], booking()), (row[0] + 1, row[1])]) for row in random.sample(poll, count))
+        rows = random.sample(poll, count)
+        seen = (pick([row[:2]] * 18 + [(row[0], booking()), (row[0] + 1, row[1])]) for row in rows)
         return repeated([(*check, *map(pick, pools)) for check in seen])
 
     def identity(inmate_id: str) -> tuple:

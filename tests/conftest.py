@@ -17,7 +17,9 @@ from tests.support import settings, write_tables
 @pytest.fixture(scope="session")
 def spark():
     # A zone far from both UTC and the site's shows any result that depends on the session's zone.
-    session = local_session(4, {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "6g"})
+    session = local_session(
+        4, {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ui.retainedExecutions": "10"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

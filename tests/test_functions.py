@@ -24,7 +24,7 @@ def failing(*texts):
 
 
 TEXT_CASES = {
-    text.clean_text: {"\xa0\t a b \n": "a b", "\x1c a\xa0b\x85　": "a\xa0b", "​a": "​a", None: None},
+    text.clean_text: {"\xa0\t a b \n": "a b", "\x1c\u2003a\xa0b\x85\u3000": "a\xa0b", "\u200ba": "\u200ba", None: None},
     text.lines: {"A,\nA": ["A", "A"]},
     text.distinct_lines: {"B,\r\nA\tB\xa0C, D": ["B", "A", "C, D"], "a\nA": ["a", "A"], ", ,": [], None: None},
     text.collapse_lines: {"A,\nB\nA": "A B", "": "", None: None},

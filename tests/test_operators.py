@@ -19,7 +19,7 @@ from custody_ledger.operators.similarity import near_pairs
 from custody_ledger.operators.skew import MIN_SLICE_ROWS_SETTING, find_hot_keys, join_spread
 from custody_ledger.operators.timeline import Timeline, following, latest, overall, position, previous, running_sum
 from custody_ledger.schemas import Table
-from tests.support import assert_same, frame, settings
+from tests.support import assert_same, frame, ordered, settings
 
 SERIES = Table("series", {"key": "string", "tick": "bigint", "value": "int"})
 
@@ -84,7 +84,9 @@ def largest_task_share(rows) -> float:
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark):
-    spread = {MIN_SLICE_ROWS_SETTING: "200", "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    spread = {
+        MIN_SLICE_ROWS_SETTING: "200", "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"
+    }
     with settings(spark, {**spread, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         # The hot key's ticks are far from even: cuts at equal distances would not help.
         rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * id * id AS tick")
@@ -126,7 +128,8 @@ def test_ranges_expand_across_blocks(spark, monkeypatch):
 def test_overlapping_pairs_are_each_found_once(spark, sliced):
     random = Random(7)
     starts = [random.randrange(80) for _ in range(200)]
-    spans = [(random.choice("aaaab"), n, start, start + random.choice([1, 1, 2, 5, 60])) for n, start in enumerate(starts)]
+    lengths = [1, 1, 2, 5, 60]
+    spans = [(random.choice("aaaab"), n, start, start + random.choice(lengths)) for n, start in enumerate(starts)]
     rows = frame(spark, Table("spans", {"key": "string", "n": "int", "since": "int", "until": "int"}), spans)
     pairs = ranges.overlapping_pairs(rows, ["key"], "since", "until")
     expected = [(a[1], b[1]) for a, b in combinations(spans, 2) if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]]
@@ -142,6 +145,15 @@ def test_components_of_chains_rings_and_stars(spark):
     assert_same(connected_components(rows, "a", "b"), expected)
 
 
+def groups_of(pairs: list[tuple]) -> set[frozenset]:
+    groups = {}
+    for a, b in pairs:
+        if b not in groups.get(a, ()):
+            merged = frozenset({a, b}).union(groups.get(a, ()), groups.get(b, ()))
+            groups |= dict.fromkeys(merged, merged)
+    return set(groups.values())
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:
@@ -155,19 +167,31 @@ def test_near_pairs_are_the_same_whichever_way_finds_them(spark, crowded):
     drawn = {(random.choice([1, 1, 2]), "".join(random.choices("AB𝔸", k=random.randrange(11)))) for _ in range(260)}
     texts = [(block, node, text) for node, (block, text) in enumerate(sorted(drawn))]
     rows = frame(spark, Table("texts", {"part": "int", "id": "int", "word": "string"}), texts)
-    distances = ((a[1], b[1], edit_distance(a[2], b[2])) for a, b in combinations(texts, 2) if a[0] == b[0])
-    assert_same(near_pairs(rows, ["part"], "id", "word", crowded), [pair for pair in distances if pair[2] <= 2])
+    expected = [(a[1], b[1]) for a, b in combinations(texts, 2) if a[0] == b[0] and edit_distance(a[2], b[2]) <= 2]
+    assert_same(near_pairs(rows, "part", "id", "word", crowded=crowded), expected)
+
+    spanning = ordered(near_pairs(rows, "part", "id", "word", crowded=crowded, spanning=True))
+    assert set(spanning) <= set(expected) and groups_of(spanning) == groups_of(expected)
+
+
+def test_spanning_pairs_stay_few_where_all_texts_are_close(spark):
+    rows = spark.range(2_000).selectExpr("1 AS part", "id", "format_string('PERSON %04d', id) AS word")
+    pairs = ordered(near_pairs(rows, "part", "id", "word", spanning=True, crowded=1))
+    assert len(groups_of(pairs)) == 1 and len(pairs) < 20 * 2_000
 
 
 @pytest.mark.parametrize("part_items", [3, 256])
 def test_frequent_pairs_count_every_basket(spark, sliced, part_items):
     random = Random(10)
-    held = [(0, item) for item in range(0, 200, 2)] + [(random.randrange(1, 12), random.randrange(40)) for _ in range(150)]
+    held = [(0, item) for item in range(0, 200, 2)]
+    held += [(random.randrange(1, 12), random.randrange(40)) for _ in range(150)]
     baskets = defaultdict(set)
     for basket, item in held:
         baskets[basket].add(item)
     each = Counter(item for items in baskets.values() for item in items)
     both = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
-    expected = [(a, b, n, each[a], each[b], n * len(baskets) / (each[a] * each[b])) for (a, b), n in both.items() if n > 1]
+    expected = [
+        (a, b, n, each[a], each[b], n * len(baskets) / (each[a] * each[b])) for (a, b), n in both.items() if n > 1
+    ]
     rows = frame(spark, Table("held", {"owner": "int", "thing": "int"}), held)
     assert_same(frequent_pairs(rows, "owner", "thing", part_items), expected)

@@ -72,7 +72,7 @@ def test_a_value_is_all_text_inside_its_cell(spark):
     cases = {
         "A<br>B<br/>C": "ABC",
         "<b>A</b>,<!-- no --> B": "A, B",
-        "&nbsp;&Ntilde;&#39;&#x2013;&amp;nbsp;&lt;b&gt; ": "Ñ'–&nbsp;<b>",
+        "&nbsp;&Ntilde;&#39;&#x2013;&amp;nbsp;&lt;b&gt;\u2003": "Ñ'–&nbsp;<b>",
         "&am<i>p;": "&amp;",
         "1 < 2 & 3": "1 < 2 & 3",
         "A\r\n  B": "A\r\n  B",
@@ -109,7 +109,7 @@ def test_no_page_stops_or_stalls_the_job(spark):
     ]
     bodies = [*(page() + ending for ending in endings), page(name=f"A&#{'9' * size};B")]
     names = [row["name"] for row in extracted(spark, bodies)]
-    assert names == [CELL_TEXTS["name"]] * len(endings) + ["A�B"]
+    assert names == [CELL_TEXTS["name"]] * len(endings) + ["A\ufffdB"]
     responses = frame(spark, RESPONSES, [response(number, html=body) for number, body in enumerate(bodies)])
     assert page_layout_census(responses).agg(F.sum("pages")).first()[0] == len(bodies)
     assert responses.select(F.size(all_cells(F.col("html")).texts).alias("cells")).where("cells < 14").isEmpty()
@@ -118,7 +118,7 @@ def test_no_page_stops_or_stalls_the_job(spark):
 def test_bytes_that_are_no_text_are_replaced(spark):
     responses = frame(spark, RESPONSES, [response(1, html=page(name="A~B"))])
     damaged = responses.withColumn("html", F.expr("replace(html, '~', CAST(X'FF' AS string))"))
-    assert extract_cells(damaged).first()["name"] == "A�B"
+    assert extract_cells(damaged).first()["name"] == "A\ufffdB"
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])

@@ -61,7 +61,7 @@ def test_nothing_is_invented_for_what_a_page_does_not_show(store):
 
 
 def test_most_sample_pages_that_lack_cells_are_recovered_under_their_own_id(spark, data_root):
-    rows = [row for row in dicts(queries.layout_relearning(spark, str(data_root / "sf0.01"))) if row["reason"] == "cells"]
+    rows = dicts(queries.layout_relearning(spark, str(data_root / "sf0.01")).where("reason = 'cells'"))
     recovered = [row for row in rows if row["recovered"]]
     assert len(recovered) > 0.7 * len(rows)
     assert sum(row["inmate_id"] == row["requested_id"] for row in recovered) > 0.95 * len(recovered)
