@@ -14,6 +14,7 @@ from custody_ledger.functions.markup import table_shapes
 from custody_ledger.functions.sql import named
 from custody_ledger.functions.text import clean_text
 from custody_ledger.operators.shares import with_share
+from custody_ledger.operators.skew import MAX_BROADCAST_ROWS
 from custody_ledger.schemas import RESPONSES, Table
 from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
@@ -81,6 +82,10 @@ def draw_audit_sample(responses: DataFrame, per_stratum: int = 5, seed: int = 0)
 
 
 def write_audit_sample(store: Store, responses: DataFrame, per_stratum: int = 5, seed: int = 0) -> None:
-    """Replace the store's audit sample. Bodies are fetched for the drawn checks only."""
-    with staged(draw_audit_sample(responses, per_stratum, seed)) as drawn:
-        store.commit(replace={AUDIT_SAMPLE: responses.join(drawn.drop("origin"), "poll_id").distinct()})
+    """Replace the store's audit sample: the drawn responses, with their bodies."""
+    with staged(draw_audit_sample(responses, per_stratum, seed).drop("origin")) as drawn:
+        if drawn.count() <= MAX_BROADCAST_ROWS:
+            sample = responses.join(F.broadcast(drawn), "poll_id").distinct()
+        else:
+            sample = responses.dropDuplicates(["poll_id"]).join(drawn, "poll_id")
+        store.commit(replace={AUDIT_SAMPLE: sample})

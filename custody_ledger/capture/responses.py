@@ -37,3 +37,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def delivery_numbers(rows: DataFrame) -> list[int]:
     """The ``batch_no`` values of a capture in ascending order, one per delivery."""
     return sorted(number for (number,) in rows.select("batch_no").distinct().collect())
+
+
+def from_lowest_check(rows: DataFrame) -> str:
+    """SQL for the checks that ``rows`` can repeat or precede: those from their lowest ``poll_id`` on.
+
+    The bound is a literal so that Parquet statistics can skip all but the newest files of a large table.
+    """
+    lowest = rows.selectExpr("min(poll_id)").first()[0]
+    return "false" if lowest is None else f"poll_id >= {lowest}"

@@ -30,7 +30,7 @@ from custody_ledger.schemas import BOND, BOOKING_RECORDS, CHARGES, INMATE, POLL,
 from custody_ledger.session import build_session
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import open_tables, read_checked
-from custody_ledger.streaming import loads, monitors
+from custody_ledger.streaming import health, loads, monitors
 from custody_ledger.streaming.sink import drain
 
 # The tables that grow by one folder with every load or micro-batch.
@@ -48,7 +48,8 @@ GROWING_TABLES = (
     loads.ANNOUNCEMENTS,
     monitors.ACTIVE_SET,
     monitors.PRIORITY_SET,
-    monitors.CAPTURE_HEALTH,
+    health.CAPTURE_HEALTH,
+    health.COUNTED_CHECKS,
 )
 
 
@@ -229,7 +230,7 @@ def stream_priority(store: Store, source: str, bonds: str, checkpoint: str, ever
 
 def stream_capture_health(store: Store, source: str, checkpoint: str, every: str | None = None) -> None:
     """Count arriving responses by outcome over a sliding hour."""
-    _run(monitors.capture_health_stream(store.spark, source, store.root, checkpoint), every)
+    _run(health.capture_health_stream(store.spark, source, store.root, checkpoint), every)
 
 
 JOBS = (

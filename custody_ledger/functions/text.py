@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 # The site separates the lines of a cell by CR, LF, tab or a no-break space.
-LINE_BREAK = "[\r\n\t\xa0]"
+_BREAKS = r"\r\n\t\xa0"
+_TRIMMED_LINE = f"[^{_BREAKS}, ](?:[^{_BREAKS}]*[^{_BREAKS}, ])?"
 
 # The name that the site shows for anyone it could not identify.
 UNKNOWN_NAME = "UNKNOWN, UNKNOWN"
@@ -22,7 +23,7 @@ def clean_text(text: Column | str) -> Column:
 
 def lines(text: Column | str) -> Column:
     """The non-empty lines of a cleaned cell, without commas and spaces at their ends, repeats kept."""
-    return F.array_remove(F.transform(F.split(text, LINE_BREAK), lambda line: F.btrim(line, F.lit(", "))), "")
+    return F.regexp_extract_all(text, F.lit(_TRIMMED_LINE), 0)
 
 
 def distinct_lines(text: Column | str) -> Column:

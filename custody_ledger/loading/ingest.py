@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from custody_ledger.capture.checks import accepted_records, poll_log, read_checks, set_aside
 from custody_ledger.capture.pages import DEFAULT_LAYOUT, Layout
-from custody_ledger.capture.responses import INTAKE, RECHECK, delivery_numbers
+from custody_ledger.capture.responses import INTAKE, RECHECK, delivery_numbers, from_lowest_check
 from custody_ledger.functions.sql import named, union_all
 from custody_ledger.history.changes import new_entries
 from custody_ledger.history.entries import HISTORIES, split_entries, stored_entries
@@ -53,7 +53,8 @@ def load_responses(
     with the rows.
     """
     horizon = load_horizon(store)
-    recent = _recent_rows(store, responses)
+    overlap = from_lowest_check(responses) if store.has_mark(_HORIZON) else "false"
+    recent = {table: store.read(table).where(overlap) for table in _ROWS_PER_CHECK}
     with staged(_flag_loaded(read_checks(responses, layout, horizon), recent)) as checks:
         fresh = {table: rows(checks.where(f"NOT in_{table.name}")) for table, rows in _ROWS_PER_CHECK.items()}
         records = fresh[BOOKING_RECORDS]
@@ -68,14 +69,6 @@ def load_responses(
             )
 
 
-def _recent_rows(store: Store, responses: DataFrame) -> dict[Table, DataFrame]:
-    """What earlier loads wrote from the responses' lowest ``poll_id`` on: all they can repeat or precede."""
-    lowest = responses.selectExpr("min(poll_id)").first()[0] if store.has_mark(_HORIZON) else None
-    # A literal bound lets Parquet statistics skip all but the newest files of these large tables.
-    recent = "false" if lowest is None else f"poll_id >= {lowest}"
-    return {table: store.read(table).where(recent) for table in _ROWS_PER_CHECK}
-
-
 def _flag_loaded(checks: DataFrame, recent: Mapping[Table, DataFrame]) -> DataFrame:
     """Add ``in_<table>`` for each table: whether it already has its row of the check."""
     held = union_all(rows.selectExpr("poll_id", f"'{table.name}' AS holder") for table, rows in recent.items())

@@ -19,6 +19,9 @@ SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
 _SEED = 1
 
+# The most narrow rows that a job broadcasts, after it has counted them.
+MAX_BROADCAST_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class HotKeys:

@@ -15,6 +15,7 @@ from custody_ledger.functions.clock import DAY, elapsed, local_day, local_midnig
 from custody_ledger.functions.fields import NO_BOND
 from custody_ledger.functions.sql import named
 from custody_ledger.history.presence import active_bookings, check_summary, instant, latest_check, with_check_time
+from custody_ledger.operators.skew import MAX_BROADCAST_ROWS
 from custody_ledger.operators.timeline import Timeline, position
 from custody_ledger.schemas import Table
 from custody_ledger.sources.scratch import staged
@@ -23,9 +24,6 @@ from custody_ledger.sources.store import Store
 PRIORITY_PERIOD = DAY
 IS_NO_BOND = f"status <=> '{NO_BOND}'"
 
-# Up to this many priority ids are broadcast. More than that spread evenly over a shuffle.
-MAX_BROADCAST_IDS = 500_000
-
 TIERS = Table("tiers", {"inmate_id": "string", "tier": "string"})
 WORKLIST = Table("worklist", {"slot": "bigint", **TIERS.columns})
 
@@ -65,7 +63,8 @@ def worklist(tiers: DataFrame) -> DataFrame:
     routine = ranked.where("tier = 'routine'").selectExpr("2 * rank - 1 AS slot", *TIERS.columns)
     priority = ranked.where("tier = 'priority'")
     turns = tiers.sparkSession.range(max(others, 1)).selectExpr("2 * id AS slot", f"id % {watched} + 1 AS rank")
-    cycled = turns.join(F.broadcast(priority) if watched <= MAX_BROADCAST_IDS else priority, "rank")
+    # Few priority ids would crowd a shuffle but are cheap to broadcast; many spread evenly.
+    cycled = turns.join(F.broadcast(priority) if watched <= MAX_BROADCAST_ROWS else priority, "rank")
     return routine.union(cycled.select(*WORKLIST.columns))
 
 

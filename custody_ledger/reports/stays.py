@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 from custody_ledger.functions.clock import DAY, SECOND, days_between, local_day, whole_periods
 from custody_ledger.functions.fields import NO_BOND
 from custody_ledger.functions.sql import named
+from custody_ledger.history.changes import booking_timeline
 from custody_ledger.history.presence import active_bookings, check_summary
 from custody_ledger.history.state import first_rows
-from custody_ledger.operators.skew import join_spread
+from custody_ledger.operators.timeline import overall
 
 _DIMENSIONS = ("month", "race", "sex", "age_band")
 
 
 def custody_stays(poll: DataFrame) -> DataFrame:
     """Each booking's stay. A departure falls between two checks, so its length has two bounds."""
-    bookings = check_summary(poll)
-    # Only a booking seen again after its first absence needs a second look at its checks.
-    seen_again = bookings.where("last_seen > left_at").select("inmate_id", "left_at")
-    sightings = join_spread(poll.where("status = 200").select("inmate_id", "checked"), seen_again, ["inmate_id"])
-    before_leaving = sightings.where("checked <= left_at").groupBy("inmate_id").agg(*named(seen_before="max(checked)"))
-    stays = bookings.join(before_leaving, "inmate_id", "left").select(
-        "inmate_id",
+    checks = booking_timeline(poll).annotate(poll, ended=overall("min", "CASE WHEN status <> 200 THEN checked END"))
+    stays = checks.groupBy("inmate_id").agg(
         *named(
-            started="first_checked", last_present="if(last_seen > left_at, seen_before, last_seen)", ended="left_at"
-        ),
+            started="min(checked)",
+            last_present="max(checked) FILTER (WHERE status = 200 AND (checked <= ended) IS NOT FALSE)",
+            ended="min(ended)",
+        )
     )
     return stays.withColumns(
         {

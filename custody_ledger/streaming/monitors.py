@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from custody_ledger.capture.responses import outcome
 from custody_ledger.functions.sql import named
 from custody_ledger.history.presence import check_summary
 from custody_ledger.plans.sweep import IS_NO_BOND, PRIORITY_PERIOD
-from custody_ledger.schemas import BOND, POLL, RESPONSES, Table
+from custody_ledger.schemas import BOND, POLL, Table
 from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import read_stream
-from custody_ledger.streaming.sink import Step, into_store
+from custody_ledger.streaming.sink import into_store
 
 ACTIVE_SET = Table(
     "active_set",
@@ -34,30 +33,18 @@ ACTIVE_SET = Table(
 PRIORITY_SET = Table(
     "priority_set", {"inmate_id": "string", "expires_at": "timestamp", "state": "string"}, key=("inmate_id",)
 )
-CAPTURE_HEALTH = Table(
-    "capture_health",
-    {
-        "window_start": "timestamp",
-        "origin": "string",
-        "requests": "bigint",
-        "present": "bigint",
-        "absent": "bigint",
-        "failures": "bigint",
-    },
-    key=("window_start", "origin"),
-)
 
 _PRIORITY_CLOCK = "priority_clock"
 
 
-def _upsert_into(table: Table) -> Step:
-    return lambda store, changed, marks: store.commit(upsert={table: changed}, marks=marks)
-
-
 def active_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str) -> DataStreamWriter:
     """Keep one row per booking that says whether it is active. Departed ones stay, so leaving shows."""
     bookings = check_summary(read_stream(spark, source, POLL)).selectExpr("*", "left_at IS NULL AS active")
-    return into_store(bookings.select(*ACTIVE_SET.columns), store_root, checkpoint, _upsert_into(ACTIVE_SET), "update")
+
+    def step(store: Store, changed: DataFrame, marks: dict) -> None:
+        store.commit(upsert={ACTIVE_SET: changed}, marks=marks)
+
+    return into_store(bookings.select(*ACTIVE_SET.columns), store_root, checkpoint, step, "update")
 
 
 def priority_stream(
@@ -90,27 +77,3 @@ def priority_stream(
             store.commit(upsert={PRIORITY_SET: states}, marks={**marks, _PRIORITY_CLOCK: clock})
 
     return into_store(bookings, store_root, checkpoint, step, "update")
-
-
-def capture_health_stream(
-    spark: SparkSession, source: str, store_root: str, checkpoint: str, max_lateness: str | None = None
-) -> DataStreamWriter:
-    """Count each program's requests by outcome in one-hour windows that start every 15 minutes.
-
-    By default no response is too late to count, at the price of state that only grows. Where captures
-    are known to arrive within a bound, ``max_lateness`` (such as ``"21 days"``) lets older state go.
-    """
-    requests = read_stream(spark, source, RESPONSES).select("poll_id", "origin", "checked", outcome().alias("outcome"))
-    if max_lateness is not None:
-        requests = requests.withWatermark("checked", max_lateness)
-    once = requests.dropDuplicates(["poll_id", "checked"])
-    windows = once.groupBy(F.window("checked", "1 hour", "15 minutes"), "origin").agg(
-        *named(
-            requests="count(*)",
-            present="count_if(outcome = 'present')",
-            absent="count_if(outcome = 'absent')",
-            failures="count_if(outcome = 'error')",
-        )
-    )
-    counts = windows.selectExpr("*", "window.start AS window_start")
-    return into_store(counts, store_root, checkpoint, _upsert_into(CAPTURE_HEALTH), "update")

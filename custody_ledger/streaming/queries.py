@@ -10,7 +10,7 @@ from custody_ledger.loading.creation import create_store
 from custody_ledger.loading.receipts import booking_summary
 from custody_ledger.schemas import BOND, BOOKING_RECORDS, INMATE, POLL, RESPONSES, SCAN_CURSOR
 from custody_ledger.sources.tables import new_store, open_tables, read_tables
-from custody_ledger.streaming import loads, monitors
+from custody_ledger.streaming import health, loads, monitors
 from custody_ledger.streaming.replay import AS_DELIVERED, SHUFFLED, replay
 
 
@@ -61,5 +61,5 @@ def stream_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's requests, absences and failures over a sliding hour, late responses included."""
     store = new_store(spark, "capture-health")
-    replay(monitors.capture_health_stream, *read_tables(spark, data_dir, RESPONSES), delivery=AS_DELIVERED, store=store)
-    return store.read(monitors.CAPTURE_HEALTH)
+    replay(health.capture_health_stream, *read_tables(spark, data_dir, RESPONSES), delivery=AS_DELIVERED, store=store)
+    return store.read(health.CAPTURE_HEALTH)

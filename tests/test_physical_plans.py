@@ -34,6 +34,7 @@ def steps(plan: str) -> list[str]:
         "bond_changes",
         "bond_trajectories",
         "charge_changes",
+        "custody_stays",
         "false_departures",
         "housing_changes",
         "latest_state",

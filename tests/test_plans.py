@@ -53,7 +53,7 @@ def test_the_planning_time_hides_later_checks_and_bonds(spark, tmp_path):
     [("ba", "zxy", "axbyaz"), ("abc", "x", "ax"), ("", "xy", "xy"), ("ab", "", "a"), ("", "", "")],
 )
 def test_priority_ids_take_every_second_slot(spark, monkeypatch, priority, routine, expected, broadcast_limit):
-    monkeypatch.setattr(sweep, "MAX_BROADCAST_IDS", broadcast_limit)
+    monkeypatch.setattr(sweep, "MAX_BROADCAST_ROWS", broadcast_limit)
     tiers = frame(spark, sweep.TIERS, [(who, "priority") for who in priority] + [(who, "routine") for who in routine])
     assert ordered(sweep.worklist(tiers).drop("tier")) == list(enumerate(expected))
 

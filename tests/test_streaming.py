@@ -15,7 +15,7 @@ from custody_ledger.loading.creation import create_store
 from custody_ledger.schemas import BOND, BOOKING_RECORDS, HISTORY_TABLES, INMATE, POLL, RESPONSES, SCAN_CURSOR
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import open_tables
-from custody_ledger.streaming import loads, monitors, queries, replay
+from custody_ledger.streaming import health, loads, monitors, queries, replay
 from custody_ledger.streaming.sink import drain
 from tests import brute_force
 from tests.builders import START, record, response
@@ -63,7 +63,7 @@ def test_streamed_ingest_equals_one_load(spark, awkward):
         ("stream_new_bookings", loads.new_booking_stream, [BOOKING_RECORDS], loads.ANNOUNCEMENTS),
         ("stream_active", monitors.active_stream, [POLL], monitors.ACTIVE_SET),
         ("stream_priority", monitors.priority_stream, [POLL, BOND], monitors.PRIORITY_SET),
-        ("stream_capture_health", monitors.capture_health_stream, [RESPONSES], monitors.CAPTURE_HEALTH),
+        ("stream_capture_health", health.capture_health_stream, [RESPONSES], health.CAPTURE_HEALTH),
     ],
 )
 def test_a_stop_just_before_or_after_a_commit_changes_nothing(
@@ -115,12 +115,10 @@ def test_priority_expires_when_other_bookings_move_the_clock(spark, store, arriv
     assert states == [[], [("priority",)], [("expired",)], [("gone",)]]
 
 
-@pytest.mark.parametrize("max_lateness", [None, "30 days"])
-def test_a_response_delivered_again_counts_once(spark, store, arrive, tmp_path, max_lateness):
-    checkpoint = str(tmp_path / "checkpoint")
-    writer = monitors.capture_health_stream(spark, arrive(RESPONSES), store.root, checkpoint, max_lateness)
+def test_a_response_delivered_again_counts_once(spark, store, arrive, tmp_path):
+    writer = health.capture_health_stream(spark, arrive(RESPONSES), store.root, str(tmp_path / "checkpoint"))
     arrive(RESPONSES, [response(1), response(10_000)])
     drain(writer)
     arrive(RESPONSES, [response(1), response(2, http_status=None)])
-    windows = drained(writer, store, monitors.CAPTURE_HEALTH).select("requests", "failures")
+    windows = drained(writer, store, health.CAPTURE_HEALTH).select("requests", "failures")
     assert ordered(windows) == [(1, 0)] * 4 + [(2, 1)] * 4
