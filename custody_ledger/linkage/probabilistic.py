@@ -56,7 +56,7 @@ _FIRST_GUESS = {
 _GUESS_PAIRS = 10
 _ITERATIONS = 50
 
-_TRAITS = "struct(name, date_of_birth, sex, height, weight)"
+_TRAITS = "struct(spelling_id, name, date_of_birth, sex, height, weight)"
 
 Pattern = tuple[tuple[str, str], ...]
 
@@ -116,7 +116,7 @@ def _candidates(known: DataFrame) -> DataFrame:
     """All pairs with names at most two edits apart and birth dates that one slip could connect.
 
     Such dates lie within 16 days, or within a day in different years, or differ only in the month, or
-    have day and month swapped. A name meets no other date, so a common one does not pair with itself.
+    have day and month swapped. So even the commonest name has only a calendar's worth of partners.
     """
     slips = """array(
         concat('near ', floor(unix_date(date_of_birth) / 32)),
@@ -126,11 +126,16 @@ def _candidates(known: DataFrame) -> DataFrame:
         concat('any month ', year(date_of_birth), '-', day(date_of_birth)),
         concat('swapped ', year(date_of_birth), string(sort_array(array(month(date_of_birth), day(date_of_birth)))))
     )"""
-    blocked = known.selectExpr("spelling_id", "name", f"explode({slips}) AS slip")
-    pairs = near_pairs(blocked, "slip", "spelling_id", "name")
+    blocked = known.selectExpr("*", f"explode({slips}) AS slip").selectExpr(
+        "struct(slip, name) AS node", f"{_TRAITS} AS traits"
+    )
+    names = materialize(blocked.groupBy("node").count())
+    shared = names.where("count > 1").selectExpr("node AS node_a", "node AS node_b")
+    pairs = near_pairs(names, "node.slip", "node", "node.name").union(shared)
     for side in "ab":
-        pairs = pairs.join(known.selectExpr(f"spelling_id AS node_{side}", f"{_TRAITS} AS {side}"), f"node_{side}")
-    return pairs.select("node_a", "node_b", *named(**_AGREEMENT))
+        pairs = pairs.join(blocked.toDF(f"node_{side}", side).hint("merge"), f"node_{side}")
+    ends = named(node_a="least(a.spelling_id, b.spelling_id)", node_b="greatest(a.spelling_id, b.spelling_id)")
+    return pairs.where("a.spelling_id <> b.spelling_id").select(*ends, *named(**_AGREEMENT)).distinct()
 
 
 def _strangers(known: DataFrame) -> DataFrame:

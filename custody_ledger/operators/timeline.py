@@ -68,6 +68,12 @@ def running_sum(value: str) -> Measure:
     return Measure(f"coalesce({value}, 0)", f"{total} {_SO_FAR}", total, f"{total} {_EARLIER}", added)
 
 
+def running_max(value: str) -> Measure:
+    """The highest value among the key's rows up to and including this one."""
+    highest = "max({value})"
+    return Measure(value, f"{highest} {_SO_FAR}", highest, f"{highest} {_EARLIER}", "greatest({within}, {across})")
+
+
 def position() -> Measure:
     """The row's number among the key's rows, from 1."""
     return running_sum("1")

@@ -16,9 +16,11 @@ from custody_ledger.operators.quantiles import exact_quantiles
 from custody_ledger.operators.ranges import overlapping_pairs
 from custody_ledger.operators.shares import with_share
 from custody_ledger.operators.skew import find_hot_keys, join_spread
-from custody_ledger.operators.timeline import following, previous
+from custody_ledger.operators.timeline import Timeline, following, previous, running_max
 from custody_ledger.sources.scratch import materialize
 
+_IS_CELL = "contains(location, '-')"
+
 
 def _unit(location: str) -> str:
     return f"substring_index({location}, '-', 1)"
@@ -86,10 +88,11 @@ def housing_spells(housing: DataFrame, poll: DataFrame) -> DataFrame:
     return spells.where("since < until")
 
 
-def _shared_cells(spells: DataFrame) -> DataFrame:
-    """Each stretch of time for which two bookings, ``id_a < id_b``, were in the same cell."""
-    pairs = overlapping_pairs(spells.where("contains(location, '-')"), ["location"], "since", "until")
-    return pairs.where("earlier.inmate_id <> later.inmate_id").select(
+def cellmate_overlaps(housing: DataFrame, poll: DataFrame) -> DataFrame:
+    """The pairs of bookings that shared each cell, from when to when, and for how long in all."""
+    in_cells = materialize(housing_spells(housing, poll).where(_IS_CELL))
+    pairs = overlapping_pairs(in_cells, ["location"], "since", "until")
+    overlaps = pairs.where("earlier.inmate_id <> later.inmate_id").select(
         "location",
         *named(
             id_a="least(earlier.inmate_id, later.inmate_id)",
@@ -98,11 +101,7 @@ def _shared_cells(spells: DataFrame) -> DataFrame:
             until="least(earlier.until, later.until)",
         ),
     )
-
-
-def cellmate_overlaps(housing: DataFrame, poll: DataFrame) -> DataFrame:
-    """The pairs of bookings that shared each cell, from when to when, and for how long in all."""
-    return _shared_cells(materialize(housing_spells(housing, poll))).groupBy("location", "id_a", "id_b").agg(
+    return overlaps.groupBy("location", "id_a", "id_b").agg(
         *named(
             first_together="min(since)",
             last_together="max(until)",
@@ -116,16 +115,29 @@ def contact_reach(housing: DataFrame, poll: DataFrame, source: str = "INFIRMARY"
 
     Exposure passes over a shared cell only if the sharing ends after the carrier was reached. ``hops``
     is the shortest chain to a booking and ``exposed_at`` the earliest, which may be another chain.
+
+    No pairs of cellmates are formed. Each hop is one sweep along every cell: a spell is exposed from its
+    start if a carrier is there already, and otherwise when the next one appears before it ends.
     """
     spells = materialize(housing_spells(housing, poll))
-    both_ways = "stack(2, id_a, id_b, id_b, id_a) AS (inmate_id, other_id)"
-    contacts = materialize(_shared_cells(spells).selectExpr(both_ways, "since", "until"))
-    hot = find_hot_keys(contacts, ["inmate_id"])
-    reached = spells.where(F.col("location") == source).groupBy("inmate_id").agg(
-        *named(hops="0", exposed_at="min(since)")
-    )
+    in_cells = spells.where(_IS_CELL).withColumn("is_visit", F.lit(True))
+    cells = Timeline(in_cells, ["location"], ["since", "is_visit", "inmate_id"])
+    hot = find_hot_keys(in_cells, ["inmate_id"])
+    sources = spells.where(F.col("location") == source)
+    reached = sources.groupBy("inmate_id").agg(*named(hops="0", exposed_at="min(since)"))
     for hop in range(1, max_hops + 1):
-        onward = join_spread(contacts, reached, ["inmate_id"], hot=hot).where("until > exposed_at")
-        chains = reached.union(onward.selectExpr("other_id", str(hop), "greatest(exposed_at, since)"))
-        reached = materialize(chains.groupBy("inmate_id").agg(*named(hops="min(hops)", exposed_at="min(exposed_at)")))
+        carrying = join_spread(in_cells, reached, ["inmate_id"], hot=hot).where("until > exposed_at")
+        carriers = carrying.select(
+            "location", "inmate_id", "until", *named(since="greatest(since, exposed_at)", is_visit="false")
+        )
+        swept = cells.annotate(
+            in_cells.unionByName(carriers),
+            carried_until=running_max("CASE WHEN NOT is_visit THEN until END"),
+            next_carrier=following("CASE WHEN NOT is_visit THEN since END"),
+        )
+        exposed = swept.where("is_visit AND (carried_until > since OR next_carrier < until)").select(
+            "inmate_id", *named(hops=str(hop), exposed_at="if(carried_until > since, since, next_carrier)")
+        )
+        chains = reached.unionByName(exposed).groupBy("inmate_id")
+        reached = materialize(chains.agg(*named(hops="min(hops)", exposed_at="min(exposed_at)")))
     return reached

@@ -17,7 +17,16 @@ from custody_ledger.operators.cooccurrence import frequent_pairs
 from custody_ledger.operators.quantiles import exact_quantiles
 from custody_ledger.operators.similarity import near_pairs
 from custody_ledger.operators.skew import MIN_SLICE_ROWS_SETTING, find_hot_keys, join_spread
-from custody_ledger.operators.timeline import Timeline, following, latest, overall, position, previous, running_sum
+from custody_ledger.operators.timeline import (
+    Timeline,
+    following,
+    latest,
+    overall,
+    position,
+    previous,
+    running_max,
+    running_sum,
+)
 from custody_ledger.schemas import Table
 from tests.support import assert_same, frame, ordered, settings
 
@@ -29,6 +38,7 @@ MEASURES = {
     "after": following("value"),
     "number": position(),
     "so_far": running_sum("value"),
+    "highest": running_max("value"),
     "total": overall("sum", "value"),
     "least": overall("min", "value"),
 }
@@ -53,7 +63,7 @@ def measured(rows: list[tuple]) -> list[tuple]:
         ends = [None, *earlier][-1], [None, *through][-1], [*later, None][0]
         number, everything = sum(t <= tick for t, _ in own), through + later
         totals = (sum(everything), min(everything)) if everything else (None, None)
-        expected.append((key, tick, value, *ends, number, sum(through), *totals))
+        expected.append((key, tick, value, *ends, number, sum(through), max(through, default=None), *totals))
     return expected
 
 
