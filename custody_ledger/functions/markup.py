@@ -11,10 +11,9 @@ from __future__ import annotations
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from html import unescape
-from itertools import zip_longest
 from zlib import crc32
 
 import pyarrow as pa
@@ -41,12 +40,22 @@ _RAW_TEXT, _TAG, _SLASH = 2, 3, 4
 
 # HTML elements that have no content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# How far out each part of a table stands. A part's start tag ends the open parts at or inside its level.
-_LEVELS = {"td": 1, "th": 1, "caption": 1, "colgroup": 1, "tr": 2, "thead": 3, "tbody": 3, "tfoot": 3}
+# The open elements that a start tag ends, within the innermost table.
+_IN_ROW = ("td", "th", "caption", "colgroup")
+_SECTIONS = ("thead", "tbody", "tfoot")
+_ENDED_BY = {
+    **dict.fromkeys(_IN_ROW, _IN_ROW),
+    "tr": (*_IN_ROW, "tr"),
+    **dict.fromkeys(_SECTIONS, (*_IN_ROW, "tr", *_SECTIONS)),
+    **dict.fromkeys(("p", "table"), ("p",)),
+}
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,9})[0-9]*")
 
-_CACHED_TEMPLATES = 256
-_CACHED_TAGS = 2_000
+_CACHED_TEMPLATES = 1_024
+_CACHED_TAGS = 1_000
+
+# Where an element's texts start and stop among the parts of a split page.
+Span = tuple[int, int]
 
 
 class Element:
@@ -62,6 +71,10 @@ class Element:
             parent.children[name].append(self)
             self.number = len(parent.children[name])
 
+    @property
+    def span(self) -> Span:
+        return (self.start + 1) * _STRIDE, self.end * _STRIDE + 1
+
 
 def _elements(tags: Sequence[str | None], slashes: Sequence[str | None]) -> list[Element]:
     """The elements in the order of their start tags. One left open ends with its parent."""
@@ -84,11 +97,8 @@ def _elements(tags: Sequence[str | None], slashes: Sequence[str | None]) -> list
         if name.startswith("/"):
             close(name[1:], at)
         elif name and name not in _VOID:
-            for part, level in _LEVELS.items():
-                if level <= _LEVELS.get(name, 0):
-                    close(part, at)
-            if name in ("p", "table"):
-                close("p", at)
+            for ended in _ENDED_BY.get(name, ()):
+                close(ended, at)
             depths[name].append(len(stack))
             stack.append(Element(name, stack[-1], at, len(tags)))
             found.append(stack[-1])
@@ -97,6 +107,15 @@ def _elements(tags: Sequence[str | None], slashes: Sequence[str | None]) -> list
     return found
 
 
+def _split(body: bytes | None) -> list[str | None]:
+    """A page's texts and tags. A script's text joins the text after it, shielded from entity decoding."""
+    parts = _MARKUP.split((body or b"").decode(errors="replace"))
+    if any(scripts := parts[_RAW_TEXT::_STRIDE]):
+        after = slice(_STRIDE, None, _STRIDE)
+        parts[after] = [(script or "").replace("&", "&amp;") + text for script, text in zip(scripts, parts[after])]
+    return parts
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text.replace("&nbsp;", "\xa0"))
@@ -104,13 +123,14 @@ def _decoded(text: str) -> str:
         return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
 
 
-def _text(parts: list[str | None], element: Element) -> str:
-    """All text inside an element, with entities decoded."""
-    first, last = (element.start + 1) * _STRIDE, element.end * _STRIDE
-    texts = [_decoded(text) if "&" in text else text for text in parts[first : last + 1 : _STRIDE]]
-    if first < last and any(scripts := parts[first + _RAW_TEXT : last : _STRIDE]):
-        texts = [text + (script or "") for text, script in zip_longest(texts, scripts)]
-    return "".join(texts)
+def _texts(parts: list[str | None], spans: Iterable[Span]) -> list[str]:
+    """All text inside each span, with entities decoded."""
+    found = []
+    for start, stop in spans:
+        pieces = parts[start:stop:_STRIDE]
+        text = "".join(pieces)
+        found.append("".join(map(_decoded, pieces)) if "&" in text else text)
+    return found
 
 
 def _read_pages(html: Column, kind: str, arrow_kind: pa.DataType, locate: Callable, read: Callable) -> Column:
@@ -123,7 +143,7 @@ def _read_pages(html: Column, kind: str, arrow_kind: pa.DataType, locate: Callab
         remembered = lru_cache(_CACHED_TEMPLATES)(located)
 
         def page(body: bytes | None):
-            parts = _MARKUP.split((body or b"").decode(errors="replace"))
+            parts = _split(body)
             tags, slashes = tuple(parts[_TAG::_STRIDE]), tuple(parts[_SLASH::_STRIDE])
             return read(parts, (remembered if len(tags) <= _CACHED_TAGS else located)(tags, slashes))
 
@@ -141,17 +161,17 @@ def row_cells(html: Column, rows: Sequence[tuple[int, int, int]]) -> Column:
     When several tables have the same number, their cells follow each other in document order.
     """
 
-    def locate(elements: list[Element]) -> list[Element] | None:
+    def locate(elements: list[Element]) -> list[Span] | None:
         cells = defaultdict(list)
         for cell in elements:
             row = cell.parent
             if cell.name == "td" and row.name == "tr" and row.parent.name == "table":
                 cells[row.parent.number, row.number].append(cell)
-        wanted = [cell for table, row, n in rows for cell in cells[table, row][:n]]
+        wanted = [cell.span for table, row, n in rows for cell in cells[table, row][:n]]
         return wanted if len(wanted) == sum(n for _, _, n in rows) else None
 
-    def read(parts: list, cells: list[Element] | None) -> list[str] | None:
-        return cells and [_text(parts, cell) for cell in cells]
+    def read(parts: list, spans: list[Span] | None) -> list[str] | None:
+        return spans and _texts(parts, spans)
 
     return _read_pages(html, "array<string>", pa.list_(pa.string()), locate, read)
 
@@ -169,7 +189,7 @@ def table_shapes(html: Column) -> Column:
     return _read_pages(html, "string", pa.string(), _shape, lambda parts, shape: shape)
 
 
-def _headed_cells(elements: list[Element]) -> list[tuple[Element, Element | None]]:
+def _headed_cells(elements: list[Element]) -> list[tuple[Span, Span | None]]:
     """Each ``td`` with the ``th`` above it, or else beside it.
 
     Cells that hold cells two levels deep only frame the page and are left out, so that no text is read
@@ -189,7 +209,7 @@ def _headed_cells(elements: list[Element]) -> list[tuple[Element, Element | None
         elif cell.name == "td" and cell not in frames:
             headings = header_rows.get(row.parent, row).children["th"]
             heading = headings[cell.number - 1] if cell.number <= len(headings) else None
-            headed.append((cell, None if heading in frames else heading))
+            headed.append((cell.span, heading.span if heading and heading not in frames else None))
     return headed
 
 
@@ -198,8 +218,9 @@ def all_cells(html: Column) -> Column:
 
     def read(parts: list, located: tuple[str, list]) -> dict:
         shape, cells = located
-        checksums = {th: crc32(_text(parts, th).strip().lower().encode()) for th in {th for _, th in cells} if th}
-        texts = [_text(parts, cell) for cell, _ in cells]
+        headings = list({th for _, th in cells if th})
+        checksums = {th: crc32(text.strip().lower().encode()) for th, text in zip(headings, _texts(parts, headings))}
+        texts = _texts(parts, (cell for cell, _ in cells))
         return {"shape": shape, "texts": texts, "headings": [checksums.get(th) for _, th in cells]}
 
     kind = "struct<shape: string, texts: array<string>, headings: array<bigint>>"

@@ -58,6 +58,12 @@ def history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.history_intervals(tables.read(POLL), stored_entries(tables, STATE_HISTORIES))
 
 
+def change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two checks between which each recorded change took place, which is how exactly it is dated."""
+    tables = open_tables(spark, data_dir)
+    return state.change_windows(tables.read(POLL), stored_entries(tables))
+
+
 def roster_as_of(spark: SparkSession, data_dir: str, as_of: datetime | timedelta = timedelta(days=30)) -> DataFrame:
     """Who was held at a past instant, by default 30 days before the latest check, and on what terms."""
     tables = open_tables(spark, data_dir)

@@ -7,12 +7,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custody_ledger.functions.clock import elapsed
+from custody_ledger.functions.clock import SECOND, elapsed, whole_periods
 from custody_ledger.functions.sql import named
 from custody_ledger.history.changes import booking_timeline
 from custody_ledger.history.entries import HISTORIES, History, table_name
 from custody_ledger.history.presence import active_bookings, instant, latest_check, with_check_time
-from custody_ledger.operators.timeline import Timeline, following, latest, position
+from custody_ledger.operators.timeline import Timeline, following, latest, position, previous
 
 # The columns of a booking's state, and where each stands in one struct per history.
 STATE_COLUMNS = {
@@ -91,6 +91,28 @@ def history_intervals(poll: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def change_windows(poll: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each entry, the two sightings of its booking between which the change really happened.
+
+    A history dates a change by the check that saw it, ``seen_at``. It took place some time after
+    ``unseen_at``, the last earlier check of the booking that found the page; a first value has none.
+    """
+    sightings = poll.where("status = 200").selectExpr("inmate_id", "poll_id", "checked AS sighted")
+    changes = with_check_time(entries.select("history", "poll_id", "inmate_id").distinct(), poll, "left")
+    # Nulls sort first, so an entry comes before the check that wrote it.
+    steps = booking_timeline(poll, entries).annotate(
+        changes.unionByName(sightings, allowMissingColumns=True), ties=["sighted"], unseen_at=previous("sighted")
+    )
+    return steps.where("history IS NOT NULL").select(
+        table_name(),
+        "poll_id",
+        "inmate_id",
+        "unseen_at",
+        F.col("checked").alias("seen_at"),
+        whole_periods("unseen_at", "checked", SECOND).alias("window_seconds"),
+    )
+
+
 def roster_as_of(poll: DataFrame, inmate: DataFrame, entries: DataFrame, as_of: datetime | timedelta) -> DataFrame:
     """Who was held at an instant, where, on what charge and on what bond, as known at that time.
 

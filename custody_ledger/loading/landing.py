@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from custody_ledger.capture.responses import classify_responses
+from custody_ledger.capture.responses import classify_responses, from_lowest_check
 from custody_ledger.functions.sql import named
 from custody_ledger.schemas import RESPONSES, Table
 from custody_ledger.sources.store import Store
@@ -22,7 +22,8 @@ def landed_responses(store: Store) -> DataFrame:
 
 def land_responses(store: Store, responses: DataFrame) -> None:
     """Archive each new check once by local day, body unchanged, and quarantine the invalid ones."""
-    landed = landed_responses(store).select("poll_id")
+    overlap = from_lowest_check(responses) if store.has(ARCHIVE) else "false"
+    landed = landed_responses(store).where(overlap).select("poll_id")
     classified = classify_responses(responses)
 
     def new_checks(condition: str) -> DataFrame:

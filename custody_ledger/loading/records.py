@@ -13,7 +13,7 @@ from custody_ledger.history.changes import booking_timeline, new_entries
 from custody_ledger.history.entries import ENTRY_COLUMNS, split_entries, stored_entries
 from custody_ledger.history.state import first_rows
 from custody_ledger.operators.skew import join_spread
-from custody_ledger.schemas import HISTORY_TABLES, IDENTITY, INMATE, Table
+from custody_ledger.schemas import BOOKING_RECORDS, HISTORY_TABLES, IDENTITY, INMATE, Table
 from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
 
@@ -49,6 +49,8 @@ def continue_entries(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def append_histories(store: Store, records: DataFrame) -> None:
     """Append what is new in ``records`` to the five histories. A replay adds nothing."""
+    if store.has(BOOKING_RECORDS):
+        raise ValueError(f"{store.root} is loaded from responses, and a late page would withdraw these entries")
     started = any(store.has(table) for table in HISTORY_TABLES)
     with staged(continue_entries(records, stored_entries(store)) if started else new_entries(records)) as entries:
         store.commit(append=split_entries(entries))

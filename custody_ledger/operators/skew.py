@@ -61,7 +61,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
     fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, _SEED).rollup("key").count()
-    sizes = {key: count / fraction for key, count in counts.orderBy(F.desc("count")).take(slices + 1)}
+    largest = counts.where(f"count > {min_rows * fraction}").orderBy(F.desc("count")).take(slices + 1)
+    sizes = {key: count / fraction for key, count in largest}
+    # The rollup's row without a key is the size of the whole table.
     slice_rows = max(min_rows, sizes.pop(None, 0) / slices)
     hashes = tuple(key for key, size in sizes.items() if size > 2 * slice_rows)
     return HotKeys(tuple(keys), hashes, slice_rows, math.ceil(max(sizes.values(), default=0) / slice_rows))

@@ -23,6 +23,11 @@ def priority_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.priority_at_midnights(*read_tables(spark, data_dir, POLL, BOND))
 
 
+def priority_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many first bonds each length of the priority period would catch, and at what cost in watching."""
+    return sweep.priority_period_tradeoff(*read_tables(spark, data_dir, POLL, BOND))
+
+
 def sweep_tiers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The active bookings split into the priority set and the routine rest."""
     return sweep.sweep_tiers(*read_tables(spark, data_dir, POLL, BOND), as_of)

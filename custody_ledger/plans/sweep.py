@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custody_ledger.functions.clock import DAY, elapsed, local_day, local_midnight
+from custody_ledger.functions.clock import DAY, MINUTE, elapsed, local_day, local_midnight, whole_periods
 from custody_ledger.functions.fields import NO_BOND
 from custody_ledger.functions.sql import named
 from custody_ledger.history.presence import active_bookings, check_summary, instant, latest_check, with_check_time
@@ -74,22 +74,52 @@ def write_worklist(store: Store, poll: DataFrame, bond: DataFrame, as_of: dateti
         store.commit(replace={TIERS: tiers, WORKLIST: worklist(tiers)})
 
 
-def priority_at_midnights(poll: DataFrame, bond: DataFrame) -> DataFrame:
-    """The priority bookings at each local midnight of the log, judged by what was known by then.
-
-    Priority lasts a day at most, so each booking is tested at the few midnights after its first check
-    instead of testing all bookings at every midnight.
-    """
+def _bond_times(poll: DataFrame, bond: DataFrame) -> DataFrame:
+    """Each booking's checks, and when one first saw no bond (``denied_at``) and any other (``set_at``)."""
     bonds = with_check_time(bond.distinct(), poll).groupBy("inmate_id").agg(
         *named(
             denied_at=f"min(checked) FILTER (WHERE {IS_NO_BOND})",
             set_at=f"min(checked) FILTER (WHERE NOT {IS_NO_BOND})",
         )
     )
+    return check_summary(poll).join(bonds, "inmate_id")
+
+
+def priority_at_midnights(poll: DataFrame, bond: DataFrame) -> DataFrame:
+    """The priority bookings at each local midnight of the log, judged by what was known by then.
+
+    Priority lasts a day at most, so each booking is tested at the few midnights after its first check
+    instead of testing all bookings at every midnight.
+    """
     first_day = local_day("first_checked")
     midnights = F.explode(F.array(*(local_midnight(F.date_add(first_day, days)) for days in range(3))))
-    candidates = check_summary(poll).join(bonds, "inmate_id").withColumn("as_of", midnights)
+    candidates = _bond_times(poll, bond).withColumn("as_of", midnights)
     denied = F.expr("as_of >= denied_at AND (as_of < least(set_at, left_at)) IS NOT FALSE")
     still_new = elapsed("first_checked", "as_of").between(0, PRIORITY_PERIOD - 1)
     within_log = F.col("as_of") <= latest_check(poll)
     return candidates.where(denied & still_new & within_log).select("as_of", "inmate_id", "first_checked")
+
+
+def priority_period_tradeoff(poll: DataFrame, bond: DataFrame, step_hours: int = 6, steps: int = 28) -> DataFrame:
+    """For each length that the priority period could have, the first bonds it catches and what it costs.
+
+    Of the bookings first seen without bond, ``bonds_caught`` counts those whose bond was seen set within
+    the period and before any absence, and ``bonds_missed`` those for which that came later. The cost is
+    ``priority_hours``: the time for which they are watched, up to a bond, an absence or their last check.
+    """
+    denied = _bond_times(poll, bond).where("denied_at IS NOT NULL AND (denied_at < set_at) IS NOT FALSE")
+    waits = denied.select(
+        whole_periods("first_checked", F.least("set_at", "left_at", "last_checked"), MINUTE).alias("minutes"),
+        *named(bonded="set_at <= coalesce(left_at, last_checked)"),
+    )
+    counts = waits.where("minutes >= 0").groupBy("minutes").agg(*named(bookings="count(*)", bonds="count_if(bonded)"))
+    periods = counts.selectExpr(
+        "*", f"explode(sequence({step_hours}, {step_hours * steps}, {step_hours})) AS period_hours"
+    )
+    return periods.groupBy("period_hours").agg(
+        *named(
+            bonds_caught="sum(if(minutes < 60 * period_hours, bonds, 0))",
+            bonds_missed="sum(if(minutes < 60 * period_hours, 0, bonds))",
+            priority_hours="sum(bookings * least(minutes, 60 * period_hours)) / 60",
+        )
+    )

@@ -30,6 +30,10 @@ _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:m
 Writes = Mapping[Table, DataFrame]
 
 
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _overrides(parts: Mapping[str, list[str]]) -> list[str]:
     """The folders whose keys hide earlier rows; a table's very first folder has nothing to hide."""
     return [folder for folder in parts["overrides"] if [folder] != parts["rows"][:1]]
@@ -47,9 +51,18 @@ class Store:
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with the commits that others have made."""
-        if names := self._commits.names():
-            self._state = json.loads(self._commits.read_text(names[-1]))
+        """Catch up with the commits that others have made.
+
+        Commits are numbered without gaps, so the newest is found in a few probes instead of a listing.
+        """
+        newest, step = self.version, 1
+        while step:
+            if self._commits.exists(_commit_file(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest > self.version:
+            self._state = json.loads(self._commits.read_text(_commit_file(newest)))
 
     @property
     def version(self) -> int:
@@ -130,7 +143,7 @@ class Store:
             running = [pool.submit(inheritable_thread_target(self.spark)(self._write), *job) for job in writes]
         for write in running:
             write.result()
-        self._commits.create_text(f"{state['version']:010d}.json", json.dumps(state, indent=1))
+        self._commits.create_text(_commit_file(state["version"]), json.dumps(state, indent=1))
         self._state = state
 
     def consolidate(self, *tables: Table) -> None:

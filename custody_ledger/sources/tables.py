@@ -60,9 +60,6 @@ def read_checked(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path)
 
 
-def read_stream(spark: SparkSession, path: str, table: Table, max_files: int | None = None) -> DataFrame:
-    """Parquet files that arrive anywhere below ``path``, at most ``max_files`` per micro-batch."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+def read_stream(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The Parquet files that arrive anywhere below ``path``."""
+    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(path)

@@ -23,11 +23,11 @@ IDS = [f"2024-030{day}{serial:03d}" for day in (6, 7, 8, 9) for serial in SERIAL
 ODD_IDS = ["", "2024-0230001", "2024-0306001A", " 2024-0306002", "2024-03060003", "2024-0306001\n"]
 NAMES = ["DOE, JO", "doe,  jo ", "DOE, JON", "DOE, JOAN X", "DÖE, JÓ", "ROE, AL", "A", "", "Unknown, unknown", None]
 BIRTHS = [date(2004, 2, 29), date(1994, 3, 7), date(2030, 1, 1), None]
-PLACES = ["U1-A-1", "U1-A-1", "U1-A-2", "u1-a-1", "U2-B-1", "-", "INFIRMARY", "RECEPTION", ""]
+PLACES = ["U01-A-1", "U01-A-1", "U01-A-2", "u01-a-1", "U02-B-1", "-", "INFIRMARY", "RECEPTION", ""]
 VISITS = ["Sun", "Mon", "", "Call for Visit Info x", "call for visit info"]
 AMOUNTS = [None, None, Decimal(0), Decimal("0.01"), Decimal(5000), Decimal("5000.01"), Decimal(-5)]
 STATUSES = [None, NO_BOND, NO_BOND, NO_BOND, "", "HELD"]
-STATUTES = ["S1", "S2", "s1", "", "É"]
+STATUTES = ["S-1", "S-2", "s-1", "", "É"]
 HEARINGS = [date(2024, 3, day) for day in (6, 8, 9, 12)] + [date(2024, 4, 10), date(2024, 4, 20)]
 DIRTY_CELLS = {
     "dob": ["1/2/1990", "02/30/1990", "1/2/90", "", "1/1/0000", "1/1/0001", "١/٢/١٩٩٠", "1990-01-02"],
@@ -38,7 +38,7 @@ DIRTY_CELLS = {
     "bail": ["0", "0.004", "1,2,3.455", "-.5", "5.", NO_BOND, "*no bond*", "$5", "nan", "1e3", ",", "9" * 17],
     "housing_location": PLACES,
     "visiting_information": [*VISITS, "A,\nB\nA", ", ,"],
-    "charges": ["", "S1", "S1\nS1", "S2\tD\tS1\tD\tS2\tE", "S3,\r\nD\r\nS1", "S1\nD\nS4\nD\nS5\nD\nS2"],
+    "charges": ["", "S-1", "S-1\nS-1", "S-2\tD\tS-1\tD\tS-2\tE", "S-3,\r\nD\r\nS-1", "S-1\nD\nS-4\nD\nS-5\nD\nS-2"],
     "courthouse_location": ["", "Room 2", "\x1cRoom 2\x85"],
 }
 
@@ -119,7 +119,7 @@ def awkward_tables(seed: int) -> dict[Table, list]:
         return repeated([(*check, *map(pick, pools)) for check in seen])
 
     def identity(inmate_id: str) -> tuple:
-        body = pick(["R1", "", None]), pick(["X", "F", None]), pick([71, 0, None]), pick([180, None])
+        body = pick(["R", "", None]), pick(["X", "F", None]), pick([71, 0, None]), pick([180, None])
         booked = pick([date(2024, 3, 6), date(2024, 3, 7), date(2014, 2, 28), date(2014, 3, 1)])
         return inmate_id, pick(NAMES), pick(BIRTHS), *body, booked, moment(random.randrange(12))
 

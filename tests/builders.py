@@ -15,7 +15,7 @@ CELL_TEXTS = {
     "inmate_id": BOOKING,
     "name": "EXAMPLE, PERSON",
     "dob": "01/02/1990",
-    "race": "R1",
+    "race": "R",
     "sex": "X",
     "height": "511",
     "weight": "180",
@@ -32,7 +32,7 @@ RECORD_VALUES = {
     "inmate_id": BOOKING,
     "name": "EXAMPLE, PERSON",
     "date_of_birth": date(1990, 1, 2),
-    "race": "R1",
+    "race": "R",
     "sex": "X",
     "height": 71,
     "weight": 180,

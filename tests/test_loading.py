@@ -170,6 +170,8 @@ def test_quarantined_pages_take_their_place_once_the_layout_is_fixed(spark, stor
     ingest.reload_quarantine(store, {**DEFAULT_LAYOUT, "dob": (1, 2, 2), "name": (1, 2, 3)})
     readable = [response(1), response(2, html=page(housing_location="B")), response(3)]
     assert contents(store) == by_name(brute_force.load(readable))
+    with pytest.raises(ValueError, match="loaded from responses"):
+        records.append_histories(store, frame(spark, BOOKING_RECORDS, [record(4)]))
 
 
 def test_creating_a_store_leaves_existing_tables_alone(spark, store, awkward):

@@ -90,7 +90,7 @@ def test_cells_of_tables_with_the_same_number_follow_in_document_order(spark):
 def test_positions_are_a_parameter(spark):
     moved = {**DEFAULT_LAYOUT, "race": (1, 2, 5), "sex": (1, 2, 4), "charges": (4, 2, 2)}
     (row,) = extracted(spark, [FIRST + SECOND + THIRD + FIRST], layout=moved)
-    assert (row["race"], row["sex"], row["charges"]) == ("X", "R1", CELL_TEXTS["name"])
+    assert (row["race"], row["sex"], row["charges"]) == ("X", "R", CELL_TEXTS["name"])
     with pytest.raises(ValueError, match="a layout gives"):
         extracted(spark, [page()], layout={"name": (1, 2, 2)})
 

@@ -90,3 +90,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_newest_of_many_commits_is_found(spark, store):
+    follower = Store(spark, store.root)
+    for number in range(1, 20):
+        store.commit(marks={"number": number})
+        assert Store(spark, store.root).mark("number") == number
+    follower.refresh()
+    assert follower.version == 19
