@@ -10,66 +10,113 @@ from custody_ledger.sources.tables import new_store, read_tables
 
 
 def extract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen cell texts of every captured page, found by table, row and cell position."""
+    """Read the fourteen text fields out of each page body.
+
+    One row per check that found a page. Fields are taken from fixed table, row and cell positions and
+    trimmed. If any is lacking, ``complete`` is false and all are null.
+    """
     return pages.extract_cells(*read_tables(spark, data_dir, RESPONSES))
 
 
 def multiline_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visiting text, the courthouse and the first charge of every page, cleaned of line breaks."""
+    """Flatten the cells that span several lines.
+
+    One row per check. Repeated lines are dropped. Of the charges, only the first statute and its
+    description are kept, with the number of distinct lines.
+    """
     return records.multiline_fields(*read_tables(spark, data_dir, PAGE_CELLS))
 
 
 def parse_dates_and_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates, the height and the weight of every page as typed values."""
+    """Convert the date, height and weight cells to dates and integers.
+
+    One row per check. Heights become inches. Each value is null, independently of the others, where its
+    text does not fit.
+    """
     return records.parse_dates_and_measures(*read_tables(spark, data_dir, PAGE_CELLS))
 
 
 def parse_bail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bail of every page as an amount or the no-bond status."""
+    """Interpret the bail cell.
+
+    One row per check, whose ``kind`` is amount, zero, no_bond or invalid. Commas are ignored and amounts
+    go to the nearest cent.
+    """
     return records.parse_bail(*read_tables(spark, data_dir, PAGE_CELLS))
 
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed record of every page, or the first fault that keeps it from being loaded."""
+    """Validate and type whole pages, as a load does.
+
+    One row per check. A faulty page has its first fault in ``error`` and no values. A bad weight is a
+    fault on intake only.
+    """
     return records.parse_records(*read_tables(spark, data_dir, PAGE_CELLS))
 
 
 def poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of checks that the captured responses of both programs amount to."""
+    """Work out which responses belong in the check log, and under which id.
+
+    Re-checks are logged as 200 or 500 under the requested id, and readable intake pages as 200 under
+    their own. Failures and intake misses are not logged.
+    """
     return checks.poll_log(checks.read_checks(*read_tables(spark, data_dir, RESPONSES)))
 
 
 def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every failed request and unreadable page, with the later check that made up for it."""
+    """Collect the responses that could not be used, so that they can be inspected or loaded again.
+
+    One row per failed request or unreadable page, with its ``reason`` and the next readable check of the
+    same id, if any. The written copy keeps the bodies.
+    """
     store = new_store(spark, "rejected-pages")
     checks.write_rejected_pages(store, *read_tables(spark, data_dir, RESPONSES))
     return store.read(checks.REJECTED_PAGES).select("poll_id", "inmate_id", "origin", "reason", "recovered_poll_id")
 
 
 def page_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table layouts in the archive, to notice when the markup leaves the fixed cell positions."""
+    """Tally the pages by the shape of their tables, as an early warning of a redesign.
+
+    One row per shape, with when it was first and last seen. The usual page is ``1:0,7|2:0,4,0,1|3:0,2``.
+    """
     return profiles.page_layout_census(*read_tables(spark, data_dir, RESPONSES))
 
 
 def cell_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shapes of text in the typed cells, to find new formats before they break a load."""
+    """Tally the text patterns in the cells that get typed, which shows new formats early.
+
+    One row per field and pattern, in which 9 stands for a digit and A or a for a letter, with its share
+    and earliest example.
+    """
     return profiles.cell_format_profile(*read_tables(spark, data_dir, PAGE_CELLS))
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of time in which the site mostly failed, which explain gaps in the histories."""
+    """Locate the site's outages, which are the usual cause of holes in the histories.
+
+    One row per unbroken run of ten-minute windows in which at least half of the requests failed. A 500 is
+    an answer, not a failure.
+    """
     return profiles.outage_episodes(*read_tables(spark, data_dir, RESPONSES))
 
 
 def page_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write five responses per day, program and outcome, for checking the parser by eye."""
+    """Pick responses for a person to compare with what the parser made of them.
+
+    Up to five per local day, origin and outcome, each equally likely and the same on every run. The
+    written copy keeps the bodies.
+    """
     store = new_store(spark, "audit-sample")
     profiles.write_audit_sample(store, *read_tables(spark, data_dir, RESPONSES))
     return store.read(profiles.AUDIT_SAMPLE).select("local_day", "origin", "outcome", "pick", "stratum_size", "poll_id")
 
 
 def layout_relearning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn where the fields stand in shifted or rewrapped layouts, and reread the rejected pages."""
+    """Rescue records from rejected pages by learning where their fields have moved.
+
+    One row per page that the fixed positions reject: the original ``reason``, its layout, how many fields
+    were located and, if it is ``recovered``, the typed record.
+    """
     store = new_store(spark, "relearned-layouts")
     relearning.relearn_layouts(store, *read_tables(spark, data_dir, RESPONSES))
     return store.read(relearning.RECOVERED_RECORDS)

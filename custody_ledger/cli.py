@@ -10,6 +10,7 @@ import argparse
 import inspect
 import json
 import logging
+import textwrap
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -290,7 +291,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     if command == "list":
         for name, query in named_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(name, textwrap.indent(inspect.getdoc(query).replace("\n\n", "\n"), "    "), sep="\n")
         return
 
     logging.basicConfig(format="%(message)s")

@@ -13,83 +13,143 @@ from custody_ledger.sources.tables import new_store, open_tables, read_tables
 
 
 def charge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of a booking's first statute, with the statute it replaced."""
+    """Follow the lead statute of each booking through its records.
+
+    One row for the first statute and for each different one after it, with its predecessor. Records
+    without a statute are skipped, and a new description alone is no change.
+    """
     return changes.charge_changes(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def bond_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of a booking's bond, with amounts and the no-bond status on one timeline."""
+    """Follow the bond of each booking through its records.
+
+    One row for the first bond and for each switch to another amount or to or from no bond, with its
+    predecessor. Zero bail says nothing and is skipped.
+    """
     return changes.bond_changes(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def housing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The housing moves of each booking, and how long each place kept being confirmed."""
+    """Follow each booking from place to place through its records.
+
+    One row per unbroken run of records in one location, with the location before, the number of sightings
+    and the last of them. Blank locations are skipped.
+    """
     return changes.housing_changes(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def visitation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of a booking's visiting hours, leaving out the site's placeholder."""
+    """Follow the visiting hours of each booking through its records.
+
+    One row for the first text and for each different one after it, with its predecessor. The site's
+    placeholder is skipped, but an empty text counts.
+    """
     return changes.visitation_changes(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def court_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct court appointment of a booking at its first sighting."""
+    """Gather the court appointments that each booking has ever shown.
+
+    One row per booking, date and courthouse, however often it vanished and returned, with its first and
+    last check and its sightings.
+    """
     return changes.court_dates(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def recordable_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how often pages said nothing of each attribute, so that a silent field gets noticed."""
+    """Watch for a field that the site has stopped filling in.
+
+    One row per local day and history: the day's records, those that speak of the attribute, and the
+    bookings of which none did.
+    """
     return changes.recordable_coverage(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def active_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings still held: those whose every check found the page."""
+    """Say who is in custody according to the log.
+
+    One row per booking that no check has found absent, with the number and span of its checks. One that
+    merely stopped being checked is still listed.
+    """
     return presence.active_bookings(*read_tables(spark, data_dir, POLL))
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last recorded bond, charge, appointment, housing and visiting text of every booking."""
+    """Read off what is currently known of every booking, held or not.
+
+    One row per booking in any history, with the values of its highest ``poll_id`` in each. A null in that
+    row is never filled from an older one.
+    """
     return state.latest_state(stored_entries(open_tables(spark, data_dir)))
 
 
 def history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The histories as versions with a start and an end, ready for lookups by time."""
+    """Give the bond, charge, housing and visiting rows a validity period, for joins by time.
+
+    One row per distinct history row, numbered per booking and valid from its own check to that of the
+    next row. The current version has no end.
+    """
     tables = open_tables(spark, data_dir)
     return state.history_intervals(tables.read(POLL), stored_entries(tables, STATE_HISTORIES))
 
 
 def change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two checks between which each recorded change took place, which is how exactly it is dated."""
+    """Bound the moment at which each recorded change really happened.
+
+    One row per distinct history row, with the booking's last sighting before it, the check that saw it
+    and the seconds between them.
+    """
     tables = open_tables(spark, data_dir)
     return state.change_windows(tables.read(POLL), stored_entries(tables))
 
 
 def roster_as_of(spark: SparkSession, data_dir: str, as_of: datetime | timedelta = timedelta(days=30)) -> DataFrame:
-    """Who was held at a past instant, by default 30 days before the latest check, and on what terms."""
+    """Show the custody roster as it was known at an earlier instant, by default 30 days back.
+
+    One row per booking active then, with its name, housing, statute and bond. Later checks, and what they
+    recorded, play no part.
+    """
     tables = open_tables(spark, data_dir)
     entries = stored_entries(tables, (BOND, CHARGES, HOUSING))
     return state.roster_as_of(tables.read(POLL), tables.read(INMATE), entries, as_of)
 
 
 def state_at_each_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values in force at every check that found the page."""
+    """Undo the change-only storage: one full row for every check that found the page.
+
+    Each carries the booking's last bond, statute, hearing, housing and visiting text at or before its
+    ``poll_id``.
+    """
     tables = open_tables(spark, data_dir)
     return state.state_at_each_check(tables.read(POLL), stored_entries(tables))
 
 
 def late_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and deletes that mend histories which were built without the late records."""
+    """Work out what late deliveries change in histories that ignored them.
+
+    One row per history entry to insert or delete. A record is late if an earlier delivery held a later
+    check of its booking; it can also promote or displace a timely one.
+    """
     return upkeep.late_record_repair(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored row that points to a missing booking or check, or is repeated or misshapen."""
+    """Find the stored rows that do not fit together.
+
+    One row per table, check and finding: unregistered, repeated, no_check, absent_check, other_id or
+    bond_shape. A sound store gives none.
+    """
     tables = open_tables(spark, data_dir)
     return upkeep.store_integrity_audit(tables.read(INMATE), tables.read(POLL), stored_entries(tables))
 
 
 def compact_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the histories without repeats and non-changes, and count the rows that each kept one replaces."""
+    """Write a copy of the histories that holds real changes only.
+
+    One row per row kept, with the number of given rows that it ``stands_for``. Exact repeats and values
+    recorded again under a new check are dropped.
+    """
     store = new_store(spark, "compacted-histories")
     upkeep.compact_histories(open_tables(spark, data_dir), store)
     kept = stored_entries(store).join(store.read(upkeep.COMPACTION_LOG), ["history", "poll_id"])
@@ -97,12 +157,20 @@ def compact_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings whose page now shows another name, birth date or description than was first stored."""
+    """Spot corrections to a booking's identity that the first-seen rule has kept out of the store.
+
+    One row per booking and field in which the latest record has another value, with both as text and the
+    check that first showed the new one.
+    """
     return upkeep.identity_drift(*read_tables(spark, data_dir, BOOKING_RECORDS, INMATE))
 
 
 def booking_timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one JSON document per booking with its events in order, and summarize what was written."""
+    """Export the bookings as JSON documents for use outside Spark.
+
+    Each holds a registered booking's identity and, in order, its arrival, history rows and departure. The
+    result has one row per document read back.
+    """
     tables, target = open_tables(spark, data_dir), new_store(spark, "timelines")
     export.export_timelines(target, tables.read(INMATE), tables.read(POLL), stored_entries(tables))
     return export.summarize_timelines(target)

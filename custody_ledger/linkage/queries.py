@@ -11,21 +11,37 @@ from custody_ledger.sources.tables import open_tables, read_tables
 
 
 def repeat_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings of people who were booked before, and how soon after leaving they came back."""
+    """Identify returns to custody by exact name and birth date.
+
+    One row per booking after a person's first: its number, the first and the preceding booking, and the
+    days since that one ended. Case and extra spaces are ignored.
+    """
     return people.repeat_bookings(*read_tables(spark, data_dir, INMATE, POLL))
 
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings grouped into people by birth date, despite respelled names."""
+    """Assign every booking to a person, tolerating typing errors in names.
+
+    Bookings with the same birth date are linked if their names are at most two edits apart, and links
+    chain. One row per booking, with the person's lowest id and bookings.
+    """
     return people.person_clusters(*read_tables(spark, data_dir, INMATE))
 
 
 def id_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that answered with each other's pages, so that their split histories can be read together."""
+    """Reunite bookings that the site serves under more than one id.
+
+    One row per id that returned another's page or had its own returned, with its group's lowest id and
+    size and where it last pointed.
+    """
     tables = open_tables(spark, data_dir)
     return aliases.id_alias_groups(tables.read(POLL), stored_entries(tables))
 
 
 def probabilistic_person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings grouped into people by learned weights of evidence, even where birth dates differ."""
+    """Assign every booking to a person by learned evidence, tolerating errors in birth dates too.
+
+    One row per booking, with the person's lowest id, their bookings and the chance of its likeliest link
+    to another spelling.
+    """
     return probabilistic.probabilistic_person_linkage(*read_tables(spark, data_dir, INMATE))

@@ -25,13 +25,20 @@ def _copied_store(spark: SparkSession, data_dir: str, tables: Iterable[Table] =
 
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a store from the folder's seven tables and describe each."""
+    """Copy the folder's seven tables into a new store, checking their keys and dropping exact repeats.
+
+    One row per table as read back, with its columns, its rows, its bookings and its highest ``poll_id``.
+    """
     store, _ = _copied_store(spark, data_dir)
     return receipts.table_summary(store)
 
 
 def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the responses, archive them by local day and set the invalid ones aside."""
+    """File the raw responses in a day-partitioned archive, from which the store can be rebuilt.
+
+    One row per check with its outcome and its number of copies. A bad origin, id or body is named in
+    ``problem`` and sends the check to a quarantine.
+    """
     store = new_store(spark, "archive")
     landing.land_responses(store, read_checked(spark, ParquetFolder(spark, data_dir).path(RESPONSES), RESPONSES))
     landed = landing.landed_responses(store)
@@ -39,42 +46,66 @@ def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the probes for new ids, and list each logged check with what it registered and recorded."""
+    """Add newly discovered bookings to a copy of the store.
+
+    One row per check logged, which is each readable intake page after the store's end: whether it
+    registered the booking, and which histories it extended.
+    """
     store, start = _copied_store(spark, data_dir)
     ingest.load_intake(store, *read_tables(spark, data_dir, RESPONSES))
     return receipts.added_intakes(store, start)
 
 
 def recheck_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the re-checks, and list each logged check with the histories it added to."""
+    """Add the results of re-checks to a copy of the store.
+
+    One row per present or absent answer after the store's end, with the histories that its page extended
+    and the id under which it did.
+    """
     store, start = _copied_store(spark, data_dir)
     ingest.load_rechecks(store, *read_tables(spark, data_dir, RESPONSES))
     return receipts.added_checks(store, start)
 
 
 def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all seven tables from the captured pages alone, and list the histories' entries."""
+    """Recreate the whole store from the captured responses, as after a parser fix.
+
+    All seven tables and the quarantine are written. The result has one row per entry in the five
+    histories.
+    """
     store = new_store(spark, "store")
     ingest.rebuild_store(store, *read_tables(spark, data_dir, RESPONSES))
     return stored_entries(store)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries one at a time, late pages included, and list the rows that they added."""
+    """Feed a copy of the store delivery by delivery, ending where a single load would.
+
+    One row per row gained by any of the seven tables; a booking is listed under the check that registered
+    it. Late pages can displace rows that earlier deliveries added.
+    """
     store, start = _copied_store(spark, data_dir)
     ingest.load_deliveries(store, *read_tables(spark, data_dir, RESPONSES))
     return receipts.added_rows(store, start)
 
 
 def load_and_plan_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both programs' responses, plan the next sweep, and show who arrived, stayed and left."""
+    """Run a load of both programs on a copy of the store and then plan the sweep that follows.
+
+    One row per logged booking: new, active or gone before; priority, routine or gone now; its added
+    checks and its first slot in the worklist.
+    """
     store, start = _copied_store(spark, data_dir)
     cycle.load_and_plan(store, *read_tables(spark, data_dir, RESPONSES))
     return cycle.cycle_summary(store, start)
 
 
 def first_seen_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register each new booking from its first intake record, and list all bookings."""
+    """Extend a copy of the booking register from typed records.
+
+    One row per booking. Existing rows stay as they are; an unknown id is added, with ``is_new``, from its
+    intake record with the lowest ``poll_id``.
+    """
     store, _ = _copied_store(spark, data_dir, [INMATE])
     records.register_bookings(store, *read_tables(spark, data_dir, BOOKING_RECORDS))
     bookings = store.read(INMATE).join(store.read(records.REGISTRATIONS), "inmate_id", "left")
@@ -82,21 +113,33 @@ def first_seen_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fan the typed records out to five new histories, and list their entries."""
+    """Build the five histories from typed records, starting from nothing.
+
+    One row per entry written: each change of bond, statute, housing or visiting text, and the first
+    sighting of each court appointment.
+    """
     store = new_store(spark, "histories")
     records.append_histories(store, *read_tables(spark, data_dir, BOOKING_RECORDS))
     return stored_entries(store)
 
 
 def changes_since_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the stored histories with the typed records, and list the entries appended."""
+    """Extend a copy of the stored histories from newer typed records.
+
+    One row per entry appended. Records are compared with each booking's last stored value, or with all of
+    its appointments, and ones that are not newer are ignored.
+    """
     store, start = _copied_store(spark, data_dir, HISTORY_TABLES)
     records.append_histories(store, *read_tables(spark, data_dir, BOOKING_RECORDS))
     return stored_entries(store.since(start))
 
 
 def current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a table of current values from the histories, and merge each delivery of records into it."""
+    """Maintain a one-row-per-booking table from the histories and then from each delivery of records.
+
+    Each attribute has the value of the highest ``poll_id`` that spoke of it, so blanks, repeats and late
+    records never undo a newer value.
+    """
     tables, store = open_tables(spark, data_dir), new_store(spark, "current-state")
     current_state.start_current_state(store, tables)
     current_state.merge_deliveries(store, tables.read(BOOKING_RECORDS))

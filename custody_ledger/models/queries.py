@@ -11,28 +11,44 @@ from custody_ledger.sources.tables import new_store, open_tables, read_tables
 
 
 def change_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each re-check of the last two weeks would find a change, and whether it did."""
+    """Predict whether a re-check will find anything new.
+
+    One row per re-check of the last two weeks, which are held out: whether it changed a history, and the
+    ``probability`` given what was known before it.
+    """
     tables, store = open_tables(spark, data_dir), new_store(spark, "models")
     change_likelihood.evaluate_change_likelihood(store, tables.read(POLL), stored_entries(tables))
     return store.read(change_likelihood.CHANGE_LIKELIHOOD)
 
 
 def long_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance, judged at intake, that each recent booking would last two weeks, and whether it did."""
+    """Predict from its first page whether a booking will stay at least two weeks.
+
+    One row per held-out booking, first checked two to six weeks before the log ends: whether it stayed,
+    and the ``probability`` given its charge and bond.
+    """
     store = new_store(spark, "models")
     long_stay.evaluate_long_stays(store, *read_tables(spark, data_dir, POLL, CHARGES, BOND))
     return store.read(long_stay.LONG_STAYS)
 
 
 def bond_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first bond of each recent booking beside the amount that is usual for its charge."""
+    """Predict a booking's first bond from its charge alone, so that outliers stand out.
+
+    One row per held-out booking of the last four weeks, with its statute, its actual amount and the
+    expected one.
+    """
     store = new_store(spark, "models")
     bond_amount.evaluate_bond_amounts(store, *read_tables(spark, data_dir, INMATE, BOND, CHARGES))
     return store.read(bond_amount.EXPECTED_BONDS)
 
 
 def intake_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new bookings in each hour of the last two weeks, beside a forecast from the days before."""
+    """Predict how many bookings intake will find in each hour.
+
+    One row per local hour of the last two weeks, which are held out, with the true count and the forecast
+    from the earlier weekly pattern.
+    """
     store = new_store(spark, "models")
     intake_volume.evaluate_intake_volume(store, *read_tables(spark, data_dir, INMATE))
     return store.read(intake_volume.INTAKE_VOLUME)

@@ -14,39 +14,66 @@ from custody_ledger.sources.tables import new_store, open_tables, read_tables
 
 
 def poll_bond_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking's checks beside its bond history, as the priority rule needs them."""
+    """Lay out the facts on which a booking's priority depends.
+
+    One row per booking with both checks and bond rows: their numbers, the first check, whether it was
+    always present and whether it was always without bond.
+    """
     return sweep.poll_bond_summary(*read_tables(spark, data_dir, POLL, BOND))
 
 
 def priority_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new bookings held without bond, as they stood at every local midnight of the log."""
+    """Replay the priority rule at each local midnight, using only what was known by then.
+
+    One row per midnight and booking that was active, first checked less than 24 hours before and never
+    recorded with anything but no bond.
+    """
     return sweep.priority_at_midnights(*read_tables(spark, data_dir, POLL, BOND))
 
 
 def priority_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many first bonds each length of the priority period would catch, and at what cost in watching."""
+    """Weigh other lengths for the 24-hour priority period.
+
+    One row per length up to a week, in steps of six hours: the first bonds set within it and after it,
+    and the booking-hours of close watching that it costs.
+    """
     return sweep.priority_period_tradeoff(*read_tables(spark, data_dir, POLL, BOND))
 
 
 def sweep_tiers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """The active bookings split into the priority set and the routine rest."""
+    """Sort the active bookings into those to watch closely and the rest.
+
+    One row per active booking, whose ``tier`` is priority or routine at ``as_of``, by default the latest
+    check.
+    """
     return sweep.sweep_tiers(*read_tables(spark, data_dir, POLL, BOND), as_of)
 
 
 def recheck_worklist(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Write the next sweep, in which every second request goes to a priority booking."""
+    """Write the order in which the fetcher should re-check the active bookings.
+
+    One row per slot. Each routine booking comes once, in id order, and the priority bookings take turns
+    in every second slot.
+    """
     store = new_store(spark, "worklist")
     sweep.write_worklist(store, *read_tables(spark, data_dir, POLL, BOND), as_of)
     return store.read(sweep.WORKLIST)
 
 
 def gap_bounded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the sequential scan reaches each captured booking, or strands it behind a gap or failure."""
+    """Tell for each captured serial whether a scan from the saved position would find it.
+
+    One row per day and serial found, whose ``state`` is behind, reached, past_gap or past_failure. Twenty
+    misses in a row, or one failure, end a scan.
+    """
     return discovery.gap_bounded_scan(*read_tables(spark, data_dir, RESPONSES, SCAN_CURSOR))
 
 
 def discovery_scan(spark: SparkSession, data_dir: str, miss_limit: int = discovery.MISS_LIMIT) -> DataFrame:
-    """Make one pass of the search for new bookings on a copy of the cursor, and show each day's move."""
+    """Advance a copy of the scan positions by one pass over the intake responses.
+
+    One row per day: the old and new position, the hits reached and stranded, and the next id to ask for.
+    """
     tables, store = open_tables(spark, data_dir), new_store(spark, "scan")
     create_store(store, tables, [SCAN_CURSOR])
     discovery.run_discovery_scan(store, tables.read(RESPONSES), miss_limit)
@@ -54,18 +81,30 @@ def discovery_scan(spark: SparkSession, data_dir: str, miss_limit: int = discove
 
 
 def backfill_probe_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ids to ask for again: the holes that the scan has passed, and each day's tail."""
+    """Write the addresses of bookings that may exist but were never registered.
+
+    One row per serial missing below a day's highest (a hole) or among the twenty above it (the tail),
+    with the length of its run of missing serials.
+    """
     store = new_store(spark, "probe-list")
     backfill.write_probe_list(store, *read_tables(spark, data_dir, INMATE))
     return store.read(backfill.PROBE_LIST)
 
 
 def miss_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bookings the scan finds, and how many requests it wastes, at each miss limit."""
+    """Weigh other values for the limit of twenty misses that ends a scan.
+
+    One row per limit from 1 to 50: the registered serials reached and stranded, the requests made in vain
+    and the days cut short.
+    """
     return backfill.miss_limit_tradeoff(*read_tables(spark, data_dir, INMATE))
 
 
 def adaptive_recheck_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to check each active booking, within 120 checks a minute, to see changes soonest."""
+    """Divide 120 checks a minute among the active bookings so that changes wait least to be seen.
+
+    One row per active booking: its expected changes per day, learned from age, hearing date and housing,
+    its share of the budget and when it is next due.
+    """
     tables = open_tables(spark, data_dir)
     return adaptive.adaptive_recheck_schedule(tables.read(POLL), stored_entries(tables))

@@ -11,121 +11,217 @@ from custody_ledger.sources.tables import open_tables, read_tables
 
 
 def custody_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking's stay, with a lower and an upper bound on its length."""
+    """Measure how long each booking was held.
+
+    One row per logged booking. It left between ``last_present`` and its first absence, ``ended``, which
+    gives a least and a greatest length; an open stay has no end.
+    """
     return stays.custody_stays(*read_tables(spark, data_dir, POLL))
 
 
 def daily_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals, departures and the number of bookings held on every day."""
+    """Chart the size of the population over time.
+
+    One row per local day of the log, days without checks included: checks, first sightings, first
+    absences, the number held and its seven-day mean.
+    """
     return stays.daily_population(*read_tables(spark, data_dir, POLL))
 
 
 def stay_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of bookings still held after each number of days, by first bond."""
+    """Compare how fast bookings leave when their first bond is an amount, no bond or missing.
+
+    One row per class and length of stay in days, with the Kaplan-Meier share still held. Open stays count
+    for as long as they were watched.
+    """
     return stays.stay_survival_curve(*read_tables(spark, data_dir, POLL, BOND))
 
 
 def booking_demographics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings and those still held by month, race, sex and age, with all subtotals."""
+    """Break the bookings down by month, race, sex and decade of age.
+
+    One row per combination and per subtotal, in which a summed dimension reads ``all``, with the bookings
+    and how many are still active.
+    """
     return stays.booking_demographics_cube(*read_tables(spark, data_dir, INMATE, POLL))
 
 
 def bond_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each booking's bond moved: reductions, raises, grants and revocations."""
+    """Describe the course of each booking's bond.
+
+    One row per booking: its first and last amount, and how often the bond went down, went up, was granted
+    after none or was revoked.
+    """
     return bonds.bond_trajectories(*read_tables(spark, data_dir, BOND))
 
 
 def bond_by_statute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First bond amounts and the rate of no bond for each charge."""
+    """Profile the opening bonds under each first statute.
+
+    One row per statute: its bookings, those first held without bond, and the sum and exact quartiles of
+    their first amounts.
+    """
     return bonds.bond_by_statute(*read_tables(spark, data_dir, CHARGES, BOND))
 
 
 def held_on_low_bond(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per charge, the ten people held longest although a small bond would free them."""
+    """Find the people who stay in custody on a bond of 5,000 or less.
+
+    One row for each of the ten held longest under each current statute, with their rank, days held and
+    the size of the whole group.
+    """
     return bonds.held_on_low_bond(*read_tables(spark, data_dir, POLL, BOND, CHARGES))
 
 
 def all_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every charge listed for each booking, including those after the first."""
+    """Read the full list of charges, of which the history keeps only the first.
+
+    One row per booking and statute: when it was first and last listed, its latest description, the most
+    counts on a page and whether it ever led the list.
+    """
     return charges.all_charges(*read_tables(spark, data_dir, PAGE_CELLS))
 
 
 def charge_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which charges get replaced by which, and whether the bond moves with them."""
+    """Trace how lead charges are amended.
+
+    One row per old and new statute: how often and for how many bookings, and how often the same check saw
+    the bond amount fall or rise.
+    """
     return charges.charge_amendments(*read_tables(spark, data_dir, CHARGES, BOND))
 
 
 def charge_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statutes that are charged together, and how much more often than by chance."""
+    """Discover which statutes tend to be brought together.
+
+    One row per pair that two or more bookings share, with each statute's own count and the lift: 1 is
+    chance, and more is attraction.
+    """
     return charges.charge_cooccurrence(*read_tables(spark, data_dir, PAGE_CELLS))
 
 
 def court_continuances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each booking's case was put off, moved forward or sent elsewhere."""
+    """Gauge how much each case drags.
+
+    One row per booking: its hearing dates, the longest wait between two, and how often the next
+    appointment was later, earlier or elsewhere.
+    """
     return courts.court_continuances(*read_tables(spark, data_dir, COURT))
 
 
 def upcoming_docket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people still held who are due in each courtroom on each coming day."""
+    """Forecast the load on each courtroom.
+
+    One row per coming date and courtroom, counting each active booking once, at its next hearing, with
+    those without bond and the sum of the bonds.
+    """
     return courts.upcoming_docket(*read_tables(spark, data_dir, POLL, COURT, BOND))
 
 
 def departures_after_court(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per courtroom, how often a hearing is followed by a departure within three days."""
+    """Compare courtrooms by how often people leave custody right after a hearing.
+
+    One row per courtroom: the hearings that fell within a stay and are at least three days old, and the
+    share followed by a departure within three days.
+    """
     return courts.departures_after_court(*read_tables(spark, data_dir, POLL, COURT))
 
 
 def daily_unit_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people in each housing unit at the end of every day, and its most crowded place."""
+    """Track crowding in the housing units.
+
+    One row per local day and occupied unit: the bookings there at the end of the day, the places they
+    fill and the most in any one place.
+    """
     return housing.daily_unit_occupancy(*read_tables(spark, data_dir, POLL, HOUSING))
 
 
 def housing_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow of people between housing units, with the typical wait before each kind of move."""
+    """Map the moves between housing units.
+
+    One row per unit left and unit entered: the moves, the bookings, their share of all moves out and the
+    exact median hours spent before moving.
+    """
     return housing.housing_transitions(*read_tables(spark, data_dir, HOUSING, POLL))
 
 
 def cellmate_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of bookings that shared a cell, and for how long."""
+    """Work out who has been whose cellmate.
+
+    One row per cell and pair of bookings that were in it at the same time, with the first and last moment
+    together and the total seconds. Common areas do not count.
+    """
     return housing.cellmate_overlaps(*read_tables(spark, data_dir, HOUSING, POLL))
 
 
 def contact_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who could have been exposed within three shared cells of someone who was in the infirmary."""
+    """Trace possible exposure from the infirmary through up to three shared cells, forward in time only.
+
+    One row per booking reached, sources included, with the fewest hops and the earliest time at which it
+    could have been exposed.
+    """
     return housing.contact_reach(*read_tables(spark, data_dir, HOUSING, POLL))
 
 
 def false_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings dropped by an absence although their page was seen again afterwards."""
+    """Catch bookings that one wrong "absent" answer has removed from the sweeps.
+
+    One row per booking that was found again after its first absence: both checks, the later sightings and
+    comebacks, and whether its last check found it.
+    """
     return coverage.false_departures(*read_tables(spark, data_dir, POLL))
 
 
 def overdue_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active bookings that the sweeps have left unchecked for more than three days."""
+    """Catch active bookings that the sweeps are failing to reach.
+
+    One row per booking that has gone more than 72 hours without a check, now or earlier, with its current
+    idle time and its longest gap.
+    """
     return coverage.overdue_checks(*read_tables(spark, data_dir, POLL))
 
 
 def discovery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per booking day, how soon new bookings were found and how many were gone at the first re-check."""
+    """Check whether intake finds bookings quickly enough.
+
+    One row per booking date: those registered the same day, the next day or later, and those already gone
+    at their second check.
+    """
     return coverage.discovery_lag(*read_tables(spark, data_dir, INMATE, POLL))
 
 
 def approx_bookings_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different bookings were seen each day and over the trailing week and month."""
+    """Count distinct bookings per day, week and month from mergeable sketches.
+
+    One row per local day with a sighting: its exact checks, and estimates for the 1, 7 and 30 days that
+    end with it, typically within 1%.
+    """
     return coverage.approx_bookings_seen(*read_tables(spark, data_dir, POLL))
 
 
 def approx_revisit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, about how long bookings wait between checks, which limits how well changes are dated."""
+    """Monitor the time between consecutive checks of a booking.
+
+    One row per local day: the number of gaps that ended on it, the exact longest, and estimates of the
+    median and the 90th and 99th percentile.
+    """
     return coverage.approx_revisit_quantiles(*read_tables(spark, data_dir, POLL))
 
 
 def approx_most_requested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that take a large share of each day's request budget."""
+    """Spot ids that are being requested out of all proportion.
+
+    One row per local day and id with about 1.5% of that day's checks or more. None with 2% is missed, and
+    none below 1% appears.
+    """
     return coverage.approx_most_requested(*read_tables(spark, data_dir, POLL))
 
 
 def recheck_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a re-check finds news, by age and first bond, to test the priority rule."""
+    """Test whether re-checks of new bookings without bond really pay off best.
+
+    One row per age in days and kind of first bond: the re-checks, and how many found an absence, a bond
+    change or any change.
+    """
     tables = open_tables(spark, data_dir)
     return coverage.recheck_yield(tables.read(POLL), stored_entries(tables))

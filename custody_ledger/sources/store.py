@@ -158,6 +158,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         if table.partition_by:
+            # Few files per partition; Spark splits a large one over as many tasks as its size calls for.
             rows = rows.hint("rebalance", *table.partition_by)
         path = f"{self.root}/{table.name}/{folder}"
         rows.write.save(path, table.format, partitionBy=list(table.partition_by), **_FORMAT_OPTIONS[table.format])

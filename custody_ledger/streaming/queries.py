@@ -15,21 +15,33 @@ from custody_ledger.streaming.replay import AS_DELIVERED, SHUFFLED, replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the responses into an empty store, and count what it then holds of each booking."""
+    """Fill an empty store from a stream of responses, one micro-batch per delivery.
+
+    It ends as a rebuild would. One row per id in the store: when it was registered, its checks and
+    absences, its rows per history and its last change.
+    """
     store = new_store(spark, "store")
     replay(loads.ingest_stream, *read_tables(spark, data_dir, RESPONSES), delivery=AS_DELIVERED, store=store)
     return booking_summary(store)
 
 
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of changes to bond, charges, court dates, housing and visiting as records arrive."""
+    """Turn a stream of typed records into an append-only feed of changes.
+
+    One row per history entry emitted. A record overtaken by an earlier micro-batch goes to a side table,
+    so nothing is ever withdrawn.
+    """
     store = new_store(spark, "change-feed")
     replay(loads.change_stream, *read_tables(spark, data_dir, BOOKING_RECORDS), delivery=AS_DELIVERED, store=store)
     return store.read(loads.CHANGE_FEED)
 
 
 def stream_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's scan position moves from pass to pass as probe responses arrive."""
+    """Advance the scan positions with each delivery of a stream of responses.
+
+    One row per pass and requested day: where it started and ended, the hits reached and the hits that lay
+    behind its start.
+    """
     tables, store = open_tables(spark, data_dir), new_store(spark, "scan")
     create_store(store, tables, [SCAN_CURSOR])
     replay(loads.cursor_stream, tables.read(RESPONSES), delivery=AS_DELIVERED, store=store)
@@ -37,7 +49,11 @@ def stream_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One announcement per new booking in the stream, with the person's earlier bookings."""
+    """Announce unregistered bookings the moment a stream of records first shows them.
+
+    One row per booking, from its earliest intake record in that micro-batch, with the stored bookings of
+    exactly the same name and birth date.
+    """
     records, inmate = read_tables(spark, data_dir, BOOKING_RECORDS, INMATE)
     store = new_store(spark, "announcements")
     replay(partial(loads.new_booking_stream, inmate=inmate), records, delivery=AS_DELIVERED, store=store)
@@ -45,21 +61,33 @@ def stream_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_active(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active set, departures included, after the checks have streamed in out of order."""
+    """Track who is still held from a stream of checks that arrive in any order.
+
+    One row per booking, departed ones included: whether it is active, its checks, its latest check and
+    its first absence.
+    """
     store = new_store(spark, "active-set")
     replay(monitors.active_stream, *read_tables(spark, data_dir, POLL), delivery=SHUFFLED, store=store)
     return store.read(monitors.ACTIVE_SET)
 
 
 def stream_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closely watched bookings, and why each other one dropped out, from two unordered streams."""
+    """Track the priority set from separate streams of checks and bond rows.
+
+    One row per checked booking ever held without bond, with when its first day ends and its ``state``:
+    gone, bond_set, expired or priority.
+    """
     store = new_store(spark, "priority-set")
     replay(monitors.priority_stream, *read_tables(spark, data_dir, POLL, BOND), delivery=SHUFFLED, store=store)
     return store.read(monitors.PRIORITY_SET)
 
 
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each program's requests, absences and failures over a sliding hour, late responses included."""
+    """Track each program's traffic from a stream of responses.
+
+    One row per origin and one-hour window, starting every 15 minutes: requests, and those present, absent
+    and failed. Late responses count in their own windows.
+    """
     store = new_store(spark, "capture-health")
     replay(health.capture_health_stream, *read_tables(spark, data_dir, RESPONSES), delivery=AS_DELIVERED, store=store)
     return store.read(health.CAPTURE_HEALTH)

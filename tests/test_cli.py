@@ -42,4 +42,4 @@ def test_a_layout_file_moves_only_the_fields_it_names(tmp_path):
 
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
-    assert "active_bookings: The bookings still held" in capsys.readouterr().out
+    assert "active_bookings\n    Say who is in custody" in capsys.readouterr().out
