@@ -32,13 +32,18 @@ OPTIONAL_CELLS = ("weight", "housing_location", "charges", "next_court_date", "c
 LEARNED_POSITIONS = Table(
     "learned_positions", {"layout": "string", "field": "string", "cell": "int", "support": "double"}
 )
+_REQUEST = {
+    "poll_id": "bigint",
+    "requested_id": "string",
+    "origin": "string",
+    "http_status": "int",
+    "checked": "timestamp",
+    "batch_no": "int",
+}
 RECOVERED_RECORDS = Table(
     "recovered_records",
     {
-        "poll_id": "bigint",
-        "origin": "string",
-        "checked": "timestamp",
-        "requested_id": "string",
+        **_REQUEST,
         "reason": "string",
         "layout": "string",
         "fields_located": "int",
@@ -55,7 +60,7 @@ def _read_both_ways(responses: DataFrame, layout: Layout) -> DataFrame:
     headings = "transform(fields, text -> get(page.headings, int(array_position(page.texts, text)) - 1))"
     readable = F.isnull("error")
     return with_record(pages).select(
-        *("poll_id", "origin", "checked", "requested_id"),
+        *_REQUEST,
         *named(
             reason="error",
             layout="concat(page.shape, '#', hex(xxhash64(page.headings)))",

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from custody_ledger.capture import checks, profiles, relearning
 from custody_ledger.capture.pages import DEFAULT_LAYOUT, Layout
-from custody_ledger.catalog import named_queries
+from custody_ledger.catalog import Query, named_queries
 from custody_ledger.history import export, upkeep
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.loading import creation, current_state, cycle, ingest, landing
@@ -183,6 +183,11 @@ def relearn_layouts(store: Store, responses: str, layout: Layout = DEFAULT_LAYOU
     relearning.relearn_layouts(store, _responses(store, responses), layout)
 
 
+def load_recovered(store: Store) -> None:
+    """Load the records that relearn-layouts recovered."""
+    ingest.load_recovered(store)
+
+
 def train_models(store: Store, target: str) -> None:
     """Train and save the four models, with their held-out predictions and errors."""
     inmate, poll, bond, charges = map(store.read, (INMATE, POLL, BOND, CHARGES))
@@ -252,6 +257,7 @@ JOBS = (
     list_rejected,
     draw_audit_sample,
     relearn_layouts,
+    load_recovered,
     train_models,
     consolidate,
     stream_ingest,
@@ -286,12 +292,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe(query: Query) -> str:
+    text = inspect.getdoc(query).replace("\n\n", "\n")
+    return f"{query.__name__}\n{textwrap.indent(text, '    ')}"
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
     if command == "list":
-        for name, query in named_queries().items():
-            print(name, textwrap.indent(inspect.getdoc(query).replace("\n\n", "\n"), "    "), sep="\n")
+        print("\n".join(_describe(query) for query in named_queries().values()))
         return
 
     logging.basicConfig(format="%(message)s")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from custody_ledger.capture.checks import accepted_records, poll_log, read_checks, set_aside
 from custody_ledger.capture.pages import DEFAULT_LAYOUT, Layout
+from custody_ledger.capture.relearning import RECOVERED_RECORDS
 from custody_ledger.capture.responses import INTAKE, RECHECK, delivery_numbers, from_lowest_check
 from custody_ledger.functions.sql import named, union_all
 from custody_ledger.history.changes import new_entries
@@ -53,9 +54,14 @@ def load_responses(
     with the rows.
     """
     horizon = load_horizon(store)
-    overlap = from_lowest_check(responses) if store.has_mark(_HORIZON) else "false"
+    _load_checks(store, read_checks(responses, layout, horizon), responses, {_HORIZON: horizon, **(marks or {})})
+
+
+def _load_checks(store: Store, checks: DataFrame, poll_ids: DataFrame, marks: Mapping[str, Any]) -> None:
+    """Commit what ``checks`` add. ``poll_ids`` is any table with their ``poll_id`` that is cheap to read."""
+    overlap = from_lowest_check(poll_ids) if store.has_mark(_HORIZON) else "false"
     recent = {table: store.read(table).where(overlap) for table in _ROWS_PER_CHECK}
-    with staged(_flag_loaded(read_checks(responses, layout, horizon), recent)) as checks:
+    with staged(_flag_loaded(checks, recent)) as checks:
         fresh = {table: rows(checks.where(f"NOT in_{table.name}")) for table, rows in _ROWS_PER_CHECK.items()}
         records = fresh[BOOKING_RECORDS]
         with corrected_entries(records, recent[BOOKING_RECORDS], stored_entries(store)) as entries:
@@ -65,7 +71,7 @@ def load_responses(
                 append={**fresh, **split_entries(entries.where("NOT withdrawn"))},
                 upsert=registrations(store, records),
                 withdraw=split_entries(withdrawn, [history for history in HISTORIES if history.label in corrected]),
-                marks={_HORIZON: horizon, **(marks or {})},
+                marks=marks,
             )
 
 
@@ -107,6 +113,16 @@ def reload_quarantine(store: Store, layout: Layout) -> None:
     load_responses(store, store.read(QUARANTINE).where("http_status < 400").drop("reason"), layout)
 
 
+def load_recovered(store: Store) -> None:
+    """Load the records that ``relearn_layouts`` last recovered, as if their pages had been readable."""
+    horizon = load_horizon(store)
+    recovered = store.read(RECOVERED_RECORDS).where(
+        "recovered" if horizon is None else f"recovered AND poll_id > {horizon}"
+    )
+    checks = recovered.drop("reason").select("*", *named(reason="string(NULL)", html="string(NULL)"))
+    _load_checks(store, checks, recovered, {_HORIZON: horizon})
+
+
 def rebuild_store(store: Store, archive: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> None:
     """Replace the store's tables by what the archived responses alone give, as after a parser fix."""
     nothing = store.since(store.version)

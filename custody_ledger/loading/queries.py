@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custody_ledger.capture.relearning import relearn_layouts
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.loading import creation, current_state, cycle, ingest, landing, receipts, records
 from custody_ledger.schemas import BOOKING_RECORDS, HISTORY_TABLES, INMATE, RESPONSES, STORE_TABLES, Table
@@ -89,6 +90,20 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.added_rows(store, start)
 
 
+def recovered_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what a rebuilt store gains from the pages that only a relearned layout can read.
+
+    One row per row added to any of the seven tables when the recovered records take their place among
+    the others; a booking is listed under the check that registered it.
+    """
+    store, responses = new_store(spark, "store"), open_tables(spark, data_dir).read(RESPONSES)
+    ingest.rebuild_store(store, responses)
+    start = store.version
+    relearn_layouts(store, responses)
+    ingest.load_recovered(store)
+    return receipts.added_rows(store, start)
+
+
 def load_and_plan_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a load of both programs on a copy of the store and then plan the sweep that follows.
 

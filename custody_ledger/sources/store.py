@@ -48,6 +48,7 @@ class Store:
         self._commits = Folder(spark, f"{self.root}/{COMMITS}")
         self._state = {"version": 0, "tables": {}, "marks": {}}
         self._since = 0
+        self._written: set[Table] = set()
         self.refresh()
 
     def refresh(self) -> None:
@@ -145,6 +146,11 @@ class Store:
             write.result()
         self._commits.create_text(_commit_file(state["version"]), json.dumps(state, indent=1))
         self._state = state
+        self._written.update(table for table, _, _ in writes)
+
+    def patched(self, times: int) -> list[Table]:
+        """Of the tables written through this object, those with more than ``times`` upserts or withdrawals."""
+        return [table for table in self._written if len(_overrides(self._state["tables"][table.name])) > times]
 
     def consolidate(self, *tables: Table) -> None:
         """Rewrite tables that many small commits have built, so that each is one plain scan again."""

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from custody_ledger.sources.files import Folder
 from custody_ledger.sources.store import Store
 
+# Each upsert makes a table a little costlier to read. After this many it is rewritten.
+MAX_PATCHES = 100
+
 _STREAM_ID = "stream-id"
 
 # Takes the store, a micro-batch and the marks that it has to commit together with its rows.
@@ -31,6 +34,8 @@ def into_store(
         store = Store(batch.sparkSession, store_root)
         if batch_id != store.mark(progress):
             step(store, batch, {progress: batch_id})
+            if patched := store.patched(MAX_PATCHES):
+                store.consolidate(*patched)
         else:
             # Stateful operators save their state only once their output has been read to its end.
             batch.write.save(format="noop", mode="append")

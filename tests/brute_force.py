@@ -12,6 +12,7 @@ from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
+from math import inf
 from xml.etree.ElementTree import Element, SubElement
 
 from custody_ledger import schemas
@@ -129,7 +130,7 @@ def _statements(record: Mapping) -> dict[Table, tuple]:
 def load(responses: Iterable[Mapping], given: Mapping[Table, list[tuple]] | None = None) -> dict[Table, list[tuple]]:
     """The rows that the responses add to each of the seven tables, which hold the rows ``given``."""
     given = defaultdict(list, given or {})
-    horizon = max((row[0] for table in STORE_TABLES[1:] for row in given[table]), default=-1)
+    horizon = max((row[0] for table in STORE_TABLES[1:] for row in given[table]), default=-inf)
     registered = {row[0] for row in given[schemas.INMATE]}
     known = defaultdict(list)
     for table in LABELS:

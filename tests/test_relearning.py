@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from custody_ledger.capture import queries
 from custody_ledger.capture.relearning import RECOVERED_RECORDS, relearn_layouts
-from custody_ledger.schemas import CELLS, RESPONSES
+from custody_ledger.loading import ingest
+from custody_ledger.loading.queries import recovered_record_load
+from custody_ledger.schemas import CELLS, RESPONSES, STORE_TABLES
+from tests import brute_force
 from tests.builders import RECORD_VALUES, page, page_tables, response
-from tests.support import dicts, frame
+from tests.support import assert_same, dicts, frame, write_tables
 
 REORDERED = ("inmate_id", "dob", "name", "sex", "race", *CELLS[5:])
 
@@ -65,3 +68,20 @@ def test_most_sample_pages_that_lack_cells_are_recovered_under_their_own_id(spar
     recovered = [row for row in rows if row["recovered"]]
     assert len(recovered) > 0.7 * len(rows)
     assert sum(row["inmate_id"] == row["requested_id"] for row in recovered) > 0.95 * len(recovered)
+
+
+def test_recovered_records_load_as_if_their_pages_had_been_readable(spark, store, tmp_path):
+    def capture(render):
+        moved = [response(1, "intake", html=render(weight="170")), response(3, html=render(housing_location="B"))]
+        return [*moved, response(2, "intake"), response(4), response(5, html=page(dob=""))]
+
+    responses = capture(LAYOUTS["tbody"])
+    ingest.load_responses(store, frame(spark, RESPONSES, responses))
+    relearned(store, responses)
+    ingest.load_recovered(store)
+    for table, rows in brute_force.load(capture(page)).items():
+        assert_same(store.read(table), rows)
+
+    gained = recovered_record_load(spark, write_tables(tmp_path / "data", {RESPONSES: responses}))
+    moves = [("inmate_housing", 3), ("inmate_housing", 4)]
+    assert_same(gained.drop("inmate_id"), [(table.name, 1) for table in STORE_TABLES] + moves)

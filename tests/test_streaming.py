@@ -122,3 +122,14 @@ def test_a_response_delivered_again_counts_once(spark, store, arrive, tmp_path):
     arrive(RESPONSES, [response(1), response(2, http_status=None)])
     windows = drained(writer, store, health.CAPTURE_HEALTH).select("requests", "failures")
     assert ordered(windows) == [(1, 0)] * 4 + [(2, 1)] * 4
+
+
+def test_a_long_running_stream_merges_its_upserts(spark, store, arrive, tmp_path, monkeypatch):
+    monkeypatch.setattr("custody_ledger.streaming.sink.MAX_PATCHES", 1)
+    writer = monitors.active_stream(spark, arrive(POLL), store.root, str(tmp_path / "checkpoint"))
+    for check in ((1, "a", 200, START), (2, "b", 200, START), (3, "a", 500, START)):
+        arrive(POLL, [check])
+        drain(writer)
+    store.refresh()
+    plain = spark.read.parquet(*store.folders(monitors.ACTIVE_SET.name))
+    assert ordered(plain.select("inmate_id", "active", "checks")) == [("a", False, 2), ("b", True, 1)]
