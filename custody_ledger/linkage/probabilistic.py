@@ -155,7 +155,9 @@ def probabilistic_person_linkage(inmate: DataFrame, threshold: float = 0.9) -> D
         inmate, sex="mode(nullif(sex, ''), true)", height="avg(nullif(height, 0))", weight="avg(nullif(weight, 0))"
     )
     candidates = materialize(_candidates(known))
-    model = fit(_pattern_counts(candidates, _AGREEMENT), _pattern_counts(_strangers(known), _BODY_AGREEMENT))
+    # Further bookings of one spelling never become candidates, but they show how often nothing slips.
+    repeats = {(("name", "same"), ("birth", "same")): known.selectExpr("sum(bookings - 1)").first()[0] or 0}
+    model = fit(_pattern_counts(candidates, _AGREEMENT) | repeats, _pattern_counts(_strangers(known), _BODY_AGREEMENT))
     scored = candidates.select("node_a", "node_b", model.probability().alias("chance"))
     ends = scored.selectExpr("explode(array(node_a, node_b)) AS spelling_id", "chance")
     best = ends.groupBy("spelling_id").agg(*named(best_link="max(chance)"))

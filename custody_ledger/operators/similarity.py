@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from custody_ledger.operators.skew import join_spread
 from custody_ledger.sources.scratch import materialize
@@ -48,13 +47,13 @@ def near_pairs(
     and it keeps the work linear even where thousands of texts are close to each other.
     """
     texts = rows.selectExpr(f"{block} AS block", f"{node} AS node", f"{text} AS text")
-    texts = texts.withColumn("letters", F.expr(_LETTERS))
+    texts = texts.selectExpr("*", "xxhash64(block, node) AS handle", f"coalesce({_LETTERS}, 0) AS letters")
     segments, probes = _segment_keys(texts, _OWN_SEGMENTS), _segment_keys(texts, _PROBES)
     crowds = materialize(segments.groupBy("key").count().where(f"count > {crowded}").select("key"))
     if crowds.isEmpty():
-        return _compare_by_segment(probes, segments).distinct()
+        return _compare_by_segment(texts, probes, segments).distinct()
     in_crowds = join_spread(probes, crowds, ["key"], "semi").select("block", "node", "text").distinct()
-    sparse = _compare_by_segment(probes, join_spread(segments, crowds, ["key"], "anti"))
+    sparse = _compare_by_segment(texts, probes, join_spread(segments, crowds, ["key"], "anti"))
     return sparse.union(_match_by_pattern(in_crowds, spanning)).distinct()
 
 
@@ -70,13 +69,22 @@ def _segment_keys(texts: DataFrame, probes: Sequence[tuple[int, int, int]]) -> D
     return placed.where("size >= 0 AND start + shift >= 0").selectExpr(*texts.columns, key)
 
 
-def _compare_by_segment(probes: DataFrame, segments: DataFrame) -> DataFrame:
-    others = segments.toDF(*(name if name == "key" else f"other_{name}" for name in segments.columns))
+def _compare_by_segment(texts: DataFrame, probes: DataFrame, segments: DataFrame) -> DataFrame:
+    """The many keys travel with a text's ``handle`` only; texts are fetched for the plausible pairs."""
     # Keys multiply the rows after the scan, so the size of the files must not suggest a broadcast.
-    met = join_spread(probes, others.hint("merge"), ["key"])
-    plausible = f"bit_count(letters ^ other_letters) <= {2 * MAX_EDITS} AND node <> other_node AND block = other_block"
-    close = met.where(f"{plausible} AND levenshtein(text, other_text, {MAX_EDITS}) >= 0")
-    return close.selectExpr("least(node, other_node) AS node_a", "greatest(node, other_node) AS node_b")
+    others = segments.selectExpr("key", "handle AS other_handle", "letters AS other_letters").hint("merge")
+    met = join_spread(probes.select("key", "handle", "letters"), others, ["key"])
+    plausible = met.where(f"handle <> other_handle AND bit_count(letters ^ other_letters) <= {2 * MAX_EDITS}")
+    pairs = plausible.selectExpr(
+        "least(handle, other_handle) AS handle_a", "greatest(handle, other_handle) AS handle_b"
+    )
+    pairs = pairs.distinct()
+    for side in "ab":
+        pairs = pairs.join(
+            texts.selectExpr(f"handle AS handle_{side}", f"struct(block, node, text) AS {side}"), f"handle_{side}"
+        )
+    close = pairs.where(f"a.block = b.block AND levenshtein(a.text, b.text, {MAX_EDITS}) >= 0")
+    return close.selectExpr("least(a.node, b.node) AS node_a", "greatest(a.node, b.node) AS node_b")
 
 
 def _match_by_pattern(texts: DataFrame, spanning: bool) -> DataFrame:

@@ -13,13 +13,19 @@ from custody_ledger.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
+SETTINGS = {
+    # A zone far from both UTC and the site's shows any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    # Thousands of tiny jobs gain nothing from the optimizing compiler or from kept plan descriptions.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from both UTC and the site's shows any result that depends on the session's zone.
-    session = local_session(
-        4, {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ui.retainedExecutions": "10"}
-    )
+    session = local_session(4, SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
