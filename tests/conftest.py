@@ -16,8 +16,7 @@ from tests.support import settings, write_tables
 SETTINGS = {
     # A zone far from both UTC and the site's shows any result that depends on the session's zone.
     "spark.sql.session.timeZone": "Pacific/Chatham",
-    # Thousands of tiny jobs gain nothing from the optimizing compiler or from kept plan descriptions.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # The plan descriptions of thousands of tiny jobs would fill the small heap.
     "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.ui.explainMode": "simple",
 }
