@@ -2,8 +2,8 @@
 
 Every write goes to a new folder, ``<table>/commit=<n>/attempt=<id>``, and counts only once the small
 file ``_commits/<n>.json`` lists it. A job that stops halfway therefore leaves nothing visible, readers
-never see half a load, and a load costs what it adds rather than what the store holds. Nothing is ever
-deleted or overwritten. A store has one writer at a time.
+never see half a load, and a load writes only what it changes. Nothing is ever deleted or overwritten.
+A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -153,8 +153,16 @@ class Store:
         return [table for table in self._written if len(_overrides(self._state["tables"][table.name])) > times]
 
     def consolidate(self, *tables: Table) -> None:
-        """Rewrite tables that many small commits have built, so that each is one plain scan again."""
-        self.commit(replace={table: self.read(table).hint("rebalance") for table in tables if self.has(table)})
+        """Rewrite tables that many small commits have built, so that each is one plain scan again.
+
+        Each file gets its own range of ``poll_id``, so that loads can still skip all but the newest.
+        """
+
+        def merged(table: Table) -> DataFrame:
+            rows = self.read(table)
+            return rows.repartitionByRange("poll_id") if "poll_id" in table.columns else rows.hint("rebalance")
+
+        self.commit(replace={table: merged(table) for table in tables if self.has(table)})
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         base = f"{self.root}/{table.name}"

@@ -39,6 +39,8 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
     """The named tables of a location, in the order asked for."""
     source = open_tables(spark, location)
+    if isinstance(source, Store) and (missing := [table.name for table in tables if not source.has(table)]):
+        raise LookupError(f"the store {location} has no table {', '.join(missing)}")
     return [source.read(table) for table in tables]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,7 +16,7 @@ from custody_ledger.sources.scratch import shared_folder, staged
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import SchemaMismatch, read_checked, read_tables
 from tests.builders import response
-from tests.support import frame, ordered
+from tests.support import frame, ordered, settings
 
 NOTES = Table("notes", {"id": "int", "note": "string"}, key=("id",))
 OTHER = Table("other", NOTES.columns)
@@ -34,6 +35,8 @@ def test_each_kind_of_write(spark, store):
     assert ordered(store.since(1).read(NOTES)) == [(1, "back"), (2, "B"), (4, "")]
     store.commit(replace=notes(store, (9, "z")))
     assert ordered(*read_tables(spark, store.root, NOTES)) == [(9, "z")]
+    with pytest.raises(LookupError, match="no table other"):
+        read_tables(spark, store.root, NOTES, OTHER)
 
 
 def test_a_commit_that_fails_in_one_table_shows_in_none(spark, store):
@@ -99,3 +102,14 @@ def test_the_newest_of_many_commits_is_found(spark, store):
         assert Store(spark, store.root).mark("number") == number
     follower.refresh()
     assert follower.version == 19
+
+
+def test_consolidated_files_hold_separate_ranges_of_checks(spark, store):
+    checks = Table("checks", {"poll_id": "bigint"})
+    for first in (0, 1):
+        store.commit(append={checks: spark.range(first, 2_000, 2).toDF("poll_id")})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.consolidate(checks)
+    files = store.read(checks).groupBy(F.input_file_name().alias("file")).agg(F.min("poll_id"), F.max("poll_id"))
+    ranges = ordered(files.drop("file"))
+    assert len(ranges) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
