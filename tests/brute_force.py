@@ -30,7 +30,7 @@ class _Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        for sibling in {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}.get(tag, ()):
+        for sibling in {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}.get(tag, ()):
             self.handle_endtag(sibling)
         if tag not in ("br", "meta", "link", "input", "hr", "img"):
             number = len(self.path[-1].findall(tag)) + 1
