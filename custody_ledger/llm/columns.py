@@ -25,11 +25,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def fold(doc_id: Column, folds: int) -> Column:
-    """A stable fold number from the checksum of an id's digits; null for a null id."""
-    return F.crc32(doc_id.cast("string")) % folds
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

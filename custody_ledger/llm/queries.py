@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custody_ledger.llm import recipe
+from custody_ledger.llm.language import fit_languages, identify_languages
 from custody_ledger.llm.line_dedup import dedup_lines
+from custody_ledger.llm.neighbours import nearest_neighbours
 from custody_ledger.llm.packing import pack_pieces
+from custody_ledger.llm.quality_classifier import fit_quality, score_quality
 from custody_ledger.llm.quality_rules import apply_quality_rules
 from custody_ledger.llm.recipe import read_table
 from custody_ledger.llm.simhash import near_duplicate_groups
+from custody_ledger.llm.toxicity import score_toxicity
+from custody_ledger.llm.urls import filter_urls
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +44,48 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and score, and whether it was held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), recipe.LANGUAGE_HELD_OUT
+    identified = identify_languages(docs.select("doc_id", "text"), fit_languages(held_out.training(docs)))
+    return identified.select("doc_id", held_out.flag(), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. Of the labels, only the good ones outside the held-out fold are read."""
+    docs, held_out = read_table(spark, data_dir, "documents"), recipe.QUALITY_HELD_OUT
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    scored = score_quality(docs, fit_quality(held_out.training(docs), trusted))
+    return _predictions(scored, held_out, recipe.QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether it was held out from training."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), recipe.toxicity_model(spark, data_dir))
+    return _predictions(scored, recipe.TOXICITY_HELD_OUT, recipe.TOXICITY_THRESHOLD)
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens and share in each target domain, its sampling rate and whether it is drawn."""
+    rated = recipe.rated_for_mix(read_table(spark, data_dir, "documents"))
+    shares = (F.coalesce(F.col("posteriors")[name], F.lit(0.0)).alias(f"share_{name}") for name in recipe.MIX_TARGETS)
+    return rated.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest rule that fits, or else by models of the ruled URLs."""
+    judged = filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), recipe.URL_RULES)
+    return judged.drop("url")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % recipe.QUERY_EVERY == 0), recipe.NEIGHBOURS)
+
+
+def _predictions(scored: DataFrame, held_out: recipe.HeldOut, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.flag(), "score", predicted)

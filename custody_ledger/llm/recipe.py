@@ -2,10 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custody_ledger.llm.mixing import fit_domains, mixing_rates
 from custody_ledger.llm.tokens import token_pieces
+from custody_ledger.llm.toxicity import ToxicityModel, fit_toxicity
+from custody_ledger.llm.urls import ALLOW, BLOCK, UrlRule
+
+
+@dataclass(frozen=True)
+class HeldOut:
+    """The documents that a model never learns from, so that it can be judged on them: one fold of the ids."""
+
+    folds: int
+    fold: int
+
+    def flag(self) -> Column:
+        """Whether the CRC-32 of the id's digits falls into the fold. A null id does not."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.folds).eqNullSafe(self.fold).alias("held_out")
+
+    def training(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~self.flag())
+
+
+LANGUAGE_HELD_OUT = HeldOut(folds=4, fold=2)
+QUALITY_HELD_OUT = HeldOut(folds=5, fold=0)
+TOXICITY_HELD_OUT = HeldOut(folds=3, fold=1)
+
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
@@ -13,11 +41,37 @@ END_OF_DOCUMENT_ID = 2
 SHINGLE_WORDS = 3
 BIT_RADIUS = 3
 
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
+# The column whose values the mix's classifier learns to predict, and the share of tokens that each should get.
+MIX_DOMAIN = "lang"
+MIX_TARGETS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12}
+
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's labelled documents, as they were when they were labelled."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, TOXICITY_HELD_OUT.training(labels))
+
+
+def rated_for_mix(docs: DataFrame) -> DataFrame:
+    """The documents with the rates that meet the targets. None is drawn twice, which would undo deduplication."""
+    return mixing_rates(docs, fit_domains(docs, MIX_DOMAIN), MIX_TARGETS, max_rate=1.0)
+
+
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
     """The documents' token pieces, each with the CRC-32 of its ids."""
     return token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("token_ids"))
