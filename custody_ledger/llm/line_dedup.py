@@ -1,12 +1,12 @@
 """Removing repeated and nearly repeated lines from a corpus, with Spark functions only.
 
-1. Every distinct line gets a MinHash signature of its character shingles, cut into bands.
+1. Every line gets a MinHash signature of its character shingles, cut into bands.
 2. Lines that share a band are candidates, and link if their exact Jaccard similarity is high enough.
 3. Union-find joins the links into components, and the first line of each component stays.
 
 A bucket of thousands of variants of one line is not expanded into all its pairs. Its lines are first compared
-with its most repeated line, the pivot. After that only pairs that no pivot has connected are left, and all
-of those are compared, so the components are the same as if every candidate pair had been.
+with its most repeated line, the pivot. That leaves the pairs which no pivot has connected. Each of them is
+either ruled out by an exact bound or compared, so the components are those of all candidate pairs.
 """
 
 from __future__ import annotations
@@ -17,108 +17,74 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custody_ledger.llm.columns import WORD, first_per_key, let, metadata_order, unused_name
+from custody_ledger.llm.columns import WORD, first_per_key, let, metadata_order, row_key, unused_name, with_fields
 from custody_ledger.llm.staging import Workspace, lasting_table
 from custody_ledger.llm.union_find import find_roots
 
 # The lines of a bucket are spread over tasks in lanes of about this size.
 _LANE_LINES = 256
+_SKETCH_WORDS = 32
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two lines count as the same. The default bands find 99.5% of pairs at 0.8 and 99.99% at 0.88."""
+    """When two lines count as the same. The default bands find about 99% of pairs at 0.8 and 99.9% at 0.85."""
 
     threshold: float = 0.8
     shingle_chars: int = 8
     bands: int = 10
     band_rows: int = 4
 
-    def shingle_starts(self, characters: Column) -> Column:
-        """The byte positions of the shingles of a line in UTF-32; a short line is one shingle."""
-        last = F.greatest(F.length(characters) - 4 * self.shingle_chars, F.lit(0))
-        return F.sequence(F.lit(1), last + 1, F.lit(4))
-
-    def shingle_hash(self, characters: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(characters, start, F.lit(4 * self.shingle_chars)))
-
-    def shingles(self, line: Column) -> Column:
-        def hashes(characters: Column) -> Column:
-            return F.transform(self.shingle_starts(characters), lambda start: self.shingle_hash(characters, start))
-
-        return F.array_distinct(let(_fixed_width(line), hashes))
-
-    def holds(self, line: Column, other: Column) -> Column:
-        """Whether the Jaccard similarity of the two lines' whole shingle sets reaches the threshold."""
-
-        def similar(sets: Column) -> Column:
-            shared = F.size(F.array_intersect(sets[0], sets[1]))
-            return let(shared, lambda n: n / (F.size(sets[0]) + F.size(sets[1]) - n) >= self.threshold)
-
-        return let(F.array(self.shingles(line), self.shingles(other)), similar)
+    def shingles(self, line: str) -> Column:
+        """The 64-bit hashes of a column's shingles, repeats included; a short line is one shingle."""
+        size = 4 * self.shingle_chars
+        starts = f"sequence(1, greatest(length(characters) - {size}, 0) + 1, 4)"
+        hashes = f"transform({starts}, start -> xxhash64(substring(characters, start, {size})))"
+        # With four bytes per character, a shingle is found without walking along the line.
+        return F.expr(f"transform(array(encode(make_valid_utf8({line}), 'UTF-32')), characters -> {hashes})[0]")
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Remove from ``text`` every line that is like an earlier one, and add ``n_lines`` and ``n_removed_lines``.
 
-    Lines end at a line feed and are ordered by ``doc_id``, nulls last, and then by position. They and their
-    shingles are told apart by 64-bit hashes. Lines without a word are neither counted nor removed. A null
-    text stays null, and a document that loses all its lines keeps its row. Rows with the same id are
-    versions of one document, so each keeps the lines that the id has first; of rows with the same id and
-    text one stays. Other columns are kept unless they are named like the added ones. An empty table stays empty.
+    Lines end at a line feed and are ordered by ``doc_id``, nulls last, then by a hash of the text among rows
+    of one id, and then by position. They and their shingles are told apart by 64-bit hashes. Lines without a
+    word are neither counted nor removed. A null text stays null, and a document that loses all its lines keeps
+    its row. Of rows with the same id and text, one stays. Other columns are kept unless they are named like
+    the added ones. An empty table stays empty.
     """
     with Workspace(docs.sparkSession) as workspace:
         lines = workspace.table(_signed_lines(docs, similarity))
         members = workspace.table(_bucket_members(lines, workspace))
-        texts = workspace.table(_candidate_texts(docs, lines.join(members.select("node").distinct(), "node")))
+        texts = workspace.table(_candidate_texts(docs, lines.join(members, "node", "semi")))
         roots = find_roots(_links(members, texts, similarity, workspace), workspace)
-        staying = lines.join(_later_variants(roots, texts, workspace), "node", "anti")
-        kept = lasting_table(staying.groupBy("owner").agg(F.collect_list("line_hash")))
+        staying = lines.join(_later_variants(roots, texts), "node", "anti")
+        kept = lasting_table(staying.groupBy("place.row").agg(F.collect_list("place.position")))
     return _rewrite(docs, kept)
 
 
-def _owner() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-
-
-def _fixed_width(line: Column) -> Column:
-    """Four bytes per character, so that a shingle is found without walking along the line."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
-
-
-def _occurrences(docs: DataFrame) -> DataFrame:
-    lines = docs.select(_owner().alias("owner"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.col("line").rlike(WORD)).withColumn("line_hash", F.xxhash64("line"))
-
-
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's hash, first ``owner`` and ``buckets``, and a ``node`` that is lower the more it repeats.
+    """Each distinct line's first ``place`` and its ``buckets``, and a ``node`` that is lower the more it repeats.
 
-    Shingles stream through one generated loop into a partial aggregate; no text is shuffled. Each
-    permutation is an exclusive-or of the shingle's hash with a constant.
+    Each permutation turns the circle of hash values to start at an anchor, so its minimum is the first hash
+    after that anchor. Sorting the anchors in among a line's hashes finds all the minima at once. Lines are signed
+    where they are read, and no text is shuffled.
     """
-    lines = _occurrences(docs).select("owner", "line_hash", _fixed_width(F.col("line")).alias("characters"))
-    starts = lines.select("*", F.explode_outer(similarity.shingle_starts(F.col("characters"))).alias("start"))
-    shingle = F.shiftright(similarity.shingle_hash(F.col("characters"), F.col("start")), 32).cast("int")
-    shingles = starts.select("owner", "line_hash", "start", shingle.alias("shingle"))
-
-    masks = iter(_permutation_masks(similarity.bands * similarity.band_rows))
-    buckets = [
-        F.xxhash64(F.lit(band), *(F.min(F.col("shingle").bitwiseXOR(next(masks))) for _ in range(similarity.band_rows)))
-        for band in range(similarity.bands)
-    ]
-    signed = shingles.groupBy("line_hash").agg(
-        F.min("owner").alias("owner"), F.count_if(F.col("start") == 1).alias("copies"), F.array(*buckets).alias("buckets")
+    count = similarity.bands * similarity.band_rows
+    anchors = [((2 * k + 1) << 63) // count - (1 << 63) for k in range(count)]
+    minima = [f"ring[int(array_position(merged, {anchor}L) - {k + 1}) % size(ring)]" for k, anchor in enumerate(anchors)]
+    # In a short line neighbouring anchors find the same shingle, so they go to different bands.
+    random.Random(1).shuffle(minima)
+    buckets = (f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands))
+
+    lines = docs.select(row_key().alias("row"), "text").selectExpr("row", r"posexplode(split(text, '\n')) AS (position, line)")
+    hashed = lines.where(F.col("line").rlike(WORD)).withColumn("ring", F.sort_array(similarity.shingles("line")))
+    merged = hashed.withColumn("merged", F.sort_array(F.concat("ring", F.lit(anchors))))
+    signed = merged.selectExpr(
+        "xxhash64(line) AS line_hash", "struct(row, position) AS place", f"array({', '.join(buckets)}) AS buckets"
     )
-    node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), 56)
-    return signed.select(node.alias("node"), "line_hash", "owner", "buckets")
-
-
-def _permutation_masks(count: int) -> list[int]:
-    """Evenly spread 32-bit numbers, so that different permutations favour different shingles, in a fixed mixed order."""
-    masks = [(k << 32) // count - (1 << 31) for k in range(count)]
-    random.Random(1).shuffle(masks)
-    return masks
+    distinct = signed.groupBy("line_hash").agg(F.min(F.struct("place", "buckets")).alias("first"), F.count("*").alias("n"))
+    return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")
 
 
 def _bucket_members(lines: DataFrame, workspace: Workspace) -> DataFrame:
@@ -130,76 +96,77 @@ def _bucket_members(lines: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The text and first position of each candidate line."""
-    found = _occurrences(docs).join(candidates.select("node", "owner", "line_hash"), ["owner", "line_hash"])
-    return first_per_key(found, "node", F.col("position"))
+    """The ``node``, ``place`` and ``line`` of each candidate."""
+    wanted = candidates.groupBy("place.row").agg(F.collect_list(F.struct("node", "place")).alias("wanted"))
+    rows = first_per_key(docs.select(row_key().alias("row"), "text"), "row", F.col("row")).join(wanted, "row")
+    found = rows.select("wanted", F.split("text", "\n").alias("lines")).select(F.inline("wanted"), "lines")
+    return found.selectExpr("node", "place", "lines[place.position] AS line")
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, workspace: Workspace) -> DataFrame:
     """Verified links that connect all candidate pairs which are similar."""
+    spokes = members.where("node <> pivot")
+    stars = workspace.table(_verified(spokes.selectExpr("node AS a", "pivot AS b"), texts, similarity))
+    hubs = stars.groupBy("a").agg(F.min("b")).toDF("node", "hub")
+    grouped = spokes.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
+    sizes = grouped.groupBy("bucket", "hub").count().groupBy("bucket")
+    divided = sizes.agg(F.max(F.struct("count", "hub"))["hub"].alias("main"), F.count("*").alias("hubs")).where("hubs > 1")
+    unsettled = workspace.table(grouped.join(workspace.table(divided), "bucket"))
+    sketched = workspace.table(unsettled.join(_sketches(texts.join(unsettled, "node", "semi"), similarity), "node"))
+    return stars.unionByName(_verified(_pairs_across_hubs(sketched, similarity.threshold), texts, similarity))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        lines = texts.select("node", "line")
-        paired = pairs.join(lines.toDF("b", "other"), "b").join(lines.toDF("a", "line"), "a")
-        return paired.where(similarity.holds(F.col("line"), F.col("other"))).select("a", "b")
 
-    spokes = members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct()
-    stars = workspace.table(verified(spokes))
-    hubs = stars.groupBy("a").agg(F.min("b")).toDF("node", "hub")
-    grouped = workspace.table(members.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node")))
-    rest = _pairs_across_hubs(grouped, workspace).join(spokes, ["a", "b"], "anti")
-    return stars.unionByName(verified(rest))
-
-
-def _pairs_across_hubs(grouped: DataFrame, workspace: Workspace) -> DataFrame:
-    """The pairs of lines that share a bucket but not a hub, found from those outside the bucket's largest group."""
-    grouped = grouped.where("node <> pivot")
-    sizes = grouped.groupBy("bucket", "hub").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "hub"))["hub"].alias("main"), F.count("*").alias("hubs"))
-    mixed = grouped.join(workspace.table(largest.where("hubs > 1")), "bucket")
-    outsiders = mixed.where("hub <> main").selectExpr(
-        "bucket", "explode(sequence(0, lanes - 1)) AS lane", "node AS outsider", "hub AS outsider_hub"
-    )
-    met = mixed.withColumn("lane", F.expr("pmod(xxhash64(node), lanes)")).join(outsiders, ["bucket", "lane"])
-    pairs = met.where("hub = main OR hub < outsider_hub")
-    return pairs.selectExpr("greatest(node, outsider) AS a", "least(node, outsider) AS b").distinct()
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs whose whole shingle sets have a Jaccard similarity of at least the threshold."""
+    lines = texts.select("node", "line")
+    paired = pairs.distinct().join(lines.toDF("b", "other"), "b").join(lines.toDF("a", "line"), "a")
+    sets = with_fields(paired, F.struct(*(similarity.shingles(side).alias(side) for side in ("line", "other"))))
+    jaccard = F.size(F.array_intersect("line", "other")) / F.size(F.array_union("line", "other"))
+    return sets.where(jaccard >= similarity.threshold).select("a", "b")
+
+
+def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``size`` of each line's shingle set, and a ``sketch`` in which every shingle has flipped one bit."""
+    shingles = texts.select("node", F.explode_outer(F.array_distinct(similarity.shingles("line"))).alias("shingle"))
+    bits = shingles.selectExpr("node", f"pmod(shingle >> 6, {_SKETCH_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
+    words = ", ".join(f"bit_xor(if(word = {k}, bit, 0L))" for k in range(_SKETCH_WORDS))
+    return bits.groupBy("node").agg(F.count("*").alias("size"), F.expr(f"array({words}) AS sketch"))
+
 
+def _pairs_across_hubs(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket but not a hub and may be similar, found from outside the bucket's main hub.
 
-def _later_variants(roots: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
+    Two sketches differ in no more bits than their sets differ in shingles, which rules out most pairs
+    inside the join (Sandes et al., "Bitmap filter", 2020).
+    """
+    outsiders = members.where("hub <> main").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).alias("x")
+    everyone = members.withColumn("lane", F.expr("pmod(xxhash64(node), lanes)")).alias("y")
+    differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(_SKETCH_WORDS))
+    condition = f"""x.bucket = y.bucket AND x.lane = y.lane AND (y.hub = y.main OR y.hub < x.hub)
+        AND {differing} <= (x.size + y.size) * {(1 - threshold) / (1 + threshold) + 1e-9}D"""
+    pairs = everyone.join(outsiders, F.expr(condition))
+    return pairs.selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b")
+
+
+def _later_variants(roots: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes of all linked lines but the first of each component."""
-    placed = texts.select("node", F.struct("owner", "position", "line_hash").alias("place"))
-    rooted = workspace.table(placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    return rooted.join(rooted.groupBy("root").agg(F.min_by("node", "place").alias("node")), "node", "anti")
+    rooted = texts.join(roots, "node", "left").selectExpr("node", "place", "coalesce(root, node) AS root")
+    return texts.join(rooted.groupBy("root").agg(F.min_by("node", "place").alias("node")), "node", "anti")
 
 
 def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rebuild each text from its blank lines and the lines that ``kept`` lists by hash for its owner."""
-    owner, hashes, version, result = (unused_name(docs, name) for name in ("owner", "hashes", "version", "result"))
-    keyed = docs.withColumns({owner: _owner(), version: F.struct("doc_id", F.xxhash64("text"))})
-    joined = first_per_key(keyed, version, metadata_order(docs)).join(kept.toDF(owner, hashes), owner, "left")
-    rebuilt = let(F.split("text", "\n"), lambda lines: _rebuilt(lines, F.coalesce(F.col(hashes), F.array())))
-    rows = joined.select("*", F.explode_outer(F.array(rebuilt)).alias(result))
-    counts = {name: F.coalesce(F.col(result)[name], F.lit(0)).cast("long") for name in ("n_lines", "n_removed_lines")}
-    return rows.withColumns({"text": F.col(result)["text"], **counts}).drop(owner, hashes, version, result)
-
-
-def _rebuilt(lines: Column, kept_hashes: Column) -> Column:
-    """Sorting the lines' hashes together with the kept ones puts each kept hash just before its first line."""
-
-    def entry(line_hash: Column, position: Column) -> Column:
-        return F.struct(line_hash.alias("hash"), position.alias("position"))
-
-    def first_positions(entries: Column) -> Column:
-        follows_mark = F.filter(entries, lambda one, k: F.get(entries, k - 1) == entry(one["hash"], F.lit(-1)))
-        return follows_mark["position"]
-
-    def result(positions: Column) -> Column:
-        staying, blank = positions[0], positions[1]
-        text = F.array_join(F.transform(F.sort_array(F.concat(staying, blank)), lambda k: lines[k]), "\n")
-        counted = F.size(lines) - F.size(blank)
-        return F.struct(text.alias("text"), counted.alias("n_lines"), (counted - F.size(staying)).alias("n_removed_lines"))
-
-    marks = F.transform(kept_hashes, lambda line_hash: entry(line_hash, F.lit(-1)))
-    entries = F.sort_array(F.concat(marks, F.transform(lines, lambda line, k: entry(F.xxhash64(line), k))))
-    blank = F.array_compact(F.transform(lines, lambda line, k: F.when(~line.rlike(WORD), k)))
-    return let(F.array(let(entries, first_positions), blank), result)
+    """Rebuild each text from its blank lines and the lines at the positions that ``kept`` lists for its row."""
+    key, positions = unused_name(docs, "row"), unused_name(docs, "positions")
+    distinct = first_per_key(docs.withColumn(key, row_key()), key, metadata_order(docs))
+    staying = F.coalesce(F.col(positions), F.array())
+
+    def rebuilt(lines: Column) -> Column:
+        def with_blanks(blank: Column) -> Column:
+            text = F.array_join(F.transform(F.sort_array(F.concat(staying, blank)), lambda k: lines[k]), "\n")
+            counted = F.coalesce(F.array_size(lines) - F.array_size(blank), F.lit(0)).cast("long")
+            return F.struct(text.alias("text"), counted.alias("n_lines"), (counted - F.size(staying)).alias("n_removed_lines"))
+
+        return let(F.array_compact(F.transform(lines, lambda line, k: F.when(~line.rlike(WORD), k))), with_blanks)
+
+    joined = distinct.join(kept.toDF(key, positions), key, "left")
+    return with_fields(joined, let(F.split("text", "\n"), rebuilt)).drop(key, positions)

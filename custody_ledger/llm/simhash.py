@@ -17,12 +17,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from custody_ledger.llm.batches import map_texts
-from custody_ledger.llm.columns import first_per_key, metadata_order, unused_name, whole_text
+from custody_ledger.llm.columns import first_per_key, metadata_order, row_key, unused_name
 from custody_ledger.llm.staging import Workspace, lasting_table
 from custody_ledger.llm.union_find import find_roots
 
@@ -54,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     key = unused_name(docs, "row")
     firsts = _first_rows(_fingerprinted(docs, shingle_words), radius, SHARD_ROWS, TILE_ROWS)
-    distinct = first_per_key(docs.withColumn(key, _row_key()), key, metadata_order(docs))
+    distinct = first_per_key(docs.withColumn(key, row_key()), key, metadata_order(docs))
     return distinct.join(firsts.select(F.col("first").alias(key)).distinct(), key, "semi").drop(key)
 
 
@@ -70,16 +70,11 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _row_key() -> Column:
-    """Identifies a row and orders rows by id, nulls last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-
-
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     def fingerprints(texts: list[str]) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
 
-    marks = docs.select(_row_key().alias("row"), map_texts(F.col("text"), fingerprints, "long").alias("fingerprint"))
+    marks = docs.select(row_key().alias("row"), map_texts(F.col("text"), fingerprints, "long").alias("fingerprint"))
     return lasting_table(marks)
 
 
