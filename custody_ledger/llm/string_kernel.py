@@ -11,18 +11,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 
-from custody_ledger.llm.batches import code_points, factorize
+from custody_ledger.llm.batches import code_points
 
 DECAY = 0.7
 MAX_SKIPPED = 2
-# The normalised kernel is raised to this power, so that the many faint likenesses in a sentence add up to little.
-DEGREE = 3
 
 _START, _END = "\x02", "\x03"
-_WORDS_AT_ONCE = 512
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_WORDS_AT_ONCE = 256
 
 
 class Landmarks:
@@ -33,18 +31,22 @@ class Landmarks:
         owners, codes, weights = _subsequences(self.words)
         order = np.argsort(codes, kind="stable")
         self._owners, self._weights = owners[order], weights[order]
-        self._codes, self._starts, self._counts = np.unique(codes[order], return_index=True, return_counts=True)
+        distinct, starts, counts = np.unique(codes[order], return_index=True, return_counts=True)
+        # A last, empty run stands for every subsequence that no landmark has.
+        self._codes, self._starts, self._counts = pd.Index(distinct), np.append(starts, 0), np.append(counts, 0)
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
-        """The kernel of each word, by row, with each landmark. It is 1 for equal words."""
+        """The kernel of each word, by row, with each landmark.
+
+        It is normalised to 1 for equal words, and cubed so that the many faint likenesses in a sentence add little.
+        """
         owners, codes, weights = _subsequences(words)
-        places = pc.index_in(codes, pa.array(self._codes)).fill_null(-1).to_numpy()
-        owners, weights, places = (values[places >= 0] for values in (owners, weights, places))
+        places = self._codes.get_indexer(codes)
         counts = self._counts[places]
         entries = np.arange(counts.sum()) + np.repeat(self._starts[places] - (np.cumsum(counts) - counts), counts)
         cells = np.repeat(owners * len(self.words), counts) + self._owners[entries]
         products = np.bincount(cells, np.repeat(weights, counts) * self._weights[entries], len(words) * len(self.words))
-        return np.prod([products] * DEGREE, axis=0, dtype=float).reshape(len(words), len(self.words))
+        return (products * products * products).reshape(len(words), len(self.words))
 
     def kernel_blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The rows of ``kernel`` in blocks of bounded size."""
@@ -55,16 +57,20 @@ class Landmarks:
 
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' feature vectors at unit length, as word numbers, packed subsequences and weights."""
-    points = code_points("".join(_START + word + _END for word in words)).astype(np.uint64)
-    word_at = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+    """The feature vectors of up to 65,536 words at unit length, as word numbers, subsequence hashes and weights.
+
+    An occurrence is one number: 16 bits for its word, 46 for its hash and 2 for the characters that it skips.
+    """
+    points = code_points("".join([_START + word + _END for word in words])).astype(np.uint64)
+    word_at = np.repeat(np.arange(len(words), dtype=np.uint64), [len(word) + 2 for word in words]) << 48
     found = []
-    for last in range(2, MAX_SKIPPED + 3):
-        first = np.flatnonzero(word_at[:-last] == word_at[last:])
-        ends = points[first] << 42 | points[first + last]
-        for middle in range(1, last):
-            found.append((word_at[first], ends | points[first + middle] << 21, np.full(len(first), DECAY ** (last - 2))))
-    owners, codes, weights = map(np.concatenate, zip(*found))
-    numbers, examples = factorize(codes + owners.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    owners, weights = owners[examples], np.bincount(numbers, weights)
-    return owners, codes[examples], weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    for skipped in range(MAX_SKIPPED + 1):
+        first = np.flatnonzero(word_at[: -skipped - 2] == word_at[skipped + 2 :])
+        ends, frame = points[first] << 42 | points[first + skipped + 2], word_at[first] | skipped
+        found += [(ends | points[first + middle] << 21) * _MIX >> 18 << 2 | frame for middle in range(1, skipped + 2)]
+    occurrences = np.sort(np.concatenate(found))
+    is_new = np.diff(occurrences >> 2, prepend=np.uint64(1 << 63)) != 0
+    weights = np.bincount(np.cumsum(is_new) - 1, (DECAY ** np.arange(4))[occurrences.view(np.int64) & 3])
+    features = occurrences[is_new]
+    owners = (features >> 48).view(np.int64)
+    return owners, features << 16 >> 18, weights / np.sqrt(np.bincount(owners, weights * weights))[owners]

@@ -31,7 +31,7 @@ from custody_ledger.llm.string_kernel import Landmarks
 from custody_ledger.llm.training import fit_logistic, labelled_ids, sample_ids, sample_texts, sigmoid
 
 MAX_TRAINING_ROWS = 3_000
-MAX_TRAINING_CHARS = 6_000_000
+MAX_TRAINING_CHARS = 4_000_000
 
 _SPELLED_OUT = re.compile(r"\b\w(?:[^\w\n]{1,3}\w\b){3,}+")
 _SENTENCE_END = re.compile(r"[.!?]\s")
@@ -40,17 +40,18 @@ _NOT_WORD = re.compile(r"\W+")
 # A longer sentence is read as several, so that text without punctuation is judged like any other.
 _SENTENCE_WORDS = 32
 
-_SUSPECT_LANDMARKS, _LOOKALIKE_LANDMARKS = 192, 64
-_SENTENCES_PER_STEP, _STEPS = 2_000, 2
+_SUSPECT_LANDMARKS, _LOOKALIKE_LANDMARKS = 192, 96
+_SENTENCES_PER_STEP = 2_000
 _SLACK_COST = 1.0
-_CALIBRATION_FOLDS = 3
+_CALIBRATION_FOLDS = 2
 _CACHED_WORDS = 400_000
 
 
 def sentences(text: str) -> list[list[str]]:
-    """The words of each sentence in lower case. "i d i o t" and "id-i*ot" both become one word of letters."""
+    """The distinct words of each distinct sentence, in lower case. "i d i o t" and "id-i*ot" become "idiot"."""
     text = _SPELLED_OUT.sub(lambda match: _NOT_WORD.sub("", match[0]), text.lower().replace("_", ""))
-    lines = map(str.split, _NOT_WORD_OR_SPACE.sub("", _SENTENCE_END.sub("\n", text)).split("\n"))
+    distinct = dict.fromkeys(_NOT_WORD_OR_SPACE.sub("", _SENTENCE_END.sub("\n", text)).split("\n"))
+    lines = [list(dict.fromkeys(line.split())) for line in distinct]
     return [line[start : start + _SENTENCE_WORDS] for line in lines for start in range(0, len(line), _SENTENCE_WORDS)]
 
 
@@ -75,15 +76,18 @@ class Sentences:
         text_of = np.repeat(np.arange(len(counts)), counts)
         return cls(coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.cumsum([0, *lengths]), text_of, len(counts))
 
-    def __getitem__(self, sentence: int) -> list[str]:
-        return [self.vocabulary[word] for word in self.words[self.bounds[sentence] : self.bounds[sentence + 1]]]
+    def __getitem__(self, sentence: int) -> list[int]:
+        return self.words[self.bounds[sentence] : self.bounds[sentence + 1]].tolist()
+
+    def spelled(self, words: Iterable[int]) -> list[str]:
+        return [self.vocabulary[word] for word in words]
 
     def only(self, chosen_texts: np.ndarray) -> Sentences:
         chosen, lengths = chosen_texts[self.text_of], np.diff(self.bounds)
         words = self.words[np.repeat(chosen, lengths)]
         used = np.bincount(words) > 0
         return Sentences(
-            [self.vocabulary[word] for word in np.flatnonzero(used)],
+            self.spelled(np.flatnonzero(used)),
             (np.cumsum(used, dtype=np.int32) - 1)[words],
             np.append(0, np.cumsum(lengths[chosen])),
             (np.cumsum(chosen_texts) - 1)[self.text_of[chosen]],
@@ -93,6 +97,12 @@ class Sentences:
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(word_values[self.words], self.bounds[:-1])
 
+    def word_counts(self) -> np.ndarray:
+        """A matrix with a row per sentence and a column per word."""
+        counts = np.zeros((len(self.text_of), len(self.vocabulary)))
+        np.add.at(counts, (np.repeat(np.arange(len(counts)), np.diff(self.bounds)), self.words), 1)
+        return counts
+
     def highest_per_text(self, sentence_values: np.ndarray, least: float) -> np.ndarray:
         highest = np.full(self.texts, least)
         np.maximum.at(highest, self.text_of, sentence_values)
@@ -202,34 +212,38 @@ def _originals(split: Sentences, toxic: np.ndarray) -> np.ndarray:
 
 
 def _fit_machine(split: Sentences, toxic: np.ndarray) -> SentenceMachine:
-    """Alternate between labelling sentences and fitting, adding the clean sentences and words that look toxic."""
+    """Fit a first machine, let it relabel the sentences and name clean ones that look toxic, and fit again."""
     if toxic.all() or not toxic.any():
         return SentenceMachine(Landmarks([]), np.zeros(0), -1.0)
     rng = random.Random(1)
     in_toxic_text = toxic[split.text_of]
     clean = np.flatnonzero(~in_toxic_text)
 
-    def some(numbers: np.ndarray) -> list[int]:
-        return rng.sample(numbers.tolist(), min(len(numbers), _SENTENCES_PER_STEP))
+    def some(numbers: np.ndarray, count: int) -> list[int]:
+        return rng.sample(numbers.tolist(), min(len(numbers), count))
 
-    def fitted(margins: np.ndarray) -> SentenceMachine:
+    def fitted(landmarks: Iterable, scores: np.ndarray, margins: np.ndarray, hard: Iterable, size: int) -> SentenceMachine:
         is_worst = margins == split.highest_per_text(margins, -np.inf)[split.text_of]
-        positives = [split[k] for k in some(np.flatnonzero(in_toxic_text & (is_worst | (margins > 0))))]
-        positives += [[_with_insertion(word, rng) for word in sentence] for sentence in positives]
-        words = Landmarks([split.vocabulary[word] for word in sorted(landmarks)])
-        return _fit_svm(words, positives, [split[k] for k in sorted(negatives)])
+        positives = []
+        for sentence in some(np.flatnonzero(in_toxic_text & (is_worst | (margins > 0))), size):
+            *others, worst = split.spelled(sorted(split[sentence], key=scores.__getitem__))
+            positives += [[*others, worst], [*others, _with_insertion(worst, rng)]]
+        negatives = [split.spelled(split[sentence]) for sentence in sorted({*some(clean, size), *hard})]
+        return _fit_svm(Landmarks(split.spelled(sorted(landmarks))), positives, negatives)
 
     suspicion, clean_texts = _suspicion(split, toxic)
-    landmarks, negatives = set(np.argsort(-suspicion, kind="stable")[:_SUSPECT_LANDMARKS]), set(some(clean))
+    suspects = _highest(suspicion, _SUSPECT_LANDMARKS)
     # Among so many words, chance alone reaches about the logarithm of their number.
-    machine = fitted(np.maximum.reduceat(suspicion[split.words], split.bounds[:-1]) - math.log(len(suspicion)))
-    for _ in range(_STEPS):
-        scores = machine.word_scores(split.vocabulary)
-        margins = split.sums(scores) + machine.bias
-        landmarks.update(np.argsort(-scores * np.log1p(clean_texts), kind="stable")[:_LOOKALIKE_LANDMARKS])
-        negatives.update(clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_STEP]])
-        machine = fitted(margins)
-    return machine
+    beyond_chance = np.maximum.reduceat(suspicion[split.words], split.bounds[:-1]) - math.log(len(suspicion))
+    first = fitted(suspects, suspicion, beyond_chance, (), _SENTENCES_PER_STEP // 2)
+    scores = first.word_scores(split.vocabulary)
+    margins = split.sums(scores) + first.bias
+    landmarks = {*suspects, *_highest(scores * np.log1p(clean_texts), _LOOKALIKE_LANDMARKS)}
+    return fitted(landmarks, scores, margins, clean[_highest(margins[clean], _SENTENCES_PER_STEP)], _SENTENCES_PER_STEP)
+
+
+def _highest(values: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-values, kind="stable")[:count]
 
 
 def _suspicion(split: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -257,7 +271,7 @@ def _fit_svm(landmarks: Landmarks, positives: list[list[str]], negatives: list[l
     signed = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
     for start in range(0, len(examples), 64):
         block = Sentences.of([examples[start : start + 64]])
-        signed[start : start + 64, :-1] = block.sums(landmarks.kernel(block.vocabulary)) @ whitening
+        signed[start : start + 64, :-1] = block.word_counts() @ landmarks.kernel(block.vocabulary) @ whitening
     signed[len(positives) :] *= -1
 
     def loss(weights: np.ndarray) -> float:
