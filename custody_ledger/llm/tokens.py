@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from custody_ledger.llm.batches import slices
+from custody_ledger.llm.batches import decoded, slices
 from custody_ledger.llm.columns import whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -21,8 +23,8 @@ TOKEN = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 _SLICE_BYTES = 1 << 21
-_CACHE_BYTES = 1 << 26
-_ENTRY_BYTES = 120
+_CACHE_BYTES = 1 << 24
+_ENDS_WORD = np.isin(np.arange(256), list(b" \n.,;:!?"))
 
 
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
@@ -36,10 +38,10 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
     tokenized like any other. Other columns are ignored, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    by_words = _splits_at_spaces(json.loads(definition))
+    encoder_type = _WordEncoder if _WordEncoder.suits(json.loads(definition)) else _Encoder
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition, by_words)
+        encoder = encoder_type(definition)
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][part])
@@ -61,59 +63,85 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token can reach from a word into the space after it, as with byte-level BPE."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
-    )
-
-
 class _Encoder:
-    """Encodes texts exactly as the tokenizer does, but each distinct word only once where that is safe."""
+    """Encodes whole texts with any tokenizer."""
 
-    def __init__(self, definition: str, by_words: bool):
+    def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = by_words
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between texts."""
+        lists = []
+        for part in slices(texts, 1 << 16):
+            encodings = self._tokenizer.encode_batch_fast(decoded(texts[part]), add_special_tokens=False)
+            lists += [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), TOKEN), np.cumsum([0, *map(len, lists)])
+
+
+class _WordEncoder(_Encoder):
+    """Gives the same ids for byte-level BPE, whose tokens never cross a word's end, but encodes each word once."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = self._ids = pa.array([], pa.binary())
+
+    @staticmethod
+    def suits(definition: dict) -> bool:
+        splitter = definition["pre_tokenizer"] or {}
+        return (
+            definition["normalizer"] is None
+            and splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter["add_prefix_space"]
+            and not any(definition["model"].get(affix) for affix in ("end_of_word_suffix", "continuing_subword_prefix"))
+            and all(
+                re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII) and not token["rstrip"] and not token["lstrip"]
+                for token in definition["added_tokens"]
+            )
+        )
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         bounds, data = _buffers(texts.cast(pa.binary()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            is_cut[_word_ends(data)] = True
+        is_cut = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = _binary_array(cuts, data).dictionary_encode()
-        ends, ids = _buffers(self._ids_of(chunks.dictionary.to_pylist()).take(chunks.indices))
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            # The words that were met first are mostly the frequent ones.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        known, words = len(self._words), _binary_array(cuts, data).dictionary_encode()
+        numbered = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        ends, ids = _buffers(self._ids.take(numbered.indices[known:]).take(words.indices))
         return ids.view(TOKEN), ends[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
 
-    def _ids_of(self, chunks: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        for part in slices(pa.array(new, pa.binary()), 1 << 15):
-            encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, new[part])), add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-            packed = _binary_array(lists.offsets.to_numpy() * TOKEN.itemsize, lists.values.to_numpy().astype(TOKEN))
-            self._known.update(zip(new[part], packed.to_pylist()))
-            self._known_bytes += 2 * packed.nbytes + _ENTRY_BYTES * len(packed)
-        return pa.array(map(self._known.__getitem__, chunks), pa.binary(), size=len(chunks))
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Run the words together where that leaves a word's end, and part the ids again by the tokens' lengths."""
+        bounds, data = _buffers(words)
+        ids, _ = super().encode(_binary_array(bounds[~_word_ends(data)[bounds]], data))
+        return _binary_array(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right") * TOKEN.itemsize, ids)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow a visible ASCII character or one from U+00C0 to U+07FF, none of which is white space."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    """For every position in UTF-8 bytes, whether it is sure to end a word.
+
+    That holds between an ASCII letter and a punctuation mark, and before a space or line feed that follows a
+    visible ASCII character or one from U+00C0 to U+07FF, none of which is white space.
+    """
+    is_end = np.zeros(len(data) + 1, bool)
+    places = np.flatnonzero(_ENDS_WORD[data[2:]]) + 2
+    last, lead = data[places - 1], data[places - 2]
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_end[places] = after_letter | (after_visible & (data[places] <= 0x20))
+    return is_end
 
 
 def _buffers(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
