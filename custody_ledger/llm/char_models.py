@@ -131,8 +131,11 @@ def collect_models(masses: DataFrame, order: int, max_grams: int = MAX_MODEL_GRA
     return models
 
 
-def cross_entropies(text: Column, models: Sequence[CharModel]) -> Column:
-    """An array with the bits per character that each model needs for the whole text; 0 for an empty one."""
+def cross_entropies(text: Column, models: Sequence[CharModel], max_bits: float = np.inf) -> Column:
+    """An array with the bits per character that each model needs for the whole text; 0 for an empty one.
+
+    No single character costs more than ``max_bits``.
+    """
 
     def entropies(texts: list[str]) -> pa.Array:
         backwards, numbers = _distinct_grams(texts, models[0].order)
@@ -141,7 +144,8 @@ def cross_entropies(text: Column, models: Sequence[CharModel]) -> Column:
         starts = (np.cumsum(lengths) - lengths)[filled]
         bits = np.zeros((len(texts), len(models)))
         for column, model in enumerate(models):
-            bits[filled, column] = np.add.reduceat((-np.log2(model.chances(backwards)))[numbers], starts) / lengths[filled]
+            costs = np.minimum(-np.log2(model.chances(backwards)), max_bits)
+            bits[filled, column] = np.add.reduceat(costs[numbers], starts) / lengths[filled]
         return pa.array(bits.tolist(), pa.list_(pa.float64()))
 
     return map_texts(text, entropies, "array<double>", _SLICE_BYTES) if models else F.array().cast("array<double>")

@@ -24,6 +24,8 @@ from custody_ledger.llm.training import fit_logistic
 
 ALLOW, BLOCK = "allow", "block"
 CALIBRATION_FOLDS = 5
+# A character that surprises both models says nothing, although the larger model would charge far more for it.
+_MAX_BITS = 8
 _PARTS = r"://([^/?#]*)([^?#]*)"
 
 
@@ -70,7 +72,7 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def fit_url_model(
-    judged: DataFrame, order: int = 8, min_context_count: int = 5, max_grams: int = MAX_MODEL_GRAMS
+    judged: DataFrame, order: int = 6, min_context_count: int = 10, max_grams: int = MAX_MODEL_GRAMS
 ) -> UrlModel:
     """Learn a variable-order Markov model for each ``verdict`` from every ``url`` that has one.
 
@@ -125,4 +127,5 @@ def _address() -> Column:
 def _with_ratio(rows: DataFrame, address: Column, models: Sequence[CharModel]) -> DataFrame:
     name = unused_name(rows, "entropies")
     ratio = F.coalesce(F.get(name, 0) - F.get(name, 1), F.lit(0.0))
-    return rows.withColumn(name, cross_entropies(address, models)).withColumn("log_ratio", ratio).drop(name)
+    scored = rows.withColumn(name, cross_entropies(address, models, _MAX_BITS))
+    return scored.withColumn("log_ratio", ratio).drop(name)
