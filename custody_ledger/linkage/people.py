@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,17 +48,17 @@ def repeat_bookings(inmate: DataFrame, poll: DataFrame) -> DataFrame:
     )
 
 
-def spellings(inmate: DataFrame, **traits: str) -> DataFrame:
-    """One row per distinct name and birth date, known by its lowest booking id as ``spelling_id``.
+def spellings(inmate: DataFrame, keys: Sequence[str] = SPELLING, **traits: str) -> DataFrame:
+    """One row per distinct name and birth date, or other ``keys``, known by its lowest booking id as ``spelling_id``.
 
     Linking spellings instead of bookings keeps someone booked very often from multiplying the pairs.
     ``traits`` are further SQL aggregates over a spelling's bookings.
     """
-    grouped = identified_bookings(inmate).groupBy(*SPELLING)
+    grouped = identified_bookings(inmate).groupBy(*keys)
     return materialize(grouped.agg(*named(spelling_id="min(inmate_id)", bookings="count(*)", **traits)))
 
 
-def assign_people(inmate: DataFrame, known: DataFrame, links: DataFrame) -> DataFrame:
+def assign_people(inmate: DataFrame, known: DataFrame, links: DataFrame, keys: Sequence[str] = SPELLING) -> DataFrame:
     """Give each booking a ``person_id`` and the person's number of ``bookings``.
 
     A person is a group of the spellings ``known`` that chains of ``links`` connect, and is named by the
@@ -68,9 +70,9 @@ def assign_people(inmate: DataFrame, known: DataFrame, links: DataFrame) -> Data
     members = materialize(grouped.withColumn("person_id", F.coalesce("component", "spelling_id")))
     sizes = members.groupBy("person_id").agg(*named(bookings="sum(bookings)"))
     people = join_spread(members.drop("bookings"), sizes, ["person_id"])
-    bookings = inmate.select("inmate_id", person_name("name").alias("name"), "date_of_birth")
-    traits = (name for name in known.columns if name not in (*SPELLING, "spelling_id", "bookings"))
-    linked = join_spread(bookings.where(_IDENTIFIED), people, SPELLING)
+    bookings = inmate.withColumn("name", person_name("name")).select("inmate_id", *keys)
+    traits = (name for name in known.columns if name not in (*keys, "spelling_id", "bookings"))
+    linked = join_spread(bookings.where(_IDENTIFIED), people, keys)
     alone = bookings.where(f"NOT ({_IDENTIFIED})").select("inmate_id", *named(person_id="inmate_id", bookings="1L"))
     return linked.select("inmate_id", "person_id", "bookings", *traits).unionByName(alone, allowMissingColumns=True)
 

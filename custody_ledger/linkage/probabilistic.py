@@ -11,12 +11,13 @@ import math
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custody_ledger.functions.sql import named
-from custody_ledger.linkage.people import assign_people, spellings
+from custody_ledger.linkage.people import SPELLING, assign_people, spellings
 from custody_ledger.operators.similarity import near_pairs
 from custody_ledger.operators.timeline import Timeline, previous
 from custody_ledger.sources.scratch import materialize
@@ -33,21 +34,40 @@ _BODY_AGREEMENT = {
     "height": _closeness("height", same=0, near=1),
     "weight": _closeness("weight", same=10, near=30),
 }
+# The slips that can turn one birth date into another, likeliest first. Each is a condition on the earlier and the
+# later date, and keys of a single date of which any two dates that meet the condition share one.
+_SLIPS = {
+    "same": ("{early} = {late}", ["born"]),
+    "near": ("datediff({late}, {early}) <= 10", ["floor(unix_date(born) / 20)", "floor(unix_date(born) / 20 + 0.5) - 0.5"]),
+    "year": ("{late} IN ({early} + 365, add_months({early}, 12))", ["born", "born + 365", "add_months(born, 12)"]),
+    "swapped": (
+        "year({early}) = year({late}) AND month({early}) = day({late}) AND day({early}) = month({late})",
+        ["if(day(born) <= 12, year(born) || string(sort_array(array(month(born), day(born)))), NULL)"],
+    ),
+    "day": ("trunc({early}, 'month') = trunc({late}, 'month')", ["trunc(born, 'month')"]),
+    "month": ("year({early}) = year({late}) AND day({early}) = day({late})", ["100 * year(born) + day(born)"]),
+    "decade": ("{late} = add_months({early}, 120)", ["born", "add_months(born, 120)"]),
+}
+_DATES = {"early": "least(a.date_of_birth, b.date_of_birth)", "late": "greatest(a.date_of_birth, b.date_of_birth)"}
+_SLIP_CASES = " ".join(f"WHEN {condition.format(**_DATES)} THEN '{slip}'" for slip, (condition, _) in _SLIPS.items())
 _AGREEMENT = {
-    "name": "CASE levenshtein(a.name, b.name, 1) WHEN 0 THEN 'same' WHEN 1 THEN 'near' ELSE 'far' END",
-    "birth": """CASE
-        WHEN a.date_of_birth = b.date_of_birth THEN 'same'
-        WHEN abs(datediff(a.date_of_birth, b.date_of_birth)) <= 10 THEN 'near'
-        WHEN abs(datediff(a.date_of_birth, b.date_of_birth)) IN (365, 366) THEN 'year'
-        ELSE 'far'
-    END""",
+    "name": "CASE levenshtein(a.name, b.name, 2) WHEN 0 THEN 'same' WHEN 1 THEN 'near' WHEN 2 THEN 'far' END",
+    "birth": f"CASE {_SLIP_CASES} END",
     **_BODY_AGREEMENT,
 }
 
 # Where learning starts: each level's share among candidates that are one person, and among the others.
 _FIRST_GUESS = {
     "name": {"same": (0.6, 0.2), "near": (0.25, 0.3), "far": (0.15, 0.5)},
-    "birth": {"same": (0.9, 0.01), "near": (0.05, 0.12), "year": (0.04, 0.02), "far": (0.01, 0.85)},
+    "birth": {
+        "same": (0.88, 0.02),
+        "near": (0.05, 0.4),
+        "year": (0.04, 0.05),
+        "swapped": (0.01, 0.01),
+        "day": (0.008, 0.26),
+        "month": (0.008, 0.22),
+        "decade": (0.004, 0.04),
+    },
     "sex": {"same": (0.99, 0.6), "far": (0.01, 0.4)},
     "height": {"same": (0.75, 0.1), "near": (0.2, 0.2), "far": (0.05, 0.7)},
     "weight": {"same": (0.5, 0.2), "near": (0.35, 0.3), "far": (0.15, 0.5)},
@@ -56,7 +76,9 @@ _FIRST_GUESS = {
 _GUESS_PAIRS = 10
 _ITERATIONS = 50
 
-_TRAITS = "struct(spelling_id, name, date_of_birth, sex, height, weight)"
+# Bookings that agree in all of these are taken as one person. Namesakes who differ in any are weighed.
+_PROFILE = (*SPELLING, "sex", "height")
+_TRAITS = "struct(spelling_id, name, date_of_birth, nullif(sex, '') AS sex, nullif(height, 0) AS height, weight)"
 
 Pattern = tuple[tuple[str, str], ...]
 
@@ -91,7 +113,11 @@ def _estimate(
 ) -> LinkageModel:
     among_same, among_others = _level_shares(0, same), _level_shares(1, others, strangers)
     prior = math.log((sum(same.values()) + 1) / (sum(others.values()) + 1))
-    return LinkageModel(prior, {level: math.log(share / among_others[level]) for level, share in among_same.items()})
+    weights = {level: math.log(share / among_others[level]) for level, share in among_same.items()}
+    # A closer name never counts for less, which also lets one pair stand for others that are no closer.
+    for closer, further in pairwise(_FIRST_GUESS["name"]):
+        weights["name", further] = min(weights["name", further], weights["name", closer])
+    return LinkageModel(prior, weights)
 
 
 def _level_shares(guess: int, *counts: Mapping[Pattern, float]) -> dict[tuple[str, str], float]:
@@ -113,29 +139,31 @@ def _pattern_counts(compared: DataFrame, fields: Mapping[str, str]) -> dict[Patt
 
 
 def _candidates(known: DataFrame) -> DataFrame:
-    """All pairs with names at most two edits apart and birth dates that one slip could connect.
+    """Pairs with names at most two edits apart and birth dates that one slip connects.
 
-    Such dates lie within 16 days, or within a day in different years, or differ only in the month, or
-    have day and month swapped. So even the commonest name has only a calendar's worth of partners.
+    Whether two dates are compared depends on the dates alone. Names of one date are matched in that date's
+    own block and not again in those of its slips. Among many similar names whose other traits are all equal,
+    only enough pairs are listed to connect them, so every link is either listed or implied.
     """
-    slips = """array(
-        concat('near ', floor(unix_date(date_of_birth) / 32)),
-        concat('shifted ', floor((unix_date(date_of_birth) + 16) / 32)),
-        concat('any year ', month(date_of_birth), '-', day(date_of_birth)),
-        concat('any year ', month(date_of_birth + 1), '-', day(date_of_birth + 1)),
-        concat('any month ', year(date_of_birth), '-', day(date_of_birth)),
-        concat('swapped ', year(date_of_birth), string(sort_array(array(month(date_of_birth), day(date_of_birth)))))
-    )"""
-    blocked = known.selectExpr("*", f"explode({slips}) AS slip").selectExpr(
-        "struct(slip, name) AS node", f"{_TRAITS} AS traits"
+    keys = (f"concat('{slip} ', {key})" for slip, (_, keys) in _SLIPS.items() for key in keys)
+    dated = known.selectExpr("name", "date_of_birth AS born", f"{_TRAITS} AS traits")
+    blocked = dated.selectExpr("*", f"explode(array_compact(array_distinct(array({', '.join(keys)})))) AS slip")
+    blocked = blocked.withColumn("node", F.xxhash64("slip", "name"))
+    names = blocked.groupBy("node", "slip", "name").agg(
+        *named(
+            bearers="count(*)",
+            kind="bit_xor(xxhash64(string(struct(born, traits.sex, traits.height, traits.weight))))",
+            only_date="CASE WHEN min(born) = max(born) AND NOT startswith(slip, 'same') THEN min(born) END",
+        )
     )
-    names = materialize(blocked.groupBy("node").count())
-    shared = names.where("count > 1").selectExpr("node AS node_a", "node AS node_b")
-    pairs = near_pairs(names, "node.slip", "node", "node.name").union(shared)
+    names = materialize(names)
+    shared = names.where("bearers > 1 AND only_date IS NULL").selectExpr("node AS node_a", "node AS node_b")
+    pairs = near_pairs(names, "slip", "node", "name", kind="kind", side="only_date").union(shared)
     for side in "ab":
-        pairs = pairs.join(blocked.toDF(f"node_{side}", side).hint("merge"), f"node_{side}")
+        pairs = pairs.join(blocked.selectExpr(f"node AS node_{side}", f"traits AS {side}").hint("merge"), f"node_{side}")
     ends = named(node_a="least(a.spelling_id, b.spelling_id)", node_b="greatest(a.spelling_id, b.spelling_id)")
-    return pairs.where("a.spelling_id <> b.spelling_id").select(*ends, *named(**_AGREEMENT)).distinct()
+    compared = pairs.where("a.spelling_id <> b.spelling_id").select(*ends, *named(**_AGREEMENT))
+    return compared.where("name IS NOT NULL AND birth IS NOT NULL").distinct()
 
 
 def _strangers(known: DataFrame) -> DataFrame:
@@ -148,18 +176,18 @@ def _strangers(known: DataFrame) -> DataFrame:
 def probabilistic_person_linkage(inmate: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Give each booking a ``person_id`` by chaining the links that are at least ``threshold`` likely.
 
-    Bookings with the same name and birth date are taken as one person. ``best_link`` is the chance of the
-    likeliest link to another spelling, accepted or not, so that doubtful cases can be looked at.
+    Bookings with the same name, birth date, sex and height are taken as one person. ``best_link`` is the chance
+    of their likeliest link to other bookings, accepted or not, so that doubtful cases can be looked at.
     """
-    known = spellings(
-        inmate, sex="mode(nullif(sex, ''), true)", height="avg(nullif(height, 0))", weight="avg(nullif(weight, 0))"
-    )
+    inmate = inmate.fillna({"sex": "", "height": 0})
+    known = spellings(inmate, _PROFILE, weight="avg(nullif(weight, 0))")
     candidates = materialize(_candidates(known))
-    # Further bookings of one spelling never become candidates, but they show how often nothing slips.
-    repeats = {(("name", "same"), ("birth", "same")): known.selectExpr("sum(bookings - 1)").first()[0] or 0}
+    # Further bookings of one profile never become candidates, but they show how often nothing slips.
+    unchanged = tuple((field, "same") for field in ("name", "birth", "sex", "height"))
+    repeats = {unchanged: known.selectExpr("sum(bookings - 1)").first()[0] or 0}
     model = fit(_pattern_counts(candidates, _AGREEMENT) | repeats, _pattern_counts(_strangers(known), _BODY_AGREEMENT))
     scored = candidates.select("node_a", "node_b", model.probability().alias("chance"))
     ends = scored.selectExpr("explode(array(node_a, node_b)) AS spelling_id", "chance")
     best = ends.groupBy("spelling_id").agg(*named(best_link="max(chance)"))
-    known = known.drop("sex", "height", "weight").join(best, "spelling_id", "left")
-    return assign_people(inmate, known, scored.where(F.col("chance") >= threshold))
+    known = known.drop("weight").join(best, "spelling_id", "left")
+    return assign_people(inmate, known, scored.where(F.col("chance") >= threshold), _PROFILE)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from custody_ledger.functions.sql import named
 from custody_ledger.operators.skew import join_spread
 from custody_ledger.sources.scratch import materialize
 
@@ -34,25 +35,39 @@ _LETTERS = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L
 
 
 def near_pairs(
-    rows: DataFrame, block: str, node: str, text: str, *, spanning: bool = False, crowded: int = CROWDED
+    rows: DataFrame,
+    block: str,
+    node: str,
+    text: str,
+    *,
+    kind: str | None = None,
+    side: str = "int(NULL)",
+    spanning: bool = False,
+    crowded: int = CROWDED,
 ) -> DataFrame:
     """The pairs ``node_a < node_b`` in one block whose texts are at most two edits apart.
 
     Texts should be distinct within a block. Two edits leave one of a text's three segments whole, so
     only texts that share a segment are compared. Where many share one, as with a common surname, those
     texts are matched by wildcard patterns, which cost more per text but bring only true pairs together.
-    Either way no pair is missed.
+    Either way no pair is missed, except that rows with the same non-null ``side`` are not paired.
 
-    With ``spanning``, pairs may be left out that others already connect. That is all clustering needs,
-    and it keeps the work linear even where thousands of texts are close to each other.
+    Two options keep the work linear even where thousands of texts are close to each other. With
+    ``spanning``, pairs may be left out that others already connect, which is all that clustering needs. With
+    ``kind``, that happens only among rows of one kind, and the pairs that connect them are no more edits
+    apart. Any rule that links by the two kinds and by at most so many edits then gives the same clusters.
     """
-    texts = rows.selectExpr(f"{block} AS block", f"{node} AS node", f"{text} AS text")
+    texts = rows.selectExpr(
+        f"{block} AS block", f"{node} AS node", f"{text} AS text", f"{kind or node} AS kind", f"{side} AS side"
+    )
     texts = texts.selectExpr("*", "xxhash64(block, node) AS handle", f"coalesce({_LETTERS}, 0) AS letters")
     segments, probes = _segment_keys(texts, _OWN_SEGMENTS), _segment_keys(texts, _PROBES)
     crowds = materialize(segments.groupBy("key").count().where(f"count > {crowded}").select("key"))
     if crowds.isEmpty():
         return _compare_by_segment(texts, probes, segments).distinct()
-    in_crowds = join_spread(probes, crowds, ["key"], "semi").select("block", "node", "text").distinct()
+    at_crowds = materialize(join_spread(probes, crowds, ["key"], "semi"))
+    sides = at_crowds.groupBy("key").agg(*named(several="count(side) < count(*) OR min(side) < max(side)"))
+    in_crowds = join_spread(at_crowds, sides.where("several"), ["key"], "semi").drop("key").distinct()
     sparse = _compare_by_segment(texts, probes, join_spread(segments, crowds, ["key"], "anti"))
     return sparse.union(_match_by_pattern(in_crowds, spanning)).distinct()
 
@@ -72,8 +87,9 @@ def _segment_keys(texts: DataFrame, probes: Sequence[tuple[int, int, int]]) -> D
 def _compare_by_segment(texts: DataFrame, probes: DataFrame, segments: DataFrame) -> DataFrame:
     """The many keys travel with a text's ``handle`` only; texts are fetched for the plausible pairs."""
     # Keys multiply the rows after the scan, so the size of the files must not suggest a broadcast.
-    others = segments.selectExpr("key", "handle AS other_handle", "letters AS other_letters").hint("merge")
-    met = join_spread(probes.select("key", "handle", "letters"), others, ["key"])
+    others = segments.selectExpr("key", "handle AS other_handle", "letters AS other_letters", "side AS other_side")
+    met = join_spread(probes.select("key", "handle", "letters", "side"), others.hint("merge"), ["key"])
+    met = met.where("(side = other_side) IS NOT TRUE")
     plausible = met.where(f"handle <> other_handle AND bit_count(letters ^ other_letters) <= {2 * MAX_EDITS}")
     pairs = plausible.selectExpr(
         "least(handle, other_handle) AS handle_a", "greatest(handle, other_handle) AS handle_b"
@@ -90,21 +106,26 @@ def _compare_by_segment(texts: DataFrame, probes: DataFrame, segments: DataFrame
 def _match_by_pattern(texts: DataFrame, spanning: bool) -> DataFrame:
     """Pair the texts that fit one pattern with two wildcards, each standing for one character or none.
 
-    Two texts fit such a pattern exactly if they are at most two edits apart. Of a text's slots, the odd
-    ones are its characters and the even ones the gaps around them. The distinct texts that fit a pattern
-    are bounded by the size of the alphabet, not of the table.
+    Two texts fit such a pattern exactly if they are at most two edits apart, and a pattern with one wildcard
+    if they are one apart. Of a text's slots, the odd ones are its characters and the even ones the gaps around
+    them; the slot past the end stands for no second wildcard. The distinct texts that fit a pattern are bounded
+    by the size of the alphabet, not of the table. Each is paired with the first of every kind among them.
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = texts.repartition(tasks, "node").selectExpr("*", "explode(sequence(0, 2 * length(text))) AS first")
-    slots = firsts.selectExpr("*", "explode(sequence(first + first % 2, 2 * length(text))) AS second")
+    texts = texts.repartition(tasks, "node").selectExpr("*", "2 * length(text) AS last")
+    firsts = texts.selectExpr("*", "explode(sequence(0, last)) AS first")
+    slots = firsts.selectExpr("*", "explode(sequence(first + first % 2, last + 1)) AS second")
     kept = "overlay(overlay(text, '', int(second / 2) + 1, second % 2), '', int(first / 2) + 1, first % 2)"
-    pattern = f"concat_ws(' ', first div 2, second div 2 - first % 2, {kept}) AS pattern"
-    fitting = slots.selectExpr("block", "node", pattern).selectExpr(
-        "*", "min(node) OVER (PARTITION BY block, pattern) AS lowest"
-    )
-    followers = fitting.where("node > lowest")
+    pattern = f"concat_ws(' ', first div 2, if(second > last, -1, second div 2 - first % 2), {kept}) AS pattern"
+    fitting = slots.selectExpr("block", "node", "kind", "side", pattern)
     if spanning:
-        return followers.select("lowest", "node")
-    followers = materialize(followers)
-    among = followers.join(followers.selectExpr("block", "pattern", "node AS other"), ["block", "pattern"])
-    return followers.select("lowest", "node").union(among.where("node < other").select("node", "other"))
+        led = fitting.selectExpr("min(node) OVER (PARTITION BY block, pattern) AS lowest", "node")
+        return led.where("node > lowest")
+    shared = fitting.selectExpr("*", "count(*) OVER (PARTITION BY block, pattern) AS size").where("size > 1")
+    groups = shared.groupBy("block", "pattern").agg(*named(fit="sort_array(collect_list(struct(kind, side, node)))"))
+    # Texts that are one edit apart fit dozens of patterns together, which count as one.
+    groups = groups.select("fit").distinct()
+    is_first = "NOT (one.kind <=> get(fit, k - 1).kind AND one.side <=> get(fit, k - 1).side) OR k = 0"
+    leaders = groups.selectExpr("fit", f"explode(filter(fit, (one, k) -> {is_first})) AS a")
+    pairs = leaders.selectExpr("a", "explode(fit) AS b").where("a.node <> b.node AND (a.side = b.side) IS NOT TRUE")
+    return pairs.selectExpr("least(a.node, b.node)", "greatest(a.node, b.node)")

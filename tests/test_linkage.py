@@ -10,6 +10,7 @@ from string import ascii_uppercase
 
 from custody_ledger.linkage.people import person_clusters
 from custody_ledger.linkage.probabilistic import probabilistic_person_linkage
+from custody_ledger.operators.similarity import near_pairs
 from custody_ledger.schemas import INMATE
 from tests.support import frame, ordered
 
@@ -60,3 +61,40 @@ def test_learned_weights_link_across_birth_dates_and_keep_namesakes_apart(spark)
     found, wanted = same_person_pairs(linked), same_person_pairs(truth)
     assert len(found & wanted) >= 0.98 * len(found)
     assert len(found & wanted) >= 0.95 * len(wanted)
+
+
+def test_equal_evidence_counts_alike_on_any_date_and_unlike_namesakes_stay_apart(spark):
+    random, rows, slips = Random(4), [], {}
+
+    def pair(slip: str, first: tuple, second: tuple):
+        name = "".join(random.choices(ascii_uppercase, k=14))
+        slips[f"{len(rows):04d}"] = slip
+        for born, *body in (first, second):
+            rows.append((f"{len(rows):04d}", name, born, None, *body))
+
+    for start in range(0, 730, 13):
+        born, body = BORN + timedelta(start), (random.choice("MF"), random.randrange(60, 78), random.randrange(110, 260))
+        pair("near", (born, *body), (born + timedelta(10), *body))
+        pair("year", (born, *body), (born + timedelta(365), *body))
+        pair("day", (born.replace(day=3), *body), (born.replace(day=23), *body))
+        pair("swapped", (date(born.year, 2, 11), *body), (date(born.year, 11, 2), *body))
+        pair("no slip", (born, *body), (born + timedelta(45), *body))
+    pair("namesakes", (BORN, "M", 78, 290), (BORN, "F", 59, 100))
+    pair("remeasured", (BORN, "M", 70, 180), (BORN, "M", 71, 185))
+
+    outcomes = defaultdict(set)
+    for booking, _, bookings, chance in ordered(probabilistic_person_linkage(frame(spark, INMATE, rows))):
+        if booking in slips:
+            outcomes[slips[booking]].add((bookings, chance))
+    assert all(len(found) == 1 for found in outcomes.values())
+    assert {slip for slip, ((bookings, _),) in outcomes.items() if bookings == 1} == {"no slip", "namesakes"}
+
+
+def test_thousands_of_similar_names_are_scored_without_listing_all_their_pairs(spark):
+    inmate = frame(spark, INMATE, [(f"{k:04d}", f"DOE, {k:04d}", BORN, None, "M", 70, 180) for k in range(2_000)])
+    names = inmate.withColumnRenamed("inmate_id", "id")
+    every, enough = (near_pairs(names, "date_of_birth", "id", "name", kind=kind).count() for kind in (None, "sex"))
+    assert enough < every / 8
+    # All have the same evidence, so all are scored alike, and the scored pairs connect them.
+    ((person, chance),) = ordered(probabilistic_person_linkage(inmate, 0).select("person_id", "best_link").distinct())
+    assert person == "0000" and chance > 0

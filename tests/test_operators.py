@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy
@@ -184,6 +184,23 @@ def test_near_pairs_are_the_same_whichever_way_finds_them(spark, crowded):
     assert set(spanning) <= set(expected) and groups_of(spanning) == groups_of(expected)
 
 
+@pytest.mark.parametrize("crowded", [0, 1000])
+def test_pairs_by_kind_give_the_clusters_of_all_pairs_under_any_rule(spark, crowded):
+    random = Random(10)
+    words = sorted({"".join(random.choices("ABC", k=random.randrange(3, 9))) for _ in range(200)})
+    texts = [(node, word, random.randrange(3), random.choice([1, 2, None])) for node, word in enumerate(words)]
+    rows = frame(spark, Table("texts", {"id": "int", "word": "string", "sort": "int", "team": "int"}), texts)
+    found = ordered(near_pairs(rows, "1", "id", "word", kind="sort", side="team", crowded=crowded))
+    every = [(a[0], b[0]) for a, b in combinations(texts, 2) if a[3] is None or a[3] != b[3]]
+
+    def clusters(pairs: list[tuple], edits: int, sorts: set) -> set[frozenset]:
+        fitting = (pair for pair in pairs if {texts[node][2] for node in pair} == sorts)
+        return groups_of([(a, b) for a, b in fitting if edit_distance(words[a], words[b]) <= edits])
+
+    for rule in product((1, 2), ({0}, {0, 1}, {1, 2})):
+        assert clusters(found, *rule) == clusters(every, *rule)
+
+
 def test_spanning_pairs_stay_few_where_all_texts_are_close(spark):
     rows = spark.range(2_000).selectExpr("1 AS part", "id", "format_string('PERSON %04d', id) AS word")
     pairs = ordered(near_pairs(rows, "part", "id", "word", spanning=True, crowded=1))
