@@ -7,10 +7,10 @@ that record's, so comparing with the preceding record is the same as comparing w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custody_ledger.functions.clock import local_day
+from custody_ledger.functions.clock import SECOND, local_day, whole_periods
 from custody_ledger.functions.sql import named, union_all
 from custody_ledger.history.entries import (
     BOND,
@@ -22,6 +22,7 @@ from custody_ledger.history.entries import (
     HOUSING,
     VISITATION,
     History,
+    table_name,
 )
 from custody_ledger.operators.timeline import Timeline, overall, previous
 
@@ -37,6 +38,11 @@ def _is_change(seen: str, before: str) -> str:
     return f"{seen} IS NOT NULL AND NOT ({same})"
 
 
+def _occasion() -> Column:
+    """Groups equal court sightings, of which only the first counts, and keeps all other changes apart."""
+    return F.expr(f"CASE WHEN history <> '{COURT.label}' THEN poll_id END")
+
+
 def new_entries(records: DataFrame, stored: DataFrame | None = None, timeline: Timeline | None = None) -> DataFrame:
     """The entries that ``records`` add to the five histories, which hold the entries ``stored``.
 
@@ -60,9 +66,7 @@ def new_entries(records: DataFrame, stored: DataFrame | None = None, timeline: T
     compared = (timeline or booking_timeline(rows)).annotate(rows, distinct=True, ties=["stored"], **measures)
     kept = ", ".join(f"'{label}', CASE WHEN {wanted[label]} THEN {label} END" for label in labels)
     changes = compared.selectExpr("inmate_id", "poll_id", "stored", f"stack({len(labels)}, {kept}) AS (history, seen)")
-    # Equal court sightings fall into one group, where a stored one comes first. Other changes stay apart.
-    occasion = F.expr(f"CASE WHEN history <> '{COURT.label}' THEN poll_id END")
-    firsts = changes.where("seen IS NOT NULL").groupBy("history", "inmate_id", "seen", occasion)
+    firsts = changes.where("seen IS NOT NULL").groupBy("history", "inmate_id", "seen", _occasion())
     fresh = firsts.agg(*named(poll_id="min(poll_id)", stored="max(stored)")).where("NOT stored")
     return fresh.select("*", "seen.*").select(*ENTRY_COLUMNS)
 
@@ -127,6 +131,27 @@ def court_dates(records: DataFrame) -> DataFrame:
     )
 
 
+def change_windows(records: DataFrame) -> DataFrame:
+    """For each entry that ``records`` give the histories, the two checks between which the change happened.
+
+    A history dates a change by the check that saw it, ``seen_at``. It took place some time after
+    ``unseen_at``, the last earlier record that spoke of the attribute. A blank proves nothing, and a first
+    value has no such bound.
+    """
+    labels = [history.label for history in HISTORIES]
+    rows = records.select("inmate_id", "poll_id", "checked", *named(**{h.label: h.observation for h in HISTORIES}))
+    spoken = {label: f"CASE WHEN {label} IS NOT NULL THEN struct({label} AS seen, checked) END" for label in labels}
+    measures = {f"{label}_before": previous(sighting) for label, sighting in spoken.items()}
+    stacked = ", ".join(f"'{label}', {label}, {label}_before" for label in labels)
+    sightings = booking_timeline(records).annotate(rows, distinct=True, **measures).selectExpr(
+        "inmate_id", "poll_id", "checked", f"stack({len(labels)}, {stacked}) AS (history, seen, before)"
+    )
+    changes = sightings.where(_is_change("seen", "before.seen")).groupBy("history", "inmate_id", "seen", _occasion())
+    firsts = changes.agg(*named(first="min(struct(poll_id, before.checked AS unseen_at, checked AS seen_at))"))
+    seconds = whole_periods("first.unseen_at", "first.seen_at", SECOND).alias("window_seconds")
+    return firsts.select(table_name(), "first.poll_id", "inmate_id", "first.unseen_at", "first.seen_at", seconds)
+
+
 def recordable_coverage(records: DataFrame) -> DataFrame:
     """Per day and history, how many records pass the gate and how many bookings had none that did."""
     gates = named(**{history.label: history.gate for history in HISTORIES})

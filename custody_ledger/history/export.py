@@ -5,27 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from custody_ledger.functions.sql import named
-from custody_ledger.history.changes import booking_timeline
 from custody_ledger.history.entries import ENTRY_VALUES
-from custody_ledger.operators.timeline import position
 from custody_ledger.schemas import INMATE, Table
 from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
 
-# A line has to fit in memory. Events beyond this many continue on further pages.
-EVENTS_PER_PAGE = 50_000
+# A document is one line, which one task has to hold. This many events make about half a gigabyte.
+MAX_EVENTS = 5_000_000
 
 _EVENT = {"poll_id": "bigint", "kind": "string", "checked": "timestamp", **ENTRY_VALUES}
 _EVENTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _EVENT.items())}>>"
 
 TIMELINES = Table("timelines", {**INMATE.columns, "events": _EVENTS}, format="json")
-CONTINUATIONS = Table(
-    "timeline_continuations", {"inmate_id": "string", "page": "bigint", "events": _EVENTS}, format="json"
-)
 
 
-def _event_pages(poll: DataFrame, entries: DataFrame, events_per_page: int) -> DataFrame:
-    """Each booking's arrival, first absence and entries in order, cut into pages numbered from 0."""
+class DocumentTooLarge(ValueError):
+    """A booking has more events than one line can hold."""
+
+
+def _events(poll: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each booking's arrival, first absence and distinct entries."""
     ends = poll.groupBy("inmate_id").agg(
         *named(
             arrival="min(struct(poll_id, checked))",
@@ -33,30 +32,23 @@ def _event_pages(poll: DataFrame, entries: DataFrame, events_per_page: int) -> D
         )
     )
     moves = ends.unpivot("inmate_id", ["arrival", "departure"], "kind", "check").where("check IS NOT NULL")
-    events = entries.withColumnRenamed("history", "kind").unionByName(
-        moves.select("inmate_id", "kind", "check.*"), allowMissingColumns=True
-    )
-    numbered = booking_timeline(entries).annotate(events, distinct=True, ties=["kind"], number=position())
-    return numbered.groupBy("inmate_id", *named(page=f"(number - 1) div {events_per_page}")).agg(
-        *named(events=f"sort_array(collect_list(struct({', '.join(_EVENT)})))")
-    )
+    changes = entries.withColumnRenamed("history", "kind").distinct()
+    return changes.unionByName(moves.select("inmate_id", "kind", "check.*"), allowMissingColumns=True)
 
 
 def export_timelines(
-    target: Store, inmate: DataFrame, poll: DataFrame, entries: DataFrame, events_per_page: int = EVENTS_PER_PAGE
+    target: Store, inmate: DataFrame, poll: DataFrame, entries: DataFrame, max_events: int = MAX_EVENTS
 ) -> None:
-    """Replace the export with one JSON line per registered booking.
+    """Replace the export with one JSON line per registered booking, holding all of its events in order.
 
-    No event is left out: the rare booking with more than a page of them continues in a second table.
+    A document is never cut. If a booking has more than ``max_events``, nothing is written and an error names it.
     """
-    with staged(_event_pages(poll, entries, events_per_page)) as pages:
-        documents = inmate.join(pages.where("page = 0"), "inmate_id", "left")
-        target.commit(
-            replace={
-                TIMELINES: documents.selectExpr(*INMATE.columns, "coalesce(events, array()) AS events"),
-                CONTINUATIONS: pages.where("page > 0").join(inmate, "inmate_id", "semi"),
-            }
-        )
+    with staged(_events(poll, entries).join(inmate, "inmate_id", "semi")) as events:
+        if too_large := events.groupBy("inmate_id").count().where(f"count > {max_events}").take(3):
+            raise DocumentTooLarge(f"bookings with more than {max_events} events: {dict(too_large)}")
+        ordered = events.groupBy("inmate_id").agg(*named(events=f"sort_array(collect_list(struct({', '.join(_EVENT)})))"))
+        documents = inmate.join(ordered, "inmate_id", "left")
+        target.commit(replace={TIMELINES: documents.selectExpr(*INMATE.columns, "coalesce(events, array()) AS events")})
 
 
 def summarize_timelines(export: Store) -> DataFrame:
@@ -64,17 +56,4 @@ def summarize_timelines(export: Store) -> DataFrame:
     digest = named(
         events="bigint(size(events))", kinds="array_join(events.kind, '>')", last_poll_id="array_max(events.poll_id)"
     )
-    further = export.read(CONTINUATIONS).select("inmate_id", "page", *digest).groupBy("inmate_id").agg(
-        *named(
-            more_events="sum(events)",
-            more_kinds="sort_array(collect_list(struct(page, kinds))).kinds",
-            later_poll_id="max(last_poll_id)",
-        )
-    )
-    return export.read(TIMELINES).select("inmate_id", "name", *digest).join(further, "inmate_id", "left").selectExpr(
-        "inmate_id",
-        "name",
-        "events + coalesce(more_events, 0) AS events",
-        "concat_ws('>', kinds, more_kinds) AS kinds",
-        "coalesce(later_poll_id, last_poll_id) AS last_poll_id",
-    )
+    return export.read(TIMELINES).select("inmate_id", "name", *digest)

@@ -97,11 +97,10 @@ def history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bound the moment at which each recorded change really happened.
 
-    One row per distinct history row, with the booking's last sighting before it, the check that saw it
-    and the seconds between them.
+    One row per history entry that the typed records give, with the last check that still showed another
+    value, the check that saw the new one and the seconds between them. A first value has no lower bound.
     """
-    tables = open_tables(spark, data_dir)
-    return state.change_windows(tables.read(POLL), stored_entries(tables))
+    return changes.change_windows(*read_tables(spark, data_dir, BOOKING_RECORDS))
 
 
 def roster_as_of(spark: SparkSession, data_dir: str, as_of: datetime | timedelta = timedelta(days=30)) -> DataFrame:

@@ -57,9 +57,10 @@ def miss_limit_tradeoff(inmate: DataFrame, highest_limit: int = 50) -> DataFrame
     """For each miss limit, the bookings that scans from serial 1 find and strand, and the wasted requests.
 
     Only a day's first gap of each length can end a scan, so each day shrinks to at most
-    ``highest_limit`` rows before the limits are tried.
+    ``highest_limit`` rows before the limits are tried. A day whose only serial is 0 does not count.
     """
-    gaps = _steps(inmate).selectExpr("*", f"least(next - seq - 1, {highest_limit}) AS gap").where("gap > 0")
+    steps = _steps(inmate).where("serials > 0")
+    gaps = steps.selectExpr("*", f"least(next - seq - 1, {highest_limit}) AS gap").where("gap > 0")
     firsts = gaps.groupBy("day", "serials", "gap").agg(*named(seq="min(seq)", found="min(found)"))
     stops = firsts.selectExpr("*", "explode(sequence(1, gap)) AS miss_limit").groupBy("day", "serials", "miss_limit")
     totals = stops.agg(*named(seq="min(seq)", found="min(found)")).groupBy("miss_limit").agg(

@@ -10,14 +10,13 @@ from pathlib import Path
 import pytest
 
 from custody_ledger import schemas
-from custody_ledger.catalog import plain_sql
 from custody_ledger.history import export, queries, upkeep
 from custody_ledger.history.changes import new_entries
 from custody_ledger.history.entries import COURT, HOUSING, stored_entries
 from custody_ledger.schemas import BOOKING_RECORDS, INMATE, POLL
 from custody_ledger.sources.tables import open_tables
 from tests.builders import BOOKING, START, record
-from tests.support import assert_same, frame, ordered, run_sql, write_tables
+from tests.support import assert_same, frame, ordered, write_tables
 
 MONDAY, TUESDAY = date(2024, 4, 1), date(2024, 4, 2)
 LOW, HIGH, ZERO, DENIED = (Decimal(5000), None), (Decimal(7500), None), (Decimal(0), None), (None, "*NO BOND*")
@@ -93,14 +92,18 @@ def test_the_roster_knows_nothing_after_its_instant(spark, tmp_path):
         queries.roster_as_of(spark, folder, datetime(2024, 3, 9))
 
 
-def test_a_long_timeline_continues_on_further_pages_and_a_rerun_replaces_it(spark, store, awkward):
-    tables = open_tables(spark, awkward)
-    for events_per_page in (1_000, 4):
-        export.export_timelines(store, tables.read(INMATE), tables.read(POLL), stored_entries(tables), events_per_page)
-    assert_same(export.summarize_timelines(store), run_sql(awkward, plain_sql()["booking_timeline_export"]))
+def test_a_long_timeline_is_one_whole_line_and_a_rerun_replaces_it(spark, store, awkward, tmp_path):
+    moves = [(poll_id, BOOKING, f"U{poll_id % 2}") for poll_id in range(1, 60_001)]
+    poll = [(0, BOOKING, 200, START), (60_001, BOOKING, 500, START)]
+    long_stay = write_tables(tmp_path / "in", {INMATE: [(BOOKING,)], POLL: poll, schemas.HOUSING: moves})
+    for tables in (open_tables(spark, awkward), open_tables(spark, long_stay)):
+        given = tables.read(INMATE), tables.read(POLL), stored_entries(tables)
+        export.export_timelines(store, *given)
+    with pytest.raises(export.DocumentTooLarge, match=BOOKING):
+        export.export_timelines(store, *given, max_events=60_001)
 
     (folder,) = store.folders(export.TIMELINES.name)
-    documents = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
-    assert len(documents) == tables.read(INMATE).count()
-    assert max(len(document["events"]) for document in documents) == 4
-    assert all("date" in event for document in documents for event in document["events"] if event["kind"] == "court")
+    (document,) = (json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines())
+    assert [event["poll_id"] for event in document["events"]] == list(range(60_002))
+    assert document["events"][-2] == {"poll_id": 60_000, "kind": "housing", "value": "U0"}
+    assert document["events"][-1]["kind"] == "departure"

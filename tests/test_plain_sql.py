@@ -28,7 +28,7 @@ def results(request, spark, folders):
     def run(name: str, data: str):
         return QUERIES[name](sessions[data], folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if "folders" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
