@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from custody_ledger.capture.pages import DEFAULT_LAYOUT, Layout, with_cells
 from custody_ledger.capture.records import with_record
-from custody_ledger.capture.responses import FROM_A_PROGRAM
+from custody_ledger.capture.responses import FROM_A_PROGRAM, INTAKE, RECHECK
 from custody_ledger.operators.timeline import Timeline, following
-from custody_ledger.schemas import BOOKING_RECORDS, RECORD_VALUES, RESPONSES, Table
+from custody_ledger.schemas import BOOKING_RECORDS, CELLS, RECORD_VALUES, RESPONSES, Table
 from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
 
@@ -17,12 +20,15 @@ REJECTED_PAGES = Table("rejected_pages", {**RESPONSES.columns, "reason": "string
 _ACCEPTED = "reason IS NULL AND http_status < 400"
 
 
-def read_checks(responses: DataFrame, layout: Layout = DEFAULT_LAYOUT, horizon: int | None = None) -> DataFrame:
+def read_checks(
+    responses: DataFrame, layout: Layout = DEFAULT_LAYOUT, horizon: int | None = None, from_page: Sequence[Column] = ()
+) -> DataFrame:
     """One row per ``poll_id``: the response, its record's values and the ``reason`` to set it aside.
 
     The reason is ``stale`` at or below the ``poll_id`` ``horizon``, ``origin`` for an unknown program,
     ``http`` for a failed request, or else the page's first fault. Pages are parsed before repeats are
-    dropped, so that the shuffle carries small records and only the bodies that are set aside.
+    dropped, so that the shuffle carries small records and only the bodies that are set aside. ``from_page``
+    are further columns to keep, computed from the array of ``cells``, the ``error`` and the whole ``page``.
     """
     stale = "false" if horizon is None else f"poll_id <= {horizon}"
     reason = f"""CASE
@@ -31,10 +37,11 @@ def read_checks(responses: DataFrame, layout: Layout = DEFAULT_LAYOUT, horizon:
         WHEN http_status < 400 THEN error
         WHEN http_status IS DISTINCT FROM 500 THEN 'http'
     END"""
-    pages = with_record(with_cells(responses, layout, f"http_status < 400 AND {FROM_A_PROGRAM} AND NOT ({stale})"))
+    wanted = f"http_status < 400 AND {FROM_A_PROGRAM} AND NOT ({stale})"
+    pages = with_record(with_cells(responses, layout, wanted, whole_page=bool(from_page)).withColumn("cells", F.array(*CELLS)))
     request = ("poll_id", "requested_id", "origin", "http_status", "checked", "batch_no")
     judged = pages.selectExpr("*", f"{reason} AS reason")
-    lean = judged.selectExpr(*request, *RECORD_VALUES, "reason", "if(reason IS NULL, NULL, html) AS html")
+    lean = judged.select(*request, *RECORD_VALUES, "reason", F.expr("if(reason IS NULL, NULL, html) AS html"), *from_page)
     return lean.dropDuplicates(["poll_id"])
 
 
@@ -64,6 +71,13 @@ def poll_log(checks: DataFrame) -> DataFrame:
     )
 
 
+def log_responses(responses: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """``poll_log`` straight from responses. Only intake pages are parsed; the bodies of re-checks are not even read."""
+    intakes = read_checks(responses.where(f"origin = '{INTAKE}' AND http_status < 400"), layout)
+    rechecks = responses.where(f"origin = '{RECHECK}'").selectExpr("*", "inmate_id AS requested_id", "NULL AS reason")
+    return poll_log(intakes).union(poll_log(rechecks).distinct())
+
+
 def rejected_pages(checks: DataFrame) -> DataFrame:
     """Failed requests and unreadable pages, with the next check of the same id that was readable."""
     tried = checks.where(f"{FROM_A_PROGRAM} AND http_status IS DISTINCT FROM 500")

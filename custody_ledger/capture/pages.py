@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custody_ledger.functions.markup import row_cells
+from custody_ledger.functions.markup import all_cells, row_cells
 from custody_ledger.functions.text import clean_text
 from custody_ledger.schemas import CELLS
 
@@ -42,18 +42,24 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     return responses.repartition(cores) if responses.rdd.getNumPartitions() * 2 <= cores else responses
 
 
-def with_cells(responses: DataFrame, layout: Layout = DEFAULT_LAYOUT, wanted: str = "http_status < 400") -> DataFrame:
+def with_cells(
+    responses: DataFrame, layout: Layout = DEFAULT_LAYOUT, wanted: str = "http_status < 400", whole_page: bool = False
+) -> DataFrame:
     """Add the fourteen untrimmed cells of the pages that the SQL condition ``wanted`` picks.
 
     All fourteen are null for other rows and for pages that lack any. ``inmate_id`` becomes the id on
-    the page, which is not always the one asked for; that one is kept as ``requested_id``.
+    the page, which is not always the one asked for; that one is kept as ``requested_id``. With
+    ``whole_page``, the column ``page`` holds ``all_cells`` too.
     """
     if set(layout) != set(CELLS) or min(min(place) for place in layout.values()) < 1:
         raise ValueError(f"a layout gives a table, row and cell, counted from 1, for each of {CELLS}")
     widths = {(table, row): cell for table, row, cell in sorted(layout.values())}
     places = [(*row, cell) for row, width in widths.items() for cell in range(1, width + 1)]
-    texts = row_cells(F.expr(f"CASE WHEN {wanted} THEN html END"), [(*row, width) for row, width in widths.items()])
-    pages = spread_for_parsing(responses).withColumnRenamed("inmate_id", "requested_id").withColumn("_texts", texts)
+    html, rows = F.expr(f"CASE WHEN {wanted} THEN html END"), [(*row, width) for row, width in widths.items()]
+    pages = spread_for_parsing(responses).withColumnRenamed("inmate_id", "requested_id")
+    if whole_page:
+        pages = pages.withColumn("page", all_cells(html, rows))
+    pages = pages.withColumn("_texts", F.col("page.row_cells") if whole_page else row_cells(html, rows))
     cells = (f"_texts[{places.index(tuple(layout[name]))}] AS {name}" for name in CELLS)
     return pages.selectExpr("*", *cells).drop("_texts")
 

@@ -60,7 +60,7 @@ def poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Re-checks are logged as 200 or 500 under the requested id, and readable intake pages as 200 under
     their own. Failures and intake misses are not logged.
     """
-    return checks.poll_log(checks.read_checks(*read_tables(spark, data_dir, RESPONSES)))
+    return checks.log_responses(*read_tables(spark, data_dir, RESPONSES))
 
 
 def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custody_ledger.capture.pages import DEFAULT_LAYOUT, Layout, with_cells
+from custody_ledger.capture.checks import read_checks
+from custody_ledger.capture.pages import DEFAULT_LAYOUT, Layout
 from custody_ledger.capture.records import with_record
 from custody_ledger.capture.responses import FROM_A_PROGRAM
-from custody_ledger.functions.markup import all_cells
 from custody_ledger.functions.sql import named
 from custody_ledger.functions.text import clean_text
 from custody_ledger.operators.skew import join_spread
@@ -29,6 +29,8 @@ MIN_SUPPORT = 0.5
 # Fields that a layout may lack altogether: they are left blank, and a blank never clears a value.
 OPTIONAL_CELLS = ("weight", "housing_location", "charges", "next_court_date", "courthouse_location")
 
+_HAS_PAGE = f"http_status < 400 AND {FROM_A_PROGRAM}"
+
 LEARNED_POSITIONS = Table(
     "learned_positions", {"layout": "string", "field": "string", "cell": "int", "support": "double"}
 )
@@ -53,22 +55,19 @@ RECOVERED_RECORDS = Table(
 )
 
 
-def _read_both_ways(responses: DataFrame, layout: Layout) -> DataFrame:
-    """Per page, its ``fields`` with their headings if it is readable, and else all of its ``cells``."""
-    pages = with_cells(responses.where(f"http_status < 400 AND {FROM_A_PROGRAM}"), layout, wanted="true")
-    pages = pages.withColumns({"page": all_cells(F.col("html")), "fields": F.array(*CELLS)})
-    headings = "transform(fields, text -> get(page.headings, int(array_position(page.texts, text)) - 1))"
+def read_both_ways(responses: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """``read_checks`` and, from the same parse, a readable page's ``fields`` or else all of its ``cells``."""
+    headings = "transform(cells, text -> get(page.headings, int(array_position(page.texts, text)) - 1))"
     readable = F.isnull("error")
-    return with_record(pages).select(
-        *_REQUEST,
+    from_page = [
         *named(
-            reason="error",
             layout="concat(page.shape, '#', hex(xxhash64(page.headings)))",
             headings=f"if(error IS NULL, {headings}, page.headings)",
         ),
-        F.when(readable, F.transform("fields", lambda text: clean_text(text))).alias("fields"),
+        F.when(readable, F.transform("cells", lambda text: clean_text(text))).alias("fields"),
         F.when(~readable, F.transform("page.texts", lambda text: clean_text(text))).alias("cells"),
-    ).dropDuplicates(["poll_id"])
+    ]
+    return read_checks(responses, layout, from_page=from_page)
 
 
 def _usual_headings(pages: DataFrame) -> DataFrame:
@@ -122,5 +121,12 @@ def recover_records(pages: DataFrame, positions: DataFrame) -> DataFrame:
 
 def relearn_layouts(store: Store, responses: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> None:
     """Replace the store's learned positions and what they recover from the pages that ``layout`` rejects."""
-    with staged(_read_both_ways(responses, layout)) as pages, staged(learn_positions(pages)) as positions:
+    with staged(read_both_ways(responses.where(_HAS_PAGE), layout).drop("html")) as checks:
+        relearn_from_checks(store, checks)
+
+
+def relearn_from_checks(store: Store, checks: DataFrame) -> None:
+    """``relearn_layouts`` from the staged result of ``read_both_ways``."""
+    pages = checks.where(_HAS_PAGE).select(*_REQUEST, "reason", "layout", "headings", "fields", "cells")
+    with staged(learn_positions(pages)) as positions:
         store.commit(replace={LEARNED_POSITIONS: positions, RECOVERED_RECORDS: recover_records(pages, positions)})

@@ -79,7 +79,7 @@ def _responses(store: Store, location: str) -> DataFrame:
     source = open_tables(store.spark, location)
     if not isinstance(source, Store):
         return read_checked(store.spark, location, RESPONSES)
-    if not source.has(landing.ARCHIVE):
+    if not source.has(landing.LANDED_RESPONSES):
         raise ValueError(f"no responses were landed in {location}")
     return landing.landed_responses(source).select(*RESPONSES.columns)
 
@@ -203,9 +203,11 @@ def consolidate(store: Store) -> None:
     store.consolidate(*GROWING_TABLES)
 
 
-def stream_ingest(store: Store, source: str, checkpoint: str, every: str | None = None) -> None:
+def stream_ingest(
+    store: Store, source: str, checkpoint: str, every: str | None = None, layout: Layout = DEFAULT_LAYOUT
+) -> None:
     """Keep the seven tables current from arriving responses."""
-    _run(loads.ingest_stream(store.spark, source, store.root, checkpoint), every)
+    _run(loads.ingest_stream(store.spark, source, store.root, checkpoint, layout), every)
 
 
 def stream_changes(store: Store, source: str, checkpoint: str, every: str | None = None) -> None:

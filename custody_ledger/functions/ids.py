@@ -19,6 +19,12 @@ def booking_day(inmate_id: Column | str) -> Column:
     return F.regexp_replace(well_formed, _BOOKING_ID, "$1-$2").try_cast("date")
 
 
+def booking_month(inmate_id: Column | str) -> Column:
+    """The ``yyyy-MM`` that an id starts with, or ``other``."""
+    month = F.substring(inmate_id, 1, 7)
+    return F.when(month.rlike(r"\A(19|20)[0-9]{2}-(0[1-9]|1[0-2])"), month).otherwise("other")
+
+
 def booking_serial(inmate_id: Column | str) -> Column:
     """The serial in an id of the right shape."""
     return F.regexp_extract(inmate_id, _BOOKING_ID, 3).try_cast("int")

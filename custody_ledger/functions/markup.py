@@ -1,6 +1,6 @@
 """The table cells of HTML pages.
 
-This is the library's only Python that runs on executors: Spark's XPath functions need well-formed XML,
+This is the only Python that the booking jobs run on executors: Spark's XPath functions need well-formed XML,
 which captured pages are not. One regular expression splits a page into tags and texts. Where the cells
 lie depends on the tags alone and a site has few templates, so that is worked out once per sequence of
 tags. Time is linear in the page's length, and no page raises an error.
@@ -154,6 +154,16 @@ def _read_pages(html: Column, kind: str, arrow_kind: pa.DataType, locate: Callab
     return F.arrow_udf(pages, kind).asNondeterministic()(html.cast("binary"))
 
 
+def _row_spans(elements: list[Element], rows: Sequence[tuple[int, int, int]]) -> list[Span] | None:
+    cells = defaultdict(list)
+    for cell in elements:
+        row = cell.parent
+        if cell.name == "td" and row.name == "tr" and row.parent.name == "table":
+            cells[row.parent.number, row.number].append(cell)
+    wanted = [cell.span for table, row, n in rows for cell in cells[table, row][:n]]
+    return wanted if len(wanted) == sum(n for _, _, n in rows) else None
+
+
 def row_cells(html: Column, rows: Sequence[tuple[int, int, int]]) -> Column:
     """The untrimmed texts of the first ``n`` cells of each ``(table, row, n)``; null if one is lacking.
 
@@ -161,19 +171,10 @@ def row_cells(html: Column, rows: Sequence[tuple[int, int, int]]) -> Column:
     When several tables have the same number, their cells follow each other in document order.
     """
 
-    def locate(elements: list[Element]) -> list[Span] | None:
-        cells = defaultdict(list)
-        for cell in elements:
-            row = cell.parent
-            if cell.name == "td" and row.name == "tr" and row.parent.name == "table":
-                cells[row.parent.number, row.number].append(cell)
-        wanted = [cell.span for table, row, n in rows for cell in cells[table, row][:n]]
-        return wanted if len(wanted) == sum(n for _, _, n in rows) else None
-
     def read(parts: list, spans: list[Span] | None) -> list[str] | None:
         return spans and _texts(parts, spans)
 
-    return _read_pages(html, "array<string>", pa.list_(pa.string()), locate, read)
+    return _read_pages(html, "array<string>", pa.list_(pa.string()), lambda elements: _row_spans(elements, rows), read)
 
 
 def _shape(elements: list[Element]) -> str:
@@ -213,16 +214,27 @@ def _headed_cells(elements: list[Element]) -> list[tuple[Span, Span | None]]:
     return headed
 
 
-def all_cells(html: Column) -> Column:
-    """A page's ``shape``, the untrimmed ``texts`` of its cells in order and checksums of their ``headings``."""
+def all_cells(html: Column, rows: Sequence[tuple[int, int, int]] = ()) -> Column:
+    """A page's ``shape``, the untrimmed ``texts`` of its cells in order and checksums of their ``headings``.
 
-    def read(parts: list, located: tuple[str, list]) -> dict:
-        shape, cells = located
+    The same pass over the page gives its ``row_cells``.
+    """
+
+    def locate(elements: list[Element]) -> tuple:
+        return _shape(elements), _headed_cells(elements), _row_spans(elements, rows)
+
+    def read(parts: list, located: tuple) -> dict:
+        shape, cells, spans = located
         headings = list({th for _, th in cells if th})
         checksums = {th: crc32(text.strip().lower().encode()) for th, text in zip(headings, _texts(parts, headings))}
-        texts = _texts(parts, (cell for cell, _ in cells))
-        return {"shape": shape, "texts": texts, "headings": [checksums.get(th) for _, th in cells]}
-
-    kind = "struct<shape: string, texts: array<string>, headings: array<bigint>>"
-    arrow_kind = pa.struct({"shape": pa.string(), "texts": pa.list_(pa.string()), "headings": pa.list_(pa.int64())})
-    return _read_pages(html, kind, arrow_kind, lambda elements: (_shape(elements), _headed_cells(elements)), read)
+        return {
+            "shape": shape,
+            "texts": _texts(parts, (cell for cell, _ in cells)),
+            "headings": [checksums.get(th) for _, th in cells],
+            "row_cells": spans and _texts(parts, spans),
+        }
+
+    kind = "struct<shape: string, texts: array<string>, headings: array<bigint>, row_cells: array<string>>"
+    texts = pa.list_(pa.string())
+    arrow_kind = pa.struct({"shape": pa.string(), "texts": texts, "headings": pa.list_(pa.int64()), "row_cells": texts})
+    return _read_pages(html, kind, arrow_kind, locate, read)

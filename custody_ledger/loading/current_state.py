@@ -33,7 +33,10 @@ _FED_BY = {
     "visitation": ("visitation_poll_id", "visiting"),
 }
 CURRENT_STATE = Table(
-    "current_state", {**CURRENT_VALUES, **{f"{label}_poll_id": "bigint" for label in _FED_BY}}, key=("inmate_id",)
+    "current_state",
+    {**CURRENT_VALUES, **{f"{label}_poll_id": "bigint" for label in _FED_BY}},
+    key=("inmate_id",),
+    by_booking=True,
 )
 
 _MERGED = "current_state_deliveries"
@@ -77,5 +80,6 @@ def merge_deliveries(store: Store, records: DataFrame) -> None:
     for batch_no in delivery_numbers(records):
         merged = store.mark(_MERGED, default=[])
         if batch_no not in merged:
-            states = merged_states(store.read(CURRENT_STATE), records.where(f"batch_no = {batch_no}"))
+            delivery = records.where(f"batch_no = {batch_no}")
+            states = merged_states(store.about(delivery).read(CURRENT_STATE), delivery)
             store.commit(upsert={CURRENT_STATE: states}, marks={_MERGED: [*merged, batch_no]})

@@ -19,9 +19,9 @@ from custody_ledger.capture.responses import INTAKE, RECHECK, delivery_numbers,
 from custody_ledger.functions.sql import named, union_all
 from custody_ledger.history.changes import new_entries
 from custody_ledger.history.entries import HISTORIES, split_entries, stored_entries
-from custody_ledger.loading.records import corrected_entries, registrations
-from custody_ledger.schemas import BOOKING_RECORDS, HISTORY_TABLES, POLL, RESPONSES, Table
-from custody_ledger.sources.scratch import staged
+from custody_ledger.loading.records import REGISTRATIONS, corrected_entries, first_intakes, registrations
+from custody_ledger.schemas import BOOKING_RECORDS, HISTORY_TABLES, INMATE, POLL, RESPONSES, Table
+from custody_ledger.sources.scratch import scratch_scope, staged
 from custody_ledger.sources.store import Store
 
 QUARANTINE = Table("quarantine", {**RESPONSES.columns, "reason": "string"})
@@ -61,15 +61,19 @@ def _load_checks(store: Store, checks: DataFrame, poll_ids: DataFrame, marks: Ma
     """Commit what ``checks`` add. ``poll_ids`` is any table with their ``poll_id`` that is cheap to read."""
     overlap = from_lowest_check(poll_ids) if store.has_mark(_HORIZON) else "false"
     recent = {table: store.read(table).where(overlap) for table in _ROWS_PER_CHECK}
-    with staged(_flag_loaded(checks, recent)) as checks:
+    with scratch_scope(), staged(_flag_loaded(checks, recent)) as checks:
         fresh = {table: rows(checks.where(f"NOT in_{table.name}")) for table, rows in _ROWS_PER_CHECK.items()}
         records = fresh[BOOKING_RECORDS]
-        with corrected_entries(records, recent[BOOKING_RECORDS], stored_entries(store)) as entries:
+        touched = store.about(records)
+        with (
+            corrected_entries(records, recent[BOOKING_RECORDS], stored_entries(touched)) as entries,
+            registrations(touched, records) as registered,
+        ):
             withdrawn = entries.where("withdrawn")
             corrected = {label for (label,) in withdrawn.select("history").distinct().collect()}
             store.commit(
                 append={**fresh, **split_entries(entries.where("NOT withdrawn"))},
-                upsert=registrations(store, records),
+                upsert=registered,
                 withdraw=split_entries(withdrawn, [history for history in HISTORIES if history.label in corrected]),
                 marks=marks,
             )
@@ -125,12 +129,16 @@ def load_recovered(store: Store) -> None:
 
 def rebuild_store(store: Store, archive: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> None:
     """Replace the store's tables by what the archived responses alone give, as after a parser fix."""
-    nothing = store.since(store.version)
     with staged(read_checks(archive, layout)) as checks:
-        per_check = {table: rows(checks) for table, rows in _ROWS_PER_CHECK.items()}
-        records = per_check[BOOKING_RECORDS]
-        with staged(new_entries(records)) as entries:
-            store.commit(
-                replace={**per_check, **split_entries(entries), **registrations(nothing, records)},
-                marks={_HORIZON: None, _DELIVERIES: []},
-            )
+        rebuild_from_checks(store, checks)
+
+
+def rebuild_from_checks(store: Store, checks: DataFrame) -> None:
+    """Replace the store's tables by what staged checks give, as ``read_checks`` returns them."""
+    per_check = {table: rows(checks) for table, rows in _ROWS_PER_CHECK.items()}
+    records = per_check[BOOKING_RECORDS]
+    with staged(new_entries(records)) as entries, staged(first_intakes(records)) as firsts:
+        store.commit(
+            replace={**per_check, **split_entries(entries), INMATE: firsts, REGISTRATIONS: firsts},
+            marks={_HORIZON: None, _DELIVERIES: []},
+        )

@@ -6,28 +6,61 @@ from pyspark.sql import DataFrame
 
 from custody_ledger.capture.responses import classify_responses, from_lowest_check
 from custody_ledger.functions.sql import named
+from custody_ledger.operators.skew import find_hot_keys
 from custody_ledger.schemas import RESPONSES, Table
 from custody_ledger.sources.store import Store
 
-_LANDED = {**RESPONSES.columns, "outcome": "string", "copies": "bigint", "local_day": "date"}
+RESPONSES_PER_FILE = 200_000
 
-ARCHIVE = Table("archive", _LANDED, partition_by=("local_day",))
-INVALID_RESPONSES = Table("invalid_responses", {**_LANDED, "problem": "string"})
+# The archive and the quarantine are the two shelves of one table, so that one pass over the bodies writes both.
+LANDED_RESPONSES = Table(
+    "landed_responses",
+    {
+        **RESPONSES.columns,
+        "outcome": "string",
+        "problem": "string",
+        "copies": "bigint",
+        "shelf": "string",
+        "local_day": "date",
+    },
+    partition_by=("shelf", "local_day"),
+)
+
+_FILE = [*LANDED_RESPONSES.partition_by, "part"]
 
 
 def landed_responses(store: Store) -> DataFrame:
     """Every check that was landed, valid or not."""
-    return store.read(ARCHIVE).unionByName(store.read(INVALID_RESPONSES), allowMissingColumns=True)
+    return store.read(LANDED_RESPONSES)
 
 
 def land_responses(store: Store, responses: DataFrame) -> None:
     """Archive each new check once by local day, body unchanged, and quarantine the invalid ones."""
-    overlap = from_lowest_check(responses) if store.has(ARCHIVE) else "false"
-    landed = landed_responses(store).where(overlap).select("poll_id")
-    classified = classify_responses(responses)
+    overlap = from_lowest_check(responses) if store.has(LANDED_RESPONSES) else "false"
+    store.commit(append={LANDED_RESPONSES: unlanded(responses, landed_responses(store).where(overlap))})
+
+
+def unlanded(responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """The checks that ``landed`` lacks, each once.
+
+    The bodies are shuffled once, by the file that they go to. Copies of a check go to the same file, so that
+    shuffle also serves to drop repeats and to meet the checks landed before.
+    """
+    rows = classify_responses(responses)
+    busiest_day = rows.groupBy("local_day").count().selectExpr("max(count)").first()[0] or 0
+    part = f"pmod(xxhash64(poll_id), {busiest_day // RESPONSES_PER_FILE + 1}) AS part"
+    rows = rows.selectExpr("*", "if(problem IS NULL, 'archive', 'quarantine') AS shelf", part, "1L AS copies")
+    # So many copies of one response that they would crowd its file's task are combined where they are read.
+    if hot := find_hot_keys(responses, ["poll_id"]):
+        rows = rows.where(f"NOT {hot.condition}").unionByName(_once(rows.where(hot.condition)))
+    known = landed.selectExpr(*LANDED_RESPONSES.partition_by, part, "poll_id", "0L AS copies")
+    return _once(rows.unionByName(known, allowMissingColumns=True).repartition(*_FILE))
 
-    def new_checks(condition: str) -> DataFrame:
-        once = classified.where(condition).groupBy("poll_id").agg(*named(row="first(struct(*))", copies="count(*)"))
-        return once.join(landed, "poll_id", "anti").select("row.*", "copies")
 
-    store.commit(append={ARCHIVE: new_checks("problem IS NULL"), INVALID_RESPONSES: new_checks("problem IS NOT NULL")})
+def _once(rows: DataFrame) -> DataFrame:
+    """One row per check with the sum of its ``copies``. A row of no copies says that the check is landed already."""
+    others = ", ".join(name for name in rows.columns if name not in (*_FILE, "poll_id", "copies"))
+    checks = rows.groupBy(*_FILE, "poll_id").agg(
+        *named(row=f"first(struct({others}))", copies="sum(copies)", is_new="min(copies) > 0")
+    )
+    return checks.where("is_new").select(*_FILE, "poll_id", "row.*", "copies")

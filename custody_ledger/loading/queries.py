@@ -10,10 +10,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custody_ledger.capture.relearning import relearn_layouts
+from custody_ledger.capture.relearning import read_both_ways, relearn_from_checks
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.loading import creation, current_state, cycle, ingest, landing, receipts, records
 from custody_ledger.schemas import BOOKING_RECORDS, HISTORY_TABLES, INMATE, RESPONSES, STORE_TABLES, Table
+from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import ParquetFolder, new_store, open_tables, read_checked, read_tables
 
@@ -97,9 +98,10 @@ def recovered_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the others; a booking is listed under the check that registered it.
     """
     store, responses = new_store(spark, "store"), open_tables(spark, data_dir).read(RESPONSES)
-    ingest.rebuild_store(store, responses)
+    with staged(read_both_ways(responses)) as checks:
+        ingest.rebuild_from_checks(store, checks)
+        relearn_from_checks(store, checks)
     start = store.version
-    relearn_layouts(store, responses)
     ingest.load_recovered(store)
     return receipts.added_rows(store, start)
 

@@ -18,26 +18,38 @@ from custody_ledger.sources.scratch import staged
 from custody_ledger.sources.store import Store
 
 # The check that created each row of ``inmate``. Rows that the store was set up with have none.
-REGISTRATIONS = Table("registrations", {"inmate_id": "string", "poll_id": "bigint"}, key=("inmate_id",))
+REGISTRATIONS = Table(
+    "registrations", {"inmate_id": "string", "poll_id": "bigint"}, key=("inmate_id",), by_booking=True
+)
 
 
-def registrations(store: Store, records: DataFrame) -> dict[Table, DataFrame]:
-    """The upserts that register each booking from its intake record with the lowest ``poll_id``.
+@contextmanager
+def registrations(store: Store, records: DataFrame) -> Iterator[dict[Table, DataFrame]]:
+    """Stage the upserts that register each booking from its intake record with the lowest ``poll_id``.
 
     Later values never overwrite a booking. Only an intake record that came before the registering one,
-    but was delivered after it, takes its place.
+    but was delivered after it, takes its place. Without intake records the register is not even read.
     """
-    intakes = records.where(f"origin = '{INTAKE}'")
-    firsts = first_rows(intakes.selectExpr("inmate_id", "poll_id", *IDENTITY, "checked AS _created_at"))
+    if store.has(INMATE) and records.where(f"origin = '{INTAKE}'").isEmpty():
+        yield {}
+        return
     known = store.read(INMATE).selectExpr("inmate_id", "true AS known")
     registered = store.read(REGISTRATIONS).withColumnRenamed("poll_id", "registered_by")
-    candidates = firsts.join(known, "inmate_id", "left").join(registered, "inmate_id", "left")
-    return dict.fromkeys((INMATE, REGISTRATIONS), candidates.where("known IS NULL OR poll_id < registered_by"))
+    candidates = first_intakes(records).join(known, "inmate_id", "left").join(registered, "inmate_id", "left")
+    with staged(candidates.where("known IS NULL OR poll_id < registered_by")) as due:
+        yield dict.fromkeys((INMATE, REGISTRATIONS), due)
+
+
+def first_intakes(records: DataFrame) -> DataFrame:
+    """Each booking's intake record with the lowest ``poll_id``, with the columns of ``inmate``."""
+    intakes = records.where(f"origin = '{INTAKE}'")
+    return first_rows(intakes.selectExpr("inmate_id", "poll_id", *IDENTITY, "checked AS _created_at"))
 
 
 def register_bookings(store: Store, records: DataFrame) -> None:
     """Add the bookings that ``inmate`` lacks. A replay adds nothing."""
-    store.commit(upsert=registrations(store, records))
+    with registrations(store.about(records), records) as registered:
+        store.commit(upsert=registered)
 
 
 def continue_entries(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,7 +64,8 @@ def append_histories(store: Store, records: DataFrame) -> None:
     if store.has(BOOKING_RECORDS):
         raise ValueError(f"{store.root} is loaded from responses, and a late page would withdraw these entries")
     started = any(store.has(table) for table in HISTORY_TABLES)
-    with staged(continue_entries(records, stored_entries(store)) if started else new_entries(records)) as entries:
+    added = continue_entries(records, stored_entries(store.about(records))) if started else new_entries(records)
+    with staged(added) as entries:
         store.commit(append=split_entries(entries))
 
 

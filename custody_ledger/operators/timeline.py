@@ -3,7 +3,9 @@
 A plain ``OVER (PARTITION BY key ORDER BY ...)`` sorts all rows of a key in a single task. A
 ``Timeline`` cuts the few hot keys into consecutive slices of about equal size, runs the window inside
 each slice, and carries what a slice needs from its neighbours in a table of one row per slice. The
-result is exact wherever the cuts fall. Without hot keys the plan is the plain window.
+result is exact wherever the cuts fall. The sliced rows are read twice, for the windows and for what is
+carried, so they are written down first and their source runs once. Without hot keys the plan is the
+plain window and nothing is written.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from custody_ledger.functions.sql import named
 from custody_ledger.operators.skew import find_hot_keys
+from custody_ledger.sources.scratch import materialize
 
 _EARLIER = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -158,6 +161,8 @@ class Timeline:
     def _measure(
         self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool = False, ties: Sequence[str] = ()
     ) -> DataFrame:
+        if self.hot:
+            rows = materialize(rows)
         counted = self._without_repeats(rows) if distinct else rows
         order = ", ".join([*self.order, *ties])
         window = f"PARTITION BY {', '.join(self._groups)} ORDER BY {order}"

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 class Table:
     """A table's name, its columns with their SQL types in order, and how it is kept.
 
-    ``key`` names the columns by which a later write can replace or withdraw a row.
+    ``key`` names the columns by which a later write can replace or withdraw a row. A table ``by_booking`` is
+    stored in one folder per booking month and sorted by ``inmate_id``, so that a load reads only what it touches.
     """
 
     name: str
@@ -17,6 +18,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    by_booking: bool = False
 
     @property
     def ddl(self) -> str:
@@ -84,13 +86,20 @@ PAGE_CELLS = Table("page_cells", {**_CHECK, **dict.fromkeys(CELLS, "string")})
 BOOKING_RECORDS = Table("booking_records", {**_CHECK, **RECORD_VALUES, "batch_no": "int"})
 SCAN_CURSOR = Table("scan_cursor", {"day": "date", "seq": "int"}, key=("day",))
 
-INMATE = Table("inmate", {"inmate_id": "string", **IDENTITY, "_created_at": "timestamp"}, key=("inmate_id",))
+
+def _history(name: str, **values: str) -> Table:
+    return Table(name, {**_SEEN_BY, **values}, key=("poll_id",), by_booking=True)
+
+
+INMATE = Table(
+    "inmate", {"inmate_id": "string", **IDENTITY, "_created_at": "timestamp"}, key=("inmate_id",), by_booking=True
+)
 POLL = Table("poll", {**_SEEN_BY, "status": "int", "checked": "timestamp"}, key=("poll_id",))
-BOND = Table("inmate_bond", {**_SEEN_BY, "amount": MONEY, "status": "string"}, key=("poll_id",))
-CHARGES = Table("inmate_charges", {**_SEEN_BY, "statute": "string", "description": "string"}, key=("poll_id",))
-COURT = Table("court_date", {**_SEEN_BY, "date": "date", "location": "string"}, key=("poll_id",))
-HOUSING = Table("inmate_housing", {**_SEEN_BY, "location": "string"}, key=("poll_id",))
-VISITATION = Table("visitation", {**_SEEN_BY, "visitation": "string"}, key=("poll_id",))
+BOND = _history("inmate_bond", amount=MONEY, status="string")
+CHARGES = _history("inmate_charges", statute="string", description="string")
+COURT = _history("court_date", date="date", location="string")
+HOUSING = _history("inmate_housing", location="string")
+VISITATION = _history("visitation", visitation="string")
 
 HISTORY_TABLES = (BOND, CHARGES, COURT, HOUSING, VISITATION)
 STORE_TABLES = (INMATE, POLL, *HISTORY_TABLES)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from custody_ledger.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -41,12 +44,23 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them back; the copy lasts as long as the application."""
+    """Compute ``rows`` now and read them back; the copy lasts as long as the ``scratch_scope`` or the application."""
     folder = temporary_folder(rows.sparkSession)
-    folder.remove_when_application_ends()
+    if scope := _SCOPE.get():
+        scope.enter_context(folder)
+    else:
+        folder.remove_when_application_ends()
     return _write_and_read(rows, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of the block every copy that ``materialize`` makes inside it."""
+    with ExitStack() as folders:
+        folders.callback(_SCOPE.reset, _SCOPE.set(folders))
+        yield
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy lasts for the block only, so endless jobs leave nothing."""

@@ -16,13 +16,15 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custody_ledger.functions.ids import booking_month
 from custody_ledger.schemas import Table
 from custody_ledger.sources.files import Folder
 
 COMMITS = "_commits"
+MONTH = "booking_month"
 
 # JSON would otherwise cut instants to milliseconds and write them in the session's zone.
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
@@ -48,6 +50,7 @@ class Store:
         self._commits = Folder(spark, f"{self.root}/{COMMITS}")
         self._state = {"version": 0, "tables": {}, "marks": {}}
         self._since = 0
+        self._bookings: Column | None = None
         self._written: set[Table] = set()
         self.refresh()
 
@@ -110,6 +113,19 @@ class Store:
         view._since = version
         return view
 
+    def about(self, rows: DataFrame) -> Store:
+        """A view for reading what the store holds of the bookings in ``rows``, and as little else as possible.
+
+        Tables kept by booking are cut to the months of those bookings, of which there are at most 2,401, and
+        to the range of their ids.
+        """
+        spans = rows.groupBy(booking_month("inmate_id")).agg(F.min("inmate_id"), F.max("inmate_id")).dropna().collect()
+        view = copy.copy(self)
+        view._bookings = F.col(MONTH).isin([month for month, _, _ in spans])
+        if spans:
+            view._bookings &= F.col("inmate_id").between(min(span[1] for span in spans), max(span[2] for span in spans))
+        return view
+
     def commit(
         self,
         *,
@@ -134,19 +150,19 @@ class Store:
                 folder = f"commit={state['version']}/attempt={mode}-{uuid.uuid4().hex}"
                 if mode == "replace":
                     state["tables"].pop(table.name, None)
-                parts = state["tables"].setdefault(table.name, {"rows": [], "overrides": []})
+                parts = state["tables"].setdefault(table.name, {"rows": [], "overrides": [], MONTH: table.by_booking})
                 if mode != "withdraw":
                     parts["rows"].append(folder)
                 if mode in ("upsert", "withdraw"):
                     parts["overrides"].append(folder)
-                writes.append((table, rows, folder))
+                writes.append((table, rows, folder, parts.get(MONTH)))
         with ThreadPoolExecutor(max(len(writes), 1)) as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(self._write), *job) for job in writes]
         for write in running:
             write.result()
         self._commits.create_text(_commit_file(state["version"]), json.dumps(state, indent=1))
         self._state = state
-        self._written.update(table for table, _, _ in writes)
+        self._written.update(table for table, *_ in writes)
 
     def patched(self, times: int) -> list[Table]:
         """Of the tables written through this object, those with more than ``times`` upserts or withdrawals."""
@@ -155,24 +171,29 @@ class Store:
     def consolidate(self, *tables: Table) -> None:
         """Rewrite tables that many small commits have built, so that each is one plain scan again.
 
-        Each file gets its own range of ``poll_id``, so that loads can still skip all but the newest.
+        Logs get a range of ``poll_id`` per file, so that loads can still skip all but the newest.
         """
 
         def merged(table: Table) -> DataFrame:
             rows = self.read(table)
+            if table.by_booking:
+                return rows
             return rows.repartitionByRange("poll_id") if "poll_id" in table.columns else rows.hint("rebalance")
 
         self.commit(replace={table: merged(table) for table in tables if self.has(table)})
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.format(table.format).schema(f"{table.ddl}, commit bigint, attempt string")
-        return reader.load([f"{base}/{folder}" for folder in folders], basePath=base, **_FORMAT_OPTIONS[table.format])
+        base, by_month = f"{self.root}/{table.name}", self._state["tables"][table.name].get(MONTH)
+        schema = f"{table.ddl}, commit bigint, attempt string" + (f", {MONTH} string" if by_month else "")
+        paths = [f"{base}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, table.format, schema, basePath=base, **_FORMAT_OPTIONS[table.format])
+        return rows.where(self._bookings) if by_month and self._bookings is not None else rows
 
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, folder: str, by_month: bool) -> None:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        if table.partition_by:
-            # Few files per partition; Spark splits a large one over as many tasks as its size calls for.
-            rows = rows.hint("rebalance", *table.partition_by)
-        path = f"{self.root}/{table.name}/{folder}"
-        rows.write.save(path, table.format, partitionBy=list(table.partition_by), **_FORMAT_OPTIONS[table.format])
+        if by_month:
+            # Few files per month; Spark splits a large month over as many tasks as its size calls for.
+            rows = rows.withColumn(MONTH, booking_month("inmate_id")).hint("rebalance", MONTH)
+            rows = rows.sortWithinPartitions(MONTH, "inmate_id")
+        path, partitions = f"{self.root}/{table.name}/{folder}", [MONTH] if by_month else list(table.partition_by)
+        rows.write.save(path, table.format, partitionBy=partitions, **_FORMAT_OPTIONS[table.format])

@@ -21,13 +21,15 @@ from custody_ledger.loading.records import continue_entries
 from custody_ledger.operators.skew import find_hot_keys, join_spread
 from custody_ledger.plans.discovery import MISS_LIMIT, scan_days
 from custody_ledger.schemas import BOOKING_RECORDS, RESPONSES, SCAN_CURSOR, Table
-from custody_ledger.sources.scratch import staged
+from custody_ledger.sources.scratch import materialize, staged
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import read_stream
-from custody_ledger.streaming.sink import into_store
+from custody_ledger.streaming.sink import into_store, per_delivery
 
-CHANGE_FEED = Table("change_feed", ENTRY_COLUMNS)
-FEED_POSITIONS = Table("feed_positions", {"inmate_id": "string", "reached": "bigint"}, key=("inmate_id",))
+CHANGE_FEED = Table("change_feed", ENTRY_COLUMNS, by_booking=True)
+FEED_POSITIONS = Table(
+    "feed_positions", {"inmate_id": "string", "reached": "bigint"}, key=("inmate_id",), by_booking=True
+)
 LATE_RECORDS = Table("late_records", BOOKING_RECORDS.columns)
 
 SCAN_PASSES = Table(
@@ -46,6 +48,7 @@ ANNOUNCEMENTS = Table(
         "earlier_bookings": "bigint",
         "last_booked": "date",
     },
+    by_booking=True,
 )
 
 
@@ -63,31 +66,31 @@ def ingest_stream(
 def change_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str) -> DataStreamWriter:
     """Append to a feed every change that arriving records show.
 
-    The feed never takes a row back. A record that an earlier micro-batch has overtaken would require
+    The feed never takes a row back. A record that an earlier delivery has overtaken would require
     that, so it goes to a side table instead.
     """
 
     def step(store: Store, records: DataFrame, marks: dict) -> None:
-        hot = find_hot_keys(records, ["inmate_id"])
-        placed = join_spread(records.distinct(), store.read(FEED_POSITIONS), ["inmate_id"], "left", hot)
+        hot, touched = find_hot_keys(records, ["inmate_id"]), store.about(records)
+        placed = join_spread(records.distinct(), touched.read(FEED_POSITIONS), ["inmate_id"], "left", hot)
         with staged(placed) as placed:
             fresh = placed.where("(poll_id > reached) IS NOT FALSE")
             store.commit(
                 append={
-                    CHANGE_FEED: continue_entries(fresh, store.read(CHANGE_FEED)),
+                    CHANGE_FEED: continue_entries(fresh, touched.read(CHANGE_FEED)),
                     LATE_RECORDS: placed.where("poll_id < reached"),
                 },
                 upsert={FEED_POSITIONS: fresh.groupBy("inmate_id").agg(*named(reached="max(poll_id)"))},
                 marks=marks,
             )
 
-    return into_store(read_stream(spark, source, BOOKING_RECORDS), store_root, checkpoint, step)
+    return into_store(read_stream(spark, source, BOOKING_RECORDS), store_root, checkpoint, per_delivery(step))
 
 
 def cursor_stream(
     spark: SparkSession, source: str, store_root: str, checkpoint: str, miss_limit: int = MISS_LIMIT
 ) -> DataStreamWriter:
-    """Carry each day's scan position forward. A micro-batch is one pass, named by its latest delivery."""
+    """Carry each day's scan position forward. Every delivery is one pass, even if several arrive together."""
 
     def step(store: Store, responses: DataFrame, marks: dict) -> None:
         days = scan_days(responses, store.read(SCAN_CURSOR), miss_limit)
@@ -96,7 +99,7 @@ def cursor_stream(
             positions = passes.selectExpr("day", "to_seq AS seq")
             store.commit(append={SCAN_PASSES: passes}, upsert={SCAN_CURSOR: positions}, marks=marks)
 
-    return into_store(read_stream(spark, source, RESPONSES).drop("html"), store_root, checkpoint, step)
+    return into_store(read_stream(spark, source, RESPONSES).drop("html"), store_root, checkpoint, per_delivery(step))
 
 
 def new_booking_stream(
@@ -106,12 +109,14 @@ def new_booking_stream(
     person = ["name", "date_of_birth"]
 
     def step(store: Store, intakes: DataFrame, marks: dict) -> None:
-        known = inmate.select("inmate_id").union(store.read(ANNOUNCEMENTS).select("inmate_id"))
-        unknown = first_rows(intakes).join(known, "inmate_id", "anti")
-        earlier = inmate.groupBy(*person).agg(*named(earlier_bookings="count(*)", last_booked="max(booked_date)"))
-        announced = join_spread(unknown, earlier, person, "left", find_hot_keys(intakes, person))
+        # The batch's side is staged, so Spark knows its size and, if it is small, filters `inmate` without a shuffle.
+        firsts = materialize(first_rows(intakes).join(store.about(intakes).read(ANNOUNCEMENTS), "inmate_id", "anti"))
+        unknown = materialize(firsts.join(inmate.join(firsts, "inmate_id", "semi"), "inmate_id", "anti"))
+        namesakes = inmate.join(unknown, person, "semi").groupBy(*person)
+        earlier = namesakes.agg(*named(earlier_bookings="count(*)", last_booked="max(booked_date)"))
+        announced = join_spread(unknown, earlier, person, "left")
         store.commit(append={ANNOUNCEMENTS: announced.fillna({"earlier_bookings": 0})}, marks=marks)
 
     intakes = read_stream(spark, source, BOOKING_RECORDS).where(f"origin = '{INTAKE}'")
     intakes = intakes.select("inmate_id", "poll_id", "batch_no", "statute", *person)
-    return into_store(intakes, store_root, checkpoint, step)
+    return into_store(intakes, store_root, checkpoint, per_delivery(step))

@@ -28,7 +28,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of typed records into an append-only feed of changes.
 
-    One row per history entry emitted. A record overtaken by an earlier micro-batch goes to a side table,
+    One row per history entry emitted. A record overtaken by an earlier delivery goes to a side table,
     so nothing is ever withdrawn.
     """
     store = new_store(spark, "change-feed")
@@ -44,14 +44,14 @@ def stream_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, store = open_tables(spark, data_dir), new_store(spark, "scan")
     create_store(store, tables, [SCAN_CURSOR])
-    replay(loads.cursor_stream, tables.read(RESPONSES), delivery=AS_DELIVERED, store=store)
+    replay(loads.cursor_stream, tables.read(RESPONSES).drop("html"), delivery=AS_DELIVERED, store=store)
     return store.read(loads.SCAN_PASSES)
 
 
 def stream_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce unregistered bookings the moment a stream of records first shows them.
 
-    One row per booking, from its earliest intake record in that micro-batch, with the stored bookings of
+    One row per booking, from its earliest intake record in that delivery, with the stored bookings of
     exactly the same name and birth date.
     """
     records, inmate = read_tables(spark, data_dir, BOOKING_RECORDS, INMATE)
@@ -88,6 +88,6 @@ def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per origin and one-hour window, starting every 15 minutes: requests, and those present, absent
     and failed. Late responses count in their own windows.
     """
-    store = new_store(spark, "capture-health")
-    replay(health.capture_health_stream, *read_tables(spark, data_dir, RESPONSES), delivery=AS_DELIVERED, store=store)
+    (responses,), store = read_tables(spark, data_dir, RESPONSES), new_store(spark, "capture-health")
+    replay(health.capture_health_stream, responses.drop("html"), delivery=AS_DELIVERED, store=store)
     return store.read(health.CAPTURE_HEALTH)

@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from custody_ledger.capture.responses import delivery_numbers
 from custody_ledger.sources.files import Folder
+from custody_ledger.sources.scratch import scratch_scope
 from custody_ledger.sources.store import Store
 
 # Each upsert makes a table a little costlier to read. After this many it is rewritten.
@@ -33,7 +35,8 @@ def into_store(
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, store_root)
         if batch_id != store.mark(progress):
-            step(store, batch, {progress: batch_id})
+            with scratch_scope():
+                step(store, batch, {progress: batch_id})
             if patched := store.patched(MAX_PATCHES):
                 store.consolidate(*patched)
         else:
@@ -43,6 +46,23 @@ def into_store(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
+def per_delivery(step: Step) -> Step:
+    """Run a step on each delivery of a micro-batch in turn, so that a backlog gives what prompt arrival would.
+
+    Every commit notes the micro-batch and the delivery that it finished, and a repeat goes on from there.
+    """
+
+    def in_order(store: Store, batch: DataFrame, marks: dict) -> None:
+        ((progress, batch_id),) = marks.items()
+        finished, numbers = f"{progress} delivery", delivery_numbers(batch)
+        for number in numbers:
+            if [batch_id, number] > store.mark(finished, default=[]):
+                done = {finished: [batch_id, number], **(marks if number == numbers[-1] else {})}
+                step(store, batch.where(f"batch_no = {number}"), done)
+
+    return in_order
+
+
 def _stream_id(checkpoint: Folder) -> str:
     """A name that lives with the checkpoint, since batch numbers start again with a new one."""
     if not checkpoint.exists(_STREAM_ID):

@@ -126,6 +126,35 @@ def test_after_each_delivery_in_any_order_the_store_equals_one_load(spark, store
     assert not store.read(ingest.QUARANTINE).where("reason = 'stale'").isEmpty()
 
 
+def test_a_delivery_reads_nothing_of_the_bookings_of_other_months(spark, store, tmp_path):
+    others = [f"2019-0{month}01{serial:03d}" for month in (1, 2) for serial in range(50)] + ["", "malformed"]
+    given = {
+        INMATE: [(who,) for who in others],
+        HOUSING: [(-number, who, "U01-A-1") for number, who in enumerate([BOOKING, *others])],
+    }
+    creation.create_store(store, open_tables(spark, write_tables(tmp_path / "in", given)))
+    current_state.start_current_state(store, store)
+    ingest.load_responses(store, frame(spark, RESPONSES, []))
+
+    # The other months' files are spoilt on purpose: a job that opened one would fail.
+    unrelated = [file for file in Path(store.root).glob("**/booking_month=*/*.parquet") if "2024-03" not in str(file)]
+    assert {file.parent.name.partition("=")[2] for file in unrelated} == {"2019-01", "2019-02", "other"}
+    for file in unrelated:
+        file.write_text("not Parquet")
+    delivery = frame(spark, RESPONSES, [response(1, "intake"), response(2, html=page(housing_location="B"))])
+    ingest.load_responses(store, delivery)
+    current_state.merge_deliveries(store, store.read(BOOKING_RECORDS))
+    assert ordered(store.about(delivery).read(HOUSING)) == [(0, BOOKING, "U01-A-1"), (2, BOOKING, "B")]
+    assert ordered(store.about(delivery).read(current_state.CURRENT_STATE).select("housing")) == [("B",)]
+
+
+def test_rechecks_leave_the_register_unwritten(spark, store):
+    ingest.load_responses(store, frame(spark, RESPONSES, [response(1, "intake")]))
+    folders = store.folders(INMATE.name)
+    ingest.load_responses(store, frame(spark, RESPONSES, [response(2)]))
+    assert store.folders(INMATE.name) == folders
+
+
 def test_a_displaced_change_can_come_back(spark, store):
     for poll_ids, places, expected in (((1, 4), "AB", [1, 4]), ((2,), "B", [1, 2]), ((3,), "C", [1, 2, 3, 4])):
         pages = [response(poll_id, html=page(housing_location=place)) for poll_id, place in zip(poll_ids, places)]
@@ -217,6 +246,11 @@ def test_landing_classifies_each_check_once(spark, store, tmp_path):
     assert days == {"local_day=2024-03-09", "local_day=2024-03-11"}
 
 
+def test_landing_counts_a_flood_of_copies(spark, store, sliced):
+    landing.land_responses(store, frame(spark, RESPONSES, [response(2), *[response(1)] * 300]))
+    assert ordered(landing.landed_responses(store).select("poll_id", "copies")) == [(1, 300), (2, 1)]
+
+
 def test_only_the_first_intake_registers_and_a_replay_adds_nothing(spark, store):
     rows = [record(1, weight=170), record(2, origin="intake", weight=None), record(3, origin="intake", weight=190)]
     for _ in range(2):

@@ -6,7 +6,13 @@ import re
 
 import pytest
 
+from custody_ledger.capture.relearning import read_both_ways
 from custody_ledger.catalog import named_queries
+from custody_ledger.history.changes import housing_changes
+from custody_ledger.loading import landing
+from custody_ledger.plans.discovery import gap_bounded_scan
+from custody_ledger.schemas import BOOKING_RECORDS, RESPONSES, SCAN_CURSOR
+from custody_ledger.sources.tables import open_tables
 from tests.support import settings
 
 
@@ -59,6 +65,41 @@ def test_bodies_are_not_read_where_statuses_suffice(plan, name):
     assert "html" not in plan(name)
 
 
+def test_the_log_reads_the_bodies_of_intake_pages_only(plan):
+    scans = re.findall(r"PushedFilters: .*EqualTo\(origin,(\w+)\).*\nReadSchema: (.*)", plan("poll_log"))
+    assert {origin: "html" in columns for origin, columns in scans} == {"intake": True, "recheck": False}
+
+
+def test_relearning_parses_each_page_once(spark, awkward, capsys):
+    read_both_ways(open_tables(spark, awkward).read(RESPONSES)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert steps(plan).count("ArrowEvalPython") == 1 and plan.count("pages(") == 1
+
+
+def test_landing_reads_sorts_and_shuffles_bodies_once(spark, store, awkward, capsys):
+    responses = open_tables(spark, awkward).read(RESPONSES)
+    landing.land_responses(store, responses.where("batch_no = 1"))
+    landing.unlanded(responses, landing.landed_responses(store)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert steps(plan).count("Exchange") == steps(plan).count("Sort") == len(re.findall("ReadSchema: .*html", plan)) == 1
+
+
+@pytest.mark.parametrize("table", [BOOKING_RECORDS, RESPONSES], ids=["housing_changes", "gap_bounded_scan"])
+def test_sliced_plans_scan_their_source_at_most_three_times(spark, awkward, sliced, capsys, table):
+    tables, scans = open_tables(spark, awkward), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        return batches
+
+    source = tables.read(table).mapInArrow(counted, table.ddl)
+    result = housing_changes(source) if table is BOOKING_RECORDS else gap_bounded_scan(source, tables.read(SCAN_CURSOR))
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    assert result.count() and scans.value == 3
+    assert "_slice" in plan and steps(plan).count("Exchange") <= 4
+
+
 def test_gates_reach_the_scan(plan):
     assert "EqualTo(origin,intake)" in plan("gap_bounded_scan")
     assert "Not(EqualTo(housing_location,))" in plan("housing_changes")

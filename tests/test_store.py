@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,8 +12,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from custody_ledger.schemas import RESPONSES, Table
-from custody_ledger.sources.scratch import shared_folder, staged
+from custody_ledger.schemas import HOUSING, RESPONSES, Table
+from custody_ledger.sources.scratch import materialize, scratch_scope, shared_folder, staged
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import SchemaMismatch, read_checked, read_tables
 from tests.builders import response
@@ -39,6 +40,15 @@ def test_each_kind_of_write(spark, store):
         read_tables(spark, store.root, NOTES, OTHER)
 
 
+def test_a_table_written_without_months_stays_whole_and_gains_them_when_consolidated(spark, store):
+    rows = frame(spark, HOUSING, [(1, "2024-0101001", "A"), (2, "2024-0201001", "B")])
+    store.commit(append={replace(HOUSING, by_booking=False): rows.where("poll_id = 1")})
+    store.commit(append={HOUSING: rows.where("poll_id = 2")})
+    assert store.about(rows.where("poll_id = 1")).read(HOUSING).count() == 2
+    store.consolidate(HOUSING)
+    assert (store.about(rows.where("poll_id = 1")).read(HOUSING).count(), store.read(HOUSING).count()) == (1, 2)
+
+
 def test_a_commit_that_fails_in_one_table_shows_in_none(spark, store):
     store.commit(append=notes(store, (1, "a")))
     broken = spark.range(1).selectExpr("id", "string(raise_error('disk full')) AS note")
@@ -88,6 +98,12 @@ def test_a_staged_table_lies_in_the_shared_folder_for_its_block_only(spark):
     assert not file.exists()
 
 
+def test_a_scope_removes_only_the_copies_made_inside_it(spark):
+    with scratch_scope():
+        inside = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+    assert not inside.exists() and materialize(spark.range(3)).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

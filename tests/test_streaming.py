@@ -55,38 +55,79 @@ def test_streamed_ingest_equals_one_load(spark, awkward):
     assert_same(queries.stream_ingest(spark, awkward), expected)
 
 
+BY_DELIVERY = [
+    ("stream_changes", loads.change_stream, [BOOKING_RECORDS], loads.CHANGE_FEED),
+    ("stream_cursor", loads.cursor_stream, [RESPONSES], loads.SCAN_PASSES),
+    ("stream_new_bookings", loads.new_booking_stream, [BOOKING_RECORDS], loads.ANNOUNCEMENTS),
+]
+
+
+@pytest.fixture
+def stops(spark, store, awkward, monkeypatch):
+    """Start the store's cursor, and then cut the power just before the second commit and just after its repeat."""
+    create_store(store, open_tables(spark, awkward), [SCAN_CURSOR])
+    commit, due = Store.commit, [None, "before", "after"]
+
+    def unreliable_commit(self, **writes):
+        stop = due.pop(0) if due else None
+        if stop != "before":
+            commit(self, **writes)
+        if stop:
+            raise InterruptedError("power cut")
+
+    monkeypatch.setattr(Store, "commit", unreliable_commit)
+    return due
+
+
+def drain_until_done(writer):
+    try:
+        drain(writer)
+    except StreamingQueryException as error:
+        assert "power cut" in str(error)
+        drain_until_done(writer)
+
+
+@pytest.mark.parametrize(("name", "job", "sources", "result"), BY_DELIVERY)
+def test_a_backlog_is_taken_delivery_by_delivery_even_across_stops(
+    spark, store, awkward, arrive, stops, tmp_path, name, job, sources, result
+):
+    if job is loads.new_booking_stream:
+        job = partial(job, inmate=open_tables(spark, awkward).read(INMATE))
+    backlog = arrive(*sources, read_rows(awkward, *sources))
+    drain_until_done(job(spark, backlog, store.root, str(tmp_path / "checkpoint")))
+    store.refresh()
+    assert not stops
+    assert_same(store.read(result), run_sql(awkward, plain_sql()[name]))
+
+
+def test_a_later_delivery_cannot_bridge_the_gap_of_an_earlier_one(spark, store, arrive, tmp_path):
+    probes = [response(1, "intake", inmate_id="2024-0309030"), response(2, "intake", inmate_id="2024-0309015", batch_no=2)]
+    writer = loads.cursor_stream(spark, arrive(RESPONSES, probes), store.root, str(tmp_path / "checkpoint"))
+    passes = drained(writer, store, loads.SCAN_PASSES).select("batch_no", "from_seq", "to_seq")
+    assert ordered(passes) == [(1, 0, 0), (2, 0, 15)]
+
+
+@pytest.mark.parametrize("query", [queries.stream_cursor, queries.stream_capture_health])
+def test_replays_that_need_no_bodies_get_none(spark, awkward, monkeypatch, query):
+    replayed = []
+    monkeypatch.setattr(queries, "replay", lambda job, rows, **_: replayed.extend(rows.columns))
+    query(spark, awkward)
+    assert "poll_id" in replayed and "html" not in replayed
+
+
 @pytest.mark.parametrize(
     ("name", "job", "sources", "result"),
     [
-        ("stream_changes", loads.change_stream, [BOOKING_RECORDS], loads.CHANGE_FEED),
-        ("stream_cursor", loads.cursor_stream, [RESPONSES], loads.SCAN_PASSES),
-        ("stream_new_bookings", loads.new_booking_stream, [BOOKING_RECORDS], loads.ANNOUNCEMENTS),
+        *BY_DELIVERY,
         ("stream_active", monitors.active_stream, [POLL], monitors.ACTIVE_SET),
         ("stream_priority", monitors.priority_stream, [POLL, BOND], monitors.PRIORITY_SET),
         ("stream_capture_health", health.capture_health_stream, [RESPONSES], health.CAPTURE_HEALTH),
     ],
 )
 def test_a_stop_just_before_or_after_a_commit_changes_nothing(
-    spark, store, awkward, monkeypatch, name, job, sources, result
+    spark, store, awkward, stops, monkeypatch, name, job, sources, result
 ):
-    tables, commit, stops = open_tables(spark, awkward), Store.commit, [None, "before", "after"]
-    create_store(store, tables, [SCAN_CURSOR])
-
-    def unreliable_commit(self, **writes):
-        stop = stops.pop(0) if stops else None
-        if stop != "before":
-            commit(self, **writes)
-        if stop:
-            raise InterruptedError("power cut")
-
-    def drain_until_done(writer):
-        try:
-            drain(writer)
-        except StreamingQueryException as error:
-            assert "power cut" in str(error)
-            drain_until_done(writer)
-
-    monkeypatch.setattr(Store, "commit", unreliable_commit)
+    tables = open_tables(spark, awkward)
     monkeypatch.setattr(replay, "drain", drain_until_done)
     if job is loads.new_booking_stream:
         job = partial(job, inmate=tables.read(INMATE))
