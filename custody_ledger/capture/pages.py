@@ -31,6 +31,13 @@ DEFAULT_LAYOUT: Layout = {
     "courthouse_location": (3, 2, 2),
 }
 
+# Two other layouts that the site has served: all but the charges in one row, and an extra first cell.
+ONE_ROW_LAYOUT: Layout = {
+    **{name: (1, 2, cell) for cell, name in enumerate((name for name in CELLS if name != "charges"), 1)},
+    "charges": (1, 4, 1),
+}
+EXTRA_CELL_LAYOUT: Layout = {name: (table, row, cell + (table == 1)) for name, (table, row, cell) in DEFAULT_LAYOUT.items()}
+
 
 def spread_for_parsing(responses: DataFrame) -> DataFrame:
     """Give every core some pages when the files are too few to do so.

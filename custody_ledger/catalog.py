@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("capture", "history", "loading", "plans", "reports", "linkage", "models", "streaming")
+AREAS = ("capture", "history", "loading", "plans", "reports", "linkage", "models", "streaming", "sharing")
 
 
 def named_queries() -> dict[str, Query]:

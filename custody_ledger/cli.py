@@ -29,6 +29,7 @@ from custody_ledger.models import bond_amount, change_likelihood, intake_volume,
 from custody_ledger.plans import backfill, discovery, sweep
 from custody_ledger.schemas import BOND, BOOKING_RECORDS, CHARGES, INMATE, POLL, RESPONSES, SCAN_CURSOR, STORE_TABLES
 from custody_ledger.session import build_session
+from custody_ledger.sharing import database, release, retention
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import open_tables, read_checked
 from custody_ledger.streaming import health, loads, monitors
@@ -68,6 +69,10 @@ OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "an ISO time with its zone; by default the latest check"},
     "miss_limit": {"type": int, "help": "the number of missing serials in a row that ends a scan"},
     "target": {"help": "the store to write to"},
+    "keys": {"help": "the private store for the table from pseudonyms to ids"},
+    "secret_file": {"type": Path, "help": "a file of at least 16 secret bytes"},
+    "smallest_group": {"type": int, "help": "combinations of traits that fewer bookings share are blanked"},
+    "hours": {"type": int, "help": "how long a booking is kept after its last check found it gone"},
     "source": {"help": "the folder in which Parquet files arrive"},
     "bonds": {"help": "the folder in which bond rows arrive"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
@@ -168,6 +173,25 @@ def export_timelines(store: Store, target: str) -> None:
     export.export_timelines(Store(store.spark, target), store.read(INMATE), store.read(POLL), stored_entries(store))
 
 
+def export_database(store: Store, target: str) -> None:
+    """Write the seven tables as CSV files with consecutively numbered checks."""
+    if not database.export_database(store, Store(store.spark, target)):
+        raise SystemExit("The export is written, but its checks do not fit 32-bit columns.")
+
+
+def release_for_research(
+    store: Store, target: str, keys: str, secret_file: Path, smallest_group: int = release.SMALLEST_GROUP
+) -> None:
+    """Write the bookings under pseudonyms, and apart from them the key table."""
+    outputs = Store(store.spark, target), Store(store.spark, keys)
+    release.write_release(store, *outputs, secret_file.read_bytes(), smallest_group)
+
+
+def purge_expired(store: Store, target: str, hours: int = retention.RETENTION_HOURS) -> None:
+    """Write a new store without the bookings of people who left long ago."""
+    retention.purge_expired(store, Store(store.spark, target), hours)
+
+
 def list_rejected(store: Store, responses: str, layout: Layout = DEFAULT_LAYOUT) -> None:
     """Write the failed requests and unreadable pages with their bodies and reasons."""
     checks.write_rejected_pages(store, _responses(store, responses), layout)
@@ -256,6 +280,9 @@ JOBS = (
     update_current_state,
     compact_histories,
     export_timelines,
+    export_database,
+    release_for_research,
+    purge_expired,
     list_rejected,
     draw_audit_sample,
     relearn_layouts,

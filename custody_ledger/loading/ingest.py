@@ -24,7 +24,7 @@ from custody_ledger.schemas import BOOKING_RECORDS, HISTORY_TABLES, INMATE, POLL
 from custody_ledger.sources.scratch import scratch_scope, staged
 from custody_ledger.sources.store import Store
 
-QUARANTINE = Table("quarantine", {**RESPONSES.columns, "reason": "string"})
+QUARANTINE = Table("quarantine", {**RESPONSES.columns, "reason": "string"}, key=("poll_id",))
 
 _HORIZON = "horizon"
 _DELIVERIES = "deliveries"
@@ -57,8 +57,13 @@ def load_responses(
     _load_checks(store, read_checks(responses, layout, horizon), responses, {_HORIZON: horizon, **(marks or {})})
 
 
-def _load_checks(store: Store, checks: DataFrame, poll_ids: DataFrame, marks: Mapping[str, Any]) -> None:
-    """Commit what ``checks`` add. ``poll_ids`` is any table with their ``poll_id`` that is cheap to read."""
+def _load_checks(
+    store: Store, checks: DataFrame, poll_ids: DataFrame, marks: Mapping[str, Any], release: bool = False
+) -> None:
+    """Commit what ``checks`` add. ``poll_ids`` is any table with their ``poll_id`` that is cheap to read.
+
+    With ``release``, the checks that are now readable leave the quarantine in the same commit.
+    """
     overlap = from_lowest_check(poll_ids) if store.has_mark(_HORIZON) else "false"
     recent = {table: store.read(table).where(overlap) for table in _ROWS_PER_CHECK}
     with scratch_scope(), staged(_flag_loaded(checks, recent)) as checks:
@@ -71,10 +76,13 @@ def _load_checks(store: Store, checks: DataFrame, poll_ids: DataFrame, marks: Ma
         ):
             withdrawn = entries.where("withdrawn")
             corrected = {label for (label,) in withdrawn.select("history").distinct().collect()}
+            withdrawals = split_entries(withdrawn, [history for history in HISTORIES if history.label in corrected])
+            if release:
+                withdrawals[QUARANTINE] = checks.where("in_quarantine AND reason IS NULL")
             store.commit(
                 append={**fresh, **split_entries(entries.where("NOT withdrawn"))},
                 upsert=registered,
-                withdraw=split_entries(withdrawn, [history for history in HISTORIES if history.label in corrected]),
+                withdraw=withdrawals,
                 marks=marks,
             )
 
@@ -83,6 +91,8 @@ def _flag_loaded(checks: DataFrame, recent: Mapping[Table, DataFrame]) -> DataFr
     """Add ``in_<table>`` for each table: whether it already has its row of the check."""
     held = union_all(rows.selectExpr("poll_id", f"'{table.name}' AS holder") for table, rows in recent.items())
     flags = {f"in_{table.name}": f"any(holder = '{table.name}')" for table in recent}
+    # A page that was recovered does not return to the quarantine when it is delivered again.
+    flags[f"in_{QUARANTINE.name}"] += f" OR any(holder = '{BOOKING_RECORDS.name}')"
     return checks.join(held.groupBy("poll_id").agg(*named(**flags)), "poll_id", "left").fillna(False, list(flags))
 
 
@@ -109,12 +119,15 @@ def load_deliveries(store: Store, responses: DataFrame, layout: Layout = DEFAULT
         load_delivery(store, responses, batch_no, layout)
 
 
-def reload_quarantine(store: Store, layout: Layout) -> None:
-    """Try the unreadable pages again with another layout. Those that pass take their place in order.
+def reload_quarantine(store: Store, *layouts: Layout) -> None:
+    """Try the unreadable pages with each other layout in turn.
 
-    The quarantine itself is a log and keeps their rows.
+    Those that pass take their place in order and leave the quarantine. The rest stay, with body and reason.
     """
-    load_responses(store, store.read(QUARANTINE).where("http_status < 400").drop("reason"), layout)
+    horizon = load_horizon(store)
+    for layout in layouts:
+        pages = store.read(QUARANTINE).where("http_status < 400").drop("reason")
+        _load_checks(store, read_checks(pages, layout, horizon), pages, {_HORIZON: horizon}, release=True)
 
 
 def load_recovered(store: Store) -> None:
@@ -124,7 +137,7 @@ def load_recovered(store: Store) -> None:
         "recovered" if horizon is None else f"recovered AND poll_id > {horizon}"
     )
     checks = recovered.drop("reason").select("*", *named(reason="string(NULL)", html="string(NULL)"))
-    _load_checks(store, checks, recovered, {_HORIZON: horizon})
+    _load_checks(store, checks, recovered, {_HORIZON: horizon}, release=True)
 
 
 def rebuild_store(store: Store, archive: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> None:

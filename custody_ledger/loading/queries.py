@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custody_ledger.capture.pages import EXTRA_CELL_LAYOUT, ONE_ROW_LAYOUT
 from custody_ledger.capture.relearning import read_both_ways, relearn_from_checks
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.loading import creation, current_state, cycle, ingest, landing, receipts, records
@@ -106,6 +107,19 @@ def recovered_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.added_rows(store, start)
 
 
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what a rebuilt store gains and loses when its quarantine is read again under two other layouts.
+
+    One row per row of the seven tables that was inserted or deleted, with its values and whether its own
+    page was ``recovered``; a booking is listed under the check that registered it.
+    """
+    store = new_store(spark, "store")
+    ingest.rebuild_store(store, *read_tables(spark, data_dir, RESPONSES))
+    before = Store(spark, store.root)
+    ingest.reload_quarantine(store, ONE_ROW_LAYOUT, EXTRA_CELL_LAYOUT)
+    return receipts.corrected_rows(before, store)
+
+
 def load_and_plan_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a load of both programs on a copy of the store and then plan the sweep that follows.
 

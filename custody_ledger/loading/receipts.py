@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from custody_ledger.functions.sql import named, union_all
-from custody_ledger.history.entries import HISTORIES, stored_entries
+from custody_ledger.history.entries import ENTRY_VALUES, HISTORIES, stored_entries, table_name
+from custody_ledger.loading.ingest import QUARANTINE
 from custody_ledger.loading.records import REGISTRATIONS
 from custody_ledger.operators.skew import find_hot_keys, join_spread
 from custody_ledger.schemas import INMATE, POLL, STORE_TABLES, Table
@@ -39,6 +40,23 @@ def added_rows(store: Store, since: int) -> DataFrame:
     )
 
 
+def corrected_rows(before: Store, after: Store) -> DataFrame:
+    """The rows that only one of two versions of a store holds, and whether their check left the quarantine."""
+
+    def held(store: Store, action: str) -> DataFrame:
+        rows = stored_entries(store).select(table_name(), "poll_id", "inmate_id", *ENTRY_VALUES)
+        for name, table in ((INMATE.name, REGISTRATIONS), (POLL.name, POLL)):
+            keys = store.read(table).selectExpr(f"'{name}' AS table_name", "poll_id", "inmate_id")
+            rows = rows.unionByName(keys, allowMissingColumns=True)
+        row = f"struct('{action}' AS action, inmate_id, {', '.join(ENTRY_VALUES)}) AS row"
+        return rows.selectExpr("table_name", "poll_id", row)
+
+    both = held(before, "delete").union(held(after, "insert")).groupBy("table_name", "poll_id")
+    changed = both.agg(*named(versions="count(*)", row="first(row)")).where("versions = 1")
+    released = before.read(QUARANTINE).join(after.read(QUARANTINE), "poll_id", "anti").selectExpr("poll_id", "true AS recovered")
+    return changed.join(released, "poll_id", "left").fillna(False).select("table_name", "poll_id", "row.*", "recovered")
+
+
 def added_checks(store: Store, since: int) -> DataFrame:
     """Each check logged after the version ``since``, with the histories it added to and under which id."""
     added = store.since(since)

@@ -16,6 +16,7 @@ from custody_ledger.operators.timeline import previous
 from custody_ledger.sources.scratch import materialize
 
 _FIRST_AMOUNT = "min_by(amount, poll_id) FILTER (WHERE amount IS NOT NULL)"
+_DENIED_AT_FIRST = f"min_by(status <=> '{NO_BOND}', poll_id)"
 
 
 def bond_trajectories(bond: DataFrame) -> DataFrame:
@@ -36,9 +37,7 @@ def bond_trajectories(bond: DataFrame) -> DataFrame:
 
 def bond_by_statute(charges: DataFrame, bond: DataFrame) -> DataFrame:
     """Per first statute, how often bond was denied at first, and the quartiles of the first amounts."""
-    bonds = bond.groupBy("inmate_id").agg(
-        *named(amount=_FIRST_AMOUNT, denied=f"min_by(status <=> '{NO_BOND}', poll_id)")
-    )
+    bonds = bond.groupBy("inmate_id").agg(*named(amount=_FIRST_AMOUNT, denied=_DENIED_AT_FIRST))
     bookings = materialize(first_rows(charges).join(bonds, "inmate_id", "left").select("statute", "amount", "denied"))
     totals = bookings.groupBy("statute").agg(
         *named(
@@ -52,6 +51,37 @@ def bond_by_statute(charges: DataFrame, bond: DataFrame) -> DataFrame:
     return totals.join(quartiles, "statute", "left")
 
 
+def bond_disparity(inmate: DataFrame, charges: DataFrame, bond: DataFrame) -> DataFrame:
+    """Per race and sex, denials and first amounts against what is usual for the same first statutes.
+
+    Bookings are first reduced to the moments of their log amounts per group and statute, so that a common
+    statute is never joined back to its bookings.
+    """
+    bonds = bond.groupBy("inmate_id").agg(
+        *named(log_amount="ln(min_by(amount, poll_id) FILTER (WHERE amount > 0))", denied=_DENIED_AT_FIRST)
+    )
+    bookings = inmate.join(first_rows(charges), "inmate_id").join(bonds, "inmate_id")
+    groups = named(race="if(race <> '', race, 'unknown')", sex="if(sex <> '', sex, 'unknown')")
+    cells = bookings.groupBy("statute", *groups).agg(
+        *named(size="count(*)", denials="count_if(denied)", n="count(log_amount)"),
+        *named(mean="avg(log_amount)", variance="var_pop(log_amount)"),
+    )
+    statute = "OVER (PARTITION BY statute)"
+    compared = cells.selectExpr(
+        "*",
+        f"size * sum(denials) {statute} / sum(size) {statute} AS expected",
+        f"mean - try_divide(sum(n * mean) {statute}, sum(n) {statute}) AS gap",
+    )
+    mean_gap = "try_divide(sum(n * gap), sum(n))"
+    squares = f"greatest(sum(n * (variance + gap * gap)) - sum(n) * pow({mean_gap}, 2), 0)"
+    margin = f"CASE WHEN sum(n) > 1 THEN 1.96 * sqrt({squares} / (sum(n) - 1) / sum(n)) END"
+    return compared.groupBy("race", "sex").agg(
+        *named(bookings="sum(size)", denied="sum(denials)", expected_denied="sum(expected)", with_amount="sum(n)"),
+        *named(amount_ratio=f"exp({mean_gap})"),
+        *named(ratio_low=f"exp({mean_gap} - {margin})", ratio_high=f"exp({mean_gap} + {margin})"),
+    )
+
+
 def held_on_low_bond(
     poll: DataFrame, bond: DataFrame, charges: DataFrame, ceiling: int = 5000, top: int = 10
 ) -> DataFrame:

@@ -64,6 +64,15 @@ def bond_by_statute(spark: SparkSession, data_dir: str) -> DataFrame:
     return bonds.bond_by_statute(*read_tables(spark, data_dir, CHARGES, BOND))
 
 
+def bond_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare bond denials and first amounts between race and sex groups, allowing for their charges.
+
+    One row per group: its denials beside those expected from its statutes, and the geometric mean of its
+    amounts relative to each statute's, with a 95% interval. Nothing but the first statute is allowed for.
+    """
+    return bonds.bond_disparity(*read_tables(spark, data_dir, INMATE, CHARGES, BOND))
+
+
 def held_on_low_bond(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the people who stay in custody on a bond of 5,000 or less.
 

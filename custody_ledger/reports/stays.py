@@ -13,7 +13,7 @@ from custody_ledger.history.presence import active_bookings, check_summary
 from custody_ledger.history.state import first_rows
 from custody_ledger.operators.timeline import overall
 
-_DIMENSIONS = ("month", "race", "sex", "age_band")
+DIMENSIONS = ("month", "race", "sex", "age_band")
 
 
 def custody_stays(poll: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def stay_survival_curve(poll: DataFrame, bond: DataFrame) -> DataFrame:
     return ends.select("bond_class", "days", *at_risk, "departed", "censored").withColumn("survival", survival)
 
 
-def booking_demographics_cube(inmate: DataFrame, poll: DataFrame) -> DataFrame:
-    """Bookings, and those still held, by month, race, sex and decade of age, with every subtotal."""
+def booking_dimensions(inmate: DataFrame) -> DataFrame:
+    """Each booking's month, race, sex and decade of age; what its row does not tell is ``unknown``."""
     birthday_to_come = "100 * month(booked_date) + day(booked_date) < 100 * month(date_of_birth) + day(date_of_birth)"
     age = f"year(booked_date) - year(date_of_birth) - int({birthday_to_come})"
     dimensions = named(
@@ -76,10 +76,15 @@ def booking_demographics_cube(inmate: DataFrame, poll: DataFrame) -> DataFrame:
         sex="if(sex <> '', sex, 'unknown')",
         age_band=f"if(date_of_birth <= booked_date, string(({age}) div 10 * 10), 'unknown')",
     )
-    bookings = inmate.select("inmate_id", *dimensions).join(active_bookings(poll), "inmate_id", "left")
+    return inmate.select("inmate_id", *dimensions)
+
+
+def booking_demographics_cube(inmate: DataFrame, poll: DataFrame) -> DataFrame:
+    """Bookings, and those still held, by month, race, sex and decade of age, with every subtotal."""
+    bookings = booking_dimensions(inmate).join(active_bookings(poll), "inmate_id", "left")
     # The sixteenfold expansion is applied to the finest counts, not to the bookings.
-    finest = bookings.groupBy(*_DIMENSIONS).agg(*named(bookings="count(*)", still_held="count(checks)"))
-    cube = finest.cube(*_DIMENSIONS).agg(
+    finest = bookings.groupBy(*DIMENSIONS).agg(*named(bookings="count(*)", still_held="count(checks)"))
+    cube = finest.cube(*DIMENSIONS).agg(
         *named(rolled_up="int(grouping_id())", bookings="sum(bookings)", still_held="sum(still_held)")
     )
-    return cube.fillna("all").select("rolled_up", *_DIMENSIONS, "bookings", "still_held")
+    return cube.fillna("all").select("rolled_up", *DIMENSIONS, "bookings", "still_held")

@@ -26,8 +26,12 @@ from custody_ledger.sources.files import Folder
 COMMITS = "_commits"
 MONTH = "booking_month"
 
-# JSON would otherwise cut instants to milliseconds and write them in the session's zone.
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
+# Text formats would otherwise cut instants to milliseconds and write them in the session's zone.
+_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"parquet": {}, "json": _INSTANTS, "csv": _INSTANTS | _CSV}
+# Unless some text that never occurs is named as null, the reader takes two quotes for null too.
+_READ_OPTIONS = _WRITE_OPTIONS | {"csv": _INSTANTS | _CSV | {"multiLine": True, "nullValue": uuid.uuid4().hex}}
 
 Writes = Mapping[Table, DataFrame]
 
@@ -186,7 +190,7 @@ class Store:
         base, by_month = f"{self.root}/{table.name}", self._state["tables"][table.name].get(MONTH)
         schema = f"{table.ddl}, commit bigint, attempt string" + (f", {MONTH} string" if by_month else "")
         paths = [f"{base}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, table.format, schema, basePath=base, **_FORMAT_OPTIONS[table.format])
+        rows = self.spark.read.load(paths, table.format, schema, basePath=base, **_READ_OPTIONS[table.format])
         return rows.where(self._bookings) if by_month and self._bookings is not None else rows
 
     def _write(self, table: Table, rows: DataFrame, folder: str, by_month: bool) -> None:
@@ -196,4 +200,4 @@ class Store:
             rows = rows.withColumn(MONTH, booking_month("inmate_id")).hint("rebalance", MONTH)
             rows = rows.sortWithinPartitions(MONTH, "inmate_id")
         path, partitions = f"{self.root}/{table.name}/{folder}", [MONTH] if by_month else list(table.partition_by)
-        rows.write.save(path, table.format, partitionBy=partitions, **_FORMAT_OPTIONS[table.format])
+        rows.write.save(path, table.format, partitionBy=partitions, **_WRITE_OPTIONS[table.format])

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from custody_ledger.capture.pages import DEFAULT_LAYOUT
+from custody_ledger.capture.pages import DEFAULT_LAYOUT, EXTRA_CELL_LAYOUT
 from custody_ledger.catalog import plain_sql
 from custody_ledger.loading import creation, current_state, cycle, ingest, landing, queries, records
 from custody_ledger.plans.sweep import WORKLIST
@@ -18,7 +18,7 @@ from custody_ledger.sources.files import Folder
 from custody_ledger.sources.store import Store
 from custody_ledger.sources.tables import open_tables
 from tests import brute_force
-from tests.builders import BOOKING, START, page, page_tables, record, response
+from tests.builders import BOOKING, CELL_TEXTS, START, page, page_tables, record, response
 from tests.support import assert_same, frame, ordered, read_rows, run_sql, utc, write_tables
 
 
@@ -203,6 +203,29 @@ def test_quarantined_pages_take_their_place_once_the_layout_is_fixed(spark, stor
         records.append_histories(store, frame(spark, BOOKING_RECORDS, [record(4)]))
 
 
+def test_a_reload_releases_what_it_recovers_and_lists_what_changes(spark, store, tmp_path):
+    cells = {**CELL_TEXTS, "housing_location": "B"}
+    charges = cells.pop("charges")
+    one_row = f"<table><tr><tr><td>{'<td>'.join(cells.values())}<tr><tr><td>{charges}</table>"
+    extra_cell = page().replace("<td>", "<td>Photo</td><td>", 1)
+    bodies = [page(), one_row, page(housing_location="B"), extra_cell, "<table><tr><td"]
+    rows = [response(k, "intake" if k == 4 else "recheck", html=body) for k, body in enumerate(bodies, 1)]
+    changed = queries.quarantine_reload(spark, write_tables(tmp_path / "in", {RESPONSES: rows}))
+    assert ordered(changed.select("table_name", "poll_id", "action", "value", "recovered")) == [
+        ("inmate", 4, "insert", None, True),
+        ("inmate_housing", 2, "insert", "B", True),
+        ("inmate_housing", 3, "delete", "B", False),
+        ("inmate_housing", 4, "insert", "U01-A-1", True),
+        ("poll", 4, "insert", None, True),
+    ]
+    for _ in range(2):
+        ingest.load_responses(store, frame(spark, RESPONSES, rows[3:]))
+        assert store.read(ingest.QUARANTINE).count() == 2 - store.read(INMATE).count()
+        ingest.reload_quarantine(store, EXTRA_CELL_LAYOUT)
+        assert ordered(store.read(ingest.QUARANTINE).select("poll_id", "html", "reason")) == [(5, bodies[4], "cells")]
+    assert contents(store) == by_name(brute_force.load([response(4, "intake"), rows[4]]))
+
+
 def test_creating_a_store_leaves_existing_tables_alone(spark, store, awkward):
     store.commit(append={POLL: frame(spark, POLL, [(1, BOOKING, 200, START)])})
     for _ in range(2):

@@ -250,6 +250,19 @@ REPORTS = [
         },
         [("S", 2, 1, 2, LOW + HIGH, 3000.0, 5000.0, 7000.0), ("s", 1, 0, 0, None, None, None, None)],
     ),
+    Case(
+        "bond_disparity",
+        {
+            INMATE: [("a", None, None, "R", "F"), ("b", None, None, "", None), ("c", None, None, "R", "M"), ("d",)],
+            CHARGES: log(*((who, "S", None) for who in "abcd")),
+            BOND: log(("a", Decimal(0), None), ("a", LOW, None), ("b", HIGH, None), ("c", None, NO_BOND)),
+        },
+        [
+            ("R", "F", 1, 0, 1 / 3, 1, 1 / 3, None, None),
+            ("R", "M", 1, 1, 1 / 3, 0, None, None, None),
+            ("unknown", "unknown", 1, 0, 1 / 3, 1, 3.0, None, None),
+        ],
+    ),
     Case(
         "held_on_low_bond",
         {
