@@ -27,7 +27,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def row_key() -> Column:
     """Tells rows apart by id and text, and orders them by id, nulls last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    # With nullable fields the type equals that of a stored copy, so a join with one keeps the partitioning.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -66,27 +66,45 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's first ``place`` and its ``buckets``, and a ``node`` that is lower the more it repeats.
 
-    Each permutation turns the circle of hash values to start at an anchor, so its minimum is the first hash
-    after that anchor. Sorting the anchors in among a line's hashes finds all the minima at once. Lines are signed
-    where they are read, and no text is shuffled.
+    Lines are signed where they are read, and no text is shuffled.
     """
     count = similarity.bands * similarity.band_rows
-    anchors = [((2 * k + 1) << 63) // count - (1 << 63) for k in range(count)]
-    minima = [f"ring[int(array_position(merged, {anchor}L) - {k + 1}) % size(ring)]" for k, anchor in enumerate(anchors)]
-    # In a short line neighbouring anchors find the same shingle, so they go to different bands.
+    bits = count.bit_length()
+    minima = [f"coalesce(get(minima, {(k << bits) // count}), minima[0])" for k in range(count)]
+    # In a short line neighbouring bins hold the same shingle, so they go to different bands.
     random.Random(1).shuffle(minima)
     buckets = (f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands))
 
-    lines = docs.select(row_key().alias("row"), "text").selectExpr("row", r"posexplode(split(text, '\n')) AS (position, line)")
-    hashed = lines.where(F.col("line").rlike(WORD)).withColumn("ring", F.sort_array(similarity.shingles("line")))
-    merged = hashed.withColumn("merged", F.sort_array(F.concat("ring", F.lit(anchors))))
-    signed = merged.selectExpr(
+    rows = docs.select(row_key().alias("row"), F.split("text", "\n").alias("lines"))
+    lines = rows.select("row", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").rlike(WORD))
+    # The sort is a column of its own, since inside a lambda it would be interpreted.
+    hashed = lines.withColumn("hashes", F.sort_array(similarity.shingles("line")))
+    signed = hashed.withColumn("minima", _bin_minima(F.col("hashes"), bits)).selectExpr(
         "xxhash64(line) AS line_hash", "struct(row, position) AS place", f"array({', '.join(buckets)}) AS buckets"
     )
     distinct = signed.groupBy("line_hash").agg(F.min(F.struct("place", "buckets")).alias("first"), F.count("*").alias("n"))
     return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")
 
 
+def _bin_minima(ordered: Column, bits: int) -> Column:
+    """One-permutation MinHash: the least of the sorted hashes in each of the bins that their top bits define.
+
+    An empty bin takes the next bin's minimum (Shrivastava and Li, 2014). The array ends at the last filled bin.
+    """
+
+    def bin_of(value: Column) -> Column:
+        return F.shiftright(value, 64 - bits)
+
+    def filled(minima: Column) -> Column:
+        def bins_taken(value: Column, k: Column) -> Column:
+            return bin_of(value) - F.coalesce(bin_of(F.get(minima, k - 1)), F.lit(-1 - 2 ** (bits - 1)))
+
+        return F.flatten(F.transform(minima, lambda value, k: F.array_repeat(value, bins_taken(value, k).cast("int"))))
+
+    firsts = F.filter(ordered, lambda value, k: ~bin_of(value.bitwiseXOR(F.get(ordered, k - 1))).eqNullSafe(0))
+    return let(firsts, filled)
+
+
 def _bucket_members(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """The lines of every bucket that has several, with its ``pivot`` and the number of its ``lanes``."""
     entries = lines.select("node", F.explode_outer("buckets").alias("bucket"))

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custody_ledger.sources.scratch import temporary_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # A written table survives the loss of any executor, so the shuffle files behind it can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM never compiles a longer method; with this limit Spark generates several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 class Workspace:
@@ -27,12 +32,9 @@ class Workspace:
         self.folder.__exit__(*error)
 
     def table(self, rows: DataFrame, compression: str = "snappy") -> DataFrame:
-        """Compute ``rows`` now and read them back.
-
-        The copy survives the loss of any executor, so the shuffle files behind it are released at once.
-        """
+        """Compute ``rows`` now and read them back."""
         path = f"{self.folder.location}/{next(self._numbers)}"
-        with _releasing_shuffles(rows.sparkSession):
+        with _write_settings(rows.sparkSession):
             rows.write.parquet(path, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -45,10 +47,12 @@ def lasting_table(rows: DataFrame, compression: str = "snappy") -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
     try:
+        for name, value in _WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
