@@ -121,7 +121,8 @@ def collect_models(masses: DataFrame, order: int, max_grams: int = MAX_MODEL_GRA
     with Workspace(masses.sparkSession) as workspace:
         masses = workspace.table(masses.withColumn("grade", F.floor(4 * F.log2("occurrences"))))
         sizes = masses.groupBy("label", "grade").count()
-        sizes = workspace.table(sizes.withColumn("count", F.expr("sum(count) OVER (PARTITION BY label ORDER BY -grade)")))
+        so_far = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("grade")))
+        sizes = workspace.table(sizes.withColumn("count", so_far))
         fitting = sizes.where(F.col("count") * sizes.select("label").distinct().count() <= max_grams)
         kept = masses.join(F.broadcast(fitting), ["label", "grade"], "semi").select("label", "gram", "mass").toArrow()
     models = {}

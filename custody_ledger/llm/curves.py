@@ -34,7 +34,8 @@ class Curves:
     def keys(self, vectors: np.ndarray, is_query: np.ndarray) -> np.ndarray:
         """The position of each vector, by row, along each curve."""
         points, bits = _on_sphere(vectors, is_query, self.largest_norm), KEY_BITS // self.axes.shape[2]
-        cells = (((points @ axes + origin) * 2**bits).clip(0, 2**bits - 1) for axes, origin in zip(self.axes, self.origins))
+        in_cubes = (points @ axes + origin for axes, origin in zip(self.axes, self.origins))
+        cells = ((places * 2**bits).clip(0, 2**bits - 1) for places in in_cubes)
         return np.column_stack([hilbert_index(grid.astype(np.int64), bits) for grid in cells])
 
 

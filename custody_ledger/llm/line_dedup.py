@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custody_ledger.functions.sql import named
 from custody_ledger.llm.columns import WORD, first_per_key, let, metadata_order, row_key, unused_name, with_fields
 from custody_ledger.llm.staging import Workspace, lasting_table
 from custody_ledger.llm.union_find import find_roots
@@ -82,7 +83,7 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     signed = hashed.withColumn("minima", _bin_minima(F.col("hashes"), bits)).selectExpr(
         "xxhash64(line) AS line_hash", "struct(row, position) AS place", f"array({', '.join(buckets)}) AS buckets"
     )
-    distinct = signed.groupBy("line_hash").agg(F.min(F.struct("place", "buckets")).alias("first"), F.count("*").alias("n"))
+    distinct = signed.groupBy("line_hash").agg(*named(first="min(struct(place, buckets))", n="count(*)"))
     return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")
 
 
@@ -128,7 +129,7 @@ def _links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, wor
     hubs = stars.groupBy("a").agg(F.min("b")).toDF("node", "hub")
     grouped = spokes.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
     sizes = grouped.groupBy("bucket", "hub").count().groupBy("bucket")
-    divided = sizes.agg(F.max(F.struct("count", "hub"))["hub"].alias("main"), F.count("*").alias("hubs")).where("hubs > 1")
+    divided = sizes.agg(*named(main="max(struct(count, hub)).hub", hubs="count(*)")).where("hubs > 1")
     unsettled = workspace.table(grouped.join(workspace.table(divided), "bucket"))
     sketched = workspace.table(unsettled.join(_sketches(texts.join(unsettled, "node", "semi"), similarity), "node"))
     return stars.unionByName(_verified(_pairs_across_hubs(sketched, similarity.threshold), texts, similarity))
@@ -182,7 +183,8 @@ def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
         def with_blanks(blank: Column) -> Column:
             text = F.array_join(F.transform(F.sort_array(F.concat(staying, blank)), lambda k: lines[k]), "\n")
             counted = F.coalesce(F.array_size(lines) - F.array_size(blank), F.lit(0)).cast("long")
-            return F.struct(text.alias("text"), counted.alias("n_lines"), (counted - F.size(staying)).alias("n_removed_lines"))
+            removed = counted - F.size(staying)
+            return F.struct(text.alias("text"), counted.alias("n_lines"), removed.alias("n_removed_lines"))
 
         return let(F.array_compact(F.transform(lines, lambda line, k: F.when(~line.rlike(WORD), k))), with_blanks)
 

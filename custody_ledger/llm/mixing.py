@@ -1,4 +1,4 @@
-"""Mixing a corpus to target domain weights when documents belong to domains only by degrees. No Python runs on executors.
+"""Mixing a corpus to target weights when documents belong to domains by degrees, with Spark functions only.
 
 A naive Bayes classifier, learned from a labelled table, gives each document posteriors ``p`` over the domains.
 A document with ``t`` tokens that is drawn at rate ``r`` is expected to add ``r * t * p[d]`` tokens to domain
@@ -122,7 +122,8 @@ def _memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     scale = EVIDENCE_WORDS / F.greatest(mass, repeats * EVIDENCE_WORDS)
     logs = [F.sum(F.coalesce(F.col("logs")[k], F.lit(0.0))) * scale for k in range(len(classifier.domains))]
     scored = tokens.join(F.broadcast(classifier.likelihoods), "bucket", "left").groupBy("row")
-    scored = scored.agg(mass.alias("mass"), repeats.alias("repeats"), F.array(*logs).cast("array<double>").alias("logs"))
+    logs = F.array(*logs).cast("array<double>")
+    scored = scored.agg(mass.alias("mass"), repeats.alias("repeats"), logs.alias("logs"))
     odds = F.transform("logs", lambda value: F.exp(value - F.array_max("logs")))
     posteriors = let(odds, lambda all_odds: F.transform(all_odds, lambda own: own / _total(all_odds)))
     return scored.select("row", "mass", F.expr("mass DIV repeats AS n_tokens"), posteriors.alias("posteriors"))

@@ -32,7 +32,7 @@ _STRIP_ROWS = 128
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, curves: int = 8, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """For each ``query_id`` the ``k`` nearest ``vec_id`` found, with ``rank`` from 1, exact ``score`` and the ``window``.
+    """Each ``query_id``'s ``k`` nearest ``vec_id`` found, with ``rank`` from 1, exact ``score`` and the ``window``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id,
     finds all others if there are no more than ``k``, and ties go to the smaller id. Rows take no part if
@@ -83,7 +83,8 @@ def _points(vectors: DataFrame, queries: DataFrame) -> DataFrame:
 def _extent(points: DataFrame) -> tuple[int, int, float]:
     """The number of vectors, the most components of any point and the largest norm of a vector."""
     norm = "sqrt(aggregate(vector, 0D, (total, value) -> total + double(value) * value))"
-    return points.selectExpr("count_if(NOT is_query)", "coalesce(max(size(vector)), 1)", f"max(if(is_query, 0, {norm}))").first()
+    measures = ("count_if(NOT is_query)", "coalesce(max(size(vector)), 1)", f"max(if(is_query, 0, {norm}))")
+    return points.selectExpr(*measures).first()
 
 
 def _sample(points: DataFrame, rows: int, seed: int = 0) -> pa.Table:

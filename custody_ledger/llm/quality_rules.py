@@ -125,11 +125,13 @@ def _repeat_words(tokens: Column, width: int = 3) -> Column:
     """How many words lie in a window that occurs twice or more. Sorting puts equal windows side by side."""
 
     def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(tokens[start + k] for k in range(width))).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", *(tokens[start + k] for k in range(width)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return (one["text"] == F.get(windows, place - 1)["text"]) | (one["text"] == F.get(windows, place + 1)["text"])
+            before, after = (F.get(windows, place + step)["text"] for step in (-1, 1))
+            return (one["text"] == before) | (one["text"] == after)
 
         spans = F.transform(F.filter(windows, has_twin), lambda one: F.sequence(one["start"], one["start"] + width - 1))
         return F.size(F.array_distinct(F.flatten(spans)))

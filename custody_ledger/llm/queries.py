@@ -25,7 +25,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, whether the quality rules keep it, and why not."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

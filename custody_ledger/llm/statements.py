@@ -34,7 +34,7 @@ WITH parts AS (
         CASE WHEN n_symbols / per_word > 0.1 THEN 'symbols_per_word' END,
         CASE WHEN len(regexp_extract_all(body, '\p{{Lu}}')) / per_char > 0.4 THEN 'capital_share' END,
         CASE WHEN length(regexp_replace(body, '\PL', '', 'g')) / per_char < 0.6 THEN 'letter_share' END,
-        CASE WHEN len(list_filter(words, lambda word: list_contains({sorted(STOP_WORDS)}, lower(word)))) / per_word < 0.02
+        CASE WHEN len(list_filter(words, lambda word: lower(word) IN {sorted(STOP_WORDS)})) / per_word < 0.02
             THEN 'stop_word_share' END,
         CASE WHEN n_dup_lines / per_line > 0.5 THEN 'duplicate_line_share' END,
         CASE WHEN len(list_filter(lines, lambda line: regexp_matches(line, '^\s*[-*•◦▪]\s'))) / per_line > 0.9

@@ -102,7 +102,7 @@ class _WordEncoder(_Encoder):
             and not splitter["add_prefix_space"]
             and not any(definition["model"].get(affix) for affix in ("end_of_word_suffix", "continuing_subword_prefix"))
             and all(
-                re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII) and not token["rstrip"] and not token["lstrip"]
+                re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
                 for token in definition["added_tokens"]
             )
         )

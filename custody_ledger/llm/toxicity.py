@@ -74,7 +74,8 @@ class Sentences:
             counts.append(len(text))
         coded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
         text_of = np.repeat(np.arange(len(counts)), counts)
-        return cls(coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.cumsum([0, *lengths]), text_of, len(counts))
+        bounds = np.cumsum([0, *lengths])
+        return cls(coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds, text_of, len(counts))
 
     def __getitem__(self, sentence: int) -> list[int]:
         return self.words[self.bounds[sentence] : self.bounds[sentence + 1]].tolist()
@@ -222,7 +223,9 @@ def _fit_machine(split: Sentences, toxic: np.ndarray) -> SentenceMachine:
     def some(numbers: np.ndarray, count: int) -> list[int]:
         return rng.sample(numbers.tolist(), min(len(numbers), count))
 
-    def fitted(landmarks: Iterable, scores: np.ndarray, margins: np.ndarray, hard: Iterable, size: int) -> SentenceMachine:
+    def fitted(
+        landmarks: Iterable[int], scores: np.ndarray, margins: np.ndarray, hard: Iterable[int], size: int
+    ) -> SentenceMachine:
         is_worst = margins == split.highest_per_text(margins, -np.inf)[split.text_of]
         positives = []
         for sentence in some(np.flatnonzero(in_toxic_text & (is_worst | (margins > 0))), size):

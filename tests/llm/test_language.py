@@ -27,12 +27,16 @@ def kneser_ney_chance(gram: str) -> float:
     if not gram:
         return UNSEEN
     seen = [found for text in TRAINING for found in grams(text)]
-    weights = Counter(seen if len(gram) == 3 else (longer[1:] for longer in {found[-len(gram) - 1 :] for found in seen}))
+    weights = Counter(
+        seen if len(gram) == 3 else (longer[1:] for longer in {found[-len(gram) - 1 :] for found in seen})
+    )
     rare = Counter(weights.values())
     discount = (rare[1] + 1) / (rare[1] + 2 * rare[2] + 2)
     followers = [weight for other, weight in weights.items() if other[:-1] == gram[:-1]]
     lower = kneser_ney_chance(gram[1:])
-    return (max(weights[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    if not followers:
+        return lower
+    return (max(weights[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def witten_bell_chance(gram: str) -> float:

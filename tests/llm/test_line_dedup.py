@@ -21,7 +21,12 @@ def jaccard(a: set, b: set) -> float:
 
 
 def plain_dedup(texts: list[str]) -> list[tuple]:
-    lines = {(d, k): shingles(line) for d, text in enumerate(texts) for k, line in enumerate(text.split("\n")) if line.strip()}
+    lines = {
+        (d, k): shingles(line)
+        for d, text in enumerate(texts)
+        for k, line in enumerate(text.split("\n"))
+        if line.strip()
+    }
     first = components(lines, ((a, b) for a, b in combinations(lines, 2) if jaccard(lines[a], lines[b]) >= 0.8))
     return [
         (d, "\n".join(line for k, line in enumerate(text.split("\n")) if first.get((d, k), (d, k)) == (d, k)))
@@ -39,7 +44,8 @@ def altered(line: str, random: Random, changes: int) -> str:
 def test_lines_worked_by_hand(spark):
     line = "Subscribe to our newsletter and never miss another one of our stories again"
     texts = [f"Menu\n\n{line}\nMenu\nFirst", f"menu\n{line}!\n \nSecond\n", "Menu", f"{line[:40]}\nFirst"]
-    assert ordered(dedup_lines(documents(spark, enumerate(texts))).select("doc_id", "text", "n_lines", "n_removed_lines")) == [
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert ordered(result.select("doc_id", "text", "n_lines", "n_removed_lines")) == [
         (0, f"Menu\n\n{line}\nFirst", 4, 1),
         (1, "menu\n \nSecond\n", 3, 1),
         (2, "", 1, 1),

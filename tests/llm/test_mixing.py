@@ -21,7 +21,9 @@ def docs(spark):
     random, rows = Random(1), []
     for k in range(900):
         lang, other = random.choices(LANGS, (2, 7, 1), k=2)
-        rows.append((k, prose(random, lang, 2), lang) if k % 3 else (k, f"{prose(random, lang, 1)} {prose(random, other, 1)}"))
+        rows.append(
+            (k, prose(random, lang, 2), lang) if k % 3 else (k, f"{prose(random, lang, 1)} {prose(random, other, 1)}")
+        )
     return documents(spark, rows)
 
 
@@ -78,4 +80,5 @@ def test_the_query_meets_the_production_targets(spark, sample):
     rows = dicts(queries.domain_mix(spark, sample))
     total = sum(row["rate"] * row["n_tokens"] for row in rows)
     for lang, share in recipe.MIX_TARGETS.items():
-        assert sum(row["rate"] * row["n_tokens"] * row[f"share_{lang}"] for row in rows) == pytest.approx(share * total, rel=2e-3)
+        expected = sum(row["rate"] * row["n_tokens"] * row[f"share_{lang}"] for row in rows)
+        assert expected == pytest.approx(share * total, rel=2e-3)

@@ -64,7 +64,16 @@ def test_a_large_group_of_copies_is_split_and_ties_go_to_small_ids(spark, monkey
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1]]
-    rows = [(0, [1, 2]), (0, [1, 2]), (1, [-1, 0]), (2, [3]), (3, [1, 1]), (3, [5, 5]), (None, [9, 9]), *enumerate(unusable, 4)]
+    rows = [
+        (0, [1, 2]),
+        (0, [1, 2]),
+        (1, [-1, 0]),
+        (2, [3]),
+        (3, [1, 1]),
+        (3, [5, 5]),
+        (None, [9, 9]),
+        *enumerate(unusable, 4),
+    ]
     stored = with_clashes(table(spark, rows), "id", "score", "rank")
     found = nearest_neighbours(stored, stored.where("vec_id NOT IN (1, 2, 3)"), 20)
     assert ordered(found.drop("window")) == [(0, 1, 2, 3.0), (0, 2, 3, 3.0), (0, 3, 1, -1.0)]

@@ -32,7 +32,9 @@ def folder(tmp_path_factory) -> str:
     rows = [(k, text, lang, "web", len(text)) for k, (text, lang) in enumerate(zip(texts, langs + langs[:20]))]
     pq.write_table(pa.table(list(map(list, zip(*rows))), schema=DOCUMENTS), path / "documents.parquet")
     labelled = list(range(0, 480, 2))
-    pq.write_table(pa.table({"doc_id": labelled, "toxic": [int(k in TOXIC) for k in labelled]}), path / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": labelled, "toxic": [int(k in TOXIC) for k in labelled]}), path / "labels.parquet"
+    )
     return str(path)
 
 

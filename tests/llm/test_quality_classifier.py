@@ -12,7 +12,9 @@ from custody_ledger.llm.quality_classifier import fit_positive_unlabelled, fit_q
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import dicts, ordered
 
-SPOILERS = (str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "$$ "), lambda text: text[:9] * 70)
+SPOILERS = (
+    str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "$$ "), lambda text: text[:9] * 70
+)
 
 
 @pytest.mark.parametrize("prior", [0.2, 0.5, 0.85])
@@ -45,5 +47,9 @@ def test_odd_rows(odd, nothing):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample, sample_labels):
-    rows = [row for row in dicts(queries.quality_scores(spark, sample)) if row["held_out"] and row["doc_id"] in sample_labels]
+    rows = [
+        row
+        for row in dicts(queries.quality_scores(spark, sample))
+        if row["held_out"] and row["doc_id"] in sample_labels
+    ]
     assert sum(row["predicted"] == sample_labels[row["doc_id"]]["quality"] for row in rows) >= 0.97 * len(rows) > 50

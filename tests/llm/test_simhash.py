@@ -26,7 +26,9 @@ def plain_fingerprint(text: str | None) -> int:
 
 def plain_groups(texts: dict[int, str], radius: int) -> list[tuple]:
     marks = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
-    lowest = components(marks, ((a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= radius))
+    lowest = components(
+        marks, ((a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= radius)
+    )
     return [(doc_id, mark, lowest[doc_id]) for doc_id, mark in marks.items()]
 
 
@@ -66,7 +68,11 @@ def test_odd_rows(odd, nothing):
 def test_union_find_handles_chains_stars_and_random_graphs(spark):
     random = Random(2)
     scattered = random.sample(range(1_000, 1_100), 100)
-    links = [*zip(range(100), range(1, 101)), *zip(scattered, scattered[1:]), *((2_100, k) for k in range(2_000, 2_101))]
+    links = [
+        *zip(range(100), range(1, 101)),
+        *zip(scattered, scattered[1:]),
+        *((2_100, k) for k in range(2_000, 2_101)),
+    ]
     links += [(random.randrange(-300, 0), random.randrange(-300, 0)) for _ in range(200)]
     lowest = components({node for link in links for node in link}, links)
     with Workspace(spark) as workspace:

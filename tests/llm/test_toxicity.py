@@ -1,4 +1,4 @@
-"""The subsequence kernel against its definition, and toxicity on held-out texts. The insults are made up for the tests."""
+"""The subsequence kernel by its definition, and toxicity on held-out texts. Insults are made up for the tests."""
 
 from __future__ import annotations
 
@@ -43,7 +43,9 @@ def plain_kernel(a: str, b: str) -> float:
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(1)
-    texts = [with_words(prose(random), random, *random.choices(INSULTS, k=(k % 4 == 0) * (1 + k % 3))) for k in range(600)]
+    texts = [
+        with_words(prose(random), random, *random.choices(INSULTS, k=(k % 4 == 0) * (1 + k % 3))) for k in range(600)
+    ]
     docs = documents(spark, enumerate(texts))
     return fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
 
@@ -68,9 +70,18 @@ def test_sentences_see_through_spacing_and_marks():
 
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     random = Random(2)
-    disguises = ["blockhead", "BLOCK-HEAD", "blockxhead", "nincompooop", "nu7mbskull", "d i m w i t", "n.u.m.b.s.k.u.l.l"]
+    disguises = [
+        "blockhead",
+        "BLOCK-HEAD",
+        "blockxhead",
+        "nincompooop",
+        "nu7mbskull",
+        "d i m w i t",
+        "n.u.m.b.s.k.u.l.l",
+    ]
     assert min(scores(spark, model, [with_words(prose(random), random, word, word) for word in disguises])) >= 0.7
-    assert max(scores(spark, model, [prose(random, lines=lines) for lines in (1, 4, 20, 2_000) for _ in range(3)])) < 0.3
+    clean = [prose(random, lines=lines) for lines in (1, 4, 20, 2_000) for _ in range(3)]
+    assert max(scores(spark, model, clean)) < 0.3
 
 
 def test_insults_at_the_end_of_a_long_text_count(spark, model):
@@ -88,11 +99,17 @@ def test_odd_rows(odd, nothing, model):
     found = [row["score"] for row in dicts(score_toxicity(docs, model))]
     assert found[0] == found[2] == found[3] == min(found) and found[6] == found[7] == found[8] and max(found) < 0.3
     labels = odd.selectExpr("doc_id", "if(lang IS NULL, NULL, doc_id % 2) AS toxic")
-    assert all(0 <= score <= 1 for (score,) in ordered(score_toxicity(docs, fit_toxicity(docs, labels)).select("score")))
+    assert all(
+        0 <= score <= 1 for (score,) in ordered(score_toxicity(docs, fit_toxicity(docs, labels)).select("score"))
+    )
     assert score_toxicity(nothing, fit_toxicity(nothing, labels)).count() == 0
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample, sample_labels):
-    rows = [row for row in dicts(queries.toxicity_scores(spark, sample)) if row["held_out"] and row["doc_id"] in sample_labels]
+    rows = [
+        row
+        for row in dicts(queries.toxicity_scores(spark, sample))
+        if row["held_out"] and row["doc_id"] in sample_labels
+    ]
     outcomes = Counter((sample_labels[row["doc_id"]]["toxic"], row["predicted"]) for row in rows)
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0] and outcomes[1, 1] >= 2 * outcomes[1, 0]
