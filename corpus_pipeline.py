@@ -7,16 +7,19 @@ stage at most. All stages but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custody_ledger.llm import recipe
 from custody_ledger.llm.line_dedup import dedup_lines
 from custody_ledger.llm.mixing import draw_mix
-from custody_ledger.llm.packing import pack_pieces
+from custody_ledger.llm.packing import assemble_sequences, pack_pieces
 from custody_ledger.llm.simhash import drop_near_duplicates
 from custody_ledger.llm.staging import Workspace, lasting_table
 from custody_ledger.llm.toxicity import score_toxicity
+from custody_ledger.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +77,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return lasting_table(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.out)
+
+
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """Put the columns into the struct ``others``, where an operator's added columns cannot replace them."""
     others = F.struct("*").dropFields("text")
@@ -82,3 +93,7 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*("text" if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
