@@ -1,3 +1,3 @@
 """Turn repeated captures of public custody booking pages into queryable history on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -38,10 +38,12 @@ def read_checks(
         WHEN http_status IS DISTINCT FROM 500 THEN 'http'
     END"""
     wanted = f"http_status < 400 AND {FROM_A_PROGRAM} AND NOT ({stale})"
-    pages = with_record(with_cells(responses, layout, wanted, whole_page=bool(from_page)).withColumn("cells", F.array(*CELLS)))
+    pages = with_cells(responses, layout, wanted, whole_page=bool(from_page))
+    pages = with_record(pages.withColumn("cells", F.array(*CELLS)))
     request = ("poll_id", "requested_id", "origin", "http_status", "checked", "batch_no")
     judged = pages.selectExpr("*", f"{reason} AS reason")
-    lean = judged.select(*request, *RECORD_VALUES, "reason", F.expr("if(reason IS NULL, NULL, html) AS html"), *from_page)
+    body = F.expr("if(reason IS NULL, NULL, html) AS html")
+    lean = judged.select(*request, *RECORD_VALUES, "reason", body, *from_page)
     return lean.dropDuplicates(["poll_id"])
 
 

@@ -36,7 +36,9 @@ ONE_ROW_LAYOUT: Layout = {
     **{name: (1, 2, cell) for cell, name in enumerate((name for name in CELLS if name != "charges"), 1)},
     "charges": (1, 4, 1),
 }
-EXTRA_CELL_LAYOUT: Layout = {name: (table, row, cell + (table == 1)) for name, (table, row, cell) in DEFAULT_LAYOUT.items()}
+EXTRA_CELL_LAYOUT: Layout = {
+    name: (table, row, cell + (table == 1)) for name, (table, row, cell) in DEFAULT_LAYOUT.items()
+}
 
 
 def spread_for_parsing(responses: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from custody_ledger.functions.sql import named
 from custody_ledger.history.entries import ENTRY_VALUES
@@ -46,7 +47,7 @@ def export_timelines(
     with staged(_events(poll, entries).join(inmate, "inmate_id", "semi")) as events:
         if too_large := events.groupBy("inmate_id").count().where(f"count > {max_events}").take(3):
             raise DocumentTooLarge(f"bookings with more than {max_events} events: {dict(too_large)}")
-        ordered = events.groupBy("inmate_id").agg(*named(events=f"sort_array(collect_list(struct({', '.join(_EVENT)})))"))
+        ordered = events.groupBy("inmate_id").agg(F.sort_array(F.collect_list(F.struct(*_EVENT))).alias("events"))
         documents = inmate.join(ordered, "inmate_id", "left")
         target.commit(replace={TIMELINES: documents.selectExpr(*INMATE.columns, "coalesce(events, array()) AS events")})
 

@@ -38,7 +38,10 @@ _BODY_AGREEMENT = {
 # later date, and keys of a single date of which any two dates that meet the condition share one.
 _SLIPS = {
     "same": ("{early} = {late}", ["born"]),
-    "near": ("datediff({late}, {early}) <= 10", ["floor(unix_date(born) / 20)", "floor(unix_date(born) / 20 + 0.5) - 0.5"]),
+    "near": (
+        "datediff({late}, {early}) <= 10",
+        ["floor(unix_date(born) / 20)", "concat('shifted ', floor((unix_date(born) + 10) / 20))"],
+    ),
     "year": ("{late} IN ({early} + 365, add_months({early}, 12))", ["born", "born + 365", "add_months(born, 12)"]),
     "swapped": (
         "year({early}) = year({late}) AND month({early}) = day({late}) AND day({early}) = month({late})",
@@ -160,7 +163,8 @@ def _candidates(known: DataFrame) -> DataFrame:
     shared = names.where("bearers > 1 AND only_date IS NULL").selectExpr("node AS node_a", "node AS node_b")
     pairs = near_pairs(names, "slip", "node", "name", kind="kind", side="only_date").union(shared)
     for side in "ab":
-        pairs = pairs.join(blocked.selectExpr(f"node AS node_{side}", f"traits AS {side}").hint("merge"), f"node_{side}")
+        bearers = blocked.selectExpr(f"node AS node_{side}", f"traits AS {side}")
+        pairs = pairs.join(bearers.hint("merge"), f"node_{side}")
     ends = named(node_a="least(a.spelling_id, b.spelling_id)", node_b="greatest(a.spelling_id, b.spelling_id)")
     compared = pairs.where("a.spelling_id <> b.spelling_id").select(*ends, *named(**_AGREEMENT))
     return compared.where("name IS NOT NULL AND birth IS NOT NULL").distinct()

@@ -53,7 +53,8 @@ def corrected_rows(before: Store, after: Store) -> DataFrame:
 
     both = held(before, "delete").union(held(after, "insert")).groupBy("table_name", "poll_id")
     changed = both.agg(*named(versions="count(*)", row="first(row)")).where("versions = 1")
-    released = before.read(QUARANTINE).join(after.read(QUARANTINE), "poll_id", "anti").selectExpr("poll_id", "true AS recovered")
+    released = before.read(QUARANTINE).join(after.read(QUARANTINE), "poll_id", "anti")
+    released = released.selectExpr("poll_id", "true AS recovered")
     return changed.join(released, "poll_id", "left").fillna(False).select("table_name", "poll_id", "row.*", "recovered")
 
 

@@ -3,7 +3,9 @@ WITH bookings AS (
         avg(denied::INT) OVER (PARTITION BY statute) AS usual_denial,
         ln(amount) - avg(ln(amount)) OVER (PARTITION BY statute) AS log_quotient
     FROM inmate
-    JOIN (SELECT inmate_id, first(statute ORDER BY poll_id) AS statute FROM inmate_charges GROUP BY ALL) USING (inmate_id)
+    JOIN (
+        SELECT inmate_id, first(statute ORDER BY poll_id) AS statute FROM inmate_charges GROUP BY inmate_id
+    ) USING (inmate_id)
     JOIN (
         SELECT inmate_id, first(status ORDER BY poll_id) IS NOT DISTINCT FROM '*NO BOND*' AS denied,
             first(amount::DOUBLE ORDER BY poll_id) FILTER (amount > 0) AS amount

@@ -69,6 +69,7 @@ def exported_rows(export: Store) -> DataFrame:
             for column, (kind, *sources) in _LISTED.items()
         }
         check = "poll_id" if "poll_id" in file.columns else "0L"
-        return export.read(file).select(*named(table_name=f"'{file.name}'", poll_id=check), "inmate_id", *named(**values))
+        place = named(table_name=f"'{file.name}'", poll_id=check)
+        return export.read(file).select(*place, "inmate_id", *named(**values))
 
     return union_all(map(listed, LOAD_FILES.values()))

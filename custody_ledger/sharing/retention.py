@@ -55,7 +55,8 @@ def purge_expired(source: Tables, target: Store, hours: int = RETENTION_HOURS) -
     expired = materialize(expired_bookings(source, hours))
     if not target.version:
         erased = expired.where("outcome = 'erased'")
-        kept = {table: join_spread(source.read(table).distinct(), erased, ["inmate_id"], "anti") for table in STORE_TABLES}
+        given = {table: source.read(table).distinct() for table in STORE_TABLES}
+        kept = {table: join_spread(rows, erased, ["inmate_id"], "anti") for table, rows in given.items()}
         target.commit(replace=kept, marks={_PURGED: purge})
     return expired
 

@@ -28,7 +28,13 @@ MONTH = "booking_month"
 
 # Text formats would otherwise cut instants to milliseconds and write them in the session's zone.
 _INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _WRITE_OPTIONS = {"parquet": {}, "json": _INSTANTS, "csv": _INSTANTS | _CSV}
 # Unless some text that never occurs is named as null, the reader takes two quotes for null too.
 _READ_OPTIONS = _WRITE_OPTIONS | {"csv": _INSTANTS | _CSV | {"multiLine": True, "nullValue": uuid.uuid4().hex}}

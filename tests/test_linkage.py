@@ -73,7 +73,8 @@ def test_equal_evidence_counts_alike_on_any_date_and_unlike_namesakes_stay_apart
             rows.append((f"{len(rows):04d}", name, born, None, *body))
 
     for start in range(0, 730, 13):
-        born, body = BORN + timedelta(start), (random.choice("MF"), random.randrange(60, 78), random.randrange(110, 260))
+        born = BORN + timedelta(start)
+        body = random.choice("MF"), random.randrange(60, 78), random.randrange(110, 260)
         pair("near", (born, *body), (born + timedelta(10), *body))
         pair("year", (born, *body), (born + timedelta(365), *body))
         pair("day", (born.replace(day=3), *body), (born.replace(day=23), *body))

@@ -81,7 +81,8 @@ def test_landing_reads_sorts_and_shuffles_bodies_once(spark, store, awkward, cap
     landing.land_responses(store, responses.where("batch_no = 1"))
     landing.unlanded(responses, landing.landed_responses(store)).explain("formatted")
     plan = capsys.readouterr().out
-    assert steps(plan).count("Exchange") == steps(plan).count("Sort") == len(re.findall("ReadSchema: .*html", plan)) == 1
+    assert steps(plan).count("Exchange") == steps(plan).count("Sort") == 1
+    assert len(re.findall("ReadSchema: .*html", plan)) == 1
 
 
 @pytest.mark.parametrize("table", [BOOKING_RECORDS, RESPONSES], ids=["housing_changes", "gap_bounded_scan"])

@@ -24,7 +24,10 @@ SECRET = b"made up for this test only"
 def test_awkward_values_survive_the_load_files(spark, store, tmp_path, monkeypatch):
     texts = [None, "", " ", " a, b ", '"', '""', 'say "x"\\', "a\nb", "a\r\nb\r", "\r", "\\N", "#é😀\t", "null"]
     instant = START + timedelta(microseconds=7)
-    tables = {CHARGES: [(10 * k, "", "S", text) for k, text in enumerate(texts, 1)] * 2, POLL: [(10**12, "a", 500, instant)]}
+    tables = {
+        CHARGES: [(10 * k, "", "S", text) for k, text in enumerate(texts, 1)] * 2,
+        POLL: [(10**12, "a", 500, instant)],
+    }
     source = open_tables(spark, write_tables(tmp_path / "in", tables))
     assert database.export_database(source, store)
     monkeypatch.setattr(database, "MAX_SERIAL", len(texts))
@@ -60,22 +63,32 @@ def test_a_purge_spares_the_recent_the_returned_and_needed_aliases(spark, store,
         ("returned", "kept", 2, 2),
         ("unchecked", "kept", 1, 1),
     ]
-    assert all("erased" not in pq.read_table(file)["inmate_id"].to_pylist() for file in Path(store.root).rglob("*.parquet"))
+    assert all(
+        "erased" not in pq.read_table(file)["inmate_id"].to_pylist() for file in Path(store.root).rglob("*.parquet")
+    )
     with pytest.raises(ValueError, match="not a new store"):
         retention.purge_expired(source, store, hours=1)
 
 
 def test_the_release_blanks_rare_combinations_and_keys_its_pseudonyms(spark, store, tmp_path):
-    inmate = [(who, "NAME", date(1990, 1, 2), "R", sex, 70, 180, date(2024, 3, 9)) for who, sex in zip("abcdef", "MMMMMF")]
+    inmate = [
+        (who, "NAME", date(1990, 1, 2), "R", sex, 70, 180, date(2024, 3, 9)) for who, sex in zip("abcdef", "MMMMMF")
+    ]
     tables = {
         INMATE: inmate,
-        POLL: [(1, "a", 200, START), (2, "a", 200, START + timedelta(hours=47)), (3, "a", 500, START + timedelta(days=9))],
+        POLL: [
+            (1, "a", 200, START),
+            (2, "a", 200, START + timedelta(hours=47)),
+            (3, "a", 500, START + timedelta(days=9)),
+        ],
         BOND: [(1, "a", None, "*NO BOND*"), (2, "a", Decimal(5000), None)],
         CHARGES: [(1, "f", "S", None), (2, "f", "T", None)],
     }
     folder = write_tables(tmp_path / "in", tables)
     rows = ordered(queries.research_release(spark, folder, SECRET))
-    assert [row[:2] for row in rows] == [(who, hmac.new(SECRET, who.encode(), "sha256").hexdigest()) for who in "abcdef"]
+    assert [row[:2] for row in rows] == [
+        (who, hmac.new(SECRET, who.encode(), "sha256").hexdigest()) for who in "abcdef"
+    ]
     assert rows[0][2:] == ("2024-03", "R", "M", "30", None, None, "*NO BOND*", 1, True)
     assert rows[5][2:] == (None, None, None, None, "S", None, None, None, None)
     with pytest.raises(ValueError, match="apart"):

@@ -101,7 +101,10 @@ def test_a_backlog_is_taken_delivery_by_delivery_even_across_stops(
 
 
 def test_a_later_delivery_cannot_bridge_the_gap_of_an_earlier_one(spark, store, arrive, tmp_path):
-    probes = [response(1, "intake", inmate_id="2024-0309030"), response(2, "intake", inmate_id="2024-0309015", batch_no=2)]
+    probes = [
+        response(1, "intake", inmate_id="2024-0309030"),
+        response(2, "intake", inmate_id="2024-0309015", batch_no=2),
+    ]
     writer = loads.cursor_stream(spark, arrive(RESPONSES, probes), store.root, str(tmp_path / "checkpoint"))
     passes = drained(writer, store, loads.SCAN_PASSES).select("batch_no", "from_seq", "to_seq")
     assert ordered(passes) == [(1, 0, 0), (2, 0, 15)]

@@ -47,7 +47,9 @@ def noon(day: int) -> datetime:
 
 def records(columns: str, *values) -> dict:
     """Records numbered from 1, each delivered twice and in reverse order."""
-    rows = [record(k, **dict(zip(columns.split(), v if isinstance(v, tuple) else [v]))) for k, v in enumerate(values, 1)]
+    rows = [
+        record(k, **dict(zip(columns.split(), v if isinstance(v, tuple) else [v]))) for k, v in enumerate(values, 1)
+    ]
     return {BOOKING_RECORDS: rows[::-1] * 2}
 
 
@@ -56,18 +58,25 @@ def log(*checks: tuple) -> list[tuple]:
 
 
 def probe(day: int, seq: int, digits: str, kind: str, run: int) -> tuple:
-    return march(day), seq, f"2024-030{day}{digits}", f"https://bookings.example/details?id=2024-030{day}{digits}", kind, run
+    inmate_id = f"2024-030{day}{digits}"
+    return march(day), seq, inmate_id, f"https://bookings.example/details?id={inmate_id}", kind, run
 
 
 CHANGES = [
     Case(
         "charge_changes",
         records("statute description", ("A", "a"), ("A", "b"), (None, None), ("A", "c"), ("a", None), ("A", "d")),
-        [(1, BOOKING, minute(1), "A", "a", None), (5, BOOKING, minute(5), "a", None, "A"), (6, BOOKING, minute(6), "A", "d", "a")],
+        [
+            (1, BOOKING, minute(1), "A", "a", None),
+            (5, BOOKING, minute(5), "a", None, "A"),
+            (6, BOOKING, minute(6), "A", "d", "a"),
+        ],
     ),
     Case(
         "bond_changes",
-        records("bail_amount bail_status", (MID, None), (0, None), (None, ""), (MID, NO_BOND), (0, NO_BOND), (MID, None)),
+        records(
+            "bail_amount bail_status", (MID, None), (0, None), (None, ""), (MID, NO_BOND), (0, NO_BOND), (MID, None)
+        ),
         [
             (1, BOOKING, minute(1), MID, None, None, None),
             (5, BOOKING, minute(5), None, NO_BOND, MID, None),
@@ -86,7 +95,11 @@ CHANGES = [
     Case(
         "visitation_changes",
         records("visiting_information", "Sun", "Call for Visit Info now", "Sun", "", " Call for Visit Info"),
-        [(1, BOOKING, minute(1), "Sun", None), (4, BOOKING, minute(4), "", "Sun"), (5, BOOKING, minute(5), " Call for Visit Info", "")],
+        [
+            (1, BOOKING, minute(1), "Sun", None),
+            (4, BOOKING, minute(4), "", "Sun"),
+            (5, BOOKING, minute(5), " Call for Visit Info", ""),
+        ],
     ),
     Case(
         "court_dates",
@@ -96,7 +109,10 @@ CHANGES = [
     Case(
         "change_windows",
         records("housing_location", "", "A", "A", "", "B"),
-        [("inmate_housing", 2, BOOKING, None, minute(2), None), ("inmate_housing", 5, BOOKING, minute(3), minute(5), 120)],
+        [
+            ("inmate_housing", 2, BOOKING, None, minute(2), None),
+            ("inmate_housing", 5, BOOKING, minute(3), minute(5), 120),
+        ],
         where="table_name = 'inmate_housing'",
     ),
     Case(
@@ -125,7 +141,11 @@ CHANGES = [
             BOND: [(2, "a", MID, None), (5, "a", None, NO_BOND)],
             VISITATION: [(3, "a", ""), (4, "b", "Sun")],
         },
-        [(1, "a", *[None] * 6), (3, "a", MID, None, None, None, None, ""), (5, "a", None, NO_BOND, None, None, None, "")],
+        [
+            (1, "a", *[None] * 6),
+            (3, "a", MID, None, None, None, None, ""),
+            (5, "a", None, NO_BOND, None, None, None, ""),
+        ],
     ),
     Case(
         "store_integrity_audit",
@@ -136,7 +156,10 @@ CHANGES = [
         },
         [
             ("poll", 2, "unregistered", "b"),
-            *(("inmate_bond", k, finding, "a") for k, finding in ((1, "repeated"), (2, "absent_check"), (2, "other_id"))),
+            *(
+                ("inmate_bond", k, finding, "a")
+                for k, finding in ((1, "repeated"), (2, "absent_check"), (2, "other_id"))
+            ),
             *(("inmate_bond", 3, finding, "a") for finding in ("no_check", "bond_shape")),
         ],
     ),
@@ -182,7 +205,9 @@ PLANS = [
     Case(
         "priority_period_tradeoff",
         {
-            POLL: log(("a", 200, START), ("a", 200, hour(12)), ("b", 200, START), ("c", 200, START), ("b", 500, hour(3))),
+            POLL: log(
+                ("a", 200, START), ("a", 200, hour(12)), ("b", 200, START), ("c", 200, START), ("b", 500, hour(3))
+            ),
             BOND: log(("a", None, NO_BOND), ("a", MID, None), ("b", None, NO_BOND), ("c", MID, None)),
         },
         [(6, 0, 1, 9.0), (12, 0, 1, 15.0), (18, 1, 0, 15.0)],
@@ -216,7 +241,9 @@ REPORTS = [
         {
             INMATE: [
                 (who, name, BORN, None, None, None, None, march(day))
-                for who, name, day in zip("zbcde", ("A, É", " a,  é", "A, É", *["UNKNOWN, UNKNOWN"] * 2), (1, 3, 3, 1, 2))
+                for who, name, day in zip(
+                    "zbcde", ("A, É", " a,  é", "A, É", *["UNKNOWN, UNKNOWN"] * 2), (1, 3, 3, 1, 2)
+                )
             ],
             POLL: log(("z", 500, utc("2024-03-05 05:59"))),
         },
@@ -224,17 +251,30 @@ REPORTS = [
     ),
     Case(
         "custody_stays",
-        {POLL: log(("a", 200, hour(3)), ("a", 500, hour(2)), ("a", 200, hour(1)), ("a", 200, START), ("b", 500, START))},
+        {
+            POLL: log(
+                ("a", 200, hour(3)), ("a", 500, hour(2)), ("a", 200, hour(1)), ("a", 200, START), ("b", 500, START)
+            )
+        },
         [("a", START, hour(1), hour(2), 3_600, 7_200), ("b", START, None, START, 0, 0)],
     ),
     Case(
         "daily_population",
         {POLL: log(("a", 200, utc("2024-03-02 05:59")), ("b", 200, noon(1)), ("a", 500, noon(3)), ("a", 200, noon(4)))},
-        [(march(1), 2, 2, 0, 2, 2.0), (march(2), 0, 0, 0, 2, 2.0), (march(3), 1, 0, 1, 1, 5 / 3), (march(4), 1, 0, 0, 1, 1.5)],
+        [
+            (march(1), 2, 2, 0, 2, 2.0),
+            (march(2), 0, 0, 0, 2, 2.0),
+            (march(3), 1, 0, 1, 1, 5 / 3),
+            (march(4), 1, 0, 0, 1, 1.5),
+        ],
     ),
     Case(
         "stay_survival_curve",
-        {POLL: log(*((who, 200, START) for who in "abcd"), ("a", 500, hour(23)), ("c", 500, hour(24)), ("d", 200, hour(72)))},
+        {
+            POLL: log(
+                *((who, 200, START) for who in "abcd"), ("a", 500, hour(23)), ("c", 500, hour(24)), ("d", 200, hour(72))
+            )
+        },
         [("none", 0, 4, 1, 1, 0.75), ("none", 1, 2, 1, 0, 0.375), ("none", 3, 1, 0, 1, 0.375)],
     ),
     Case(
@@ -267,7 +307,9 @@ REPORTS = [
         "held_on_low_bond",
         {
             POLL: log(*((who, 200, START) for who in "bacd"), ("a", 200, hour(47)), ("d", 500, START)),
-            BOND: log(("a", HIGH, None), ("a", MID, None), ("b", LOW, None), ("c", Decimal("5000.01"), None), ("d", LOW, None)),
+            BOND: log(
+                ("a", HIGH, None), ("a", MID, None), ("b", LOW, None), ("c", Decimal("5000.01"), None), ("d", LOW, None)
+            ),
         },
         [("a", None, 1, MID, 1, 2), ("b", None, 2, LOW, 0, 2)],
     ),
@@ -281,14 +323,24 @@ REPORTS = [
     ),
     Case(
         "court_continuances",
-        {COURT: log(("a", march(5), "X"), ("a", march(20), "X"), ("a", march(5), "X"), ("a", march(9), ""), ("b", march(1), ""))},
+        {
+            COURT: log(
+                ("a", march(5), "X"),
+                ("a", march(20), "X"),
+                ("a", march(5), "X"),
+                ("a", march(9), ""),
+                ("b", march(1), ""),
+            )
+        },
         [("a", 3, march(5), march(20), 1, 1, 1, 11), ("b", 1, march(1), march(1), 0, 0, 0, None)],
     ),
     Case(
         "upcoming_docket",
         {
             POLL: log(("a", 200, utc("2024-03-06 05:59")), ("b", 200, noon(1)), ("gone", 500, noon(1))),
-            COURT: log(("a", march(4), "X"), *((who, march(5), hall) for who in ("a", "b", "gone") for hall in ("X", ""))),
+            COURT: log(
+                ("a", march(4), "X"), *((who, march(5), hall) for who in ("a", "b", "gone") for hall in ("X", ""))
+            ),
             BOND: log(("a", MID, None), ("a", None, NO_BOND)),
         },
         [(march(5), "", 2, 1, 0)],
@@ -297,7 +349,9 @@ REPORTS = [
         "departures_after_court",
         {
             POLL: log(("a", 200, noon(2)), ("a", 500, noon(6)), ("b", 200, noon(1)), ("b", 200, noon(10))),
-            COURT: log(*(("a", march(day), "X") for day in (1, 2, 3, 6, 7)), ("b", march(7), "X"), ("b", march(8), "Y")),
+            COURT: log(
+                *(("a", march(day), "X") for day in (1, 2, 3, 6, 7)), ("b", march(7), "X"), ("b", march(8), "Y")
+            ),
         },
         [("X", 4, 2, 0.5)],
     ),
@@ -308,7 +362,15 @@ REPORTS = [
     ),
     Case(
         "overdue_checks",
-        {POLL: log(("gap", 200, START), ("gap", 200, hour(73)), ("idle", 200, START), ("just", 200, hour(1)), ("gone", 500, START))},
+        {
+            POLL: log(
+                ("gap", 200, START),
+                ("gap", 200, hour(73)),
+                ("idle", 200, START),
+                ("just", 200, hour(1)),
+                ("gone", 500, START),
+            )
+        },
         [("gap", 0, 73 * 3_600, 1, False), ("idle", 73 * 3_600, None, 0, True)],
     ),
     Case(
@@ -318,7 +380,9 @@ REPORTS = [
                 {"inmate_id": who, "booked_date": march(2), "_created_at": seen}
                 for who, seen in zip("abcd", (noon(1), utc("2024-03-03 05:59"), utc("2024-03-03 06:00"), noon(7)))
             ],
-            POLL: log(("a", 200, START), ("a", 500, START), ("b", 500, START), *(("c", s, START) for s in (200, 200, 500))),
+            POLL: log(
+                ("a", 200, START), ("a", 500, START), ("b", 500, START), *(("c", s, START) for s in (200, 200, 500))
+            ),
         },
         [(march(2), 4, 2, 1, 1, 5, 1)],
     ),
