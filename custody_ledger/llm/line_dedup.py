@@ -22,6 +22,10 @@ from custody_ledger.llm.columns import WORD, first_per_key, let, metadata_order,
 from custody_ledger.llm.staging import Workspace, lasting_table
 from custody_ledger.llm.union_find import find_roots
 
+# A 32-bit shingle hash is a bin, in its top bits, and a rank within that bin.
+_BINS, _RANKS = 1 << 5, 1 << 27
+# Of a long line, only the best-ranked shingles are compared with the minima: about this many per bin.
+_CONTENDERS_PER_BIN = 3
 # The lines of a bucket are spread over tasks in lanes of about this size.
 _LANE_LINES = 256
 _SKETCH_WORDS = 32
@@ -36,13 +40,27 @@ class LineSimilarity:
     bands: int = 10
     band_rows: int = 4
 
+    def shingle_starts(self, characters: Column) -> Column:
+        """The byte positions of the shingles of a line in UTF-32; a short line is one shingle."""
+        last = F.greatest(F.length(characters) - 4 * self.shingle_chars, F.lit(0))
+        return F.sequence(F.lit(1), last + 1, F.lit(4))
+
+    def shingle_hash(self, characters: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(characters, start, F.lit(4 * self.shingle_chars)))
+
     def shingles(self, line: str) -> Column:
-        """The 64-bit hashes of a column's shingles, repeats included; a short line is one shingle."""
-        size = 4 * self.shingle_chars
-        starts = f"sequence(1, greatest(length(characters) - {size}, 0) + 1, 4)"
-        hashes = f"transform({starts}, start -> xxhash64(substring(characters, start, {size})))"
-        # With four bytes per character, a shingle is found without walking along the line.
-        return F.expr(f"transform(array(encode(make_valid_utf8({line}), 'UTF-32')), characters -> {hashes})[0]")
+        """The hashes of a column's shingles, repeats included."""
+
+        def hashes(characters: Column) -> Column:
+            return F.transform(self.shingle_starts(characters), lambda start: self.shingle_hash(characters, start))
+
+        return let(_fixed_width(line), hashes)
+
+    def band_bins(self) -> list[list[int]]:
+        """The bins whose minima make each band. They are mixed, as neighbouring bins of a short line are alike."""
+        dealer, needed = random.Random(1), self.bands * self.band_rows
+        dealt = [number for _ in range(0, needed, _BINS) for number in dealer.sample(range(_BINS), _BINS)]
+        return [dealt[start : start + self.band_rows] for start in range(0, needed, self.band_rows)]
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -64,25 +82,39 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return _rewrite(docs, kept)
 
 
+def _fixed_width(line: str) -> Column:
+    """Four bytes per character, so that a shingle is found without walking along the line."""
+    return F.encode(F.make_valid_utf8(line), "UTF-32")
+
+
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's first ``place`` and its ``buckets``, and a ``node`` that is lower the more it repeats.
 
-    Lines are signed where they are read, and no text is shuffled.
+    This is one-permutation MinHash (Li et al., 2012). An exclusive-or with a bin's number puts that bin first,
+    and other bins after it in case it is empty. Every shingle is hashed, in one generated loop where its line is
+    read. Those ranked too badly to be likely minima skip the comparisons, except in lines that repeat
+    themselves and so have far fewer different shingles than characters.
     """
-    count = similarity.bands * similarity.band_rows
-    bits = count.bit_length()
-    minima = [f"coalesce(get(minima, {(k << bits) // count}), minima[0])" for k in range(count)]
-    # In a short line neighbouring bins hold the same shingle, so they go to different bands.
-    random.Random(1).shuffle(minima)
-    buckets = (f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands))
-
     rows = docs.select(row_key().alias("row"), F.split("text", "\n").alias("lines"))
-    lines = rows.select("row", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").rlike(WORD))
-    # The sort is a column of its own, since inside a lambda it would be interpreted.
-    hashed = lines.withColumn("hashes", F.sort_array(similarity.shingles("line")))
-    signed = hashed.withColumn("minima", _bin_minima(F.col("hashes"), bits)).selectExpr(
-        "xxhash64(line) AS line_hash", "struct(row, position) AS place", f"array({', '.join(buckets)}) AS buckets"
+    lines = rows.select("row.*", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").rlike(WORD))
+    size = similarity.shingle_chars
+    repeats = " OR ".join(
+        f"instr(line, substring(line, {probe}, {size})) < {probe}"
+        for probe in ("int(length(line) / 2)", f"length(line) - {size}")
+    )
+    worst_rank = f"if({repeats}, {_RANKS}, {_CONTENDERS_PER_BIN * _BINS * _RANKS} DIV length(line))"
+    keys = ["no_id", "doc_id", "text_hash", "position", "line_hash"]
+    lines = lines.withColumns(
+        {"line_hash": F.xxhash64("line"), "characters": _fixed_width("line"), "worst_rank": F.expr(worst_rank)}
     )
+    starts = lines.withColumn("start", F.explode_outer(similarity.shingle_starts(F.col("characters"))))
+    shingle = F.shiftright(similarity.shingle_hash(F.col("characters"), F.col("start")), 32).cast("int")
+    contenders = starts.withColumn("shingle", shingle).where(f"shingle & {_RANKS - 1} <= worst_rank OR start = 1")
+
+    minima = [F.min(F.col("shingle").bitwiseXOR(number * _RANKS - 2**31)) for number in range(_BINS)]
+    buckets = (F.xxhash64(F.lit(band), *(minima[k] for k in bins)) for band, bins in enumerate(similarity.band_bins()))
+    signed = contenders.groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+    signed = signed.withColumn("place", F.expr("struct(struct(no_id, doc_id, text_hash) AS row, position)"))
     distinct = signed.groupBy("line_hash").agg(*named(first="min(struct(place, buckets))", n="count(*)"))
     return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")
 
@@ -111,7 +143,8 @@ def _bucket_members(lines: DataFrame, workspace: Workspace) -> DataFrame:
     entries = lines.select("node", F.explode_outer("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = buckets.where("size > 1").select("bucket", "pivot", F.ceil(F.col("size") / _LANE_LINES).alias("lanes"))
-    return entries.join(workspace.table(shared), "bucket")
+    # Few buckets are shared, so hashing them is much cheaper than sorting all entries.
+    return entries.join(workspace.table(shared).hint("shuffle_hash"), "bucket")
 
 
 def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
