@@ -40,21 +40,21 @@ class LineSimilarity:
     bands: int = 10
     band_rows: int = 4
 
-    def shingle_starts(self, characters: Column) -> Column:
-        """The byte positions of the shingles of a line in UTF-32; a short line is one shingle."""
-        last = F.greatest(F.length(characters) - 4 * self.shingle_chars, F.lit(0))
-        return F.sequence(F.lit(1), last + 1, F.lit(4))
+    def shingle_starts(self, encoded: Column, width: int) -> Column:
+        """The positions of the shingles of a line with ``width`` bytes per character; a short line is one shingle."""
+        last = F.greatest(F.length(encoded) - width * self.shingle_chars, F.lit(0))
+        return F.sequence(F.lit(1), last + 1, F.lit(width))
 
-    def shingle_hash(self, characters: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(characters, start, F.lit(4 * self.shingle_chars)))
+    def shingle_hash(self, encoded: Column, width: int, start: Column) -> Column:
+        return F.xxhash64(F.substring(encoded, start, F.lit(width * self.shingle_chars)))
 
     def shingles(self, line: str) -> Column:
         """The hashes of a column's shingles, repeats included."""
 
-        def hashes(characters: Column) -> Column:
-            return F.transform(self.shingle_starts(characters), lambda start: self.shingle_hash(characters, start))
+        def hashes(encoded: Column) -> Column:
+            return F.transform(self.shingle_starts(encoded, 4), lambda start: self.shingle_hash(encoded, 4, start))
 
-        return let(_fixed_width(line), hashes)
+        return let(_fixed_width(line, 4), hashes)
 
     def band_bins(self) -> list[list[int]]:
         """The bins whose minima make each band. They are mixed, as neighbouring bins of a short line are alike."""
@@ -77,14 +77,18 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         members = workspace.table(_bucket_members(lines, workspace))
         texts = workspace.table(_candidate_texts(docs, lines.join(members, "node", "semi")))
         roots = find_roots(_links(members, texts, similarity, workspace), workspace)
-        staying = lines.join(_later_variants(roots, texts), "node", "anti")
-        kept = lasting_table(staying.groupBy("place.row").agg(F.collect_list("place.position")))
+        staying = lines.join(_later_variants(roots, texts), "node", "anti").select("place.*")
+        # A row's lines are scattered over all tasks, so lists gathered before the shuffle would be wasted.
+        kept = lasting_table(staying.repartition("row").groupBy("row").agg(F.collect_list("position")))
     return _rewrite(docs, kept)
 
 
-def _fixed_width(line: str) -> Column:
-    """Four bytes per character, so that a shingle is found without walking along the line."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+def _fixed_width(line: str, width: int) -> Column:
+    """So many bytes per character, so that a shingle is found without walking along the line.
+
+    With two, a character beyond U+FFFF counts twice. That is cheaper, and close enough for choosing candidates.
+    """
+    return F.encode(F.make_valid_utf8(line), {2: "UTF-16LE", 4: "UTF-32"}[width])
 
 
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -105,10 +109,10 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     worst_rank = f"if({repeats}, {_RANKS}, {_CONTENDERS_PER_BIN * _BINS * _RANKS} DIV length(line))"
     keys = ["no_id", "doc_id", "text_hash", "position", "line_hash"]
     lines = lines.withColumns(
-        {"line_hash": F.xxhash64("line"), "characters": _fixed_width("line"), "worst_rank": F.expr(worst_rank)}
+        {"line_hash": F.xxhash64("line"), "characters": _fixed_width("line", 2), "worst_rank": F.expr(worst_rank)}
     )
-    starts = lines.withColumn("start", F.explode_outer(similarity.shingle_starts(F.col("characters"))))
-    shingle = F.shiftright(similarity.shingle_hash(F.col("characters"), F.col("start")), 32).cast("int")
+    starts = lines.withColumn("start", F.explode_outer(similarity.shingle_starts(F.col("characters"), 2)))
+    shingle = F.shiftright(similarity.shingle_hash(F.col("characters"), 2, F.col("start")), 32).cast("int")
     contenders = starts.withColumn("shingle", shingle).where(f"shingle & {_RANKS - 1} <= worst_rank OR start = 1")
 
     minima = [F.min(F.col("shingle").bitwiseXOR(number * _RANKS - 2**31)) for number in range(_BINS)]
@@ -181,8 +185,9 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``size`` of each line's shingle set, and a ``sketch`` in which every shingle has flipped one bit."""
     shingles = texts.select("node", F.explode_outer(F.array_distinct(similarity.shingles("line"))).alias("shingle"))
     bits = shingles.selectExpr("node", f"pmod(shingle >> 6, {_SKETCH_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
-    words = ", ".join(f"bit_xor(if(word = {k}, bit, 0L))" for k in range(_SKETCH_WORDS))
-    return bits.groupBy("node").agg(F.count("*").alias("size"), F.expr(f"array({words}) AS sketch"))
+    flipped = bits.groupBy("node", "word").agg(*named(bits="bit_xor(bit)", size="count(*)"))
+    words = ", ".join(f"bit_or(if(word = {k}, bits, 0L))" for k in range(_SKETCH_WORDS))
+    return flipped.groupBy("node").agg(*named(size="sum(size)", sketch=f"array({words})"))
 
 
 def _pairs_across_hubs(members: DataFrame, threshold: float) -> DataFrame:

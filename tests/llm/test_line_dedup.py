@@ -70,7 +70,7 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
 
 def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spark):
     random, rows, similar = Random(2), [], []
-    while len(rows) < 1_200:
+    while len(rows) < 6_000:
         line = sentence(random, words=random.randint(8, 60))
         other = altered(line, random, random.randint(1, 6))
         if 0.76 <= (value := jaccard(shingles(line), shingles(other))) <= 0.83:
