@@ -46,7 +46,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = MAX_TRAININ
     """Learn from the documents whose ``doc_id`` is in ``trusted`` as positives and from all as unlabelled.
 
     At most ``max_rows`` of each kind are used, and only their features leave the executors. With no
-    trusted document there is nothing to learn, and every text scores 0.5.
+    trusted document there is nothing to learn, and every text with a word scores 0.5.
     """
     ids = docs.select("doc_id")
     positives = sample_ids(ids.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows)
@@ -65,18 +65,19 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = MAX_TRAININ
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for texts more like the trusted ones.
 
-    Only ``text`` is read, whole. A null text scores like an empty one, whose features are all 0. Repeated rows
-    get the same score, an input column named ``score`` is replaced and an empty table stays empty.
+    Only ``text`` is read, whole. A null, empty or blank text scores 0. Repeated rows get the same score, an
+    input column named ``score`` is replaced and an empty table stays empty.
     """
 
     def scores(texts: list[str]) -> pa.Array:
-        return pa.array(sigmoid(np.array([style_features(text) @ model.weights for text in texts]) + model.bias))
+        features = np.array([style_features(text) for text in texts])
+        return pa.array(sigmoid((features * model.weights).sum(axis=1) + model.bias) * features.any(axis=1))
 
     return docs.withColumn("score", map_texts(F.col("text"), scores, "double"))
 
 
 def style_features(text: str) -> np.ndarray:
-    """Measures of how a text is written that do not depend on its subject."""
+    """Measures of how a text is written that do not depend on its subject; all 0 without a word."""
     data = text.encode()
     tokens, lines = data.lower().split(), [line for line in data.split(b"\n") if line.strip()]
     if not tokens:

@@ -41,8 +41,8 @@ def test_odd_rows(odd, nothing):
     docs = with_clashes(odd, "score", "trusted")
     scores = [row["score"] for row in dicts(score_quality(docs, fit_quality(docs, docs.where("lang = 'en'"))))]
     assert all(0 <= score <= 1 for score in scores)
-    assert scores[0] == scores[2] == scores[3] and scores[6] == scores[7] == scores[8]
-    assert set(ordered(score_quality(odd, fit_quality(odd, nothing)).select("score"))) == {(0.5,)}
+    assert scores[0] == scores[2] == scores[3] == scores[4] == 0 and scores[6] == scores[7] == scores[8]
+    assert set(ordered(score_quality(odd, fit_quality(odd, nothing)).select("score"))) == {(0,), (0.5,)}
     assert score_quality(nothing, fit_quality(nothing, nothing)).count() == 0
 
 
