@@ -123,25 +123,6 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")
 
 
-def _bin_minima(ordered: Column, bits: int) -> Column:
-    """One-permutation MinHash: the least of the sorted hashes in each of the bins that their top bits define.
-
-    An empty bin takes the next bin's minimum (Shrivastava and Li, 2014). The array ends at the last filled bin.
-    """
-
-    def bin_of(value: Column) -> Column:
-        return F.shiftright(value, 64 - bits)
-
-    def filled(minima: Column) -> Column:
-        def bins_taken(value: Column, k: Column) -> Column:
-            return bin_of(value) - F.coalesce(bin_of(F.get(minima, k - 1)), F.lit(-1 - 2 ** (bits - 1)))
-
-        return F.flatten(F.transform(minima, lambda value, k: F.array_repeat(value, bins_taken(value, k).cast("int"))))
-
-    firsts = F.filter(ordered, lambda value, k: ~bin_of(value.bitwiseXOR(F.get(ordered, k - 1))).eqNullSafe(0))
-    return let(firsts, filled)
-
-
 def _bucket_members(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """The lines of every bucket that has several, with its ``pivot`` and the number of its ``lanes``."""
     entries = lines.select("node", F.explode_outer("buckets").alias("bucket"))
