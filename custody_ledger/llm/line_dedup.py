@@ -88,7 +88,7 @@ def _fixed_width(line: str, width: int) -> Column:
 
     With two, a character beyond U+FFFF counts twice. That is cheaper, and close enough for choosing candidates.
     """
-    return F.encode(F.make_valid_utf8(line), {2: "UTF-16LE", 4: "UTF-32"}[width])
+    return F.encode(line, {2: "UTF-16LE", 4: "UTF-32"}[width])
 
 
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -101,11 +101,8 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     rows = docs.select(row_key().alias("row"), F.split("text", "\n").alias("lines"))
     lines = rows.select("row.*", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").rlike(WORD))
-    size = similarity.shingle_chars
-    repeats = " OR ".join(
-        f"instr(line, substring(line, {probe}, {size})) < {probe}"
-        for probe in ("int(length(line) / 2)", f"length(line) - {size}")
-    )
+    probes = ("int(length(line) / 4)", "int(length(line) / 2)")
+    repeats = " OR ".join(f"instr(line, substring(line, {at}, {similarity.shingle_chars})) < {at}" for at in probes)
     worst_rank = f"if({repeats}, {_RANKS}, {_CONTENDERS_PER_BIN * _BINS * _RANKS} DIV length(line))"
     keys = ["no_id", "doc_id", "text_hash", "position", "line_hash"]
     lines = lines.withColumns(
@@ -158,8 +155,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     lines = texts.select("node", "line")
     paired = pairs.distinct().join(lines.toDF("b", "other"), "b").join(lines.toDF("a", "line"), "a")
     sets = with_fields(paired, F.struct(*(similarity.shingles(side).alias(side) for side in ("line", "other"))))
-    jaccard = F.size(F.array_intersect("line", "other")) / F.size(F.array_union("line", "other"))
-    return sets.where(jaccard >= similarity.threshold).select("a", "b")
+    sets = with_fields(sets, F.struct(F.size(F.array_union("line", "other")).alias("either")))
+    # Counting repeats can only overstate what two lines share, so most pairs fail without an intersection.
+    at_most, shared = "size(line) + size(other) - either", "size(array_intersect(line, other))"
+    jaccard = f"CASE WHEN ({at_most}) / either >= {similarity.threshold}D THEN {shared} / either END"
+    return sets.where(F.expr(jaccard) >= similarity.threshold).select("a", "b")
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:

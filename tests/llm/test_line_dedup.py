@@ -81,6 +81,12 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below
     assert sum(removed) >= 0.99 * sum(similar)
 
 
+def test_lines_that_repeat_themselves_match_at_any_length_and_bad_bytes_do_no_harm(spark):
+    lines = ["=-" * 40, "=-" * 4_000, "buy now " * 30 + "and save " * 30, "buy now " * 300 + "and save " * 500]
+    docs = documents(spark, enumerate(lines)).selectExpr("doc_id", "concat(text, string(X'FF')) AS text")
+    assert ordered(dedup_lines(docs).select("doc_id", "n_removed_lines")) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_rows(odd, nothing, is_empty):
     docs = with_clashes(nothing if is_empty else odd, "n_lines", "positions")
