@@ -163,12 +163,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``size`` of each line's shingle set, and a ``sketch`` in which every shingle has flipped one bit."""
+    """The ``size`` of each line's shingle set, and the words of a sketch in which every shingle has flipped one bit."""
     shingles = texts.select("node", F.explode_outer(F.array_distinct(similarity.shingles("line"))).alias("shingle"))
     bits = shingles.selectExpr("node", f"pmod(shingle >> 6, {_SKETCH_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
     flipped = bits.groupBy("node", "word").agg(*named(bits="bit_xor(bit)", size="count(*)"))
-    words = ", ".join(f"bit_or(if(word = {k}, bits, 0L))" for k in range(_SKETCH_WORDS))
-    return flipped.groupBy("node").agg(*named(size="sum(size)", sketch=f"array({words})"))
+    words = {f"sketch_{k}": f"bit_or(if(word = {k}, bits, 0L))" for k in range(_SKETCH_WORDS)}
+    return flipped.groupBy("node").agg(*named(size="sum(size)", **words))
 
 
 def _pairs_across_hubs(members: DataFrame, threshold: float) -> DataFrame:
@@ -179,9 +179,10 @@ def _pairs_across_hubs(members: DataFrame, threshold: float) -> DataFrame:
     """
     outsiders = members.where("hub <> main").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).alias("x")
     everyone = members.withColumn("lane", F.expr("pmod(xxhash64(node), lanes)")).alias("y")
-    differing = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(_SKETCH_WORDS))
+    differing = " + ".join(f"bit_count(x.sketch_{k} ^ y.sketch_{k})" for k in range(_SKETCH_WORDS))
+    allowed = f"(x.size + y.size) * {(1 - threshold) / (1 + threshold) + 1e-9}D"
     condition = f"""x.bucket = y.bucket AND x.lane = y.lane AND (y.hub = y.main OR y.hub < x.hub)
-        AND {differing} <= (x.size + y.size) * {(1 - threshold) / (1 + threshold) + 1e-9}D"""
+        AND abs(x.size - y.size) <= {allowed} AND {differing} <= {allowed}"""
     pairs = everyone.join(outsiders, F.expr(condition))
     return pairs.selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b")
 
