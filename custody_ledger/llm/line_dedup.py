@@ -21,6 +21,7 @@ from custody_ledger.functions.sql import named
 from custody_ledger.llm.columns import WORD, first_per_key, let, metadata_order, row_key, unused_name, with_fields
 from custody_ledger.llm.staging import Workspace, lasting_table
 from custody_ledger.llm.union_find import find_roots
+from custody_ledger.operators.skew import find_hot_keys
 
 # A 32-bit shingle hash is a bin, in its top bits, and a rank within that bin.
 _BINS, _RANKS = 1 << 5, 1 << 27
@@ -74,10 +75,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     with Workspace(docs.sparkSession) as workspace:
         lines = workspace.table(_signed_lines(docs, similarity))
-        members = workspace.table(_bucket_members(lines, workspace))
-        texts = workspace.table(_candidate_texts(docs, lines.join(members, "node", "semi")))
+        members = workspace.table(_bucket_members(lines))
+        # Few lines are candidates, so hashing them is much cheaper than sorting all lines.
+        candidates = lines.join(members.select("node").hint("shuffle_hash"), "node", "semi")
+        texts = workspace.table(_candidate_texts(docs, candidates))
         roots = find_roots(_links(members, texts, similarity, workspace), workspace)
-        staying = lines.join(_later_variants(roots, texts), "node", "anti").select("place.*")
+        staying = lines.join(_later_variants(roots, texts).hint("shuffle_hash"), "node", "anti").select("place.*")
         # A row's lines are scattered over all tasks, so lists gathered before the shuffle would be wasted.
         kept = lasting_table(staying.repartition("row").groupBy("row").agg(F.collect_list("position")))
     return _rewrite(docs, kept)
@@ -120,18 +123,27 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")
 
 
-def _bucket_members(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """The lines of every bucket that has several, with its ``pivot`` and the number of its ``lanes``."""
+def _bucket_members(lines: DataFrame) -> DataFrame:
+    """The lines of every bucket that has several, with its ``pivot`` and the number of its ``lanes``.
+
+    A window needs one shuffle. Buckets too large for one task are instead aggregated where they are read.
+    """
     entries = lines.select("node", F.explode_outer("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = buckets.where("size > 1").select("bucket", "pivot", F.ceil(F.col("size") / _LANE_LINES).alias("lanes"))
-    # Few buckets are shared, so hashing them is much cheaper than sorting all entries.
-    return entries.join(workspace.table(shared).hint("shuffle_hash"), "bucket")
+    measures, hot = {"pivot": "min(node)", "size": "count(*)"}, find_hot_keys(entries, ["bucket"])
+    windows = named(**{name: f"{measure} OVER (PARTITION BY bucket)" for name, measure in measures.items()})
+    members = entries.where(f"NOT {hot.condition}" if hot else "true").select("*", *windows)
+    if hot:
+        crowded = entries.where(hot.condition)
+        # One row per hot bucket, of which there are at most MAX_SLICES.
+        sizes = F.broadcast(crowded.groupBy("bucket").agg(*named(**measures)))
+        members = members.unionByName(crowded.join(sizes, "bucket"))
+    return members.where("size > 1").selectExpr("bucket", "node", "pivot", f"ceil(size / {_LANE_LINES}) AS lanes")
 
 
 def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``node``, ``place`` and ``line`` of each candidate."""
-    wanted = candidates.groupBy("place.row").agg(F.collect_list(F.struct("node", "place")).alias("wanted"))
+    by_row = candidates.select("place.row", "node", "place").repartition("row").groupBy("row")
+    wanted = by_row.agg(F.collect_list(F.struct("node", "place")).alias("wanted"))
     rows = first_per_key(docs.select(row_key().alias("row"), "text"), "row", F.col("row")).join(wanted, "row")
     found = rows.select("wanted", F.split("text", "\n").alias("lines")).select(F.inline("wanted"), "lines")
     return found.selectExpr("node", "place", "lines[place.position] AS line")
@@ -190,7 +202,8 @@ def _pairs_across_hubs(members: DataFrame, threshold: float) -> DataFrame:
 def _later_variants(roots: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes of all linked lines but the first of each component."""
     rooted = texts.join(roots, "node", "left").selectExpr("node", "place", "coalesce(root, node) AS root")
-    return texts.join(rooted.groupBy("root").agg(F.min_by("node", "place").alias("node")), "node", "anti")
+    firsts = rooted.groupBy("root").agg(F.min_by("node", "place").alias("node"))
+    return texts.select("node").join(firsts, "node", "anti")
 
 
 def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:

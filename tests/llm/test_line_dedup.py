@@ -9,7 +9,7 @@ import pytest
 
 from custody_ledger.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.corpus import components, documents, odd_rows, sentence, with_clashes
-from tests.support import assert_same, ordered
+from tests.support import assert_same, ordered, settings
 
 
 def shingles(line: str) -> set[str]:
@@ -53,18 +53,23 @@ def test_lines_worked_by_hand(spark):
     ]
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    """With one row per band nearly all lines share buckets, mostly with pivots that they are not like."""
+@pytest.mark.parametrize("families", [1, 6])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, sliced, families):
+    """With one row per band nearly all lines share buckets, mostly with pivots that they are not like.
+
+    The buckets of a single family hold so many of all entries that they count as hot.
+    """
     monkeypatch.setattr("custody_ledger.llm.line_dedup._LANE_LINES", 16)
     random, lines = Random(1), []
-    for _ in range(6):
+    for _ in range(families):
         family = [sentence(random, words=30)]
         for _ in range(40):
             family.append(altered(random.choice(family), random, random.randint(0, 4)))
         lines += family
     random.shuffle(lines)
     texts = ["\n".join(lines[k : k + 5]) for k in range(0, len(lines), 5)]
-    found = dedup_lines(documents(spark, enumerate(texts)), LineSimilarity(bands=12, band_rows=1))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        found = dedup_lines(documents(spark, enumerate(texts)), LineSimilarity(bands=12, band_rows=1))
     assert_same(found.select("doc_id", "text"), plain_dedup(texts))
 
 
