@@ -25,8 +25,6 @@ from custody_ledger.operators.skew import find_hot_keys
 
 # A 32-bit shingle hash is a bin, in its top bits, and a rank within that bin.
 _BINS, _RANKS = 1 << 5, 1 << 27
-# Of a long line, only the best-ranked shingles are compared with the minima: about this many per bin.
-_CONTENDERS_PER_BIN = 3
 # The lines of a bucket are spread over tasks in lanes of about this size.
 _LANE_LINES = 256
 _SKETCH_WORDS = 32
@@ -99,25 +97,18 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     This is one-permutation MinHash (Li et al., 2012). An exclusive-or with a bin's number puts that bin first,
     and other bins after it in case it is empty. Every shingle is hashed, in one generated loop where its line is
-    read. Those ranked too badly to be likely minima skip the comparisons, except in lines that repeat
-    themselves and so have far fewer different shingles than characters.
+    read, and compared with all minima, so a signature depends on nothing but the line's set of shingles.
     """
     rows = docs.select(row_key().alias("row"), F.split("text", "\n").alias("lines"))
     lines = rows.select("row.*", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").rlike(WORD))
-    probes = ("int(length(line) / 4)", "int(length(line) / 2)")
-    repeats = " OR ".join(f"instr(line, substring(line, {at}, {similarity.shingle_chars})) < {at}" for at in probes)
-    worst_rank = f"if({repeats}, {_RANKS}, {_CONTENDERS_PER_BIN * _BINS * _RANKS} DIV length(line))"
     keys = ["no_id", "doc_id", "text_hash", "position", "line_hash"]
-    lines = lines.withColumns(
-        {"line_hash": F.xxhash64("line"), "characters": _fixed_width("line", 2), "worst_rank": F.expr(worst_rank)}
-    )
+    lines = lines.withColumns({"line_hash": F.xxhash64("line"), "characters": _fixed_width("line", 2)})
     starts = lines.withColumn("start", F.explode_outer(similarity.shingle_starts(F.col("characters"), 2)))
     shingle = F.shiftright(similarity.shingle_hash(F.col("characters"), 2, F.col("start")), 32).cast("int")
-    contenders = starts.withColumn("shingle", shingle).where(f"shingle & {_RANKS - 1} <= worst_rank OR start = 1")
 
     minima = [F.min(F.col("shingle").bitwiseXOR(number * _RANKS - 2**31)) for number in range(_BINS)]
     buckets = (F.xxhash64(F.lit(band), *(minima[k] for k in bins)) for band, bins in enumerate(similarity.band_bins()))
-    signed = contenders.groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+    signed = starts.withColumn("shingle", shingle).groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
     signed = signed.withColumn("place", F.expr("struct(struct(no_id, doc_id, text_hash) AS row, position)"))
     distinct = signed.groupBy("line_hash").agg(*named(first="min(struct(place, buckets))", n="count(*)"))
     return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")

@@ -92,6 +92,17 @@ def test_lines_that_repeat_themselves_match_at_any_length_and_bad_bytes_do_no_ha
     assert ordered(dedup_lines(docs).select("doc_id", "n_removed_lines")) == [(0, 0), (1, 1), (2, 0), (3, 1)]
 
 
+def test_a_passage_pasted_many_times_does_not_hide_a_near_copy(spark):
+    """Unique words stand at a quarter and at half of the long line, so its repetition does not show there."""
+    random, rows = Random(3), []
+    while len(rows) < 300:
+        passage, (first, second) = sentence(random, words=20), (random.randbytes(8).hex() for _ in range(2))
+        short, long = (passage * k + first + passage * k + second + passage * 2 * k for k in (1, 6))
+        if jaccard(shingles(short), shingles(long)) == 1:
+            rows.append((len(rows), f"{short}\n{long}"))
+    assert dedup_lines(documents(spark, rows)).where("n_removed_lines = 1").count() == len(rows)
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_rows(odd, nothing, is_empty):
     docs = with_clashes(nothing if is_empty else odd, "n_lines", "positions")
