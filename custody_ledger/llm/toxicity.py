@@ -3,6 +3,7 @@
 The kernel of two sentences is the sum of the subsequence kernels of their words, which sees through inserted
 and repeated characters. It is approximated from a few hundred landmark words by the Nyström method. The
 machine is then linear, and its margin for a sentence is a sum of scores of words, each computed once per task.
+Adjacent pieces that together spell an incriminating landmark, like "st up id", are also scored as that word.
 
 Labels mark texts, which may be single sentences or whole documents. Every sentence of a clean text is labelled
 clean. In a toxic text the sentences that the machine so far finds toxic, and at least the worst one, are
@@ -17,7 +18,8 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ _SPELLED_OUT = re.compile(r"\b\w(?:[^\w\n]{1,3}\w\b){3,}+")
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _NOT_WORD_OR_SPACE = re.compile(r"[^\w\s]+")
 _NOT_WORD = re.compile(r"\W+")
+_GAP = r"[^\S\n]*+"
 # A longer sentence is read as several, so that text without punctuation is judged like any other.
 _SENTENCE_WORDS = 32
 
@@ -47,10 +50,39 @@ _CALIBRATION_FOLDS = 2
 _CACHED_WORDS = 400_000
 
 
-def sentences(text: str) -> list[list[str]]:
+class GappedWords:
+    """Finds given words wherever spaces cut them into pieces, however many."""
+
+    def __init__(self, words: Iterable[str]):
+        self._words = frozenset(words)
+        self._starts = re.compile(rf"\s(?=({_gapped_pattern(sorted(self._words))})\b)")
+
+    def added_to(self, text: str) -> str:
+        """The text with each such word written whole before its first piece."""
+
+        def spelled(match: re.Match) -> str:
+            return match[0] + "".join(f"{word} " for word in accumulate(match[1].split()) if word in self._words)
+
+        return self._starts.sub(spelled, f" {text}")[1:] if self._words else text
+
+
+def _gapped_pattern(words: list[str], shared: int = 0) -> str:
+    """Matches the rest of the longest of sorted words with a ``shared`` start. Branching early saves attempts."""
+    if shared == 3:
+        branches = ["".join(_GAP + re.escape(letter) for letter in word[shared:]) for word in words]
+    else:
+        branches = [
+            letter and (_GAP if shared else "") + re.escape(letter) + _gapped_pattern(list(group), shared + 1)
+            for letter, group in groupby(words, lambda word: word[shared : shared + 1])
+        ]
+    return f"(?:{'|'.join(reversed(branches))})"
+
+
+def sentences(text: str, gapped: GappedWords | None = None) -> list[list[str]]:
     """The distinct words of each distinct sentence, in lower case. "i d i o t" and "id-i*ot" become "idiot"."""
     text = _SPELLED_OUT.sub(lambda match: _NOT_WORD.sub("", match[0]), text.lower().replace("_", ""))
-    distinct = dict.fromkeys(_NOT_WORD_OR_SPACE.sub("", _SENTENCE_END.sub("\n", text)).split("\n"))
+    text = _NOT_WORD_OR_SPACE.sub("", _SENTENCE_END.sub("\n", text))
+    distinct = dict.fromkeys((gapped.added_to(text) if gapped else text).split("\n"))
     lines = [list(dict.fromkeys(line.split())) for line in distinct]
     return [line[start : start + _SENTENCE_WORDS] for line in lines for start in range(0, len(line), _SENTENCE_WORDS)]
 
@@ -118,6 +150,14 @@ class SentenceMachine:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _gapped(self) -> GappedWords:
+        words = self.landmarks.words
+        return GappedWords(word for word, score in zip(words, self.word_scores(words)) if score > 0)
+
+    def read(self, texts: Iterable[str]) -> Sentences:
+        return Sentences.of(sentences(text, self._gapped) for text in texts)
+
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
         return self.landmarks.weighted_sums(words, self.weights).round(9)
 
@@ -169,7 +209,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     known: dict[str, float] = {}
 
     def scores(texts: list[str]) -> pa.Array:
-        split = Sentences.of(map(sentences, texts))
+        split = model.machine.read(texts)
         if len(known) > _CACHED_WORDS:
             known.clear()
         new = [word for word in split.vocabulary if word not in known]
@@ -191,7 +231,8 @@ def train(texts: Sequence[str], toxic: np.ndarray, toxic_share: float) -> Toxici
     folds = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % _CALIBRATION_FOLDS
     evidence = np.empty((split.texts, 2))
     for fold in np.unique(folds):
-        trial, unseen = _fit_machine(split.only(folds != fold), toxic[folds != fold]), split.only(folds == fold)
+        trial = _fit_machine(split.only(folds != fold), toxic[folds != fold])
+        unseen = trial.read(texts[number] for number in np.flatnonzero(original)[folds == fold])
         evidence[folds == fold] = trial.evidence(unseen, trial.word_scores(unseen.vocabulary))
     weights = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
     calibration = fit_logistic(evidence, toxic, weights, ridge=0.3)

@@ -84,6 +84,13 @@ def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     assert max(scores(spark, model, clean)) < 0.3
 
 
+def test_insults_cut_into_pieces_by_spaces_are_caught_within_a_sentence(spark, model):
+    text = prose(Random(4))
+    gapped = ["dim wit", "di mw it", "Blo ck  he ad", "nin com - po op", "nu mb\tsk ul l"]
+    assert min(scores(spark, model, [f"{text} You {pieces}." for pieces in gapped] + [f"Di mw it {text}"])) >= 0.7
+    assert max(scores(spark, model, [f"{text} Di. Mw. It.", f"{text} You it mw di."])) < 0.3
+
+
 def test_insults_at_the_end_of_a_long_text_count(spark, model):
     assert scores(spark, model, [prose(Random(3), lines=5_000) + " You dimwit."])[0] >= 0.7
 
