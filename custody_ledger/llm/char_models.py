@@ -1,8 +1,8 @@
-"""Interpolated character language models: counted and smoothed in Spark, scored from sorted hash arrays.
+"""Interpolated character language models: counted and smoothed in Spark, scored from hash arrays or by joins.
 
 Every model here has the form ``P(c | context) = mass(context c) + rest(context) * P(c | shorter context)``,
-where ``rest`` is what the stored masses of a context leave. Smoothing methods differ only in the masses, and a
-model stays a proper distribution when its rarest entries are left out to bound its size.
+where ``rest`` is what the stored masses of a context leave. Smoothing methods differ only in the masses.
+Models too large to send to the tasks stay in a table, and give the same scores.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custody_ledger.llm.batches import code_points, decoded, factorize, map_texts, slices
-from custody_ledger.llm.staging import Workspace
+from custody_ledger.llm.columns import unused_name
+from custody_ledger.llm.staging import Workspace, lasting_table
 
+# Models with more grams than this between them are scored by joins.
 MAX_MODEL_GRAMS = 1_000_000
 # The chance of a character when no context says anything.
 UNSEEN = 1 / 65_536
@@ -70,6 +72,18 @@ class CharModel:
         return chance
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """One label's part of a table of ``masses``, which lasts as long as the application."""
+
+    order: int
+    label: str
+    masses: DataFrame
+
+
+Model = CharModel | StoredModel
+
+
 def count_grams(examples: DataFrame, order: int) -> DataFrame:
     """The ``occurrences`` of each ``gram`` of that many characters in ``text``, per ``label`` and ``held_out`` flag."""
 
@@ -116,15 +130,26 @@ def witten_bell(counts: DataFrame, order: int, min_context_count: int) -> DataFr
     return grams.where(supported).select("label", "gram", "occurrences", "mass")
 
 
-def collect_models(masses: DataFrame, order: int, max_grams: int = MAX_MODEL_GRAMS) -> dict[str, CharModel]:
-    """One model per label. They share ``max_grams`` entries equally, and each keeps its most frequent grams."""
+def whole_models(masses: DataFrame, order: int, max_grams: int = MAX_MODEL_GRAMS) -> dict[str, Model]:
+    """One model per label with all its grams: in memory up to ``max_grams`` in total, and otherwise in a table."""
     with Workspace(masses.sparkSession) as workspace:
-        masses = workspace.table(masses.withColumn("grade", F.floor(4 * F.log2("occurrences"))))
-        sizes = masses.groupBy("label", "grade").count()
+        masses = workspace.table(masses.select("label", "gram", "mass"))
+        sizes = dict(masses.groupBy("label").count().collect())
+        if sum(sizes.values()) <= max_grams:
+            return collect_models(masses, order)
+        stored = lasting_table(masses)
+    return {label: StoredModel(order, label, stored) for label in sorted(sizes)}
+
+
+def collect_models(masses: DataFrame, order: int, max_grams: int | None = None) -> dict[str, CharModel]:
+    """One model per label, in memory. If ``max_grams`` is given, they share it equally for their most frequent."""
+    if max_grams is not None:
+        masses = masses.withColumn("grade", F.floor(4 * F.log2("occurrences")))
         so_far = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("grade")))
-        sizes = workspace.table(sizes.withColumn("count", so_far))
+        sizes = masses.groupBy("label", "grade").count().withColumn("count", so_far)
         fitting = sizes.where(F.col("count") * sizes.select("label").distinct().count() <= max_grams)
-        kept = masses.join(F.broadcast(fitting), ["label", "grade"], "semi").select("label", "gram", "mass").toArrow()
+        masses = masses.join(F.broadcast(fitting), ["label", "grade"], "semi")
+    kept = masses.select("label", "gram", "mass").toArrow()
     models = {}
     for label in sorted(kept["label"].unique().to_pylist()):
         own = kept.filter(pc.field("label") == label).sort_by("gram")
@@ -152,6 +177,46 @@ def cross_entropies(text: Column, models: Sequence[CharModel], max_bits: float =
     return map_texts(text, entropies, "array<double>", _SLICE_BYTES) if models else F.array().cast("array<double>")
 
 
+def with_cross_entropies(
+    rows: DataFrame, name: str, text: Column, models: Sequence[Model], max_bits: float = np.inf
+) -> DataFrame:
+    """Add ``cross_entropies`` as the column ``name``, for models from one call of ``whole_models``."""
+    if not models or isinstance(models[0], CharModel):
+        return rows.withColumn(name, cross_entropies(text, models, max_bits))
+    key, digest = unused_name(rows, f"{name}_key"), F.sha2(text, 256)
+    texts = rows.select(digest.alias("label"), F.lit(False).alias("held_out"), text.alias("text"))
+    with Workspace(rows.sparkSession) as workspace:
+        # Copies of a text multiply all its counts alike, which leaves its mean cost as it is.
+        counts = workspace.table(count_grams(texts, models[0].order).withColumnRenamed("label", key))
+        cost = F.least(-F.log2("chance"), F.lit(float(max_bits)))
+        by_model = F.array(*(F.max(F.when(F.col("label") == model.label, cost)) for model in models))
+        costs = workspace.table(_joined_chances(counts, models, workspace).groupBy("gram").agg(by_model.alias("costs")))
+        means = (F.sum(F.col("costs")[k] * F.col("occurrences")) / F.sum("occurrences") for k in range(len(models)))
+        bits = lasting_table(counts.join(costs, "gram").groupBy(key).agg(F.array(*means).alias(name)))
+    scored = rows.withColumn(key, digest).join(bits, key, "left").drop(key)
+    return scored.withColumn(name, F.coalesce(name, F.lit([0.0] * len(models))))
+
+
+def _joined_chances(counts: DataFrame, models: Sequence[StoredModel], workspace: Workspace) -> DataFrame:
+    """The ``chance`` of each ``gram``'s last character per ``label``, built up from its shortest suffix.
+
+    Each step joins distinct suffixes, so no key has more rows than there are code points.
+    """
+    masses, labels = models[0].masses, F.explode(F.lit([model.label for model in models])).alias("label")
+    context = F.expr("left(gram, length(gram) - 1)").alias("context")
+    contexts = workspace.table(masses.groupBy("label", context).agg(F.sum("mass").alias("taken")))
+    grams = workspace.table(counts.select("gram").distinct())
+    chances = counts.sparkSession.range(1).select(labels, F.lit(""), F.lit(UNSEEN))
+    for length in range(1, models[0].order + 1):
+        suffixes = grams.selectExpr(f"right(gram, {length}) AS gram").distinct()
+        steps = suffixes.select(labels, "gram", context, F.expr("substring(gram, 2) AS shorter"))
+        steps = steps.join(masses, ["label", "gram"], "left").join(contexts, ["label", "context"], "left")
+        steps = steps.join(chances.toDF("label", "shorter", "lower"), ["label", "shorter"])
+        chance = "coalesce(mass, 0D) + greatest(1 - coalesce(taken, 0D), 1e-15) * lower AS chance"
+        chances = workspace.table(steps.selectExpr("label", "gram", chance))
+    return chances
+
+
 def _all_lengths(counts: DataFrame, order: int) -> DataFrame:
     """Every suffix of the counted grams, with its ``occurrences`` and its number of different ``predecessors``."""
     cuts = counts.selectExpr("*", f"explode(sequence(0, {order - 1})) AS cut")

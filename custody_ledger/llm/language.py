@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from custody_ledger.llm.char_models import (
     MAX_MODEL_GRAMS,
-    CharModel,
-    collect_models,
+    Model,
     count_grams,
-    cross_entropies,
     kneser_ney,
+    whole_models,
+    with_cross_entropies,
 )
 from custody_ledger.llm.columns import unused_name, whole_text, with_fields
 from custody_ledger.llm.staging import Workspace
@@ -31,7 +31,7 @@ _MARGIN = 0.25
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    models: dict[str, CharModel]
+    models: dict[str, Model]
     limits: dict[str, float]
     temperature: float
 
@@ -44,16 +44,16 @@ def fit_languages(
     Models without a tenth of the texts are tried on that tenth. This sets, per language, the cross-entropy
     that only the share ``false_rejections`` of its own texts exceeds, and the temperature that makes scores
     best match the chance of being right. The final models use all texts. All grams are counted and
-    smoothed; ``max_grams`` bounds only how many are stored and sent to the tasks.
+    smoothed; beyond ``max_grams`` they are not sent to the tasks but joined, which is slower and scores the same.
     """
     held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     labelled = docs.where("lang IS NOT NULL").where(_has_letter())
     examples = labelled.select(F.col("lang").cast("string"), held_out, _letters()).toDF("label", "held_out", "text")
     with Workspace(docs.sparkSession) as workspace:
         counts = workspace.table(count_grams(examples, order))
-        trial = collect_models(kneser_ney(counts.where("NOT held_out"), order), order, max_grams)
+        trial = whole_models(kneser_ney(counts.where("NOT held_out"), order), order, max_grams)
         limits, temperature = _calibrate(examples.where("held_out"), trial, false_rejections)
-        models = collect_models(kneser_ney(counts, order), order, max_grams)
+        models = whole_models(kneser_ney(counts, order), order, max_grams)
     return LanguageIdentifier(models, {lang: limits.get(lang, limits[None]) for lang in models}, temperature)
 
 
@@ -80,7 +80,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
         F.when(best.isNotNull(), lowest).alias("cross_entropy"),
         (best.isNull() | (excess > 0)).alias("rejected"),
     )
-    scored = docs.withColumn(name, cross_entropies(_letters(), list(identifier.models.values())))
+    scored = with_cross_entropies(docs, name, _letters(), list(identifier.models.values()))
     return with_fields(scored, result).drop(name)
 
 
@@ -100,11 +100,11 @@ def _surprise(entropies: Column, own: Column, weight: Column) -> Column:
     return (own - lowest) * weight + F.log2(total)
 
 
-def _calibrate(examples: DataFrame, models: dict[str, CharModel], false_rejections: float) -> tuple[dict, float]:
+def _calibrate(examples: DataFrame, models: dict[str, Model], false_rejections: float) -> tuple[dict, float]:
     """The rejection limit of each language, that of all together under ``None``, and the temperature."""
     known = examples.where(F.col("label").isin(list(models)))
-    entropies = cross_entropies(F.col("text"), list(models.values()))
-    scored = known.select("label", F.length("text").alias("length"), entropies.alias("entropies"))
+    scored = with_cross_entropies(known, "entropies", F.col("text"), list(models.values()))
+    scored = scored.select("label", F.length("text").alias("length"), "entropies")
     place = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("label"))
     own = F.get("entropies", place.cast("int") - 1)
     losses = [F.avg(_surprise(F.col("entropies"), own, F.col("length") / value)) for value in _TEMPERATURES]

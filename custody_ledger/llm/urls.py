@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from custody_ledger.llm.char_models import (
     MAX_MODEL_GRAMS,
-    CharModel,
-    collect_models,
+    Model,
     count_grams,
-    cross_entropies,
+    whole_models,
+    with_cross_entropies,
     witten_bell,
 )
 from custody_ledger.llm.columns import unused_name
@@ -50,7 +50,7 @@ class UrlRule:
 class UrlModel:
     """The models of allowed and of blocked URLs, and the line that turns their difference into log-odds."""
 
-    models: tuple[CharModel, ...]
+    models: tuple[Model, ...]
     slope: float
     intercept: float
 
@@ -78,13 +78,14 @@ def fit_url_model(
 
     Models without a fifth of the URLs score that fifth, and a logistic regression on the histogram of those
     scores calibrates them. Without examples of both verdicts, the model finds every URL harmless.
+    Beyond ``max_grams``, the grams are not sent to the tasks but joined, which is slower and scores the same.
     """
     held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     examples = judged.where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = examples.select("verdict", held_out, _address()).toDF("label", "held_out", "text")
 
-    def both_models(counts: DataFrame) -> tuple[CharModel, ...]:
-        models = collect_models(witten_bell(counts, order, min_context_count), order, max_grams)
+    def both_models(counts: DataFrame) -> tuple[Model, ...]:
+        models = whole_models(witten_bell(counts, order, min_context_count), order, max_grams)
         return (models[ALLOW], models[BLOCK]) if len(models) == 2 else ()
 
     with Workspace(judged.sparkSession) as workspace:
@@ -124,8 +125,8 @@ def _address() -> Column:
     return F.regexp_replace(F.lower(F.coalesce(F.col("url"), F.lit(""))), r"^[a-z]*://|\p{Cc}", "")
 
 
-def _with_ratio(rows: DataFrame, address: Column, models: Sequence[CharModel]) -> DataFrame:
+def _with_ratio(rows: DataFrame, address: Column, models: Sequence[Model]) -> DataFrame:
     name = unused_name(rows, "entropies")
     ratio = F.coalesce(F.get(name, 0) - F.get(name, 1), F.lit(0.0))
-    scored = rows.withColumn(name, cross_entropies(address, models, _MAX_BITS))
+    scored = with_cross_entropies(rows, name, address, models, _MAX_BITS)
     return scored.withColumn("log_ratio", ratio).drop(name)

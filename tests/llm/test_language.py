@@ -76,6 +76,15 @@ def test_a_model_keeps_its_most_frequent_grams_within_its_bound(counts):
     assert 0 < len(model.gram_mass.keys) <= 12 and model.context_mass.values.max() < 1
 
 
+def test_models_too_large_for_the_tasks_give_the_same_results(spark, odd):
+    random = Random(4)
+    docs = documents(spark, [(k, prose(random, lang, 1), lang) for k in range(250) for lang in SYLLABLES])
+    sent, joined = fit_languages(docs), fit_languages(docs, max_grams=300)
+    assert joined.limits == pytest.approx(sent.limits) and joined.temperature == sent.temperature
+    expected, found = (dicts(identify_languages(with_clashes(odd, "gram"), fitted)) for fitted in (sent, joined))
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def test_known_languages_are_named_and_others_rejected(spark, identifier):
     random = Random(2)
     known = [(k, sentence(random, lang, 30), lang) for k, lang in enumerate([*SYLLABLES] * 20)]

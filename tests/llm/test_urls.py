@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 from custody_ledger.llm import queries
 from custody_ledger.llm.recipe import URL_RULES
 from custody_ledger.llm.urls import ALLOW, BLOCK, UrlRule, apply_url_rules, filter_urls, fit_url_model
@@ -70,3 +72,14 @@ def test_the_query_judges_every_page_and_rules_prevail(spark, sample):
     assert len(rows) == spark.read.parquet(f"{sample}/pages.parquet").count()
     assert all(row["verdict"] == verdicts[row["rule"]] for row in rows if row["rule"])
     assert {row["verdict"] for row in rows if not row["rule"]} == {ALLOW, BLOCK}
+
+
+def test_models_too_large_for_the_tasks_give_the_same_chances(spark):
+    # These addresses are made up for the test.
+    url = "concat('https://', array('good', 'bad', 'other')[int(id % 3)], '.example/', hex(id * 7919)) AS url"
+    pages, rules = spark.range(300).selectExpr(url), [UrlRule("allow", "good.example"), UrlRule("block", "bad.example")]
+    expected, found = (
+        filter_urls(pages, rules, model).orderBy("url").select("log_ratio", "block_chance").toPandas().to_numpy()
+        for model in (None, fit_url_model(apply_url_rules(pages, rules), max_grams=200))
+    )
+    assert found == pytest.approx(expected)
