@@ -11,16 +11,19 @@ import math
 import operator
 import string
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custody_ledger.llm.batches import map_texts
 from custody_ledger.llm.quality_rules import STOP_WORDS
-from custody_ledger.llm.training import fit_logistic, sample_ids, sample_texts, sigmoid
+from custody_ledger.llm.staging import Workspace
+from custody_ledger.llm.training import fit_logistic_in_blocks, sample_ids, sigmoid
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -31,6 +34,42 @@ _STOP_WORDS = frozenset(word.encode() for word in STOP_WORDS)
 _FEATURES = len(_BYTE_KINDS) + 8
 
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.05, 2e-5
+# The features of more documents than this stay in their table, and every sum over them is a Spark job.
+_COLLECTED_ROWS = 500_000
+
+
+@dataclass(frozen=True)
+class FeatureRows:
+    """A number of rows of features, and ``total``, which sums a function of a block of rows over all of them."""
+
+    count: int
+    total: Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+
+    @classmethod
+    def of_array(cls, rows: np.ndarray) -> FeatureRows:
+        blocks = np.array_split(rows, len(rows) // 4_096 + 1)
+        return cls(len(rows), lambda measure: sum(map(measure, blocks)))
+
+    @classmethod
+    def of_table(cls, table: DataFrame) -> FeatureRows:
+        count = table.count()
+        if count <= _COLLECTED_ROWS:
+            return cls.of_array(_matrix(table.orderBy("doc_id", "text_hash").select("features").toArrow()))
+
+        def total(measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            zero = np.asarray(measure(np.zeros((0, _FEATURES))), float)
+
+            def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                sums = sum((measure(_matrix(batch)) for batch in batches), zero)
+                yield pa.record_batch([pa.array([np.ravel(sums)])], ["sums"])
+
+            parts = table.select("features").mapInArrow(of_task, "sums array<double>").toArrow()["sums"]
+            return sum((part.values.to_numpy().reshape(zero.shape) for part in parts), zero)
+
+        return cls(count, total)
+
+    def mean(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return self.total(measure) / self.count
 
 
 @dataclass(frozen=True)
@@ -45,21 +84,20 @@ class QualityModel:
 def fit_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted`` as positives and from all as unlabelled.
 
-    At most ``max_rows`` of each kind are used, and only their features leave the executors. With no
-    trusted document there is nothing to learn, and every text with a word scores 0.5.
+    At most ``max_rows`` positives are used. Every document counts as unlabelled, rows with the same id and text
+    once. With no trusted document there is nothing to learn, and every text with a word scores 0.5.
     """
-    ids = docs.select("doc_id")
-    positives = sample_ids(ids.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows)
-    chosen = positives.withColumn("trusted", F.lit(True)).union(sample_ids(ids, max_rows).select("*", F.lit(False)))
 
     def features(texts: list[str]) -> pa.Array:
         return pa.array(map(style_features, texts), pa.list_(pa.float64()))
 
-    sample = sample_texts(docs, chosen).withColumn("text", map_texts(F.col("text"), features, "array<double>"))
-    sample = sample.toArrow().sort_by("doc_id")
-    rows = sample["text"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    is_trusted = sample["trusted"].to_numpy()
-    return fit_positive_unlabelled(rows[is_trusted], rows[~is_trusted])
+    rows = docs.select("doc_id", F.xxhash64("text"), map_texts(F.col("text"), features, "array<double>"))
+    with Workspace(docs.sparkSession) as workspace:
+        table = workspace.table(rows.toDF("doc_id", "text_hash", "features").distinct())
+        ids = sample_ids(table.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi"), max_rows)
+        chosen = table.join(F.broadcast(ids), "doc_id").groupBy("doc_id")
+        positives = chosen.agg(F.min_by("features", "text_hash").alias("features")).toArrow().sort_by("doc_id")
+        return fit_positive_unlabelled(_matrix(positives), FeatureRows.of_table(table))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -98,48 +136,69 @@ def style_features(text: str) -> np.ndarray:
     return np.concatenate([byte_shares, measures])
 
 
-def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray | FeatureRows) -> QualityModel:
     """Estimate the class prior and then minimise the non-negative risk, starting from the estimate's own cut."""
-    if not len(positives) or not len(unlabelled):
-        return QualityModel(np.zeros(unlabelled.shape[1]), 0.0, 0.5)
-    mean, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
-    positives, unlabelled = ((rows - mean) / spread for rows in (positives, unlabelled))
-
-    is_positive = np.repeat([1.0, 0.0], [len(positives), len(unlabelled)])
-    direction = fit_logistic(np.vstack([positives, unlabelled]), is_positive, np.ones(len(is_positive)), ridge=10)[:-1]
-    direction *= 3 / ((unlabelled @ direction).std() + 1e-9)
-    prior, cut = estimate_prior(positives @ direction, unlabelled @ direction)
-    *weights, bias = _minimise_risk(positives, unlabelled, prior, np.append(direction, 1 - cut))
+    if isinstance(unlabelled, np.ndarray):
+        unlabelled = FeatureRows.of_array(unlabelled)
+    if not len(positives) or not unlabelled.count:
+        return QualityModel(np.zeros(positives.shape[1]), 0.0, 0.5)
+    mean = unlabelled.mean(lambda rows: rows.sum(axis=0))
+    spread = np.sqrt(unlabelled.mean(lambda rows: np.square(rows - mean).sum(axis=0))) + 0.01
+
+    def design(rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([(rows - mean) / spread, np.ones(len(rows))])
+
+    trusted = design(positives)
+    mixed = FeatureRows(unlabelled.count, lambda measure: unlabelled.total(lambda rows: measure(design(rows))))
+
+    def of_both(measure: Callable) -> np.ndarray:
+        of_mixed = mixed.total(lambda rows: measure(rows, np.zeros(len(rows)), np.ones(len(rows))))
+        return measure(trusted, np.ones(len(trusted)), np.ones(len(trusted))) + of_mixed
+
+    direction = np.append(fit_logistic_in_blocks(of_both, trusted.shape[1], ridge=10)[:-1], 0)
+    direction *= 3 / (math.sqrt(mixed.mean(lambda rows: np.square(rows @ direction).sum())) + 1e-9)
+    prior, cut = estimate_prior(trusted, mixed, direction)
+    *weights, bias = _minimise_risk(FeatureRows.of_array(trusted), mixed, prior, np.append(direction[:-1], 1 - cut))
     weights = np.array(weights) / spread
     return QualityModel(weights, float(bias - mean @ weights), prior)
 
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> tuple[float, float]:
+def estimate_prior(trusted: np.ndarray, mixed: FeatureRows, direction: np.ndarray) -> tuple[float, float]:
     """The share of positives among the unlabelled, and the cut at which it was read.
 
     Above a cut that hardly any negative passes, the share of the unlabelled divided by the share of the
     positives is the prior. The cut is the one with the lowest upper confidence bound on that ratio.
     """
-    cuts = np.unique(positive_scores)
-    positives, unlabelled = (
-        1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in (positive_scores, unlabelled_scores)
-    )
-    error = sum(math.sqrt(math.log(40) / (2 * len(scores))) for scores in (positive_scores, unlabelled_scores))
+    # Rounded so that equal rows reach the same cuts in whichever block they are scored.
+    cuts = np.unique((trusted @ direction).round(9))
+
+    def reaching(rows: np.ndarray) -> np.ndarray:
+        return len(rows) - np.searchsorted(np.sort((rows @ direction).round(9)), cuts)
+
+    positives, unlabelled = reaching(trusted) / len(trusted), mixed.mean(reaching)
+    error = sum(math.sqrt(math.log(40) / (2 * count)) for count in (len(trusted), mixed.count))
     best = np.argmin((unlabelled + error) / positives)
     return float(np.clip(unlabelled[best] / positives[best], 0.01, 1)), float(cuts[best])
 
 
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["features"]).to_numpy().reshape(-1, _FEATURES)
+
+
+def _minimise_risk(positives: FeatureRows, unlabelled: FeatureRows, prior: float, start: np.ndarray) -> np.ndarray:
     """Adam steps on the sigmoid loss. When the risk on negatives falls below 0, a step raises it instead."""
-    designs = [np.column_stack([rows, np.ones(len(rows))]) for rows in (positives, unlabelled)]
 
-    def accepted(design: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(design @ weights)
-        return scores.mean(), scores * (1 - scores) @ design / len(design)
+    def accepted(rows: FeatureRows, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def of_block(design: np.ndarray) -> np.ndarray:
+            scores = sigmoid(design @ weights)
+            return np.append(scores.sum(), scores * (1 - scores) @ design)
+
+        means = rows.mean(of_block)
+        return means[0], means[1:]
 
     weights, momentum, energy = start, 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        (positive, positive_slope), (mixed, mixed_slope) = (accepted(design, weights) for design in designs)
+        (positive, positive_slope), (mixed, mixed_slope) = accepted(positives, weights), accepted(unlabelled, weights)
         negative_risk, negative_slope = mixed - prior * positive, mixed_slope - prior * positive_slope
         gradient = negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope
         gradient = gradient + _WEIGHT_DECAY * np.append(weights[:-1], 0)

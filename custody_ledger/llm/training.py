@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +35,29 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
     """The coefficients of a weighted logistic regression, intercept last, by Newton steps with a line search."""
     design = np.column_stack([features, np.ones(len(features))])
-    penalty = np.append(np.full(design.shape[1] - 1, ridge), 1e-3)
+    return fit_logistic_in_blocks(lambda measure: measure(design, targets, weights), design.shape[1], ridge)
+
+
+def fit_logistic_in_blocks(total: Callable[[Callable], np.ndarray], size: int, ridge: float) -> np.ndarray:
+    """The same fit where ``total`` sums a function of design, targets and weights over all blocks of rows."""
+    penalty = np.append(np.full(size - 1, ridge), 1e-3)
 
     def loss(coefficients: np.ndarray) -> float:
-        logits = design @ coefficients
-        return weights @ (np.logaddexp(0, logits) - targets * logits) + penalty @ coefficients**2 / 2
+        def of_block(design: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> float:
+            logits = design @ coefficients
+            return weights @ (np.logaddexp(0, logits) - targets * logits)
 
-    best = np.zeros(design.shape[1])
-    for _ in range(50):
+        return total(of_block) + penalty @ coefficients**2 / 2
+
+    def derivatives(design: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
         chance = sigmoid(design @ best)
-        hessian = design.T * (weights * chance * (1 - chance)) @ design + np.diag(penalty)
-        step = np.linalg.solve(hessian, design.T @ (weights * (chance - targets)) + penalty * best)
+        hessian = design.T * (weights * chance * (1 - chance)) @ design
+        return np.vstack([hessian, design.T @ (weights * (chance - targets))])
+
+    best = np.zeros(size)
+    for _ in range(50):
+        sums = total(derivatives)
+        step = np.linalg.solve(sums[:-1] + np.diag(penalty), sums[-1] + penalty * best)
         while np.abs(step).max() > 1e-6 and loss(best - step) > loss(best):
             step /= 2
         best = best - step

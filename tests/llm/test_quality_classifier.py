@@ -37,6 +37,24 @@ def test_unseen_junk_scores_low_even_after_a_clean_start(spark):
     assert all((score < 0.3) == (doc_id % 5 == 0) for doc_id, score in unseen)
 
 
+def test_the_bound_on_positives_leaves_out_no_unlabelled_text(spark):
+    random = Random(2)
+    docs = documents(spark, [(k, prose(random).upper() if k >= 397 else prose(random)) for k in range(400)])
+    bounded, whole = (fit_quality(docs, docs.where("doc_id < 50"), max_rows=rows) for rows in (50, 400))
+    assert bounded.prior == whole.prior and bounded.weights == pytest.approx(whole.weights)
+
+
+def test_sums_in_spark_give_the_model_of_collected_features(spark, monkeypatch):
+    monkeypatch.setattr("custody_ledger.llm.quality_classifier._STEPS", 5)
+    random = Random(3)
+    docs = documents(spark, [(k, prose(random) if k % 5 else SPOILERS[k % 4](prose(random))) for k in range(200)])
+    collected = fit_quality(docs, docs.where("doc_id % 5 = 1"))
+    monkeypatch.setattr("custody_ledger.llm.quality_classifier._COLLECTED_ROWS", 0)
+    summed = fit_quality(docs, docs.where("doc_id % 5 = 1"))
+    assert summed.weights == pytest.approx(collected.weights)
+    assert (summed.bias, summed.prior) == pytest.approx((collected.bias, collected.prior))
+
+
 def test_odd_rows(odd, nothing):
     docs = with_clashes(odd, "score", "trusted")
     scores = [row["score"] for row in dicts(score_quality(docs, fit_quality(docs, docs.where("lang = 'en'"))))]
