@@ -44,7 +44,7 @@ _GAP = r"[^\S\n]*+"
 _SENTENCE_WORDS = 32
 
 _SUSPECT_LANDMARKS, _LOOKALIKE_LANDMARKS = 192, 96
-_SENTENCES_PER_STEP = 2_000
+_SENTENCES_AT_ONCE = 1_024
 _SLACK_COST = 1.0
 _CALIBRATION_FOLDS = 2
 _CACHED_WORDS = 400_000
@@ -130,12 +130,6 @@ class Sentences:
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(word_values[self.words], self.bounds[:-1])
 
-    def word_counts(self) -> np.ndarray:
-        """A matrix with a row per sentence and a column per word."""
-        counts = np.zeros((len(self.text_of), len(self.vocabulary)))
-        np.add.at(counts, (np.repeat(np.arange(len(counts)), np.diff(self.bounds)), self.words), 1)
-        return counts
-
     def highest_per_text(self, sentence_values: np.ndarray, least: float) -> np.ndarray:
         highest = np.full(self.texts, least)
         np.maximum.at(highest, self.text_of, sentence_values)
@@ -181,8 +175,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
 
-    Of each class, a sample of at most ``max_rows`` whole texts and ``max_chars`` characters is used. Null
-    labels are ignored, and an id with both labels is toxic. Unless both classes occur, every text scores 0.
+    Of each class, a sample of at most ``max_rows`` whole texts and ``max_chars`` characters is used, and
+    its sentences are not sampled again. Null labels are ignored, and an id with both labels is toxic. Unless both
+    classes occur, every text scores 0.
     """
     with Workspace(docs.sparkSession) as workspace:
         known = workspace.table(labelled_ids(docs, labels, "toxic"))
@@ -254,36 +249,30 @@ def _originals(split: Sentences, toxic: np.ndarray) -> np.ndarray:
 
 
 def _fit_machine(split: Sentences, toxic: np.ndarray) -> SentenceMachine:
-    """Fit a first machine, let it relabel the sentences and name clean ones that look toxic, and fit again."""
+    """Fit a first machine, let it relabel the sentences and name clean words that look toxic, and fit again."""
     if toxic.all() or not toxic.any():
         return SentenceMachine(Landmarks([]), np.zeros(0), -1.0)
     rng = random.Random(1)
     in_toxic_text = toxic[split.text_of]
-    clean = np.flatnonzero(~in_toxic_text)
-
-    def some(numbers: np.ndarray, count: int) -> list[int]:
-        return rng.sample(numbers.tolist(), min(len(numbers), count))
+    negatives = [split.spelled(split[sentence]) for sentence in np.flatnonzero(~in_toxic_text)]
 
-    def fitted(
-        landmarks: Iterable[int], scores: np.ndarray, margins: np.ndarray, hard: Iterable[int], size: int
-    ) -> SentenceMachine:
+    def fitted(landmarks: Iterable[int], scores: np.ndarray, margins: np.ndarray) -> SentenceMachine:
         is_worst = margins == split.highest_per_text(margins, -np.inf)[split.text_of]
         positives = []
-        for sentence in some(np.flatnonzero(in_toxic_text & (is_worst | (margins > 0))), size):
+        for sentence in np.flatnonzero(in_toxic_text & (is_worst | (margins > 0))):
             *others, worst = split.spelled(sorted(split[sentence], key=scores.__getitem__))
             positives += [[*others, worst], [*others, _with_insertion(worst, rng)]]
-        negatives = [split.spelled(split[sentence]) for sentence in sorted({*some(clean, size), *hard})]
         return _fit_svm(Landmarks(split.spelled(sorted(landmarks))), positives, negatives)
 
     suspicion, clean_texts = _suspicion(split, toxic)
     suspects = _highest(suspicion, _SUSPECT_LANDMARKS)
     # Among so many words, chance alone reaches about the logarithm of their number.
     beyond_chance = np.maximum.reduceat(suspicion[split.words], split.bounds[:-1]) - math.log(len(suspicion))
-    first = fitted(suspects, suspicion, beyond_chance, (), _SENTENCES_PER_STEP // 2)
+    first = fitted(suspects, suspicion, beyond_chance)
     scores = first.word_scores(split.vocabulary)
     margins = split.sums(scores) + first.bias
     landmarks = {*suspects, *_highest(scores * np.log1p(clean_texts), _LOOKALIKE_LANDMARKS)}
-    return fitted(landmarks, scores, margins, clean[_highest(margins[clean], _SENTENCES_PER_STEP)], _SENTENCES_PER_STEP)
+    return fitted(landmarks, scores, margins)
 
 
 def _highest(values: np.ndarray, count: int) -> np.ndarray:
@@ -313,9 +302,10 @@ def _fit_svm(landmarks: Landmarks, positives: list[list[str]], negatives: list[l
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
     examples = positives + negatives
     signed = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
-    for start in range(0, len(examples), 64):
-        block = Sentences.of([examples[start : start + 64]])
-        signed[start : start + 64, :-1] = block.word_counts() @ landmarks.kernel(block.vocabulary) @ whitening
+    for start in range(0, len(examples), _SENTENCES_AT_ONCE):
+        block = Sentences.of([examples[start : start + _SENTENCES_AT_ONCE]])
+        kernel = np.vstack(list(landmarks.kernel_blocks(block.vocabulary)), dtype=np.float32)
+        signed[start : start + _SENTENCES_AT_ONCE, :-1] = block.sums(kernel) @ whitening
     signed[len(positives) :] *= -1
 
     def loss(weights: np.ndarray) -> float:

@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from custody_ledger.llm import queries
+from custody_ledger.llm import queries, toxicity
 from custody_ledger.llm.string_kernel import DECAY, MAX_SKIPPED, Landmarks
 from custody_ledger.llm.toxicity import fit_toxicity, score_toxicity, sentences
 from tests.llm.corpus import documents, prose, with_clashes
@@ -101,6 +101,20 @@ def test_the_sample_bounds_hold_and_a_single_class_teaches_nothing(spark):
     assert scores(spark, model, ["you dimwit"]) == [0]
 
 
+def test_every_sentence_of_the_sample_reaches_the_machine(monkeypatch):
+    sizes, fit_svm = [], toxicity._fit_svm
+
+    def recorded(landmarks, positives, negatives):
+        sizes.append((len(positives), len(negatives)))
+        return fit_svm(landmarks, positives, negatives)
+
+    monkeypatch.setattr(toxicity, "_fit_svm", recorded)
+    texts = [f"you {INSULTS[k % 4]} {k}" for k in range(2_500)] + [f"good day {k}" for k in range(4_500)]
+    toxicity.train(texts, np.arange(len(texts)) < 2_500, 0.1)
+    # Each toxic sentence comes once as it is and once disguised.
+    assert sizes[-2:] == [(5_000, 4_500)] * 2
+
+
 def test_odd_rows(odd, nothing, model):
     docs = with_clashes(odd, "score", "draw")
     found = [row["score"] for row in dicts(score_toxicity(docs, model))]
