@@ -6,13 +6,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # No key is cut into slices smaller than this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.custodyLedger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
+# A large table is sorted or hashed in tasks of about this many rows, however few partitions the session has.
+TASK_ROWS_SETTING = "spark.custodyLedger.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 # A table has at most this many slices, which bounds all that is collected or broadcast about them.
 MAX_SLICES = 16_384
 SLICES_PER_PARTITION = 8
@@ -34,6 +38,7 @@ class HotKeys:
     hashes: tuple[int, ...]
     slice_rows: float
     most_slices: int
+    table_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -54,19 +59,37 @@ class HotKeys:
         return rows.where(self.condition).sample(per_slice / self.slice_rows, _SEED), per_slice
 
 
+def _tasks_for(spark: SparkSession, row_count: float) -> int:
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def partition_by_size(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Shuffle by ``keys`` into enough partitions that a task's share does not grow with ``row_count``.
+
+    Spark never adds to the session's partitions, and merges them by their compressed size, down to one per
+    core. Sparse rows take dozens of times that size to sort. Small tables are left to Spark's choice.
+    """
+    spark = rows.sparkSession
+    tasks, cores = _tasks_for(spark, row_count), spark.sparkContext.defaultParallelism
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows.repartition(*keys)
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count a thin sample of the key columns and keep the keys far above a task's fair share."""
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
     fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, _SEED).rollup("key").count()
-    largest = counts.where(f"count > {min_rows * fraction}").orderBy(F.desc("count")).take(slices + 1)
+    largest = counts.where(f"count > {min_rows * fraction}").orderBy(F.desc("count")).take(MAX_SLICES + 1)
     sizes = {key: count / fraction for key, count in largest}
     # The rollup's row without a key is the size of the whole table.
-    slice_rows = max(min_rows, sizes.pop(None, 0) / slices)
+    table_rows = sizes.pop(None, 0)
+    tasks = max(int(conf.get("spark.sql.shuffle.partitions")), _tasks_for(rows.sparkSession, table_rows))
+    slice_rows = max(min_rows, table_rows / min(MAX_SLICES, SLICES_PER_PARTITION * tasks))
     hashes = tuple(key for key, size in sizes.items() if size > 2 * slice_rows)
-    return HotKeys(tuple(keys), hashes, slice_rows, math.ceil(max(sizes.values(), default=0) / slice_rows))
+    return HotKeys(tuple(keys), hashes, slice_rows, math.ceil(max(sizes.values(), default=0) / slice_rows), table_rows)
 
 
 def join_spread(

@@ -5,7 +5,7 @@ A plain ``OVER (PARTITION BY key ORDER BY ...)`` sorts all rows of a key in a si
 each slice, and carries what a slice needs from its neighbours in a table of one row per slice. The
 result is exact wherever the cuts fall. The sliced rows are read twice, for the windows and for what is
 carried, so they are written down first and their source runs once. Without hot keys the plan is the
-plain window and nothing is written.
+plain window and nothing is written. The number of tasks grows with the rows, so that of rows per task does not.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custody_ledger.functions.sql import named
-from custody_ledger.operators.skew import find_hot_keys
+from custody_ledger.operators.skew import find_hot_keys, partition_by_size
 from custody_ledger.sources.scratch import materialize
 
 _EARLIER = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -127,7 +127,11 @@ class Timeline:
         """
         steps = self._measure(self._sliced(rows), {"before": previous(value)}, distinct)
         starts = running_sum(f"int(({value}) IS DISTINCT FROM before)")
-        return self._measure(steps, {"run": starts}).drop("_slice")
+        return self._measure(steps, {"run": starts}, partitioned=not self.hot).drop("_slice")
+
+    def partition(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle a table that is no larger than the timeline by ``keys``, into tasks of bounded size."""
+        return partition_by_size(rows, keys, self.hot.table_rows)
 
     def _place_cuts(self, rows: DataFrame) -> _Cuts:
         """Take evenly spaced points of a sorted sample of the hot keys' rows."""
@@ -155,15 +159,23 @@ class Timeline:
         # Repeats normally go in the window's own shuffle. Copies of one row that would fill a slice
         # cannot be cut apart, so then they are combined before any shuffle.
         if self.hot and self._cuts.heavy_ties:
-            return rows.distinct()
-        return rows.repartition(*self._groups).distinct()
+            return self.partition(rows.distinct(), *self._groups)
+        return self.partition(rows, *self._groups).distinct()
 
     def _measure(
-        self, rows: DataFrame, measures: Mapping[str, Measure], distinct: bool = False, ties: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        measures: Mapping[str, Measure],
+        distinct: bool = False,
+        ties: Sequence[str] = (),
+        partitioned: bool = False,
     ) -> DataFrame:
         if self.hot:
             rows = materialize(rows)
-        counted = self._without_repeats(rows) if distinct else rows
+        if distinct:
+            counted = self._without_repeats(rows)
+        else:
+            counted = rows if partitioned else self.partition(rows, *self._groups)
         order = ", ".join([*self.order, *ties])
         window = f"PARTITION BY {', '.join(self._groups)} ORDER BY {order}"
         within = {name: m.within.format(value=f"({m.value})", window=window) for name, m in measures.items()}
