@@ -42,7 +42,8 @@ def recheck_traits(checks: DataFrame, entries: DataFrame) -> DataFrame:
     seen = entries.selectExpr("inmate_id", "poll_id", "history", "value", "date", "true AS is_entry")
     asked = checks.selectExpr("inmate_id", "poll_id", "checked", "false AS is_entry")
     rows = asked.unionByName(seen, allowMissingColumns=True)
-    known = booking_timeline(rows).annotate(
+    timeline = booking_timeline(rows)
+    known = timeline.annotate(
         rows,
         distinct=True,
         ties=["is_entry"],
@@ -61,8 +62,9 @@ def recheck_traits(checks: DataFrame, entries: DataFrame) -> DataFrame:
             "last_day": local_day("last_checked"),
         }
     )
-    finds = entries.selectExpr("poll_id", "true AS found").distinct()
-    return rechecks.join(finds, "poll_id", "left").select(
+    finds = timeline.partition(entries.select("poll_id"), "poll_id").distinct().withColumn("found", F.lit(True))
+    # Both sides come in small partitions, so hashing the ids of one saves sorting the wide rows of the other.
+    return timeline.partition(rechecks, "poll_id").join(finds.hint("shuffle_hash"), "poll_id", "left").select(
         *("poll_id", "inmate_id", "checked", "earliest", "last_checked"),
         *("age", "hours", "hearing_date", "place", "bond"),
         *named(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.history.state import state_at_each_check
+from custody_ledger.models.change_likelihood import recheck_traits
 from custody_ledger.schemas import HOUSING, POLL
 from custody_ledger.sources.tables import open_tables
 from tests.support import assert_same, ordered, settings, utc, write_tables
@@ -38,3 +39,7 @@ def assert_same_rows_from_small_tasks(spark, job, log) -> None:
 
 def test_the_panel_is_filled_in_small_tasks(spark, log):
     assert_same_rows_from_small_tasks(spark, state_at_each_check, log)
+
+
+def test_rechecks_are_labelled_in_small_tasks(spark, log):
+    assert_same_rows_from_small_tasks(spark, recheck_traits, log)
