@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.history.state import state_at_each_check
 from custody_ledger.models.change_likelihood import recheck_traits
+from custody_ledger.plans.adaptive import adaptive_recheck_schedule
 from custody_ledger.schemas import HOUSING, POLL
 from custody_ledger.sources.tables import open_tables
 from tests.support import assert_same, ordered, settings, utc, write_tables
@@ -43,3 +44,13 @@ def test_the_panel_is_filled_in_small_tasks(spark, log):
 
 def test_rechecks_are_labelled_in_small_tasks(spark, log):
     assert_same_rows_from_small_tasks(spark, recheck_traits, log)
+
+
+def test_the_schedule_sorts_and_labels_its_checks_in_small_tasks(spark, log):
+    expected, tracker = ordered(adaptive_recheck_schedule(*log)), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with settings(spark, SMALL_TASKS):
+        assert_same(adaptive_recheck_schedule(*log), expected)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert sum(stage.numCompletedTasks >= CHECKS / TASK_ROWS for stage in stages if stage) >= 2
