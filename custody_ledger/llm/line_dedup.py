@@ -24,7 +24,8 @@ from custody_ledger.llm.union_find import find_roots
 from custody_ledger.operators.skew import find_hot_keys
 
 # A 32-bit shingle hash is a bin, in its top bits, and a rank within that bin.
-_BINS, _RANKS = 1 << 5, 1 << 27
+_BIN_BITS, _RANK_BITS = 5, 27
+_BINS = 1 << _BIN_BITS
 # The lines of a bucket are spread over tasks in lanes of about this size.
 _LANE_LINES = 256
 _SKETCH_WORDS = 32
@@ -95,25 +96,36 @@ def _fixed_width(line: str, width: int) -> Column:
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's first ``place`` and its ``buckets``, and a ``node`` that is lower the more it repeats.
 
-    This is one-permutation MinHash (Li et al., 2012). An exclusive-or with a bin's number puts that bin first,
-    and other bins after it in case it is empty. Every shingle is hashed, in one generated loop where its line is
-    read, and compared with all minima, so a signature depends on nothing but the line's set of shingles.
+    This is one-permutation MinHash (Li et al., 2012). Every shingle is hashed, in one generated loop where its line
+    is read, and compared with the minimum of its bin, so a signature depends on nothing but the line's set of shingles.
     """
-    rows = docs.select(row_key().alias("row"), F.split("text", "\n").alias("lines"))
-    lines = rows.select("row.*", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").rlike(WORD))
+    # Generated code computes a column where it is first read, which for these keys is inside the loop over the
+    # shingles. Coming out of a generator, a text and a line are each hashed once instead.
+    rows = docs.select(F.inline(F.array(row_key())), F.split("text", "\n").alias("lines"))
+    lines = rows.select("*", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line").rlike(WORD))
+    lines = lines.withColumn("line_hash", F.explode_outer(F.array(F.xxhash64("line"))))
     keys = ["no_id", "doc_id", "text_hash", "position", "line_hash"]
-    lines = lines.withColumns({"line_hash": F.xxhash64("line"), "characters": _fixed_width("line", 2)})
+    lines = lines.withColumn("characters", _fixed_width("line", 2))
     starts = lines.withColumn("start", F.explode_outer(similarity.shingle_starts(F.col("characters"), 2)))
     shingle = F.shiftright(similarity.shingle_hash(F.col("characters"), 2, F.col("start")), 32).cast("int")
 
-    minima = [F.min(F.col("shingle").bitwiseXOR(number * _RANKS - 2**31)) for number in range(_BINS)]
-    buckets = (F.xxhash64(F.lit(band), *(minima[k] for k in bins)) for band, bins in enumerate(similarity.band_bins()))
-    signed = starts.withColumn("shingle", shingle).groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+    bins = {f"bin_{k}": f"min(shingle) FILTER (WHERE shingle >>> {_RANK_BITS} = {k})" for k in range(_BINS)}
+    filled = _fill_empty_bins(starts.withColumn("shingle", shingle).groupBy(*keys).agg(*named(**bins)))
+    minima = [F.col(f"bin_{k}").bitwiseXOR((k << _RANK_BITS) - 2**31) for k in range(_BINS)]
+    buckets = (F.xxhash64(F.lit(band), *(minima[k] for k in own)) for band, own in enumerate(similarity.band_bins()))
+    signed = filled.select(*keys, F.array(*buckets).alias("buckets"))
     signed = signed.withColumn("place", F.expr("struct(struct(no_id, doc_id, text_hash) AS row, position)"))
     distinct = signed.groupBy("line_hash").agg(*named(first="min(struct(place, buckets))", n="count(*)"))
     return distinct.selectExpr("monotonically_increasing_id() - shiftleft(floor(log2(n)), 56) AS node", "first.*")
 
 
+def _fill_empty_bins(minima: DataFrame) -> DataFrame:
+    """An empty bin borrows from the filled bin whose number has the lowest exclusive-or with its own."""
+    for bit in range(_BIN_BITS):
+        minima = minima.withColumns({f"bin_{k}": F.coalesce(f"bin_{k}", f"bin_{k ^ 1 << bit}") for k in range(_BINS)})
+    return minima
+
+
 def _bucket_members(lines: DataFrame) -> DataFrame:
     """The lines of every bucket that has several, with its ``pivot`` and the number of its ``lanes``.
 
@@ -136,8 +148,8 @@ def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     by_row = candidates.select("place.row", "node", "place").repartition("row").groupBy("row")
     wanted = by_row.agg(F.collect_list(F.struct("node", "place")).alias("wanted"))
     rows = first_per_key(docs.select(row_key().alias("row"), "text"), "row", F.col("row")).join(wanted, "row")
-    found = rows.select("wanted", F.split("text", "\n").alias("lines")).select(F.inline("wanted"), "lines")
-    return found.selectExpr("node", "place", "lines[place.position] AS line")
+    found = "transform(wanted, one -> struct(one.node AS node, one.place AS place, lines[one.place.position] AS line))"
+    return rows.select("wanted", F.split("text", "\n").alias("lines")).selectExpr(f"inline({found})")
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, workspace: Workspace) -> DataFrame:

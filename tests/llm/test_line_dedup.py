@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from itertools import combinations
 from random import Random
+from time import monotonic
 
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from custody_ledger.llm.line_dedup import LineSimilarity, dedup_lines
+from custody_ledger.llm.line_dedup import LineSimilarity, _signed_lines, dedup_lines
 from tests.llm.corpus import components, documents, odd_rows, sentence, with_clashes
 from tests.support import assert_same, ordered, settings
 
@@ -103,6 +106,27 @@ def test_a_passage_pasted_many_times_does_not_hide_a_near_copy(spark):
     assert dedup_lines(documents(spark, rows)).where("n_removed_lines = 1").count() == len(rows)
 
 
+def test_signing_takes_time_linear_in_a_line_and_its_text(spark):
+    """Hashing this line or its text anew for each shingle would read a terabyte."""
+    docs = documents(spark, [(0, Random(4).randbytes(500_000).hex())]).repartition(2)
+    start = monotonic()
+    assert len(_signed_lines(docs, LineSimilarity()).collect()) == 1
+    assert monotonic() - start < 30
+
+
+def test_every_shingle_counts_for_its_own_bin_and_for_the_empty_ones(spark):
+    def minima(line: str) -> list[int]:
+        hashes = [xxh64_intdigest(shingle.encode("utf-16-le"), 42) >> 32 for shingle in shingles(line)]
+        return [min(value ^ number << 27 for value in hashes) - 2**31 for number in range(32)]
+
+    random, similarity = Random(5), LineSimilarity()
+    lines = [random.randbytes(size).hex() for size in (*range(1, 60), 2_000)]
+    plain = spark.createDataFrame(list(enumerate(map(minima, lines))), "doc_id long, minima array<int>")
+    bands = (F.xxhash64(F.lit(n), *(plain.minima[k] for k in bins)) for n, bins in enumerate(similarity.band_bins()))
+    signed = _signed_lines(documents(spark, enumerate(lines)), similarity)
+    assert_same(signed.select("place.row.doc_id", "buckets"), plain.select("doc_id", F.array(*bands)))
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_rows(odd, nothing, is_empty):
     docs = with_clashes(nothing if is_empty else odd, "n_lines", "positions")
