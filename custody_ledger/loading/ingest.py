@@ -66,7 +66,8 @@ def _load_checks(
     """
     overlap = from_lowest_check(poll_ids) if store.has_mark(_HORIZON) else "false"
     recent = {table: store.read(table).where(overlap) for table in _ROWS_PER_CHECK}
-    with scratch_scope(), staged(_flag_loaded(checks, recent)) as checks:
+    holding = _rows_of_checks(recent, poll_ids) if release else recent
+    with scratch_scope(), staged(_flag_loaded(checks, holding)) as checks:
         fresh = {table: rows(checks.where(f"NOT in_{table.name}")) for table, rows in _ROWS_PER_CHECK.items()}
         records = fresh[BOOKING_RECORDS]
         touched = store.about(records)
@@ -87,6 +88,12 @@ def _load_checks(
             )
 
 
+def _rows_of_checks(tables: Mapping[Table, DataFrame], poll_ids: DataFrame) -> dict[Table, DataFrame]:
+    """Quarantined checks lie all over the log, so their lowest ``poll_id`` rules out next to nothing; their ids do."""
+    wanted = poll_ids.select("poll_id").distinct()
+    return {table: rows.join(wanted, "poll_id", "semi") for table, rows in tables.items()}
+
+
 def _flag_loaded(checks: DataFrame, recent: Mapping[Table, DataFrame]) -> DataFrame:
     """Add ``in_<table>`` for each table: whether it already has its row of the check."""
     held = union_all(rows.selectExpr("poll_id", f"'{table.name}' AS holder") for table, rows in recent.items())

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 from functools import cache
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -203,6 +204,16 @@ def test_quarantined_pages_take_their_place_once_the_layout_is_fixed(spark, stor
         records.append_histories(store, frame(spark, BOOKING_RECORDS, [record(4)]))
 
 
+def test_a_reload_regroups_only_the_stored_rows_of_its_own_checks(spark, store, monkeypatch):
+    extra_cell = page().replace("<td>", "<td>Photo</td><td>", 1)
+    ingest.rebuild_store(store, frame(spark, RESPONSES, [response(1, html=extra_cell), *map(response, range(2, 30))]))
+    monkeypatch.setattr(ingest, "_flag_loaded", flag := Mock(wraps=ingest._flag_loaded))
+    ingest.reload_quarantine(store, EXTRA_CELL_LAYOUT)
+    regrouped = {table: ordered(rows.select("poll_id")) for table, rows in flag.call_args.args[1].items()}
+    assert regrouped == {POLL: [(1,)], BOOKING_RECORDS: [], ingest.QUARANTINE: [(1,)]}
+    assert contents(store) == by_name(brute_force.load([response(k) for k in range(1, 30)]))
+
+
 def test_a_reload_releases_what_it_recovers_and_lists_what_changes(spark, store, tmp_path):
     cells = {**CELL_TEXTS, "housing_location": "B"}
     charges = cells.pop("charges")
