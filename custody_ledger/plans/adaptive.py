@@ -14,6 +14,7 @@ from custody_ledger.functions.clock import SECOND
 from custody_ledger.functions.sql import named
 from custody_ledger.history.presence import active_bookings, latest_check
 from custody_ledger.models.change_likelihood import recheck_traits
+from custody_ledger.operators.skew import HotKeys, find_hot_keys, partition_by_size
 from custody_ledger.sources.scratch import materialize
 
 CHECKS_PER_MINUTE = 120
@@ -23,38 +24,51 @@ PRIOR_HOURS = 240
 # A booking's own record counts as much as its situation's rate once this many changes were expected.
 PRIOR_CHANGES = 20
 
-_NEXT_CHECK = 2**63 - 1
+# Coming checks take the highest ids, so that they sort last. Checks are shuffled by id, so a single one would put
+# all active bookings into one task.
+_NEXT_IDS = 2**16
+_FIRST_NEXT_ID = 2**63 - _NEXT_IDS
 _SITUATION = "concat_ws('/', greatest(age, 0), coalesce(string(hearing), 'none'), place <=> 'cell')"
 
 
+def _watched(checks: DataFrame, hot: HotKeys) -> DataFrame:
+    """The changes and hours of each booking per situation. Those of a hot booking come in parts that add up."""
+    part = {"part": f"if({hot.condition}, pmod(xxhash64(poll_id), {hot.most_slices}), 0)"} if hot else {}
+    keyed = checks.select("*", *named(**part, situation=_SITUATION, is_next=f"poll_id >= {_FIRST_NEXT_ID}"))
+    keys = ["inmate_id", *part]
+    return partition_by_size(keyed, keys, hot.table_rows).groupBy(*keys, "situation", "is_next").agg(
+        *named(
+            changes="count_if(changed)",
+            hours="sum(hours)",
+            last_checked="max(last_checked)",
+            hearing_date="max(hearing_date)",
+        )
+    )
+
+
 def change_rates(poll: DataFrame, entries: DataFrame) -> DataFrame:
     """The changes per hour to expect of each active booking at the time of the latest check.
 
     Rates are learned per situation: age, days from the next hearing, and whether in a cell. A booking
     that has changed more or less often than its situations explain is scaled accordingly.
     """
-    coming = active_bookings(poll).select(F.lit(_NEXT_CHECK), "inmate_id", latest_check(poll))
+    next_id = F.expr(f"{_FIRST_NEXT_ID} + pmod(xxhash64(inmate_id), {_NEXT_IDS})")
+    coming = active_bookings(poll).select(next_id, "inmate_id", latest_check(poll))
     checks = recheck_traits(poll.select("poll_id", "inmate_id", "checked").union(coming), entries)
-    watched = materialize(
-        checks.groupBy("inmate_id", *named(situation=_SITUATION, is_next=f"poll_id = {_NEXT_CHECK}")).agg(
-            *named(
-                changes="count_if(changed)",
-                hours="sum(hours)",
-                last_checked="max(last_checked)",
-                hearing_date="max(hearing_date)",
-            )
-        )
-    )
+    hot = find_hot_keys(poll, ["inmate_id"])
+    watched = materialize(_watched(checks, hot))
     past = watched.where("NOT is_next")
     overall = past.selectExpr(f"(coalesce(sum(changes), 0) + 1) / (coalesce(sum(hours), 0) + {PRIOR_HOURS})").scalar()
     sums = past.groupBy("situation").agg(*named(changes="sum(changes)", hours="sum(hours)"))
     rate = (F.col("changes") + PRIOR_HOURS * overall) / (F.col("hours") + PRIOR_HOURS)
     # There are at most 8 ages, 8 distances from a hearing and 2 kinds of place.
     rates = F.broadcast(sums.select("situation", rate.alias("rate")))
-    tempers = past.join(rates, "situation").groupBy("inmate_id").agg(
+    records = partition_by_size(past, ["inmate_id"], hot.table_rows)
+    tempers = records.join(rates, "situation").groupBy("inmate_id").agg(
         *named(temper=f"(sum(changes) + {PRIOR_CHANGES}) / (sum(rate * hours) + {PRIOR_CHANGES})")
     )
-    bookings = watched.where("is_next").join(rates, "situation", "left").join(tempers, "inmate_id", "left")
+    active = partition_by_size(watched.where("is_next"), ["inmate_id"], hot.table_rows)
+    bookings = active.join(rates, "situation", "left").join(tempers.hint("shuffle_hash"), "inmate_id", "left")
     expected = F.coalesce("rate", overall) * F.expr("coalesce(temper, 1)")
     return bookings.select("inmate_id", "last_checked", "hearing_date", expected.alias("changes_per_hour"))
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from custody_ledger.history.entries import stored_entries
 from custody_ledger.history.state import state_at_each_check
 from custody_ledger.models.change_likelihood import recheck_traits
+from custody_ledger.plans import adaptive
 from custody_ledger.plans.adaptive import adaptive_recheck_schedule
 from custody_ledger.schemas import HOUSING, POLL
+from custody_ledger.sources.scratch import materialize
 from custody_ledger.sources.tables import open_tables
 from tests.support import assert_same, ordered, settings, utc, write_tables
 
@@ -54,3 +56,25 @@ def test_the_schedule_sorts_and_labels_its_checks_in_small_tasks(spark, log):
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     assert sum(stage.numCompletedTasks >= CHECKS / TASK_ROWS for stage in stages if stage) >= 2
+
+
+@pytest.mark.parametrize("dominant", [0, CHECKS // 2], ids=["even", "one_dominant_booking"])
+def test_no_task_of_the_schedule_gets_all_active_bookings(spark, tmp_path, monkeypatch, dominant):
+    ids = ["dominant" if k < dominant else f"booking {k // 2}" for k in range(CHECKS)]
+    poll = [(k, ids[k], 200, utc("2024-01-01") + timedelta(minutes=k)) for k in range(CHECKS)]
+    moves = [(k, ids[k], f"unit-{k}") for k in range(0, CHECKS, 7)]
+    tables = open_tables(spark, write_tables(tmp_path, {POLL: poll, HOUSING: moves}))
+    log = tables.read(POLL), stored_entries(tables)
+    expected, largest_tasks = ordered(adaptive_recheck_schedule(*log)), []
+
+    def measured(rows: DataFrame) -> DataFrame:
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        largest_tasks.append(max(tasks.value_counts().field("counts").to_pylist()))
+        return rows
+
+    monkeypatch.setattr(adaptive, "recheck_traits", lambda *inputs: measured(recheck_traits(*inputs)))
+    monkeypatch.setattr(adaptive, "materialize", lambda rows: materialize(measured(rows)))
+    with settings(spark, SMALL_TASKS):
+        assert_same(adaptive_recheck_schedule(*log), expected)
+    assert [row[0] for row in expected] == sorted(set(ids))
+    assert max(largest_tasks) <= 2 * TASK_ROWS, largest_tasks
